@@ -1,0 +1,79 @@
+"""The file operations that tasks perform for `write_upload_files`. Both steps can be retried."""
+
+import posixpath
+import shutil
+import uuid
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
+from pyspark import TaskContext
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """The joined `text` of each stretch of rows that share a `folder`."""
+    for batch in batches:
+        folders = pc.run_end_encode(batch["folder"])
+        stretches = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], batch["text"])
+        texts = pc.binary_join(stretches, pa.scalar("", batch["text"].type))
+        yield from zip(folders.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
+@dataclass(frozen=True)
+class SegmentStore:
+    """An output folder, given as a URI, and the name of this run's staging folder in it."""
+
+    uri: str
+    staging: str
+
+    def _open(self) -> fs.FileSystem:
+        system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        store = fs.SubTreeFileSystem(root, system)
+        store.create_dir(self.staging)
+        return store
+
+    def _new_path(self) -> str:
+        return f"{self.staging}/{uuid.uuid4().hex}"
+
+    def write(self, lines: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stage this task's share of each file as one segment, and return where the segments are."""
+        store, task = self._open(), TaskContext.get().partitionId()
+        segments = []
+        for folder, runs in groupby(_runs(lines), key=itemgetter(0)):
+            segments.append({"folder": folder, "task": task, "path": self._new_path()})
+            with store.open_output_stream(segments[-1]["path"]) as out:
+                for _, text in runs:
+                    out.write(text)
+        if segments:
+            yield pa.RecordBatch.from_pylist(segments)
+
+    def publish(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Join each file's `segments` and move the whole to its `file_name`; pass the rows on."""
+        store = self._open()
+        for batch in files:
+            for file in batch.select(["folder", "file_name", "segments"]).to_pylist():
+                self._archive_others(store, file["folder"], file["file_name"])
+                if file["file_name"] is not None:
+                    store.create_dir(file["folder"])
+                    store.move(self._join(store, file["segments"]), file["file_name"])
+            yield batch
+
+    def _join(self, store: fs.FileSystem, segments: list[str]) -> str:
+        whole = self._new_path()
+        with store.open_output_stream(whole) as out:
+            for segment in segments:
+                with store.open_input_stream(segment) as source:
+                    shutil.copyfileobj(source, out)
+        return whole
+
+    def _archive_others(self, store: fs.FileSystem, folder: str, file_name: str | None) -> None:
+        """Keep a batch's earlier file of another name, which may have been sent, out of the outgoing folders."""
+        archive = f"_superseded/{self.staging.removeprefix('_')}/{folder}"
+        for other in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            if other.extension == "csv" and other.path != file_name:
+                store.create_dir(archive)
+                store.move(other.path, posixpath.join(archive, other.base_name))

@@ -1,0 +1,121 @@
+"""The cell values of a workbook's first sheet. Runs in tasks, one workbook at a time."""
+
+import io
+import posixpath
+import re
+import zipfile
+import zlib
+from collections.abc import Iterator
+from xml.etree import ElementTree
+
+import pyarrow as pa
+
+TEXT, NUMBER, BOOLEAN, BLANK = "t", "n", "b", " "
+
+_DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+_MAX_COLUMNS = 16_384
+_ROWS_PER_BATCH = 10_000
+
+_DECODED = pa.schema(
+    [
+        ("row_no", pa.int64()),
+        ("header", pa.list_(pa.string())),
+        ("cells", pa.list_(pa.string())),
+        ("kinds", pa.string()),
+        ("problem", pa.string()),
+    ]
+)
+
+
+def _relations(book: zipfile.ZipFile, part: str) -> dict[str, str]:
+    """The parts that `part` refers to, both by relationship id and by kind."""
+    folder, name = posixpath.split(part)
+    found = {}
+    for relation in ElementTree.fromstring(book.read(posixpath.join(folder, "_rels", f"{name}.rels"))):
+        target = posixpath.normpath(posixpath.join(folder, relation.attrib["Target"])).lstrip("/")
+        found[relation.attrib["Id"]] = found[posixpath.basename(relation.attrib["Type"])] = target
+    return found
+
+
+def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
+    with book.open(part) as xml:
+        for _, element in ElementTree.iterparse(xml):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _string(item: ElementTree.Element) -> str:
+    """Plain text or joined runs, without phonetic hints. Control characters are stored like `_x000D_`."""
+    text = "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.findall(path))
+    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text)
+
+
+def _value(cell: ElementTree.Element, strings: list[str]) -> tuple[str, str]:
+    stored, kind = cell.findtext("{*}v", ""), cell.get("t", "n")
+    if kind == "inlineStr":
+        return "".join(map(_string, cell.findall("{*}is"))), TEXT
+    if kind == "e" or not stored:
+        return "", BLANK
+    if kind == "s":
+        return strings[int(stored)], TEXT
+    if kind == "b":
+        return "TRUE" if stored.strip() in ("1", "true") else "FALSE", BOOLEAN
+    return stored, NUMBER if kind == "n" else TEXT
+
+
+def _column_no(address: str) -> int:
+    number = 0
+    for letter in address.rstrip("0123456789").upper():
+        number = number * 26 + ord(letter) - ord("A") + 1
+    if not 1 <= number <= _MAX_COLUMNS:
+        raise ValueError("cell address out of range")
+    return number
+
+
+def filled_rows(content: bytes, padding: str) -> Iterator[tuple[int, list[str | None], str]]:
+    """Each row with a non-blank cell: its number, its trimmed cells by position, and one kind letter per cell."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        main = _relations(book, "")["officeDocument"]
+        parts = _relations(book, main)
+        first_tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
+        sheet = parts[{name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]]
+        shared = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        strings = [_string(item) for item in shared]
+        row_no = 0
+        for row in _elements(book, sheet, "row"):
+            row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
+            for cell in row.findall("{*}c"):
+                column_no = _column_no(cell.get("r")) if cell.get("r") else column_no + 1
+                text, kind = _value(cell, strings)
+                if text := text.strip(padding):
+                    values[column_no] = text, kind
+            if values:
+                cells, kinds = zip(*(values.get(n, (None, BLANK)) for n in range(1, max(values) + 1)))
+                yield row_no, list(cells), "".join(kinds)
+
+
+def _decode_one(content: bytes, padding: str, width: int | None) -> list[dict]:
+    try:
+        rows = list(filled_rows(content, padding))
+    except _DAMAGE:
+        return [{"problem": "damaged_workbook" if content.startswith(b"PK") else "not_a_workbook"}]
+    header = rows[0][1] if rows else []
+    body = [
+        {"row_no": row_no, "header": header[:width], "cells": cells[:width], "kinds": kinds[:width]}
+        for row_no, cells, kinds in rows[1:]
+    ]
+    return [{"header": header}, *body]
+
+
+def decode(batches: Iterator[pa.RecordBatch], padding: str, width: int | None) -> Iterator[pa.RecordBatch]:
+    """Replace the column `xlsx_bytes` by one row for the workbook itself and one per row below its header."""
+    for batch in batches:
+        described, owners, rows = batch.drop_columns("xlsx_bytes"), [], []
+        for index, content in enumerate(batch["xlsx_bytes"]):
+            rows += _decode_one(content.as_py(), padding, width)
+            owners += [index] * (len(rows) - len(owners))
+            if len(rows) >= _ROWS_PER_BATCH or index == len(batch) - 1:
+                columns = described.take(owners).columns + pa.RecordBatch.from_pylist(rows, _DECODED).columns
+                yield pa.RecordBatch.from_arrays(columns, described.schema.names + _DECODED.names)
+                owners, rows = [], []
