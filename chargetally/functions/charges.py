@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from chargetally.functions.text import is_one_of, join_text
+from chargetally.functions.text import join_text, one_of
 from chargetally.schemas import EXTRACT_FIELDS, MODIFIERS, SLOTS
 
 # The modifiers that the receiver knows. Case matters: `TC` is not one of them.
@@ -19,13 +19,13 @@ def all_modifiers() -> Column:
     return join_text(*MODIFIERS)
 
 
-def allowed_or_blank(modifier: Column, allowed: tuple[str, ...] = ALLOWED_MODIFIERS) -> Column:
-    return F.when(is_one_of(modifier, allowed), modifier).otherwise("")
+def allowed_or_blank(modifier: str, allowed: tuple[str, ...] = ALLOWED_MODIFIERS) -> Column:
+    return F.expr(f"if({one_of(modifier, allowed)}, {modifier}, '')")
 
 
 def kept_modifiers(allowed: tuple[str, ...] = ALLOWED_MODIFIERS) -> Column:
     """The allowed modifiers joined in slot order, repeats included."""
-    return F.concat(*(allowed_or_blank(F.col(modifier), allowed) for modifier in MODIFIERS))
+    return F.concat(*(allowed_or_blank(modifier, allowed) for modifier in MODIFIERS))
 
 
 def has_patient() -> Column:

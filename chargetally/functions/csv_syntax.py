@@ -23,7 +23,8 @@ def without_byte_order_mark(text: Column) -> Column:
 
 
 def is_well_quoted(text: Column | str) -> Column:
-    return matches(text, rf"{_RECORD}(?:\r?\n{_RECORD})*+")
+    """Whether every quote opens a field, closes one or is doubled inside one."""
+    return matches(text, r'(?:[^"]++|(?<![^,\n])(?:"[^"]*+")++(?=,|\r?\n|\z))*+')
 
 
 def records(text: Column | str) -> Column:
@@ -54,9 +55,10 @@ def header_key(name: str) -> str:
     return re.sub(_NOT_ALPHANUMERIC, "", name).lower()
 
 
-def header_keys(names: Column | str) -> Column:
-    """`header_key` of every name in an array."""
-    return F.transform(names, lambda name: F.lower(F.regexp_replace(name, _NOT_ALPHANUMERIC, "")))
+def header_keys(record: Column | str) -> Column:
+    """`header_key` of every field of a record."""
+    keys = F.transform(raw_fields(record), lambda name: F.regexp_replace(name, _NOT_ALPHANUMERIC, ""))
+    return F.split(F.lower(F.array_join(keys, ",")), ",")
 
 
 def snake_case(name: Column) -> Column:

@@ -1,5 +1,8 @@
 """Text expressions that keep blank and missing values apart."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,6 +13,19 @@ PADDING = " \t\r\n"
 MISSING = "NA"
 
 
+def literal(value: str | None) -> str:
+    """Any text, or its absence, spelled for Spark SQL. Braces are escaped lest `${name}` be taken for a variable."""
+    if value is None:
+        return "CAST(NULL AS string)"
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
+def one_of(column: str, values: Iterable[str]) -> str:
+    """SQL for exact membership. It is false, not null, for a null and for an empty list."""
+    listed = ", ".join(map(literal, values))
+    return f"({column} IS NOT NULL AND {column} IN ({listed}))" if listed else "false"
+
+
 def trim(text: Column | str) -> Column:
     return F.btrim(text, F.lit(PADDING))
 
@@ -19,9 +35,10 @@ def join_text(*parts: Column | str, separator: str = "") -> Column:
     return F.array_join(F.array(*parts), separator, MISSING)
 
 
-def filled(*parts: Column | str) -> Column:
-    """The array of those `parts` that are neither null nor empty, in order."""
-    return F.array_remove(F.array(*(F.coalesce(part, F.lit("")) for part in parts)), "")
+def filled(*columns: str) -> Column:
+    """The array of those values of `columns` that are neither null nor empty, in order."""
+    values = ", ".join(f"coalesce({column}, '')" for column in columns)
+    return F.expr(f"array_remove(array({values}), '')")
 
 
 def characters(text: Column | str, first: int, last: int) -> Column:
@@ -29,11 +46,6 @@ def characters(text: Column | str, first: int, last: int) -> Column:
     return F.substring(text, first, last - first + 1)
 
 
-def is_one_of(text: Column, values: tuple[str, ...]) -> Column:
-    """Exact membership, false rather than null for a null."""
-    return F.coalesce(text.isin(*values), F.lit(False))
-
-
 def matches(text: Column | str, pattern: str) -> Column:
     """Whether all of `text`, a final line break included, matches `pattern`."""
     return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))

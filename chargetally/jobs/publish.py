@@ -1,7 +1,7 @@
 """Running feeds end to end: from extracts to the history and the upload files."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
 
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from chargetally.functions.dates import is_period
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import ALL_FEEDS, Feed, Tables, file_formats, uploads
-from chargetally.plans.upload_files import FileFormat, file_lines, file_names, numbered_lines
+from chargetally.plans.upload_files import Formats, file_names, in_file_order, numbered_lines, with_file_name
 from chargetally.schemas import BATCH, LAYOUTS, InputError
+from chargetally.session import side_by_side
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, save_snapshot
 from chargetally.sinks.upload_files import write_upload_files
@@ -54,33 +55,43 @@ class Publication:
     empty_feeds: tuple[str, ...]
 
 
-def export_batches(
-    upload: DataFrame, formats: Mapping[str, FileFormat], to: Destination, by: Sequence[str] = BATCH
-) -> DataFrame:
-    """Write every batch that can be labelled to its file. Store and return the report of all batches."""
-    names = save_snapshot(file_names(upload, formats, by), f"{to.reports}/files")
-    write_upload_files(file_lines(upload, formats, by), names, to.uploads, by, to.line_end)
+def _name_files(upload: DataFrame, formats: Formats, to: Destination, by: Sequence[str] = BATCH) -> DataFrame:
+    return save_snapshot(file_names(upload, formats, by), f"{to.reports}/files")
+
+
+def export_batches(rows: DataFrame, formats: Formats, to: Destination) -> DataFrame:
+    """Write every stored batch that can be labelled to its file. Store and return the report of all batches."""
+    ordered, names = side_by_side(
+        rows.sparkSession, lambda: materialize(in_file_order(rows, formats)), lambda: _name_files(rows, formats, to)
+    )
+    write_upload_files(ordered, names, formats, to.uploads, line_end=to.line_end)
     return names
 
 
-def export_lines(upload: DataFrame, feeds: Sequence[str], form: FileFormat, to: Destination) -> DataFrame:
-    """Write the named feeds' batches in one format, each named after its batch, and return the files' lines."""
-    lines = numbered_lines(upload.where(F.col("feed").isin(*feeds)), form)
-    names = file_names(upload.where(F.col("feed").isin(*feeds)), formats={})
-    write_upload_files(lines, names, to.uploads, line_end=to.line_end)
-    return lines.select(*BATCH, "line_no", "line_text")
+def export_lines(rows: DataFrame, formats: Formats, to: Destination) -> DataFrame:
+    """Write all stored batches of the feeds in `formats`, each named after its token, and return the files' lines."""
+    ordered = materialize(in_file_order(rows.where(F.col("feed").isin(*formats)), formats))
+    names = with_file_name(ordered.selectExpr(*BATCH, "batch_id AS file_label").distinct())
+    write_upload_files(ordered, names, formats, to.uploads, line_end=to.line_end)
+    return numbered_lines(ordered, formats)
 
 
 def publish(upload: DataFrame, feeds: Sequence[Feed], to: Destination, scope: Sequence[str] = ()) -> Publication:
     """Replace the upload's batches in the history, then write their files.
 
-    The extracts are read once, before anything is replaced. Each later step replaces what it
-    finds, so a run that stopped anywhere is completed by running it again.
+    The extracts are read once, before anything is replaced, and one sort serves both the history
+    and the files. Each step replaces what it finds, so a run that stopped anywhere is completed by
+    running it again.
     """
-    upload = materialize(upload)
-    history = History(upload.sparkSession, to.history, scope)
-    history.replace(upload.select(*history.columns))
-    files = export_batches(upload, file_formats(feeds), to, history.keys)
+    spark, formats = upload.sparkSession, file_formats(feeds)
+    history = History(spark, to.history, scope)
+    ordered = materialize(in_file_order(upload, formats, history.keys))
+    _, files = side_by_side(
+        spark,
+        lambda: history.replace(ordered.select(*history.columns), clustered=True),
+        lambda: _name_files(ordered, formats, to, history.keys),
+    )
+    write_upload_files(ordered, files, formats, to.uploads, history.keys, to.line_end)
 
     withheld = dict(files.groupBy("feed").agg(F.count_if(F.isnull("file_name"))).collect())
     for feed in feeds:
@@ -88,7 +99,8 @@ def publish(upload: DataFrame, feeds: Sequence[Feed], to: Destination, scope: Se
             log.warning("feed %s: the upload is empty, so nothing was published", feed.name)
         elif withheld[feed.name]:
             log.warning("feed %s: no file for %d batches with unreadable dates", feed.name, withheld[feed.name])
-    return Publication(upload, files, tuple(feed.name for feed in feeds if feed.name not in withheld))
+    empty_feeds = tuple(feed.name for feed in feeds if feed.name not in withheld)
+    return Publication(ordered.drop("stretch", "position"), files, empty_feeds)
 
 
 def _own_inputs(tables: Tables, feeds: Sequence[Feed]) -> dict[str, DataFrame]:

@@ -7,7 +7,8 @@ from chargetally.jobs.publish import Destination, Publication, publish
 from chargetally.operators.rows import stack
 from chargetally.plans import sites
 from chargetally.plans.feeds import Feed
-from chargetally.schemas import LAYOUTS, MODIFIERS, SLOTS
+from chargetally.schemas import LAYOUTS, MODIFIERS, SLOTS, InputError
+from chargetally.session import side_by_side
 from chargetally.sinks.tables import StoredTable, save_snapshot
 from chargetally.sources import deliveries
 from chargetally.sources.workbooks import WORKBOOK_NAMES, readable_workbooks, unreadable_workbooks
@@ -20,20 +21,26 @@ VERSION_TYPES = {**_CODE_TYPES, "cpt_codes": "string", "valid_from": "timestamp_
 
 def _findings(scanned: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
     """Rejected extracts and records, unreadable workbooks, and workbooks that lack a needed column."""
-    needed = F.coalesce(
-        *(F.when(deliveries.base_name() == WORKBOOK_NAMES[name], len(LAYOUTS[name].fields)) for name in feed.lookup_names)
-    )
+    widths = {WORKBOOK_NAMES[name]: len(LAYOUTS[name].fields) for name in feed.lookup_names}
+    needed = F.coalesce(*(F.when(deliveries.base_name() == name, width) for name, width in widths.items()))
     narrow = readable_workbooks(decoded).where(F.size("header") < needed)
     narrow = narrow.selectExpr("workbook_id", "file_path", "'missing_columns' AS reason")
     workbooks = stack([unreadable_workbooks(decoded), narrow]).withColumnRenamed("workbook_id", "file_id")
     return deliveries.rejections(scanned).unionByName(workbooks, allowMissingColumns=True)
 
 
+def runs_from_workbooks(feed: Feed) -> bool:
+    """Whether the feed has lookups and a site's folder can hold all of them."""
+    return bool(feed.lookup_names) and set(feed.lookup_names) <= WORKBOOK_NAMES.keys()
+
+
 def run_sites(extract_files: DataFrame, workbook_files: DataFrame, feed: Feed, to: Destination) -> Publication:
     """Run a site-wide feed for every site that has all its lookups, each with its own newest files.
 
     A rejected extract adds nothing, and no older delivery stands in for it.
     """
+    if not runs_from_workbooks(feed):
+        raise InputError(f"feed {feed.name} is not site-wide, so it cannot run from site folders")
     decoded = sites.decode_site_workbooks(workbook_files, feed.lookup_names)
     editions = materialize(sites.current_editions(decoded))
     equipped = editions.groupBy("site").count().where(F.col("count") == len(feed.lookup_names))
@@ -41,12 +48,16 @@ def run_sites(extract_files: DataFrame, workbook_files: DataFrame, feed: Feed, t
 
     fields = ("exam_date", *feed.placed_by, *SLOTS, *MODIFIERS)
     scanned = materialize(deliveries.scan_files(deliveries.with_text(chosen, extract_files), fields))
-    save_snapshot(_findings(scanned, decoded, feed), f"{to.reports}/findings")
 
     records = deliveries.accepted_records(scanned)
     tables = {layout.name: records.where(F.col("kind") == kind) for kind, layout in deliveries.KINDS.items()}
     tables |= sites.site_lookups(decoded, editions, feed.lookup_names)
-    return publish(feed.upload(tables, scope=["site"]), [feed], to, scope=["site"])
+    published, _ = side_by_side(
+        extract_files.sparkSession,
+        lambda: publish(feed.upload(tables, scope=["site"]), [feed], to, scope=["site"]),
+        lambda: save_snapshot(_findings(scanned, decoded, feed), f"{to.reports}/findings"),
+    )
+    return published
 
 
 def merge_editions(workbook_files: DataFrame, folder: str, buckets: int = 8) -> DataFrame:
@@ -62,8 +73,11 @@ def merge_editions(workbook_files: DataFrame, folder: str, buckets: int = 8) ->
     bucket = F.pmod(F.hash("site"), F.lit(buckets))
 
     decoded = sites.decode_site_workbooks(workbook_files, ["cdm_wide"])
-    save_snapshot(unreadable_workbooks(decoded), f"{folder}/unreadable_workbooks")
-    states.upsert(sites.edition_states(decoded).withColumn("bucket", bucket), ["site", "workbook_id"])
+    side_by_side(
+        spark,
+        lambda: save_snapshot(unreadable_workbooks(decoded), f"{folder}/unreadable_workbooks"),
+        lambda: states.upsert(sites.edition_states(decoded).withColumn("bucket", bucket), ["site", "workbook_id"]),
+    )
 
     def rederive(stored: DataFrame, changed: DataFrame) -> DataFrame:
         fresh = sites.code_versions(states.read().join(changed, ["bucket", "site"], "left_semi"))

@@ -12,6 +12,7 @@ from chargetally.operators.similarity import similar_items, unit_vectors
 from chargetally.plans.feeds import CHARGE_MASTER, PREFIXED, Tables, TranslatingFeed
 from chargetally.plans.mappings import lost_codes
 from chargetally.schemas import SLOTS
+from chargetally.session import side_by_side
 from chargetally.workspace import materialize
 
 # The narrow charge master puts a department prefix of this length before every code.
@@ -71,23 +72,31 @@ def suggested_cpts(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED,
     Otherwise it tells whether `description`, `companions` (the codes billed on the same exams) or
     both point to `similar_code`. A code that resembles none is listed without a suggestion.
     """
-    lost = materialize(lost_codes(tables, feeds).withColumn("item", _plain("charge_code")))
-    catalogue = materialize(_catalogue(tables))
+    spark = tables["cdm_wide"].sparkSession
+    lost, catalogue, companions = side_by_side(
+        spark,
+        lambda: materialize(lost_codes(tables, feeds).withColumn("item", _plain("charge_code"))),
+        lambda: materialize(_catalogue(tables)),
+        lambda: materialize(_companion_features(tables["charge_detail"])),
+    )
     coded = catalogue.where("cpt IS NOT NULL")
 
     def matches(features: DataFrame, basis: str, weight: float) -> DataFrame:
-        vectors = materialize(unit_vectors(features))
-        probes = vectors.join(lost, "item", "left_semi").join(coded, "item", "left_anti")
-        found = similar_items(probes, vectors.join(coded, "item", "left_semi"), _MIN_SIMILARITY)
+        vectors = materialize(
+            unit_vectors(features)
+            .join(coded.selectExpr("item", "true AS coded"), "item", "left")
+            .join(lost.selectExpr("item", "true AS lost").distinct(), "item", "left")
+        )
+        found = similar_items(vectors.where("lost AND coded IS NULL"), vectors.where("coded"), _MIN_SIMILARITY)
         return found.selectExpr("item", "match", f"'{basis}' AS basis", f"similarity * {weight}D AS confidence")
 
-    evidence = stack(
-        [
-            coded.selectExpr("item", "item AS match", "'same_code' AS basis", "1D AS confidence"),
-            matches(_description_features(catalogue), "description", _DESCRIPTION_WEIGHT),
-            matches(materialize(_companion_features(tables["charge_detail"])), "companions", _COMPANION_WEIGHT),
-        ]
+    resemblances = side_by_side(
+        spark,
+        lambda: matches(_description_features(catalogue), "description", _DESCRIPTION_WEIGHT),
+        lambda: matches(companions, "companions", _COMPANION_WEIGHT),
     )
+    same_code = coded.selectExpr("item", "item AS match", "'same_code' AS basis", "1D AS confidence")
+    evidence = stack([same_code, *resemblances])
     scored = evidence.groupBy("item", "match").agg(
         F.array_join(F.sort_array(F.collect_list("basis"), asc=False), "+").alias("basis"),
         F.sum("confidence").alias("confidence"),

@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetally.functions.charges import line_count
@@ -102,8 +102,9 @@ def completed_volumes(exams: DataFrame) -> DataFrame:
     steps = triangle.where("age_months > 0").withColumn("step", F.expr("explode(sequence(0, age_months - 1))"))
     growth = "coalesce(try_divide(sum(if(lag <= step + 1, lines, 0)), sum(if(lag <= step, lines, 0))), 1)"
     factors = steps.groupBy("feed", "step").agg(F.expr(growth).alias("factor"))
-    to_come: Column = F.product("factor").over(Window.partitionBy("feed").orderBy(F.desc("step")))
+    to_come = F.product("factor").over(Window.partitionBy("feed").orderBy(F.desc("step")))
     months = triangle.groupBy("feed", "service_month", "age_months").agg(F.sum("lines").alias("reported"))
-    return months.join(
-        factors.select("feed", F.col("step").alias("age_months"), to_come.alias("growth")), ["feed", "age_months"], "left"
-    ).selectExpr("feed", "service_month", "age_months", "reported", "reported * coalesce(growth, 1) AS expected")
+    outlook = factors.select("feed", F.col("step").alias("age_months"), to_come.alias("growth"))
+    return months.join(outlook, ["feed", "age_months"], "left").selectExpr(
+        "feed", "service_month", "age_months", "reported", "reported * coalesce(growth, 1) AS expected"
+    )

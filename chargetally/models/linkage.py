@@ -67,6 +67,7 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
     Records are matched on keys, not compared in pairs. A key counts only if it points to a single
     patient that day, so a placeholder number or name links nothing and joins as one row.
     `candidates` is the number of that patient's accessions on the day; `linked_acc` is the least.
+    `score` falls with a weaker rule, with each day between the records and with more candidates.
     An exam without a match is listed with nulls.
     """
     has_acc = F.coalesce(F.col("acc").rlike("[1-9]"), F.lit(False))
@@ -106,5 +107,5 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
         "link.rule",
         "bigint(link.days_apart) AS days_apart",
         "link.candidates",
-        "-link.rank AS score",
+        "-link.rank / link.candidates AS score",
     )

@@ -1,7 +1,5 @@
 """What a room or machine does, judged by the codes that it charges."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,23 +7,14 @@ from chargetally.operators.lines import charge_lines, trim_fields
 from chargetally.workspace import materialize
 
 _SMOOTHING = 0.05
-_HASHED_DIMENSIONS = 512
-_RESOURCES_PER_TASK = 20_000
 
-# A resource changes cluster only for a centre this much nearer, which ends the long tail of tiny moves.
-_SLACK = 1.02
-_ZERO_DISTANCE = 1e-6
 
-
-def _code_counts(exams: DataFrame) -> DataFrame:
+def code_counts(exams: DataFrame) -> DataFrame:
+    """Each resource's `lines` per charge code, materialized."""
     lines = charge_lines(trim_fields(exams).where("resource_code != ''"))
     return materialize(lines.groupBy("resource_code", "charge_code").agg(F.count("*").alias("lines")))
 
 
-def _line_totals(counts: DataFrame) -> DataFrame:
-    return counts.groupBy("resource_code").agg(F.sum("lines").alias("charge_lines"))
-
-
 def suggested_modalities(exams: DataFrame, modality_map: DataFrame) -> DataFrame:
     """Each resource's modality as its codes suggest it, beside the one that the mapping gives.
 
@@ -33,7 +22,7 @@ def suggested_modalities(exams: DataFrame, modality_map: DataFrame) -> DataFrame
     wrongly mapped machine cannot sway it. A resource's own share is subtracted from those counts
     before it is scored, which is exact leave-one-out prediction in a single pass.
     """
-    counts = _code_counts(exams)
+    counts = code_counts(exams)
     labels = (
         modality_map.groupBy("resource_code")
         .agg(F.min("modality").alias("known_modality"), F.max("modality").alias("other"))
@@ -67,75 +56,3 @@ def suggested_modalities(exams: DataFrame, modality_map: DataFrame) -> DataFrame
         F.expr("min(if(score = best, modality, NULL))").alias("suggested_modality"),
         F.expr("zeroifnull(1 / sum(exp(score - best)))").alias("confidence"),
     )
-
-
-def _rough_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
-    """A first `cluster` per resource, from k-means on profiles hashed to a fixed, broadcastable width."""
-    resources = profiles.select("resource_code").distinct()
-    count = resources.count()
-    if count < 2 or clusters < 2:
-        return resources.withColumn("cluster", F.lit(0))
-    signed_share = F.expr("if(hash(charge_code) < 0, -share, share)")
-    dense = F.expr(f"transform(sequence(0, {_HASHED_DIMENSIONS - 1}), n -> zeroifnull(try_element_at(shares, n)))")
-    vectors = (
-        profiles.groupBy("resource_code", F.expr(f"int(pmod(xxhash64(charge_code), {_HASHED_DIMENSIONS}))").alias("n"))
-        .agg(F.round(F.sum(signed_share), 9).alias("share"))
-        .repartition(1 + count // _RESOURCES_PER_TASK, "resource_code")
-        .groupBy("resource_code")
-        .agg(F.map_from_entries(F.collect_list(F.struct("n", "share"))).alias("shares"))
-        .select("resource_code", array_to_vector(dense).alias("features"))
-        # The seeded start depends on where each row stands, so that must follow from the data alone.
-        .sortWithinPartitions("resource_code")
-    )
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster").fit(vectors)
-    return materialize(model.transform(vectors).drop("features"))
-
-
-def _measure(profiles: DataFrame, members: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Each resource's exact `distance` to its own centre, and the cluster it should be in `next`."""
-    centres = (
-        profiles.join(members, "resource_code")
-        .groupBy("charge_code")
-        .agg(*(F.expr(f"sum(if(cluster = {n}, share, 0)) / {size} AS centre_{n}") for n, size in sizes.items()))
-    )
-    lengths = centres.selectExpr(f"struct({', '.join(f'sum(centre_{n} * centre_{n}) AS of_{n}' for n in sizes)})")
-    distances = ", ".join(f"{n}, sqrt(greatest(own - 2 * shared_{n} + lengths.of_{n}, 0))" for n in sizes)
-    nearest = "array_min(transform(map_entries(distances), entry -> struct(entry.value, entry.key)))"
-    return (
-        profiles.join(centres, "charge_code")
-        .groupBy("resource_code", "charge_lines")
-        .agg(F.expr("sum(share * share) AS own"), *(F.expr(f"sum(share * centre_{n}) AS shared_{n}") for n in sizes))
-        .withColumn("lengths", lengths.scalar())
-        .withColumn("distances", F.expr(f"map({distances})"))
-        .join(members, "resource_code")
-        .selectExpr("resource_code", "charge_lines", "cluster", "distances[cluster] AS distance", f"{nearest} AS best")
-        .withColumn("next", F.expr(f"if(distance > best.value * {_SLACK} + {_ZERO_DISTANCE}, best.key, cluster)"))
-        .drop("best")
-    )
-
-
-def profile_clusters(exams: DataFrame, clusters: int = 10, seed: int = 0) -> DataFrame:
-    """Group resources by each code's share of their lines, with their distance from the group's mean.
-
-    The rough clusters are refined on the exact, sparse profiles by joins, so the number of codes is
-    not limited. A cluster that runs empty is restarted from the resource that fits worst; there are
-    fewer than `clusters` only if there are fewer different profiles.
-    """
-    counts = _code_counts(exams)
-    profiles = counts.join(_line_totals(counts), "resource_code")
-    profiles = materialize(profiles.withColumn("share", F.expr("lines / charge_lines")))
-    members = _rough_clusters(profiles, clusters, seed)
-    while True:
-        sizes = dict(sorted(members.groupBy("cluster").count().collect())) or {0: 1}
-        measured = materialize(_measure(profiles, members, sizes))
-        worst_fit = F.when(F.col("distance") > _ZERO_DISTANCE, F.struct(F.round("distance", 9), "resource_code"))
-        moves, misfit = measured.agg(F.expr("count_if(next != cluster)"), F.max(worst_fit)["resource_code"]).first()
-        unused = [n for n in range(clusters) if n not in sizes]
-        if moves:
-            cluster = F.col("next")
-        elif unused and misfit is not None:
-            cluster = F.when(F.col("resource_code") == misfit, unused[0]).otherwise(F.col("cluster"))
-        else:
-            cluster_no = F.array_position(F.lit(list(sizes)), F.col("cluster")).alias("cluster_no")
-            return measured.select("resource_code", "charge_lines", cluster_no, "distance")
-        members = measured.select("resource_code", cluster.alias("cluster"))

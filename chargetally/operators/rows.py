@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from chargetally.operators.lookups import look_up
 from chargetally.workspace import materialize
 
-_COPIES_PER_CHUNK = 100_000
+_SALTS = 8
+_COPIES_PER_CHUNK = 10_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,35 +28,41 @@ def spread(files: DataFrame, key: str) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, key)
 
 
-def cut_into_ranges(rows: DataFrame, keys: Sequence[Column | str], partitions: int | None = None) -> DataFrame:
-    """Partition by ranges of `keys`. Equal keys are split by the partition they came from."""
-    count = [partitions] if partitions else []
-    return rows.withColumn("_from", F.spark_partition_id()).repartitionByRange(*count, *keys, "_from").drop("_from")
+def cut_into_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Partition by ranges of `keys`, splitting equal keys by the rows' content and the partition they came from.
 
+    Both stay the same when a task is run again, which a random salt would not.
+    """
+    salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() * {_SALTS} + pmod(hash(*), {_SALTS})"))
+    return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, "_salt").drop("_salt")
 
-def sort_across_tasks(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
-    """Sort so that the partitions, taken in order, hold the rows in order."""
-    return cut_into_ranges(rows, keys).sortWithinPartitions(*keys)
 
+def with_positions(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+    """Sort across the cluster and record the order in the rows.
 
-def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number each group's rows from 1 in `order`, however large the group is.
+    Each task holds one `stretch` of the order. `position` rises with `keys`, in steps of one within a stretch.
+    """
+    ordered = cut_into_ranges(rows, keys).sortWithinPartitions(*keys)
+    return ordered.selectExpr("*", "spark_partition_id() AS stretch", "monotonically_increasing_id() AS position")
+
+
+def number_positions(stored: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """Number each group from 1, given the materialized result of `with_positions` on keys that start with `by`.
 
-    A window would sort each group in a single task. Here a group may span many tasks: each numbers
-    its own stretch, and only the stretches' lengths meet in a window.
+    A window would sort each group in a single task. Here only the lengths of its stretches meet in one.
     """
-    ordered = materialize(
-        sort_across_tasks(rows, [*by, *order]).withColumns(
-            {"_stretch": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-        )
-    )
-    through_stretch = F.sum("_rows").over(Window.partitionBy(*by).orderBy("_stretch"))
+    through_stretch = F.sum("_rows").over(Window.partitionBy(*by).orderBy("stretch"))
     shifts = (
-        ordered.groupBy(*by, "_stretch")
-        .agg(F.count("*").alias("_rows"), F.max("_id").alias("_last"))
-        .select(*by, "_stretch", (through_stretch - F.col("_last")).alias("_shift"))
+        stored.groupBy(*by, "stretch")
+        .agg(F.expr("count(*) AS _rows"), F.expr("max(position) AS _last"))
+        .select(*by, "stretch", (through_stretch - F.col("_last")).alias("_shift"))
     )
-    return look_up(ordered, shifts, [*by, "_stretch"]).select(*rows.columns, F.expr("_id + _shift").alias(name))
+    return look_up(stored, shifts, [*by, "stretch"]).withColumn(name, F.expr("position + _shift")).drop("_shift")
+
+
+def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in `order`, however large the group is."""
+    return number_positions(materialize(with_positions(rows, [*by, *order])), by, name).drop("stretch", "position")
 
 
 def top_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:

@@ -11,7 +11,8 @@ def unit_vectors(features: DataFrame) -> DataFrame:
     """
     total = features.agg(F.count_distinct("item")).scalar()
     spread = features.groupBy("feature").agg(F.count("*").alias("items"))
-    weighted = features.join(spread, "feature").withColumn("weight", F.col("strength") * F.log1p(total / F.col("items")))
+    rarity = F.log1p(total / F.col("items"))
+    weighted = features.join(spread, "feature").withColumn("weight", F.col("strength") * rarity)
     lengths = weighted.groupBy("item").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
     return weighted.join(lengths, "item").selectExpr("item", "feature", "items", "weight / length AS weight")
 

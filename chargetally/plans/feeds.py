@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from chargetally.functions.charges import ALLOWED_MODIFIERS, all_modifiers, kept_modifiers
 from chargetally.functions.dates import upload_date
-from chargetally.functions.text import join_text
+from chargetally.functions.text import join_text, literal, one_of
 from chargetally.operators.lines import charge_lines, trim_fields
 from chargetally.operators.lookups import look_up, translate
 from chargetally.operators.rows import stack
@@ -34,10 +34,33 @@ def charge_master_entries(cdm_wide: DataFrame, scope: Sequence[str] = ()) -> Dat
     return cdm_wide.select(*scope, *CDM_WIDE.fields).distinct()
 
 
+def _constants(**values: str | None) -> dict[str, Column]:
+    return {name: F.expr(literal(value)) for name, value in values.items()}
+
+
 def _keys(scope: Sequence[str], **pairs: str) -> dict[str, str]:
     return {**{name: name for name in scope}, **pairs}
 
 
+@dataclass(frozen=True)
+class Branch:
+    """A part of an upload before it is summed.
+
+    `lines` has `volume` and the keys that vary. The rest of COUNT_KEYS is `implied` by those or
+    constant, and is kept out of the shuffle.
+    """
+
+    lines: DataFrame
+    implied: Mapping[str, Column]
+
+    def keyed(self) -> DataFrame:
+        return self.lines.withColumns(dict(self.implied))
+
+    def summed(self) -> DataFrame:
+        keys = [name for name in self.lines.columns if name != "volume"]
+        return self.lines.groupBy(*keys).agg(F.expr("sum(volume) AS volume")).withColumns(dict(self.implied))
+
+
 @dataclass(frozen=True)
 class OperatingRoom:
     """Operating-room exams carry no charges, so each of one organisation's counts once under a fixed code."""
@@ -48,18 +71,12 @@ class OperatingRoom:
 
     def counted(self, or_exams: DataFrame) -> DataFrame:
         """The exams that count. This extract is not trimmed, so `org` must match as written."""
-        return or_exams.where(F.col("org") == self.org)
-
-    def lines(self, or_exams: DataFrame, by: Sequence[str]) -> DataFrame:
-        return self.counted(or_exams).select(
-            *by,
-            F.lit("or").alias("branch"),
-            F.lit(None).cast("string").alias("raw_date"),
-            F.lit(self.dep_id).alias("dep_id"),
-            F.col("exam_date").alias("start_date"),
-            F.lit(self.cpt).alias("cpt"),
-            F.lit(1).cast("long").alias("volume"),
-        )
+        return or_exams.where(f"org = {literal(self.org)}")
+
+    def branch(self, or_exams: DataFrame, *keep: str) -> Branch:
+        """The extract already writes the month first, so its dates are uploaded as they come."""
+        lines = self.counted(or_exams).selectExpr(*keep, "exam_date AS start_date", "1L AS volume")
+        return Branch(lines, _constants(branch="or", raw_date=None, dep_id=self.dep_id, cpt=self.cpt))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -81,8 +98,6 @@ class Feed(ABC):
     lookup_names: ClassVar[tuple[str, ...]] = ()
     # The exam's fields on which `place` depends, besides the charge code and the suffix.
     placed_by: ClassVar[tuple[str, ...]] = ()
-    # Whether lines are counted per date as written, so that a time after it splits the day.
-    counts_raw_dates: ClassVar[bool] = False
 
     @abstractmethod
     def suffix(self) -> Column:
@@ -90,7 +105,7 @@ class Feed(ABC):
 
     @abstractmethod
     def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
-        """Add `dep_id` and `cpt` to charge lines. Lookups may drop a line or multiply it."""
+        """Add `cpt`, and `dep_id` if it varies, to charge lines. Lookups may drop a line or multiply it."""
 
     def exclusion(self) -> Column:
         """Why a trimmed exam is left out, or null if it counts."""
@@ -111,40 +126,37 @@ class Feed(ABC):
         """This feed's input `name`; of a table that several feeds share, its own rows."""
         own = f"{self.name}.{name}"
         table = tables[own if own in tables else name]
-        return table.where(F.col("feed") == self.name) if "feed" in table.columns else table
+        return table.where(f"feed = {literal(self.name)}") if "feed" in table.columns else table
 
     def lines(self, tables: Tables, *keep: str) -> DataFrame:
-        """The charge lines of the exams that are not excluded, reduced to `keep` and what the feed needs."""
+        """The charge lines of the exams that are not excluded, reduced to `keep` and what `place` needs."""
         exams = trim_fields(self.table(tables, "charge_detail")).where(F.isnull(self.exclusion()))
-        derived = {
-            "raw_date": F.col("exam_date") if self.counts_raw_dates else F.lit(None).cast("string"),
-            "start_date": upload_date("exam_date"),
-            "suffix": self.suffix(),
-        }
-        return charge_lines(exams.withColumns(derived)).select(*keep, *derived, *self.placed_by, "charge_code")
+        lines = charge_lines(exams.withColumns({"start_date": upload_date("exam_date"), "suffix": self.suffix()}))
+        return lines.selectExpr(*keep, *self.placed_by, "charge_code", "suffix")
 
-    def branches(self, tables: Tables, scope: Sequence[str] = ()) -> list[DataFrame]:
-        """Per branch, the rows to be summed: `scope`, `batch_id`, COUNT_KEYS and `volume`.
-
-        Scoped lookups grow with the data and will be joined by shuffle, so equal lines are counted first.
-        """
-        by = (*scope, "batch_id")
+    def _main_branch(self, tables: Tables, scope: Sequence[str]) -> Branch:
+        by = (*scope, "batch_id", "start_date")
         lines = self.lines(tables, *by)
         if scope:
-            lines = lines.groupBy(*lines.columns).agg(F.count("*").alias("volume"))
+            # Scoped lookups grow with the data and will be joined by shuffle, so equal lines are counted first.
+            lines = lines.groupBy(*lines.columns).agg(F.expr("count(*) AS volume"))
         else:
-            lines = lines.withColumn("volume", F.lit(1).cast("long"))
-        main = self.place(lines, tables, scope).withColumn("branch", F.lit("main")).select(*by, *COUNT_KEYS, "volume")
+            lines = lines.selectExpr("*", "1L AS volume")
+        placed = self.place(lines, tables, scope).selectExpr(*by, "dep_id", "cpt", "volume")
+        return Branch(placed, _constants(branch="main", raw_date=None))
+
+    def branches(self, tables: Tables, scope: Sequence[str] = ()) -> list[Branch]:
+        """The charge lines and, if the feed has them, the operating-room exams. They are never summed together."""
+        main = self._main_branch(tables, scope)
         if self.operating_room is None:
             return [main]
-        return [main, self.operating_room.lines(self.table(tables, "or_exams"), by)]
+        return [main, self.operating_room.branch(self.table(tables, "or_exams"), *scope, "batch_id")]
 
-    def count(self, branch: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """Sum one of `branches` into upload rows."""
-        counts = branch.groupBy(*scope, "batch_id", *COUNT_KEYS).agg(F.sum("volume").alias("volume"))
-        constants = {"feed": self.name, "partner": self.partner, "hosp": self.hosp, "budget": self.budget}
-        added = {name: F.lit(value) for name, value in constants.items()} | {"end_date": F.col("start_date")}
-        return counts.withColumns(added).select("feed", *scope, "batch_id", "branch", "raw_date", *UPLOAD_COLUMNS)
+    def lay_out(self, counts: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """Shape summed branches into upload rows."""
+        constants = _constants(feed=self.name, partner=self.partner, hosp=self.hosp, budget=self.budget)
+        rows = counts.withColumns({**constants, "end_date": F.expr("start_date")})
+        return rows.selectExpr("feed", *scope, "batch_id", "branch", "raw_date", *UPLOAD_COLUMNS)
 
     def upload(self, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
         """Every batch's upload: `feed`, `scope`, `batch_id`, `branch`, `raw_date` and the eight upload columns.
@@ -152,24 +164,35 @@ class Feed(ABC):
         A late exam counts in the batch that carries it, and volume that no crosswalk places is
         reported under a null department. No patient data gets this far.
         """
-        return stack(self.count(branch, scope) for branch in self.branches(tables, scope))
+        return self.lay_out(stack(branch.summed() for branch in self.branches(tables, scope)), scope)
+
+
+@dataclass(frozen=True, kw_only=True)
+class SingleDepartmentFeed(Feed):
+    """A feed of one department. It keeps all modifiers and counts per date as written, so a time splits a day."""
+
+    dep_id: str
+
+    def suffix(self) -> Column:
+        return all_modifiers()
+
+    def _main_branch(self, tables: Tables, scope: Sequence[str]) -> Branch:
+        placed = self.place(self.lines(tables, *scope, "batch_id", "exam_date"), tables, scope)
+        lines = placed.selectExpr(*scope, "batch_id", "exam_date AS raw_date", "cpt", "1L AS volume")
+        return Branch(lines, {**_constants(branch="main", dep_id=self.dep_id), "start_date": upload_date("raw_date")})
 
 
 @dataclass(frozen=True, kw_only=True)
-class DirectFeed(Feed):
-    """One department, such as a mobile unit, whose charge codes are already billing codes."""
+class DirectFeed(SingleDepartmentFeed):
+    """A department, such as a mobile unit, whose charge codes are already billing codes."""
 
     name: str = "direct"
     dep_id: str = "DIRECT"
 
     dialect = HEADED
-    counts_raw_dates = True
-
-    def suffix(self) -> Column:
-        return all_modifiers()
 
     def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
-        return lines.withColumns({"dep_id": F.lit(self.dep_id), "cpt": F.concat("charge_code", "suffix")})
+        return lines.withColumn("cpt", F.concat("charge_code", "suffix"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -186,8 +209,8 @@ class TranslatingFeed(Feed):
 
 
 @dataclass(frozen=True, kw_only=True)
-class PrefixedFeed(TranslatingFeed):
-    """One department, such as nuclear medicine, whose codes the charge master lists behind a prefix."""
+class PrefixedFeed(SingleDepartmentFeed, TranslatingFeed):
+    """A department, such as nuclear medicine, whose codes the charge master lists behind a prefix."""
 
     name: str = "prefixed"
     dep_id: str = "PREFIX"
@@ -197,18 +220,13 @@ class PrefixedFeed(TranslatingFeed):
 
     dialect = NUMBERED
     lookup_names = ("cdm_narrow",)
-    counts_raw_dates = True
-
-    def suffix(self) -> Column:
-        return all_modifiers()
 
     def exclusion(self) -> Column:
-        location, visit = F.col("pat_location"), F.col("visit")
-        return (
-            F.when(location.isin(*self.excluded_locations), F.concat(F.lit("location_"), F.lower(location)))
-            .when(location.isNull(), "location_null")
-            .when(visit.isin(*self.excluded_visits), F.concat(F.lit("visit_"), F.lower(visit)))
-            .when(visit.isNull(), "visit_null")
+        return F.expr(
+            f"""CASE WHEN {one_of("pat_location", self.excluded_locations)} THEN 'location_' || lower(pat_location)
+                     WHEN pat_location IS NULL THEN 'location_null'
+                     WHEN {one_of("visit", self.excluded_visits)} THEN 'visit_' || lower(visit)
+                     WHEN visit IS NULL THEN 'visit_null' END"""
         )
 
     def charge_master(self, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
@@ -218,7 +236,7 @@ class PrefixedFeed(TranslatingFeed):
         return own.select(*scope, code.alias("charge_code"), F.col("optb_cpt4").alias("base_cpt"))
 
     def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
-        return self.translate(lines, tables, scope).withColumn("dep_id", F.lit(self.dep_id))
+        return self.translate(lines, tables, scope)
 
 
 def _through_crosswalk(
@@ -285,6 +303,10 @@ SITE_WIDE_FEEDS = (MODALITY, CHARGE_MASTER)
 ALL_FEEDS = (*SINGLE_DEPARTMENT_FEEDS, *SITE_WIDE_FEEDS)
 
 
+def input_names(feeds: Sequence[Feed]) -> set[str]:
+    return {name for feed in feeds for name in feed.input_names}
+
+
 def file_formats(feeds: Sequence[Feed] = ALL_FEEDS) -> dict[str, FileFormat]:
     return {feed.name: feed.file_format for feed in feeds}
 
@@ -295,4 +317,6 @@ def uploads(tables: Tables, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
 
 def operating_room_uploads(tables: Tables, feeds: Sequence[Feed] = SITE_WIDE_FEEDS) -> DataFrame:
     """Only the operating-room rows of the feeds' uploads. Needs no charge extract and no lookup."""
-    return stack(feed.count(feed.operating_room.lines(feed.table(tables, "or_exams"), ["batch_id"])) for feed in feeds)
+    return stack(
+        feed.lay_out(feed.operating_room.branch(feed.table(tables, "or_exams"), "batch_id").summed()) for feed in feeds
+    )

@@ -8,13 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargetally.functions.charges import line_count
 from chargetally.operators.graphs import follow_chains
 from chargetally.operators.lines import charge_lines, clean_exams, trim_fields
 from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import (
-    ALL_FEEDS,
     CHARGE_MASTER,
     MODALITY,
     PREFIXED,
@@ -37,20 +35,17 @@ def modality_trace(tables: Tables, feed: ModalityFeed = MODALITY) -> DataFrame:
     )
 
 
-def _lost_lines(tables: Tables, feed: TranslatingFeed) -> DataFrame:
-    """Per batch and code, the lines that get no CPT, and the `reason`."""
-    known = feed.charge_master(tables).groupBy("charge_code").agg(F.count("base_cpt").alias("cpts"))
-    counts = feed.lines(tables, "batch_id").groupBy("batch_id", "charge_code").agg(F.count("*").alias("lost_lines"))
-    lost = counts.join(known, "charge_code", "left").where("cpts IS NULL OR cpts = 0")
-    return lost.withColumns({"feed": F.lit(feed.name), "reason": F.expr("if(cpts = 0, 'no_cpt', 'unknown_code')")})
-
-
 def lost_codes(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED, CHARGE_MASTER)) -> DataFrame:
     """The codes whose lines never reach an upload, because the charge master lacks them or their CPT."""
-    return (
-        stack(_lost_lines(tables, feed) for feed in feeds)
-        .groupBy("feed", "charge_code", "reason")
-        .agg(F.sum("lost_lines").alias("lost_lines"), F.count("*").alias("batches"))
+
+    def of_feed(feed: TranslatingFeed) -> DataFrame:
+        known = feed.charge_master(tables).groupBy("charge_code").agg(F.count("base_cpt").alias("cpts"))
+        lost = feed.lines(tables, "batch_id").join(known, "charge_code", "left").where("cpts IS NULL OR cpts = 0")
+        return lost.withColumns({"feed": F.lit(feed.name), "reason": F.expr("if(cpts = 0, 'no_cpt', 'unknown_code')")})
+
+    lines = stack(of_feed(feed).select(*BATCH, "charge_code", "reason") for feed in feeds)
+    return lines.groupBy("feed", "charge_code", "reason").agg(
+        F.count("*").alias("lost_lines"), F.count_distinct("batch_id").alias("batches")
     )
 
 
@@ -135,40 +130,3 @@ def placement_comparison(tables: Tables) -> DataFrame:
     return look_up(counts, names, {"department_code": "dept"}).select(
         "feed", "modality", "department_code", "dept_name", "charge_lines", share.alias("modality_share")
     )
-
-
-_LEDGER_FIGURES = ("exams", "charge_lines", "excluded_lines", "lost_lines", "extra_lines", "or_volume", "volume")
-
-
-def _ledger_entries(tables: Tables, feed: Feed) -> DataFrame:
-    """Rows that each add to some of a batch's figures. Every figure is derived apart from the others."""
-
-    def entry(rows: DataFrame, **figures: str) -> DataFrame:
-        values = (f"bigint({figures.get(name, 0)}) AS {name}" for name in _LEDGER_FIGURES)
-        return rows.selectExpr("batch_id", *values)
-
-    exams = trim_fields(feed.table(tables, "charge_detail"))
-    exams = exams.withColumns({"lines": line_count(), "exclusion": feed.exclusion()})
-    entries = [entry(exams, exams="1", charge_lines="lines", excluded_lines="if(exclusion IS NULL, 0, lines)")]
-    for branch in feed.branches(tables):
-        entries.append(entry(branch, volume="volume", or_volume="if(branch = 'or', volume, 0)"))
-    if isinstance(feed, TranslatingFeed):
-        entries.append(entry(_lost_lines(tables, feed), lost_lines="lost_lines"))
-    if feed.lookup_names:
-        alike = feed.lines(tables, "batch_id").groupBy("batch_id", *feed.placed_by, "charge_code")
-        alike = alike.agg(F.count("*").alias("lines")).withColumn("suffix", F.lit(""))
-        copies = feed.place(alike, tables).groupBy(*alike.columns).agg(F.count("*").alias("copies"))
-        entries.append(entry(copies, extra_lines="lines * (copies - 1)"))
-    return stack(entries).withColumn("feed", F.lit(feed.name))
-
-
-def reconciliation(tables: Tables, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
-    """Per batch, where its charge lines went: excluded, lost, multiplied or counted.
-
-    Reading the result fails if a batch's figures do not add up to the volume of its upload.
-    """
-    entries = stack(_ledger_entries(tables, feed) for feed in feeds)
-    totals = entries.groupBy(*BATCH).agg(*(F.sum(name).alias(name) for name in _LEDGER_FIGURES))
-    balanced = F.expr("volume = charge_lines - excluded_lines - lost_lines + extra_lines + or_volume")
-    message = F.format_string("the lines of feed %s, batch %s do not balance with its upload", *BATCH)
-    return totals.where(F.isnull(F.assert_true(balanced, message)))

@@ -1,14 +1,14 @@
 """The names and lines of upload files, byte for byte as the receiver expects them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import range_label, upload_day
-from chargetally.functions.text import MISSING, characters
-from chargetally.operators.rows import number_rows, stack
+from chargetally.functions.text import join_text
+from chargetally.operators.rows import number_positions, with_positions
 from chargetally.schemas import BATCH, UPLOAD_TYPES
 
 # The receiver's names for the eight upload columns.
@@ -30,9 +30,9 @@ class FileFormat:
     last_departments: tuple[str, ...] = ()
 
     @property
-    def header_line(self) -> str:
+    def header_line(self) -> str | None:
         names = ("", *HEADER_NAMES) if self.row_numbers else HEADER_NAMES
-        return ",".join(f'"{name}"' for name in names)
+        return ",".join(f'"{name}"' for name in names) if self.header else None
 
 
 HEADED = FileFormat(header=True, row_numbers=False, escaped_quote='""', chronological=True)
@@ -41,58 +41,71 @@ HEADERLESS = FileFormat(
     header=False, row_numbers=False, escaped_quote='\\"', chronological=False, last_departments=("OR_A", "OR_B")
 )
 
+# Maps feed names to their formats. A feed that is not listed is headerless.
+Formats = Mapping[str, FileFormat]
 
-def _line_text(form: FileFormat) -> Column:
-    quote, escaped = F.lit('"'), F.lit(form.escaped_quote)
+
+def per_feed(formats: Formats, value: Callable[[FileFormat], object]) -> Column:
+    """The `value` of the format of each row's feed."""
+    usual = value(HEADERLESS)
+    chosen = F.lit(usual)
+    for feed, form in formats.items():
+        if value(form) != usual:
+            chosen = F.when(F.col("feed") == feed, F.lit(value(form))).otherwise(chosen)
+    return chosen
+
+
+def _record_text(formats: Formats) -> Column:
+    quote, escaped = F.lit('"'), per_feed(formats, lambda form: form.escaped_quote)
     fields = [
-        F.concat(quote, F.replace(name, quote, escaped), quote) if kind == "string" else F.col(name).cast("string")
+        F.concat(quote, F.replace(name, quote, escaped), quote) if kind == "string" else F.expr(f"string({name})")
         for name, kind in UPLOAD_TYPES.items()
     ]
-    return F.array_join(F.array(*fields), ",", MISSING)
-
-
-def _position(form: FileFormat, columns: Sequence[str]) -> Column:
-    """A sort key that orders a file's lines by code point, nulls last."""
-    if not form.chronological:
-        section = F.when(F.col("dep_id").isin(*form.last_departments), "last").otherwise("first")
-        keys = [section, "dep_id", "start_date", "end_date", "cpt"]
-    elif "raw_date" in columns:
-        keys = ["raw_date", "cpt"]
-    else:
-        keys = [characters("start_date", 7, 10), "start_date", "cpt"]
-    present, absent = F.lit("0"), F.lit("1")
-    return F.array(*(F.coalesce(F.concat(present, key), absent) for key in keys), "line_text")
-
-
-def _unnumbered_lines(upload: DataFrame, form: FileFormat, by: Sequence[str]) -> DataFrame:
-    lines = upload.withColumn("line_text", _line_text(form))
-    lines = lines.select(*by, _position(form, upload.columns).alias("position"), "line_text")
-    if not form.header:
-        return lines
-    header = {"position": F.array().cast("array<string>"), "line_text": F.lit(form.header_line)}
-    return lines.unionByName(upload.select(*by).distinct().withColumns(header))
-
-
-def numbered_lines(upload: DataFrame, form: FileFormat, by: Sequence[str] = BATCH) -> DataFrame:
-    """Every file's lines: `by`, the sort key `position`, `line_no` and `line_text`."""
-    lines = number_rows(_unnumbered_lines(upload, form, by), by, ["position"], "line_no")
-    if form.row_numbers:
-        row_no = F.col("line_no") - int(form.header)
-        numbered = F.concat(F.lit('"'), row_no.cast("string"), F.lit('",'), "line_text")
-        lines = lines.withColumn("line_text", F.when(row_no > 0, numbered).otherwise(F.col("line_text")))
-    return lines.withColumn("position", F.array(F.lpad(F.col("line_no").cast("string"), 19, "0")))
-
-
-def file_lines(upload: DataFrame, formats: Mapping[str, FileFormat], by: Sequence[str] = BATCH) -> DataFrame:
-    """`by`, `position` and `line_text` of all files, each in its feed's format or else headerless."""
-    others = [feed for feed, form in formats.items() if form != HEADERLESS]
-    parts = [(F.col("feed") == feed, formats[feed]) for feed in others] + [(~F.col("feed").isin(others), HEADERLESS)]
-    return stack(
-        numbered_lines(upload.where(chosen), form, by).drop("line_no")
-        if form.row_numbers
-        else _unnumbered_lines(upload.where(chosen), form, by)
-        for chosen, form in parts
-    )
+    return join_text(*fields, separator=",")
+
+
+def in_file_order(upload: DataFrame, formats: Formats, by: Sequence[str] = BATCH) -> DataFrame:
+    """The upload `with_positions` in the order of its files' lines: by code point, nulls last.
+
+    A fresh upload still has its `raw_date` and its keys are unique. Stored rows have lost that date
+    and may share their keys, so they are ordered by year first and by their whole line last.
+    """
+    is_fresh = "raw_date" in upload.columns
+    by_day = per_feed(formats, lambda form: form.chronological)
+    last_departments = per_feed(formats, lambda form: list(form.last_departments))
+    year_first = F.expr("raw_date" if is_fresh else "substr(start_date, 7, 4)")
+    keys = {
+        "_section": ~by_day & F.coalesce(F.array_contains(last_departments, F.col("dep_id")), F.lit(False)),
+        "_lead": F.when(by_day, year_first).otherwise(F.col("dep_id")),
+        "_end": F.when(~by_day, F.col("end_date")),
+        "_line": F.lit("") if is_fresh else _record_text(formats),
+    }
+    order = [*by, "_section", *map(F.asc_nulls_last, ("_lead", "start_date", "_end", "cpt")), "_line"]
+    return with_positions(upload.withColumns(keys), order).drop(*keys)
+
+
+def _with_line_text(rows: DataFrame, formats: Formats) -> DataFrame:
+    line = _record_text(formats)
+    if "row_no" in rows.columns:
+        number = F.when(per_feed(formats, lambda form: form.row_numbers), F.expr("""concat('"', row_no, '"')"""))
+        line = F.concat_ws(",", number, line)
+    return rows.withColumn("line_text", line)
+
+
+def data_lines(ordered: DataFrame, formats: Formats, by: Sequence[str] = BATCH) -> DataFrame:
+    """`by`, `position` and `line_text` of rows `in_file_order`, which must be materialized if a format numbers them."""
+    if any(form.row_numbers for form in formats.values()):
+        ordered = number_positions(ordered, by, "row_no").sortWithinPartitions("position")
+    return _with_line_text(ordered, formats).select(*by, "position", "line_text")
+
+
+def numbered_lines(ordered: DataFrame, formats: Formats) -> DataFrame:
+    """Every line of every batch's file with its `line_no`, headers included, from materialized rows `in_file_order`."""
+    header = per_feed(formats, lambda form: form.header_line).cast("string")
+    lines = _with_line_text(number_positions(ordered, BATCH, "row_no"), formats)
+    lines = lines.select(*BATCH, (F.col("row_no") + F.isnotnull(header).cast("int")).alias("line_no"), "line_text")
+    headers = ordered.select(*BATCH, F.expr("1L AS line_no"), header.alias("line_text"))
+    return lines.unionByName(headers.where("line_text IS NOT NULL").distinct())
 
 
 def batch_folder(by: Sequence[str] = BATCH) -> Column:
@@ -100,28 +113,30 @@ def batch_folder(by: Sequence[str] = BATCH) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.url_encode(name)) for name in by))
 
 
+def with_file_name(batches: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
+    """Add each batch's relative `file_name`, which shows its `file_label` and is null without one."""
+    stem = F.concat_ws("_", *(name for name in by if name != "batch_id"), "file_label")
+    name = F.format_string("%s/%s.csv", batch_folder(by), F.regexp_replace(stem, r"[/\\:\p{Cntrl}]", "-"))
+    return batches.withColumn("file_name", F.when(F.isnotnull("file_label"), name))
+
+
 def day_bounds(upload: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     """Each batch's `first_day` and `last_day`, and the rows that have no day as `bad_dates`."""
     dates = upload.groupBy(*by, "start_date").count().withColumn("day", upload_day("start_date"))
     return dates.groupBy(*by).agg(
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
-        F.sum(F.when(F.isnull("day"), F.col("count")).otherwise(0)).alias("bad_dates"),
+        F.expr("sum(if(day IS NULL, count, 0))").alias("bad_dates"),
     )
 
 
-def file_names(upload: DataFrame, formats: Mapping[str, FileFormat], by: Sequence[str] = BATCH) -> DataFrame:
+def file_names(upload: DataFrame, formats: Formats, by: Sequence[str] = BATCH) -> DataFrame:
     """`day_bounds` with each batch's `file_label` and relative `file_name`.
 
     Both are null for a batch that is named after its days but has an unreadable date, because the
     name would misstate what the file covers.
     """
-    named_by_days = F.col("feed").isin([feed for feed, form in formats.items() if form.chronological])
+    named_by_days = per_feed(formats, lambda form: form.chronological)
     days = F.when(F.col("bad_dates") == 0, range_label("first_day", "last_day"))
-    stem = F.concat_ws("_", *(name for name in by if name != "batch_id"), "file_label")
-    name = F.concat(batch_folder(by), F.lit("/"), F.regexp_replace(stem, r"[/\\:\p{Cntrl}]", "-"), F.lit(".csv"))
-    return (
-        day_bounds(upload, by)
-        .withColumn("file_label", F.when(named_by_days, days).otherwise(F.col("batch_id")))
-        .withColumn("file_name", F.when(F.isnotnull("file_label"), name))
-    )
+    label = F.when(named_by_days, days).otherwise(F.col("batch_id"))
+    return with_file_name(day_bounds(upload, by).withColumn("file_label", label), by)

@@ -13,7 +13,7 @@ from chargetally.workspace import new_folder
 
 def _exported(spark: SparkSession, data_dir: str, feeds: list[str], form: FileFormat) -> DataFrame:
     history = Inputs.in_folder(spark, data_dir)["upload_history"]
-    return export_lines(history, feeds, form, Destination.under(new_folder(spark, "export")))
+    return export_lines(history, dict.fromkeys(feeds, form), Destination.under(new_folder(spark, "export")))
 
 
 def _records_sql(escaped_quote: str) -> str:
@@ -88,7 +88,8 @@ WITH bounds AS (
 labelled AS (
     SELECT *,
         CASE WHEN feed NOT IN ('direct', 'prefixed') THEN batch_id
-            WHEN bad_dates = 0 THEN upper(strftime(first_day, '%d%b%Y')) || ' to ' || upper(strftime(last_day, '%d%b%Y'))
+            WHEN bad_dates = 0
+            THEN upper(strftime(first_day, '%d%b%Y')) || ' to ' || upper(strftime(last_day, '%d%b%Y'))
         END AS file_label
     FROM bounds
 )

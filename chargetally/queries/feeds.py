@@ -1,18 +1,33 @@
 """The feeds from extract to history and upload files."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.jobs.publish import Destination, backfill, close_month, run_feeds
-from chargetally.plans.feeds import CHARGE_MASTER, DIRECT, MODALITY, PREFIXED, Feed, operating_room_uploads
+from chargetally.plans.feeds import (
+    ALL_FEEDS,
+    CHARGE_MASTER,
+    DIRECT,
+    MODALITY,
+    PREFIXED,
+    Feed,
+    input_names,
+    operating_room_uploads,
+)
 from chargetally.queries.sql import UPLOAD_RECORD, UPLOADS, month_first_day
 from chargetally.sinks.history import History
 from chargetally.sources.inputs import Inputs
 from chargetally.workspace import new_folder
 
 
+def _inputs(spark: SparkSession, data_dir: str, feeds: Sequence[Feed] = ALL_FEEDS) -> Inputs:
+    return Inputs.in_folder(spark, data_dir).opened(input_names(feeds))
+
+
 def _published(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     to = Destination.under(new_folder(spark, feed.name))
-    return run_feeds(Inputs.in_folder(spark, data_dir), [feed], to).upload.drop("feed")
+    return run_feeds(_inputs(spark, data_dir, [feed]), [feed], to).upload.drop("feed")
 
 
 def feed_direct(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +72,7 @@ OPERATING_ROOM_UPLOAD_SQL = f"WITH {UPLOADS} SELECT feed, batch_id, {UPLOAD_RECO
 
 def monthly_close(spark: SparkSession, data_dir: str, period: str = "JAN2022") -> DataFrame:
     """Publish one period of all feeds into a history of the earlier uploads, and read that history."""
-    inputs, to = Inputs.in_folder(spark, data_dir), Destination.under(new_folder(spark, "close"))
+    inputs, to = _inputs(spark, data_dir), Destination.under(new_folder(spark, "close"))
     close_month(inputs, period, to, earlier_uploads=inputs["upload_history"])
     return History(spark, to.history).read()
 
@@ -72,7 +87,7 @@ SELECT feed, batch_id, {UPLOAD_RECORD} FROM upload_history ANTI JOIN closed USIN
 
 def backfill_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish every month of all feeds into a new history, and return the manifest."""
-    return backfill(Inputs.in_folder(spark, data_dir), Destination.under(new_folder(spark, "backfill")))
+    return backfill(_inputs(spark, data_dir), Destination.under(new_folder(spark, "backfill")))
 
 
 MANIFEST_SQL = f"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.jobs.history import check_uploads, consolidate, repair_double_loads
-from chargetally.plans.feeds import DIRECT
+from chargetally.plans.feeds import DIRECT, SITE_WIDE_FEEDS, input_names
 from chargetally.plans.history import monthly_inventory, restatement
 from chargetally.queries.sql import UPLOAD_RECORD, UPLOADS, month_first_day, period_month, year_first_day
 from chargetally.sinks.history import History
@@ -79,7 +79,7 @@ FROM batches
 
 def history_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """What running the site-wide feeds again would change in batches already uploaded."""
-    inputs = Inputs.in_folder(spark, data_dir)
+    inputs = Inputs.in_folder(spark, data_dir).opened([*input_names(SITE_WIDE_FEEDS), "upload_history"])
     return restatement(inputs, inputs["upload_history"])
 
 

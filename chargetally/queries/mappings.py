@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.plans import mappings
+from chargetally.plans.feeds import ALL_FEEDS, SITE_WIDE_FEEDS, input_names, uploads
+from chargetally.plans.reconciliation import reconciliation
 from chargetally.queries.sql import EXAMS, UPLOADS
+from chargetally.schemas import LOOKUPS
 from chargetally.sources.inputs import Inputs
 
 
@@ -47,7 +50,7 @@ GROUP BY ALL
 
 def unmapped_departments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The crosswalk keys that leave volume without a department."""
-    return mappings.unplaced_keys(Inputs.in_folder(spark, data_dir))
+    return mappings.unplaced_keys(Inputs.in_folder(spark, data_dir).opened(input_names(SITE_WIDE_FEEDS) - {"or_exams"}))
 
 
 UNPLACED_KEYS_SQL = f"""
@@ -66,7 +69,7 @@ FROM unplaced GROUP BY ALL
 
 def lookup_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in all seven lookups."""
-    return mappings.repeated_lookup_keys(Inputs.in_folder(spark, data_dir))
+    return mappings.repeated_lookup_keys(Inputs.in_folder(spark, data_dir).opened(lookup.name for lookup in LOOKUPS))
 
 
 REPEATED_LOOKUP_KEYS_SQL = """
@@ -152,7 +155,8 @@ FROM crossed
 
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's charge lines accounted for between extract and upload."""
-    return mappings.reconciliation(Inputs.in_folder(spark, data_dir))
+    inputs = Inputs.in_folder(spark, data_dir).opened(input_names(ALL_FEEDS))
+    return reconciliation(inputs, uploads(inputs))
 
 
 RECONCILIATION_SQL = f"""

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.jobs.exams import count_patients
 from chargetally.models.bundles import frequent_bundles, missing_companions
+from chargetally.models.clusters import profile_clusters
 from chargetally.models.codes import suggested_cpts
 from chargetally.models.forecasts import completed_volumes, daily_forecast
 from chargetally.models.linkage import link_operating_room_exams
-from chargetally.models.resources import profile_clusters, suggested_modalities
+from chargetally.models.resources import suggested_modalities
 from chargetally.plans.estimates import dominant_codes, lag_quantiles, stratified_sample
 from chargetally.queries.sql import EXAMS, period_month
 from chargetally.sources.inputs import Inputs
@@ -117,7 +118,8 @@ factors AS (
     FROM (SELECT *, unnest(range(age_months)) AS k FROM kept) GROUP BY ALL
 )
 SELECT *,
-    reported * coalesce((SELECT product(factor) FROM factors f WHERE f.feed = m.feed AND k >= age_months), 1) AS expected
+    reported * coalesce((SELECT product(factor) FROM factors f WHERE f.feed = m.feed AND k >= age_months), 1)
+        AS expected
 FROM (SELECT feed, service_month, age_months, sum(n)::BIGINT AS reported FROM kept GROUP BY ALL) m
 """
 

@@ -37,7 +37,9 @@ def select_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return _table(spark, data_dir, "or_exams").select(*OR_EXAMS.fields)
 
 
-OPERATING_ROOM_FIELDS_SQL = "SELECT mrn, pat_name, acc, exam_date, exam, exam_modifier, org, resource_code FROM or_exams"
+OPERATING_ROOM_FIELDS_SQL = """
+SELECT mrn, pat_name, acc, exam_date, exam, exam_modifier, org, resource_code FROM or_exams
+"""
 
 
 def drop_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,11 +90,11 @@ COUNTED_OPERATIONS_SQL = "SELECT batch_id, acc, exam_date, org FROM or_exams WHE
 def add_constants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those exams under the operating room's fixed department and code."""
     exams = MODALITY.table(Inputs.in_folder(spark, data_dir), "or_exams")
-    return MODALITY.operating_room.lines(exams, ["batch_id", "acc"]).drop("branch", "raw_date", "volume")
+    return MODALITY.operating_room.branch(exams, "batch_id", "acc").keyed().drop("branch", "raw_date", "volume")
 
 
 OPERATING_ROOM_LINES_SQL = f"""
-SELECT batch_id, acc, 'OR_A' AS dep_id, exam_date AS start_date, '71045' AS cpt FROM ({COUNTED_OPERATIONS_SQL})
+SELECT batch_id, acc, exam_date AS start_date, 'OR_A' AS dep_id, '71045' AS cpt FROM ({COUNTED_OPERATIONS_SQL})
 """
 
 
@@ -118,8 +120,8 @@ FILLED_SLOTS_SQL = f"WITH {EXAMS} SELECT feed, batch_id, slot_no, count(*) AS ch
 
 def predicate_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each of an exam's modifiers is on the allow-list."""
-    allowed = (text.is_one_of(F.col(name), charges.ALLOWED_MODIFIERS).alias(name) for name in MODIFIERS)
-    return _exams(spark, data_dir).select("acc", *allowed)
+    allowed = (f"{text.one_of(name, charges.ALLOWED_MODIFIERS)} AS {name}" for name in MODIFIERS)
+    return _exams(spark, data_dir).selectExpr("acc", *allowed)
 
 
 _IS_ALLOWED = "COLUMNS('charge_mod_.') IN ('26', '50', '53', 'tc')"
@@ -128,7 +130,7 @@ MODIFIER_FLAGS_SQL = rf"""WITH {EXAMS} SELECT acc, ({_IS_ALLOWED}) IS TRUE AS "\
 
 def case_allow_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """An exam's modifiers with those off the allow-list blanked."""
-    kept = (charges.allowed_or_blank(F.col(name)).alias(name) for name in MODIFIERS)
+    kept = (charges.allowed_or_blank(name).alias(name) for name in MODIFIERS)
     return _exams(spark, data_dir).select("acc", *kept)
 
 
@@ -147,14 +149,13 @@ SUFFIXES_SQL = f"WITH {EXAMS} SELECT all_modifiers, kept_modifiers, count(*) AS
 
 
 def derive_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The direct feed's lines with the dates and the suffix derived from their exam."""
-    return DIRECT.lines(Inputs.in_folder(spark, data_dir), "acc")
+    """The direct feed's lines with the upload date and the suffix derived from their exam."""
+    return DIRECT.lines(Inputs.in_folder(spark, data_dir), "acc", "start_date")
 
 
 DIRECT_LINES_SQL = f"""
 WITH {EXAMS}
-SELECT acc, exam_date AS raw_date, upload_date AS start_date, all_modifiers AS suffix, charge_code
-FROM lines WHERE feed = 'direct'
+SELECT acc, upload_date AS start_date, charge_code, all_modifiers AS suffix FROM lines WHERE feed = 'direct'
 """
 
 
@@ -328,7 +329,8 @@ FROM exams
 
 def date_reformat(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each exam date in use, and how an upload spells it."""
-    return _exams(spark, data_dir).select("exam_date").distinct().withColumn("start_date", dates.upload_date("exam_date"))
+    spellings = _exams(spark, data_dir).select("exam_date").distinct()
+    return spellings.withColumn("start_date", dates.upload_date("exam_date"))
 
 
 UPLOAD_DATES_SQL = f"WITH {EXAMS} SELECT DISTINCT exam_date, upload_date AS start_date FROM exams"
@@ -339,7 +341,9 @@ def date_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _days(spark, data_dir)
 
 
-UPLOAD_DAYS_SQL = f"SELECT feed, batch_id, start_date, {month_first_day('start_date')} AS service_day FROM upload_history"
+UPLOAD_DAYS_SQL = f"""
+SELECT feed, batch_id, start_date, {month_first_day("start_date")} AS service_day FROM upload_history
+"""
 
 
 def date_month(spark: SparkSession, data_dir: str) -> DataFrame:

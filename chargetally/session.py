@@ -1,9 +1,12 @@
-"""A Spark session with the settings that the jobs are tuned for. Any other session works too."""
+"""Starting a session, and running independent actions in it side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# What the jobs are tuned for. They give the same results in any other session.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a skewed join even where the aggregate after it must then shuffle again.
@@ -19,3 +22,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or reuse a session. Without `master`, the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("chargetally").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run actions that do not depend on each other at once, so that small ones leave no executor idle.
+
+    Returns their results in order. A failure is raised once all of them have ended.
+    """
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -1,0 +1,46 @@
+"""Feeds described in a TOML file, so that a site's constants stay out of the code."""
+
+import tomllib
+from dataclasses import fields, replace
+
+from chargetally.plans.feeds import ALL_FEEDS, Feed, OperatingRoom
+from chargetally.schemas import InputError
+
+KINDS = {feed.name: feed for feed in ALL_FEEDS}
+
+
+def _text(value: object, setting: str) -> str:
+    if not isinstance(value, str):
+        raise InputError(f"{setting} must be quoted text, so that leading zeros survive")
+    return value
+
+
+def _operating_room(value: object) -> OperatingRoom | None:
+    if value is False:
+        return None
+    if not isinstance(value, dict) or not {"org", "dep_id"} <= value.keys() <= {"org", "dep_id", "cpt"}:
+        raise InputError("operating_room must be false or a table of org, dep_id and optionally cpt")
+    return OperatingRoom(**{key: _text(part, key) for key, part in value.items()})
+
+
+def _feed(name: str, table: dict) -> Feed:
+    kind = table.get("kind", name)
+    if kind not in KINDS:
+        raise InputError(f"feed {name} needs a kind, one of {', '.join(KINDS)}")
+    defaults, changes = KINDS[kind], {}
+    for setting in table.keys() - {"kind"}:
+        value = table[setting]
+        if setting not in {field.name for field in fields(defaults)} - {"name"}:
+            raise InputError(f"a feed of kind {kind} has no setting {setting}")
+        if setting == "operating_room":
+            changes[setting] = _operating_room(value)
+        elif isinstance(getattr(defaults, setting), tuple):
+            changes[setting] = tuple(_text(item, setting) for item in (value if isinstance(value, list) else [value]))
+        else:
+            changes[setting] = _text(value, setting)
+    return replace(defaults, name=name, **changes)
+
+
+def parse_feeds(toml: str) -> tuple[Feed, ...]:
+    """One feed per table. `kind` defaults to the table's name; other keys override that kind's constants."""
+    return tuple(_feed(name, table) for name, table in tomllib.loads(toml).items())

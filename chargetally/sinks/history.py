@@ -47,10 +47,10 @@ class History:
         """Add `rows` beside what their batches already hold. A failed append changes nothing."""
         self.table.append(self._checked(rows))
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make `rows` the content of their batches. A batch without new rows keeps its old ones."""
         if self.keys == BATCH:
             self.table.recover()
-            self.table.replace(self._checked(rows))
+            self.table.replace(self._checked(rows), clustered)
         else:
             self.table.upsert(self._checked(rows), self.keys)

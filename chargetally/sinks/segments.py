@@ -8,19 +8,27 @@ from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark import TaskContext
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
-    """The joined `text` of each stretch of rows that share a `folder`."""
-    for batch in batches:
-        folders = pc.run_end_encode(batch["folder"])
-        stretches = pa.ListArray.from_arrays([0, *folders.run_ends.to_pylist()], batch["text"])
-        texts = pc.binary_join(stretches, pa.scalar("", batch["text"].type))
-        yield from zip(folders.values.to_pylist(), (text.as_buffer() for text in texts))
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, pa.Buffer]]:
+    """Cut rows into runs of one `file` and consecutive `position`s: a key, the first position and the joined `text`.
+
+    Runs that continue one another have the same key.
+    """
+    seen = 0
+    for batch in filter(len, batches):
+        files, positions = batch["file"], batch["position"].to_numpy()
+        breaks = pc.not_equal(files[1:], files[:-1]).to_numpy(zero_copy_only=False) | (np.diff(positions) != 1)
+        starts = [0, *(np.flatnonzero(breaks) + 1).tolist()]
+        runs = pa.ListArray.from_arrays([*starts, len(batch)], batch["text"])
+        for start, text in zip(starts, pc.binary_join(runs, pa.scalar("", batch["text"].type))):
+            position = int(positions[start])
+            yield (files[start].as_py(), position - seen - start), position, text.as_buffer()
+        seen += len(batch)
 
 
 @dataclass(frozen=True)
@@ -40,31 +48,32 @@ class SegmentStore:
         return f"{self.staging}/{uuid.uuid4().hex}"
 
     def write(self, lines: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stage this task's share of each file as one segment, and return where the segments are."""
-        store, task = self._open(), TaskContext.get().partitionId()
-        segments = []
-        for folder, runs in groupby(_runs(lines), key=itemgetter(0)):
-            segments.append({"folder": folder, "task": task, "path": self._new_path()})
-            with store.open_output_stream(segments[-1]["path"]) as out:
-                for _, text in runs:
+        """Stage each unbroken stretch of a file's lines as a segment, and return where the segments are."""
+        store, segments = self._open(), []
+        for (file, _), runs in groupby(_runs(lines), key=itemgetter(0)):
+            path = self._new_path()
+            with store.open_output_stream(path) as out:
+                for _, position, text in runs:
                     out.write(text)
+            segments.append({"file": file, "position": position, "path": path})
         if segments:
             yield pa.RecordBatch.from_pylist(segments)
 
     def publish(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join each file's `segments` and move the whole to its `file_name`; pass the rows on."""
+        """Join each file's `header` and `segments` and move the whole to its `file_name`; pass the rows on."""
         store = self._open()
         for batch in files:
-            for file in batch.select(["folder", "file_name", "segments"]).to_pylist():
+            for file in batch.to_pylist():
                 self._archive_others(store, file["folder"], file["file_name"])
                 if file["file_name"] is not None:
                     store.create_dir(file["folder"])
-                    store.move(self._join(store, file["segments"]), file["file_name"])
+                    store.move(self._join(store, file["header"] or "", file["segments"]), file["file_name"])
             yield batch
 
-    def _join(self, store: fs.FileSystem, segments: list[str]) -> str:
+    def _join(self, store: fs.FileSystem, header: str, segments: list[str]) -> str:
         whole = self._new_path()
         with store.open_output_stream(whole) as out:
+            out.write(header.encode())
             for segment in segments:
                 with store.open_input_stream(segment) as source:
                     shutil.copyfileobj(source, out)

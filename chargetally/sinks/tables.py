@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.operators.lookups import look_up
-from chargetally.operators.rows import cut_into_ranges, shuffle_partitions
+from chargetally.operators.rows import cut_into_ranges
 from chargetally.schemas import ddl
 from chargetally.workspace import any_path_matches, cached, names_in, run_name, staging_folder, touch
 
@@ -58,7 +58,7 @@ class StoredTable:
         rows = rows.select(*self.types)
         if not clustered:
             # Ranges give a small partition one file and spread a large one over many tasks.
-            rows = cut_into_ranges(rows, self.partition_by, shuffle_partitions(self.spark))
+            rows = cut_into_ranges(rows, self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
     def append(self, rows: DataFrame) -> None:

@@ -1,7 +1,7 @@
 """Writing exactly one ordered, named file per batch.
 
 Spark's own writers give a large batch many part files and let no one choose their names. So the
-lines are sorted across the cluster, every task stages its stretch as a segment, and a second stage
+rows are sorted across the cluster, every task stages its stretch as a segment, and a second stage
 copies each file's segments end to end. A file gets its name only when it is whole.
 """
 
@@ -12,8 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetally.operators.rows import sort_across_tasks
-from chargetally.plans.upload_files import batch_folder
+from chargetally.plans.upload_files import Formats, batch_folder, data_lines, per_feed
 from chargetally.schemas import BATCH
 from chargetally.sinks import segments
 from chargetally.workspace import full_uri, staging_folder
@@ -23,26 +22,26 @@ cloudpickle.register_pickle_by_value(segments)
 
 
 def write_upload_files(
-    lines: DataFrame, names: DataFrame, folder: str, by: Sequence[str] = BATCH, line_end: str = "\n"
+    ordered: DataFrame, names: DataFrame, formats: Formats, folder: str, by: Sequence[str] = BATCH, line_end: str = "\n"
 ) -> None:
-    """Write each batch's `lines`, in order of `position`, to the `file_name` that `names` gives it.
+    """Write each batch of an upload `in_file_order` to the `file_name` that `names` gives it.
 
     A batch with a null name gets no file. A re-run replaces a batch's file; if the name changed or
     is now withheld, the earlier file is archived under `_superseded`.
     """
-    spark = lines.sparkSession
-    in_folder = batch_folder(by).alias("folder")
-    texts = lines.select(in_folder, "position", F.concat("line_text", F.lit(line_end)).alias("text"))
+    spark, end = ordered.sparkSession, F.lit(line_end)
+    file = F.concat_ws("\0", *by).alias("file")
+    header = F.concat(per_feed(formats, lambda form: form.header_line), end).alias("header")
     with staging_folder(spark, folder, "_run-") as staging:
         store = segments.SegmentStore(full_uri(spark, folder), posixpath.basename(staging))
         staged = (
-            sort_across_tasks(texts, ["folder", "position"])
-            .select("folder", "text")
-            .mapInArrow(store.write, "folder string, task bigint, path string")
-            .groupBy("folder")
-            .agg(F.sort_array(F.collect_list(F.struct("task", "path")))["path"].alias("segments"))
+            data_lines(ordered, formats, by)
+            .select(file, "position", F.concat("line_text", end).alias("text"))
+            .mapInArrow(store.write, "file string, position bigint, path string")
+            .groupBy("file")
+            .agg(F.expr("sort_array(collect_list(struct(position, path))).path AS segments"))
         )
+        files = names.select(file, batch_folder(by).alias("folder"), "file_name", header).join(staged, "file", "left")
         # These rows are small but each stands for a file to copy, so they are spread explicitly.
-        files = names.select(in_folder, "file_name").join(staged, "folder", "left")
-        files = files.repartition(spark.sparkContext.defaultParallelism, "file_name", "folder")
+        files = files.repartition(spark.sparkContext.defaultParallelism, "folder")
         files.mapInArrow(store.publish, files.schema).write.format("noop").mode("append").save()

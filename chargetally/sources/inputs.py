@@ -1,13 +1,15 @@
 """A job's inputs by name, each read and checked when it is first needed."""
 
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import PERIOD_PATTERN
 from chargetally.schemas import DELIVERY_TYPES, LAYOUTS, InputError, Layout, ddl
+from chargetally.session import side_by_side
 from chargetally.sources.files import read_csv, read_workbook
 from chargetally.workspace import is_file
 
@@ -34,6 +36,11 @@ class Inputs(Mapping[str, DataFrame]):
         """Inputs that are the Parquet tables `folder`/NAME.parquet."""
         return cls(spark, {name: f"{folder}/{name}.parquet" for name in LAYOUTS})
 
+    def opened(self, names: Iterable[str]) -> "Inputs":
+        """Open and check the inputs `names` now and side by side, rather than one by one as they are used."""
+        side_by_side(self.spark, *(partial(self.__getitem__, name) for name in set(names)))
+        return self
+
     def streaming(self, *names: str, files_per_trigger: int | None = None) -> Mapping[str, DataFrame]:
         """These inputs, but with the Parquet tables `names` read as streams of arriving files."""
         return ChainMap({name: self._stream(name, files_per_trigger) for name in names}, self)

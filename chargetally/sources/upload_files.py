@@ -4,15 +4,13 @@ Spark's CSV reader cannot tell a bare NA from a quoted one, and it takes a backs
 value for an escape. So files are read as splittable text and every record is matched as a whole.
 """
 
-import re
-from collections.abc import Callable, Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargetally.functions.text import MISSING
-from chargetally.plans.upload_files import FileFormat
+from chargetally.functions.text import MISSING, one_of
+from chargetally.plans.upload_files import FileFormat, Formats, per_feed
 from chargetally.schemas import BATCH, UPLOAD_TYPES
+from chargetally.workspace import materialize
 
 # What may stand between a value's quotes, by the way the format escapes a quote.
 _VALUE_PATTERNS = {'""': '(?:[^"]++|"")*+', '\\"': r'(?:[^"]++|(?<=\\)")*'}
@@ -26,13 +24,10 @@ def _record_pattern(form: FileFormat) -> str:
     return r"\A" + ('"[0-9]+",' if form.row_numbers else "") + ",".join(fields) + r"\r?\z"
 
 
-def _per_feed(formats: Mapping[str, FileFormat], text: Callable[[FileFormat], str]) -> Column:
-    return F.coalesce(*(F.when(F.col("feed") == feed, text(form)) for feed, form in formats.items()))
-
-
 def _from_folder(name: str) -> Column:
-    encoded = F.regexp_extract("file", rf".*/{re.escape(name)}=([^/]*)/", 1)
-    return F.try_url_decode(F.replace(encoded, F.lit("%25"), F.lit("%")))
+    """The value in the file's folder `name`=VALUE. The path is a URI, so its percent signs are escaped again."""
+    encoded = f"substring_index(substring_index(file, '/{name}=', -1), '/', 1)"
+    return F.expr(f"if(contains(file, '/{name}='), try_url_decode(replace({encoded}, '%25', '%')), NULL)")
 
 
 def _stitch(pieces: DataFrame) -> DataFrame:
@@ -57,14 +52,13 @@ def _stitch(pieces: DataFrame) -> DataFrame:
     )
 
 
-def read_upload_files(spark: SparkSession, folder: str, formats: Mapping[str, FileFormat]) -> DataFrame:
-    """The records of the named feeds' files in `folder`/feed=FEED/batch_id=BATCH.
-
-    Gives `file`, `feed`, `batch_id` and the upload columns. `volume` is null exactly for a line
-    that does not fit its feed's format.
-    """
+def _parsed_lines(spark: SparkSession, folder: str, formats: Formats) -> DataFrame:
+    """Every line but the headers, as its `fields` if it is a whole record and else as its `text`."""
     reader = spark.read.options(lineSep="\n", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    lines = (
+    headers = sorted({form.header_line + end for form in formats.values() if form.header for end in ("", "\r")})
+    # No line holds a line break, so one can part the fields. That takes one match, not one per field.
+    parted = "\n".join(f"${n}" for n in range(1, len(UPLOAD_TYPES) + 1))
+    return (
         reader.text(folder)
         .selectExpr(
             "_metadata.file_path AS file",
@@ -73,20 +67,32 @@ def read_upload_files(spark: SparkSession, folder: str, formats: Mapping[str, Fi
             "value AS text",
         )
         .withColumns({name: _from_folder(name) for name in BATCH})
-        .where(F.col("feed").isin(*formats))
+        .where(f"{one_of('feed', formats)} AND batch_id IS NOT NULL AND NOT {one_of('text', headers)}")
+        .withColumn("fields", F.split(F.regexp_replace("text", per_feed(formats, _record_pattern), parted), "\n"))
+        .withColumn("text", F.expr("if(size(fields) = 1, text, NULL)"))
     )
-    headers = {form.header_line + end for form in formats.values() if form.header for end in ("", "\r")}
-    lines = lines.where(~F.col("text").isin(sorted(headers)))
-
-    pattern = _per_feed(formats, _record_pattern)
-    whole = F.regexp_like("text", pattern)
-    records = lines.where(whole).select("file", *BATCH, "text").unionByName(_stitch(lines.where(~whole)))
-    records = records.withColumns({"pattern": pattern, "escaped": _per_feed(formats, lambda form: form.escaped_quote)})
-    fields = (f"regexp_extract(text, pattern, {n}) AS {name}" for n, name in enumerate(UPLOAD_TYPES, start=1))
-    values = (
-        f"""if({name} = '{MISSING}', NULL, replace(substr({name}, 2, length({name}) - 2), escaped, '"')) AS {name}"""
-        if kind == "string"
-        else f"try_cast({name} AS {kind}) AS {name}"
-        for name, kind in UPLOAD_TYPES.items()
+
+
+def read_upload_files(spark: SparkSession, folder: str, formats: Formats) -> DataFrame:
+    """The records of the named feeds' files in `folder`/feed=FEED/batch_id=BATCH, which are read once.
+
+    Gives `file`, `feed`, `batch_id` and the upload columns. `volume` is null exactly for a record
+    that does not fit its feed's format.
+    """
+    lines = materialize(_parsed_lines(spark, folder, formats))
+    groups = ", ".join(f"regexp_extract(text, pattern, {n})" for n in range(1, len(UPLOAD_TYPES) + 1))
+    stitched = _stitch(lines.where("text IS NOT NULL")).withColumn("pattern", per_feed(formats, _record_pattern))
+    records = (
+        lines.where("text IS NULL")
+        .select("file", *BATCH, "fields")
+        .unionByName(stitched.selectExpr("file", *BATCH, f"array({groups}) AS fields"))
+        .withColumn("escaped", per_feed(formats, lambda form: form.escaped_quote))
     )
-    return records.selectExpr("file", *BATCH, "escaped", *fields).selectExpr("file", *BATCH, *values)
+
+    def value(field: str, kind: str) -> str:
+        if kind != "string":
+            return f"try_cast({field} AS {kind})"
+        return f"""if({field} = '{MISSING}', NULL, replace(substr({field}, 2, length({field}) - 2), escaped, '"'))"""
+
+    values = (f"{value(f'fields[{n}]', kind)} AS {name}" for n, (name, kind) in enumerate(UPLOAD_TYPES.items()))
+    return records.selectExpr("file", *BATCH, *values)

@@ -13,6 +13,7 @@ import pyarrow as pa
 TEXT, NUMBER, BOOLEAN, BLANK = "t", "n", "b", " "
 
 _DAMAGE = (zipfile.BadZipFile, zlib.error, SyntaxError, LookupError, ValueError, EOFError, OSError, RuntimeError)
+_ESCAPE = re.compile("_x(00[0-9A-Fa-f]{2})_")
 _MAX_COLUMNS = 16_384
 _ROWS_PER_BATCH = 10_000
 
@@ -40,21 +41,21 @@ def _relations(book: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
     with book.open(part) as xml:
         for _, element in ElementTree.iterparse(xml):
-            if element.tag.rpartition("}")[2] == tag:
+            if element.tag == tag:
                 yield element
                 element.clear()
 
 
-def _string(item: ElementTree.Element) -> str:
+def _string(item: ElementTree.Element, namespace: str) -> str:
     """Plain text or joined runs, without phonetic hints. Control characters are stored like `_x000D_`."""
-    text = "".join(piece.text or "" for path in ("{*}t", "{*}r/{*}t") for piece in item.findall(path))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda code: chr(int(code[1], 16)), text)
+    text = "".join(piece.findtext(f"{namespace}t", "") for piece in (item, *item.findall(f"{namespace}r")))
+    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text)
 
 
-def _value(cell: ElementTree.Element, strings: list[str]) -> tuple[str, str]:
-    stored, kind = cell.findtext("{*}v", ""), cell.get("t", "n")
+def _value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> tuple[str, str]:
+    stored, kind = cell.findtext(f"{namespace}v"), cell.get("t", "n")
     if kind == "inlineStr":
-        return "".join(map(_string, cell.findall("{*}is"))), TEXT
+        return "".join(_string(item, namespace) for item in cell.findall(f"{namespace}is")), TEXT
     if kind == "e" or not stored:
         return "", BLANK
     if kind == "s":
@@ -80,14 +81,15 @@ def filled_rows(content: bytes, padding: str) -> Iterator[tuple[int, list[str |
         parts = _relations(book, main)
         first_tab = ElementTree.fromstring(book.read(main)).findall("{*}sheets/{*}sheet")[0]
         sheet = parts[{name.rpartition("}")[2]: value for name, value in first_tab.items()}["id"]]
-        shared = _elements(book, parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
-        strings = [_string(item) for item in shared]
+        namespace = first_tab.tag.removesuffix("sheet")
+        shared = _elements(book, parts["sharedStrings"], f"{namespace}si") if "sharedStrings" in parts else ()
+        strings = [_string(item, namespace) for item in shared]
         row_no = 0
-        for row in _elements(book, sheet, "row"):
+        for row in _elements(book, sheet, f"{namespace}row"):
             row_no, column_no, values = int(row.get("r", row_no + 1)), 0, {}
-            for cell in row.findall("{*}c"):
+            for cell in row.findall(f"{namespace}c"):
                 column_no = _column_no(cell.get("r")) if cell.get("r") else column_no + 1
-                text, kind = _value(cell, strings)
+                text, kind = _value(cell, namespace, strings)
                 if text := text.strip(padding):
                     values[column_no] = text, kind
             if values:

@@ -71,7 +71,8 @@ class OperatingRoomMatches(StreamJob):
             side("charge_detail", "charge")
             .join(operated, ["feed", "acc", "slot"])
             .where(f"abs(or_received - charge_received) <= INTERVAL {self.hours} HOURS")
-            .selectExpr(*_ALERT_TYPES, "or_copies * charge_copies AS copies", "greatest(or_epoch, charge_epoch) AS epoch")
+            .withColumn("epoch", F.greatest("or_epoch", "charge_epoch"))
+            .selectExpr(*_ALERT_TYPES, "epoch", "or_copies * charge_copies AS copies")
         )
 
     def store(self, rows: DataFrame, epoch: int) -> None:

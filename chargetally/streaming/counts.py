@@ -34,7 +34,11 @@ class FeedCounts(StreamJob):
         return ("charge_detail", "or_exams") if has_operating_room else ("charge_detail",)
 
     def plan(self, tables: Tables) -> DataFrame:
-        lines = stack(rows.withColumn("feed", F.lit(feed.name)) for feed in self.feeds for rows in feed.branches(tables))
+        lines = stack(
+            branch.keyed().withColumn("feed", F.lit(feed.name))
+            for feed in self.feeds
+            for branch in feed.branches(tables)
+        )
         return lines.groupBy(*_KEYS).agg(F.sum("volume").alias("volume"))
 
     def store(self, rows: DataFrame, epoch: int) -> None:

@@ -41,18 +41,14 @@ class UniqueRows(StreamJob):
         self.kept = self.table("kept_rows", {**_ROW_TYPES, "epoch": "bigint"}, "service_month", "epoch")
 
     def plan(self, tables: Tables) -> DataFrame:
-        derived = {
-            "fingerprint": fingerprint(),
-            "service_month": F.expr("coalesce(left(string(service_day), 7), 'none')"),
-            "charge_lines": line_count(),
-        }
-        return clean_exams(tables["charge_detail"]).withColumns(derived).select(*_ROW_TYPES)
+        month = F.expr("coalesce(left(string(service_day), 7), 'none')")
+        return clean_exams(tables["charge_detail"]).withColumn("service_month", month)
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        with cached(rows.distinct()) as arrived:
-            earlier = self.kept.partitions_of(arrived, ["service_month"]).where(F.col("epoch") < epoch)
-            new = arrived.join(earlier, ["feed", "fingerprint"], "left_anti")
-            self.kept.replace(new.withColumn("epoch", F.lit(epoch)))
+        earlier = self.kept.partitions_of(rows, ["service_month"]).where(F.col("epoch") < epoch)
+        arrived = rows.withColumns({"fingerprint": fingerprint(), "charge_lines": line_count()}).select(*_ROW_TYPES)
+        new = arrived.distinct().join(earlier, ["feed", "fingerprint"], "left_anti")
+        self.kept.replace(new.withColumn("epoch", F.lit(epoch)), clustered=True)
 
     def result(self) -> DataFrame:
         days = self.kept.read().groupBy("feed", "service_day")
