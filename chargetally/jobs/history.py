@@ -13,7 +13,6 @@ from chargetally.schemas import BATCH, InputError
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, save_snapshot
 from chargetally.sources.upload_files import read_upload_files
-from chargetally.workspace import materialize
 
 _DAILY_KEY = ("feed", "dep_id", "service_day", "cpt")
 _DAILY_PARTITION = ("feed", "service_year")
@@ -32,11 +31,11 @@ DAILY_TYPES = {
 
 def import_upload_files(folder: str, history: History, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
     """Store the batches of earlier upload files. If any line does not fit, nothing is stored."""
-    records = materialize(read_upload_files(history.table.spark, folder, file_formats(feeds)))
+    records = read_upload_files(history.table.spark, folder, file_formats(feeds))
     refused, example = records.where("volume IS NULL").agg(F.count("*"), F.min("file")).first()
     if refused:
         raise InputError(f"{refused} records do not fit their file's format, for example in {example}")
-    history.replace(records.drop("file"))
+    history.replace(records.drop("file"), clustered=True)
 
 
 def check_uploads(history: DataFrame, folder: str) -> DataFrame:

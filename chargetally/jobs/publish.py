@@ -144,7 +144,7 @@ def close_month(
         raise InputError("the period must be a three-letter month in capitals and a year, like JAN2022")
     upload = uploads(_own_inputs(tables, feeds), feeds).where(F.col("batch_id") == period)
     history = History(upload.sparkSession, to.history)
-    if earlier_uploads is not None and not history.table.exists():
+    if earlier_uploads is not None and not history.exists():
         history.create(earlier_uploads)
     return publish(upload, feeds, to)
 

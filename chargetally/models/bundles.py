@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from chargetally.operators.lines import charge_lines, trim_fields
 from chargetally.operators.rows import stack
+from chargetally.session import side_by_side
 from chargetally.sinks.tables import save_snapshot
 from chargetally.workspace import materialize
 
@@ -30,9 +31,13 @@ def frequent_bundles(exams: DataFrame, min_share: Fraction = Fraction(1, 1000),
     spawns all its subsets. Baskets are first cut down to frequent codes, and equal ones merged.
     """
     items = _basket_items(exams)
-    total = items.select("acc").distinct().count()
+    total, code_baskets = side_by_side(
+        exams.sparkSession,
+        lambda: items.select("acc").distinct().count(),
+        lambda: materialize(items.groupBy("charge_code").count()),
+    )
     needed = max(min_baskets, ceil(total * min_share))
-    frequent_codes = items.groupBy("charge_code").count().where(F.col("count") >= needed)
+    frequent_codes = code_baskets.where(F.col("count") >= needed)
     baskets = materialize(
         items.join(frequent_codes, "charge_code", "left_semi")
         .groupBy("acc")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargetally.operators.lookups import look_up
 from chargetally.workspace import materialize
 
 
@@ -14,13 +15,13 @@ def follow_chains(links: DataFrame) -> DataFrame:
     """
     links = links.toDF("start", "end")
     continuing = links.selectExpr("start AS end", "false AS finished")
-    chains = links.join(continuing, "end", "left").selectExpr("start", "end", "1L AS hops", "finished IS NULL")
+    chains = look_up(links, continuing, ["end"]).selectExpr("start", "end", "1L AS hops", "finished IS NULL")
     chains, unfinished_before = materialize(chains.toDF("start", "end", "hops", "finished")), None
     while (unfinished := chains.where("NOT finished").count()) not in (0, unfinished_before):
         unfinished_before = unfinished
         onward = chains.toDF("end", "next_end", "next_hops", "next_finished")
         chains = materialize(
-            chains.join(onward, "end", "left").selectExpr(
+            look_up(chains, onward, ["end"]).selectExpr(
                 "start",
                 "coalesce(next_end, end) AS end",
                 "hops + zeroifnull(next_hops) AS hops",
@@ -33,13 +34,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node around it."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    return edges.join(least, "root", "left").selectExpr("node", "coalesce(least, root) AS root")
+    return look_up(edges, least, ["root"]).selectExpr("node", "coalesce(least, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    return edges.join(least, "node").selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
+    linked = look_up(edges, least, ["node"])
+    return linked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

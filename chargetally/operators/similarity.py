@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargetally.operators.lookups import look_up
+
 
 def unit_vectors(features: DataFrame) -> DataFrame:
     """Turn rows of `item`, `feature` and `strength` into TF-IDF vectors of length 1, as `weight`.
@@ -12,7 +14,7 @@ def unit_vectors(features: DataFrame) -> DataFrame:
     total = features.agg(F.count_distinct("item")).scalar()
     spread = features.groupBy("feature").agg(F.count("*").alias("items"))
     rarity = F.log1p(total / F.col("items"))
-    weighted = features.join(spread, "feature").withColumn("weight", F.col("strength") * rarity)
+    weighted = look_up(features, spread, ["feature"]).withColumn("weight", F.col("strength") * rarity)
     lengths = weighted.groupBy("item").agg(F.expr("sqrt(sum(weight * weight))").alias("length"))
     return weighted.join(lengths, "item").selectExpr("item", "feature", "items", "weight / length AS weight")
 

@@ -13,6 +13,7 @@ from chargetally.functions.charges import fingerprint, has_patient, line_count
 from chargetally.functions.text import filled, trim
 from chargetally.operators.graphs import connected_components
 from chargetally.operators.lines import charge_lines, clean_exams, trim_fields
+from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, Tables
 from chargetally.schemas import BATCH, MODIFIERS, SLOTS
@@ -47,8 +48,7 @@ def resent_exams(exams: DataFrame) -> DataFrame:
         .where("exam_rows > 1")
     )
     return (
-        exams.select("acc", *BATCH, fingerprint().alias("variant"))
-        .join(repeated, "acc")
+        look_up(exams.select("acc", *BATCH, fingerprint().alias("variant")), repeated, ["acc"], how="inner")
         .groupBy(*repeated.columns)
         .agg(
             F.count_distinct("variant").alias("variants"),
@@ -98,7 +98,7 @@ def patient_groups(exams: DataFrame) -> DataFrame:
     sightings = trim_fields(exams).where(has_patient()).where("acc != ''").select("acc", "mrn")
     # Linking each number to its accession's least one connects them all without listing their pairs.
     corrected = sightings.groupBy("acc").agg(F.min("mrn").alias("least"), F.max("mrn").alias("greatest"))
-    links = sightings.join(corrected.where("least != greatest"), "acc").select("mrn", "least")
+    links = look_up(sightings, corrected.where("least != greatest"), ["acc"], how="inner").select("mrn", "least")
     members = connected_components(links).toDF("mrn", "group_mrn")
     sizes = members.groupBy("group_mrn").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_mrn").select("mrn", "group_mrn", "group_size")
+    return look_up(members, sizes, ["group_mrn"])

@@ -1,7 +1,4 @@
-"""Audits of the lookups: where they lose volume, inflate it or disagree.
-
-All of them reduce charge lines to counts per code or key before any shuffle.
-"""
+"""Audits of the lookups: where they lose volume, inflate it or disagree."""
 
 from collections.abc import Sequence
 
@@ -40,7 +37,7 @@ def lost_codes(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED, CHA
 
     def of_feed(feed: TranslatingFeed) -> DataFrame:
         known = feed.charge_master(tables).groupBy("charge_code").agg(F.count("base_cpt").alias("cpts"))
-        lost = feed.lines(tables, "batch_id").join(known, "charge_code", "left").where("cpts IS NULL OR cpts = 0")
+        lost = look_up(feed.lines(tables, "batch_id"), known, ["charge_code"]).where("cpts IS NULL OR cpts = 0")
         return lost.withColumns({"feed": F.lit(feed.name), "reason": F.expr("if(cpts = 0, 'no_cpt', 'unknown_code')")})
 
     lines = stack(of_feed(feed).select(*BATCH, "charge_code", "reason") for feed in feeds)

@@ -37,14 +37,19 @@ class History:
                 rows = rows.where(F.col(name) == value)
         return rows
 
+    def exists(self) -> bool:
+        """Whether there is a history. One whose creation was stopped half way does not count."""
+        return not self.table.is_new("creation")
+
     def create(self, rows: DataFrame) -> None:
         """Start the history from `rows`. An existing history is never overwritten."""
-        if self.table.exists():
+        if self.exists():
             raise FileExistsError(f"there is already a history in {self.table.path}")
-        self.append(rows)
+        self.table.start(self._checked(rows), "creation")
 
     def append(self, rows: DataFrame) -> None:
         """Add `rows` beside what their batches already hold. A failed append changes nothing."""
+        self.table.recover()
         self.table.append(self._checked(rows))
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:

@@ -3,27 +3,27 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import cut_into_ranges
 from chargetally.schemas import ddl
-from chargetally.workspace import any_path_matches, cached, names_in, run_name, staging_folder, touch
+from chargetally.workspace import as_pattern, cached, holds, names_in, run_name, staging_folder, touch
 
 
 def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new run in `folder` and return them as stored. Earlier runs stay as a trail."""
     path = f"{folder}/{run_name()}"
     rows.write.partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
 
 
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete run that `save_snapshot` wrote to `folder`."""
     for name in reversed(names_in(spark, folder)):
-        if any_path_matches(spark, f"{folder}/{name}/_SUCCESS"):
-            return spark.read.parquet(f"{folder}/{name}")
+        if holds(spark, f"{folder}/{name}", "_SUCCESS"):
+            return spark.read.parquet(as_pattern(f"{folder}/{name}"))
     raise FileNotFoundError(f"no complete run in {folder}")
 
 
@@ -39,8 +39,16 @@ class StoredTable:
     types: Mapping[str, str]
     partition_by: tuple[str, ...]
 
+    @property
+    def _log(self) -> str:
+        """The folder, hidden from readers, for staged rows and the marks of finished changes."""
+        return f"{self.path}/_changes"
+
     def exists(self) -> bool:
-        return any_path_matches(self.spark, f"{self.path}/{self.partition_by[0]}=*")
+        return holds(self.spark, self.path, f"{self.partition_by[0]}=*")
+
+    def _scan(self, folder: str) -> DataFrame:
+        return self.spark.read.schema(ddl(self.types)).parquet(as_pattern(folder)).selectExpr(*self.types)
 
     def _empty(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in self.types.items())
@@ -50,12 +58,11 @@ class StoredTable:
         """The stored rows; none if nothing was written yet."""
         if not self.exists():
             return self._empty()
-        stored = self.spark.read.schema(ddl(self.types)).parquet(self.path).select(*self.types)
         # A folder name cannot hold empty text, so Spark reads such a partition value as null.
-        return stored.fillna("", list(self.partition_by))
+        return self._scan(self.path).fillna("", list(self.partition_by))
 
-    def _writer(self, rows: DataFrame, clustered: bool = False):
-        rows = rows.select(*self.types)
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        rows = rows.selectExpr(*self.types)
         if not clustered:
             # Ranges give a small partition one file and spread a large one over many tasks.
             rows = cut_into_ranges(rows, self.partition_by)
@@ -71,6 +78,22 @@ class StoredTable:
         """
         self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
 
+    def _is_marked(self, change_id: str, state: str) -> bool:
+        return holds(self.spark, self._log, f"{change_id}.{state}")
+
+    def _mark(self, change_id: str, state: str) -> None:
+        touch(self.spark, f"{self._log}/{change_id}.{state}")
+
+    def is_new(self, change_id: str) -> bool:
+        """Whether the table holds nothing, or only what `start` left when it was stopped under this id."""
+        return not self.exists() or (self._is_marked(change_id, "first") and not self._is_marked(change_id, "done"))
+
+    def start(self, rows: DataFrame, change_id: str) -> None:
+        """Write the first rows of a table that `is_new`. With nothing to lose, they need no staging."""
+        self._mark(change_id, "first")
+        self.replace(rows)
+        self._mark(change_id, "done")
+
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], change_id: str | None = None
     ) -> None:
@@ -80,16 +103,14 @@ class StoredTable:
         `combine` must give the same rows when it meets the same changes again.
         """
         self.recover()
-        change = f"{self._log}/{change_id or run_name()}"
-        if any_path_matches(self.spark, f"{change}.done"):
-            return
-        if not self.exists() or any_path_matches(self.spark, f"{change}.first"):
-            touch(self.spark, f"{change}.first")
-            self.replace(combine(self._empty(), changes))
-            touch(self.spark, f"{change}.done")
+        change_id = change_id or run_name()
+        if self._is_marked(change_id, "done"):
             return
-        with cached(changes):
-            self.rewrite(combine(self.partitions_of(changes), changes), change_id)
+        if self.is_new(change_id):
+            self.start(combine(self._empty(), changes), change_id)
+        else:
+            with cached(changes):
+                self.rewrite(combine(self.partitions_of(changes), changes), change_id)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Let `rows` take the place of the stored rows with the same `keys`, null matching null."""
@@ -110,10 +131,6 @@ class StoredTable:
         name = F.to_json(F.struct(*by))
         return self.read().where(name.isin([row[0] for row in rows.select(*by).distinct().select(name).collect()]))
 
-    @property
-    def _log(self) -> str:
-        return f"{self.path}/_changes"
-
     def rewrite(self, rows: DataFrame, change_id: str | None = None) -> None:
         """`replace` for rows computed from this table. They are staged first, so a stop loses nothing."""
         change_id = change_id or run_name()
@@ -123,14 +140,12 @@ class StoredTable:
             self._publish(staged, change_id)
 
     def _publish(self, staged: str, change_id: str) -> None:
-        self.replace(self.spark.read.schema(ddl(self.types)).parquet(staged))
-        touch(self.spark, f"{self._log}/{change_id}.done")
+        self.replace(self._scan(staged))
+        self._mark(change_id, "done")
 
     def recover(self) -> None:
         """Finish a `rewrite` that stopped after its rows were staged."""
-        names = names_in(self.spark, self._log)
-        for name in names:
-            change_id, is_staged, _ = name.partition(".staged-")
-            staged = f"{self._log}/{name}"
-            if is_staged and f"{change_id}.done" not in names and any_path_matches(self.spark, f"{staged}/_COMPLETE"):
+        for name in names_in(self.spark, self._log, "*.staged-*"):
+            change_id, staged = name.partition(".staged-")[0], f"{self._log}/{name}"
+            if holds(self.spark, staged, "_COMPLETE") and not self._is_marked(change_id, "done"):
                 self._publish(staged, change_id)

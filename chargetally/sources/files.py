@@ -11,7 +11,7 @@ from chargetally.functions.text import MISSING
 from chargetally.operators.rows import stack
 from chargetally.schemas import InputError, Layout, ddl
 from chargetally.sources.workbooks import decode_workbooks, sheet_rows
-from chargetally.workspace import full_uri, materialize
+from chargetally.workspace import as_pattern, full_uri, materialize
 
 
 def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str, int]:
@@ -43,11 +43,6 @@ def _files_by_header(spark: SparkSession, path: str) -> list:
     return headers.groupBy(csv_syntax.fields("line")).agg(F.collect_list("file_path")).collect()
 
 
-def _literal_path(uri: str) -> str:
-    """A file's URI as a path that Spark will not take for a pattern."""
-    return "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in unquote(uri))
-
-
 def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool = False) -> DataFrame:
     """Read headed CSV files as the layout's text columns, plus `file_name` and `modified_at`.
 
@@ -62,7 +57,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool =
         reader = spark.read.schema(schema).options(
             header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="misfit", columnPruning=False
         )
-        records = reader.csv([_literal_path(file) for file in files])
+        records = reader.csv([as_pattern(unquote(file)) for file in files])
         only_short = csv_syntax.is_well_quoted("misfit") & (csv_syntax.field_count("misfit") < len(header))
         problem = f"{layout.name} has a record with too many fields, or a quoted line break that needs multi_line"
         records = records.where(F.isnull(F.assert_true(F.isnull("misfit") | only_short, problem)))

@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,10 @@ from chargetally.functions.dates import PERIOD_PATTERN
 from chargetally.schemas import DELIVERY_TYPES, LAYOUTS, InputError, Layout, ddl
 from chargetally.session import side_by_side
 from chargetally.sources.files import read_csv, read_workbook
-from chargetally.workspace import is_file
+from chargetally.workspace import as_pattern, holds, is_file
+
+# A long backlog is worked off in micro-batches of this size, so that a stop loses little.
+_BYTES_PER_TRIGGER = 256 << 30
 
 
 class Inputs(Mapping[str, DataFrame]):
@@ -47,7 +51,7 @@ class Inputs(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._read:
-            self._read[name] = self._load(self.paths[name], LAYOUTS[name.rpartition(".")[2]])
+            self._read[name] = self._load(self._path(name), LAYOUTS[name.rpartition(".")[2]])
         return self._read[name]
 
     def __contains__(self, name: object) -> bool:
@@ -59,6 +63,11 @@ class Inputs(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(self.paths)
 
+    def _path(self, name: str) -> str:
+        if name not in self.paths:
+            raise InputError(f"no path was given for the input {name}")
+        return self.paths[name]
+
     def _load(self, path: str, layout: Layout) -> DataFrame:
         is_workbook, is_csv = path.lower().endswith(".xlsx"), path.lower().endswith(".csv")
         if not is_workbook and not is_csv:
@@ -71,6 +80,8 @@ class Inputs(Mapping[str, DataFrame]):
         table = self.spark.read.parquet(path)
         if layout.is_extract and self.batch_id is not None and "batch_id" not in table.columns:
             table = table.withColumn("batch_id", F.lit(self.batch_id))
+        if ("received_at", "timestamp") in table.dtypes:
+            table = table.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
         return layout.check(table)
 
     def _load_csv(self, path: str, layout: Layout) -> DataFrame:
@@ -86,11 +97,16 @@ class Inputs(Mapping[str, DataFrame]):
         return records.select(*layout.fields, batch_id.alias("batch_id"), received_at.alias("received_at"))
 
     def _stream(self, name: str, files_per_trigger: int | None) -> DataFrame:
-        layout, path = LAYOUTS[name], self.paths[name]
-        reader = self.spark.readStream.schema(ddl({**layout.types, **(DELIVERY_TYPES if layout.is_extract else {})}))
+        layout, path = LAYOUTS[name], self._path(name)
+        declared = {**layout.types, **(DELIVERY_TYPES if layout.is_extract else {})}
+        # Spark would read a missing column as nulls, so the files that are already there are checked.
+        if is_file(self.spark, path) or holds(self.spark, path, "[!_.]*"):
+            replace(layout, typed=declared).check(self.spark.read.parquet(path))
+
+        reader = self.spark.readStream.schema(ddl(declared))
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        if is_file(self.spark, path):
-            # A stream watches a folder or a pattern, so a single file is named by a pattern.
-            path = f"{path[:-1]}[{path[-1]}]"
-        return reader.parquet(path)
+        else:
+            reader = reader.option("maxBytesPerTrigger", _BYTES_PER_TRIGGER)
+        # A stream watches a folder or a pattern, so a single file is named by a pattern.
+        return reader.parquet(f"{as_pattern(path[:-1])}[{path[-1]}]" if is_file(self.spark, path) else path)

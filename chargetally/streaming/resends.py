@@ -84,8 +84,8 @@ class CorrectedVolumes(StreamJob):
         )
 
     def _signed_changes(self, arrived: DataFrame, epoch: int) -> DataFrame:
-        earlier = self.changes.read().where(F.col("epoch") < epoch)
-        earlier = earlier.join(arrived.select(*_EXAM).distinct(), list(_EXAM), "left_semi")
+        earlier = self.changes.read().where(f"epoch < {epoch} AND acc IS NOT NULL")
+        earlier = look_up(earlier, arrived.select(*_EXAM).distinct(), _EXAM, how="left_semi")
         standing = earlier.groupBy(*_VERSION_TYPES).agg(F.sum("volume").alias("counted")).where("counted > 0")
         versions = arrived.unionByName(standing, allowMissingColumns=True)
         latest = versions.groupBy(*_EXAM).agg(F.max("received_at").alias("latest"))

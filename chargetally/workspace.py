@@ -1,5 +1,6 @@
 """Folders on the cluster's shared file system, and intermediate results stored there."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -23,24 +24,28 @@ def full_uri(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly in `folder`; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def as_pattern(path: str) -> str:
+    """`path` for a reader, which would otherwise take brackets and the like in it for wildcards."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
-    return system.isFile(location)
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names directly in `folder` that match `pattern`; none if the folder does not exist."""
+    system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
+    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
 
 
-def any_path_matches(spark: SparkSession, pattern: str) -> bool:
-    system, location = _locate(spark, pattern)
+def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
+    """Whether anything in `folder` matches `pattern`."""
+    system, location = _locate(spark, f"{as_pattern(folder)}/{pattern}")
     return bool(system.globStatus(location))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _locate(spark, path)
@@ -73,8 +78,9 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def staging_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """A new folder in `parent`, removed when the block succeeds and kept when it fails."""
     folder = f"{parent}/{prefix}{run_name()}"
-    yield folder
     system, location = _locate(spark, folder)
+    system.mkdirs(location.getParent())
+    yield folder
     system.delete(location, True)
 
 
@@ -99,4 +105,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder)
     system, location = _locate(spark, folder)
     system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(as_pattern(folder))

@@ -13,7 +13,9 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         # The tests run many tiny jobs, for which compiling quickly beats compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+        ),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

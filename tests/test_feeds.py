@@ -4,6 +4,7 @@ import pytest
 
 from chargetally.cli import main
 from chargetally.plans.feeds import DIRECT, ChargeMasterFeed, OperatingRoom, PrefixedFeed
+from chargetally.plans.reconciliation import reconciliation
 from chargetally.sinks.history import History
 from tests.builders import bag, exam, files_in, frame, workbook
 from tests.odd_tables import CHARGE_HEADER, OR_HEADER
@@ -173,3 +174,11 @@ def test_the_two_branches_are_never_summed_together(spark):
     assert bag(upload.select("dep_id", "start_date", "cpt", "volume")) == bag(
         [("D1", "01/03/2022", "70450LT", 2), ("D1", "01/03/2022", "70450LT", 1)]
     )
+
+
+def test_an_upload_that_does_not_balance_with_its_extract_fails_the_reconciliation(spark):
+    tables = {"charge_detail": frame(spark, "charge_detail", [exam("100", "200")])}
+    short_upload = DIRECT.upload(tables).where("cpt = '100'")
+
+    with pytest.raises(Exception, match="feed direct, batch JAN2022 do not balance"):
+        reconciliation(tables, short_upload, [DIRECT]).count()

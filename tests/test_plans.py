@@ -3,9 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from chargetally import workspace
-from chargetally.plans import estimates, reports
+from chargetally.operators.rows import stack
+from chargetally.plans import duplicates, estimates, reports
 from chargetally.plans.feeds import ALL_FEEDS, CHARGE_MASTER, DIRECT
 from chargetally.sources import deliveries
 from chargetally.sources.inputs import Inputs
@@ -55,6 +57,20 @@ def test_lookups_too_large_to_broadcast_give_the_same_upload(inputs, explain, co
     assert bag(upload) == expected
 
 
+def test_a_hot_accession_is_split_when_its_rows_are_joined_to_their_totals(spark, inputs, explain, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    exams = inputs["charge_detail"]
+    hot = exams.withColumn("acc", F.lit("PLACEHOLDER"))
+
+    resent = duplicates.resent_exams(workspace.materialize(stack([exams, hot, hot, hot])))
+
+    assert max(row.exam_rows for row in resent.collect()) == 3 * exams.count()
+    assert "skew=true" in explain(resent)
+
+
 def test_raw_files_are_parsed_once_in_the_jvm_without_a_shuffle(inputs, explain):
     plan = explain(deliveries.accepted_records(deliveries.scan_files(inputs["extract_files"], ["org"])))
 

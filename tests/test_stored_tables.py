@@ -41,6 +41,29 @@ def test_the_history_keeps_odd_values_and_batch_names_as_they_are(spark, history
         history.create(rows)
 
 
+def test_a_creation_that_stopped_half_way_can_be_repeated(spark, history, monkeypatch):
+    rows, replace = uploads(spark, upload_row(), upload_row(feed="cdm")), StoredTable.replace
+
+    def write_half_and_stop(self, rows):
+        replace(self, rows.where("feed = 'cdm'"))
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(StoredTable, "replace", write_half_and_stop)
+        history.create(rows)
+    history.create(rows)
+
+    assert bag(history.read()) == bag(rows)
+
+
+def test_a_folder_name_is_not_taken_for_a_pattern(spark, tmp_path):
+    history = History(spark, f"{tmp_path}/site [1] {{new}}")
+
+    history.create(uploads(spark, upload_row()))
+
+    assert history.exists() and history.read().count() == 1
+
+
 def test_one_batch_is_read_without_opening_the_others(spark, history, tmp_path):
     history.create(uploads(spark, upload_row(), upload_row(batch_id="FEB2022")))
     (tmp_path / "history/feed=direct/batch_id=FEB2022/damaged.parquet").write_text("deliberately not Parquet")
