@@ -10,6 +10,7 @@ from chargetally.operators.lookups import look_up
 from chargetally.workspace import materialize
 
 _SALTS = 8
+_FEW_PARTITIONS = 32
 _COPIES_PER_CHUNK = 10_000
 
 
@@ -31,10 +32,13 @@ def spread(files: DataFrame, key: str) -> DataFrame:
 def cut_into_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Partition by ranges of `keys`, splitting equal keys by the rows' content and the partition they came from.
 
-    Both stay the same when a task is run again, which a random salt would not.
+    Both stay the same when a task is run again, which a random salt would not. A session with many
+    shuffle partitions may merge the ranges by size, so that a small result is not cut into crumbs.
     """
     salted = rows.withColumn("_salt", F.expr(f"spark_partition_id() * {_SALTS} + pmod(hash(*), {_SALTS})"))
-    return salted.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, "_salt").drop("_salt")
+    partitions = shuffle_partitions(rows.sparkSession)
+    fixed = [partitions] if partitions <= _FEW_PARTITIONS else []
+    return salted.repartitionByRange(*fixed, *keys, "_salt").drop("_salt")
 
 
 def with_positions(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -250,22 +250,31 @@ def _through_crosswalk(
 
 @dataclass(frozen=True, kw_only=True)
 class ModalityFeed(Feed):
-    """A whole site that reports bare charge codes under the modality of the room or machine."""
+    """A whole site that reports bare charge codes under the modality of the room or machine.
+
+    `modality_keys` are the exam's fields by which the mapping lists modalities. Add `org`, for
+    example, where two organisations use the same room names.
+    """
 
     name: str = "modality"
     operating_room: OperatingRoom | None = OperatingRoom(org="RM", dep_id="OR_A")
+    modality_keys: tuple[str, ...] = ("resource_code",)
 
     dialect = HEADERLESS
     crosswalk_name = "xwalk_modality"
     lookup_names = ("modality_map", "pat_map", crosswalk_name)
-    placed_by = ("org", "resource_code", "pat_type")
+
+    @property
+    def placed_by(self) -> tuple[str, ...]:
+        return tuple(dict.fromkeys(("org", *self.modality_keys, "pat_type")))
 
     def suffix(self) -> Column:
         return F.lit("")
 
     def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
         modality_map, pat_map, crosswalk = (self.table(tables, name) for name in self.lookup_names)
-        lines = look_up(lines, modality_map.select(*scope, "resource_code", "modality"), [*scope, "resource_code"])
+        keys = [*scope, *self.modality_keys]
+        lines = look_up(lines, modality_map.drop(*set(modality_map.columns) - {*keys, "modality"}), keys)
         return _through_crosswalk(lines, "modality", pat_map, crosswalk, scope).withColumn("cpt", F.col("charge_code"))
 
 

@@ -42,12 +42,13 @@ class Layout:
     """What an input must hold.
 
     `fields` maps each needed text column to its place in a delivered file: a header, or a position
-    counted from 1. `width` is the exact number of fields, where that is fixed. `typed` lists needed
-    columns that only a table has.
+    counted from 1. `optional` columns are read where a file has their header. `width` is the exact
+    number of fields, where that is fixed. `typed` lists needed columns that only a table has.
     """
 
     name: str
     fields: Mapping[str, str | int] = field(default_factory=dict)
+    optional: Mapping[str, str] = field(default_factory=dict)
     width: int | None = None
     typed: Mapping[str, str] = field(default_factory=dict)
     is_extract: bool = False
@@ -118,7 +119,11 @@ CDM_WIDE = Layout(
     },
     width=55,
 )
-MODALITY_MAP = Layout("modality_map", {"resource_code": "Resource", "modality": "Modality"})
+MODALITY_MAP = Layout(
+    "modality_map",
+    {"resource_code": "Resource", "modality": "Modality"},
+    optional={name: CHARGE_DETAIL.fields[name] for name in ("org", "pat_type", "pat_location", "visit")},
+)
 PAT_MAP = Layout("pat_map", {"code": "Code", "ip_or_op": "IP or OP"})
 DEPT_MAP = Layout("dept_map", {"dept": "Dept", "dept_name": 2}, width=2)
 XWALK_MODALITY = Layout("xwalk_modality", {"dep_key": "Identifier", "dep_id": "DepID"})

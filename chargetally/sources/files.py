@@ -15,19 +15,20 @@ from chargetally.workspace import as_pattern, full_uri, materialize
 
 
 def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str, int]:
-    """Where each needed column stands, from 0. It may be headed as declared or by its own name."""
+    """Where each of the layout's columns stands, from 0. It may be headed as declared or by its own name."""
     layout.check_width(len(header))
     keys = [csv_syntax.header_key(name or "") for name in header]
     positions = {}
-    for column, place in layout.fields.items():
+    for column, place in {**layout.fields, **layout.optional}.items():
         if isinstance(place, int):
             found = [place - 1]
         else:
             accepted = {csv_syntax.header_key(place), csv_syntax.header_key(column)}
             found = [index for index, key in enumerate(keys) if key in accepted]
-        if len(found) != 1:
+        if len(found) == 1:
+            positions[column] = found[0]
+        elif found or column in layout.fields:
             raise InputError(f"{layout.name} needs exactly one column headed {place}")
-        positions[column] = found[0]
     return positions
 
 

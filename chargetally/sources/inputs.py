@@ -87,7 +87,7 @@ class Inputs(Mapping[str, DataFrame]):
     def _load_csv(self, path: str, layout: Layout) -> DataFrame:
         records = read_csv(self.spark, path, layout, self.multi_line)
         if not layout.is_extract:
-            return records.select(*layout.fields)
+            return records.drop("file_name", "modified_at")
         batch_id = F.coalesce(
             F.regexp_substr("file_name", F.lit(PERIOD_PATTERN)),
             F.lit(self.batch_id).cast("string"),

@@ -84,7 +84,7 @@ class OperatingRoomMatches(StreamJob):
         since, until = sightings.where(F.col("epoch") == epoch).agg(*bounds).first()
         nearby = F.col("received_at").between(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
         completed = self._pairs(sightings.where(nearby)).where(F.col("epoch") == epoch)
-        self.alerts.replace(repeat_rows(completed, "copies"), clustered=True)
+        self.alerts.replace(repeat_rows(completed, "copies").hint("rebalance"), clustered=True)
 
     def result(self) -> DataFrame:
         return self.alerts.read().drop("epoch")

@@ -3,9 +3,11 @@
 import pytest
 
 from chargetally.cli import main
-from chargetally.plans.feeds import DIRECT, ChargeMasterFeed, OperatingRoom, PrefixedFeed
+from chargetally.plans.feeds import DIRECT, ChargeMasterFeed, ModalityFeed, OperatingRoom, PrefixedFeed
 from chargetally.plans.reconciliation import reconciliation
+from chargetally.schemas import InputError
 from chargetally.sinks.history import History
+from chargetally.sources.inputs import Inputs
 from tests.builders import bag, exam, files_in, frame, workbook
 from tests.odd_tables import CHARGE_HEADER, OR_HEADER
 
@@ -158,6 +160,22 @@ def test_prefix_exclusions_and_constants_are_parameters(spark):
     assert bag(feed.upload(tables).select("partner", "dep_id", "cpt", "volume")) == bag([("${x}", "it's\\", "A", 1)])
 
 
+def test_modalities_can_be_listed_by_further_fields_of_the_exam(spark, tmp_path):
+    (tmp_path / "rooms.csv").write_text("Modality,Org,Resource,Note\nCT,RM,CT1,\nMR,QN,CT1,\n")
+    tables = {
+        "charge_detail": frame(spark, "charge_detail", [exam("100", feed="modality", org="QN")]),
+        "modality_map": Inputs(spark, {"modality_map": f"{tmp_path}/rooms.csv"})["modality_map"],
+        "pat_map": frame(spark, "pat_map", [("I", "IP")]),
+        "xwalk_modality": frame(spark, "xwalk_modality", [("QN-CT-IP", "D1"), ("QN-MR-IP", "D2")]),
+    }
+
+    upload = ModalityFeed(modality_keys=("org", "resource_code"), operating_room=None).upload(tables)
+
+    assert bag(upload.select("dep_id", "volume")) == bag([("D2", 1)])
+    with pytest.raises(InputError, match="visit"):
+        ModalityFeed(modality_keys=("visit",), operating_room=None).upload(tables)
+
+
 def test_the_two_branches_are_never_summed_together(spark):
     feed = ChargeMasterFeed(allowed_modifiers=("LT",), operating_room=OperatingRoom("RM", "D1", cpt="70450LT"))
     rows = {
