@@ -1,4 +1,4 @@
-from chargetally.cli import main
+from chargetally.cli.commands import main
 
 if __name__ == "__main__":
     main()

@@ -1,94 +1,16 @@
-"""The command line: `python -m chargetally COMMAND --help`."""
+"""The commands and their options."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
-
-from pyspark.sql import DataFrame, SparkSession
-
-from chargetally.jobs import exams, history, intake, publish, sites
-from chargetally.plans.feeds import ALL_FEEDS, Feed, file_formats
-from chargetally.queries import extracts, mappings, models, reports, steps
-from chargetally.queries import history as history_queries
-from chargetally.queries import sites as site_queries
-from chargetally.schemas import LAYOUTS, InputError
+
+from chargetally.cli.catalogue import REPORTS, STREAMS, TABLES
+from chargetally.cli.run import Run
+from chargetally.jobs import history, publish, sites
+from chargetally.plans.feeds import file_formats
+from chargetally.schemas import InputError
 from chargetally.session import build_session
-from chargetally.settings import parse_feeds
-from chargetally.sinks.history import History
 from chargetally.sinks.tables import save_snapshot
-from chargetally.sources.files import read_site_folders
-from chargetally.sources.inputs import Inputs
-from chargetally.streaming.alerts import OperatingRoomMatches, ResourceSpells
-from chargetally.streaming.counts import FeedCounts
-from chargetally.streaming.intake import FileIntake
-from chargetally.streaming.resends import CorrectedVolumes, UniqueRows
-
-
-@dataclass
-class Run:
-    """What the options that all commands share amount to."""
-
-    spark: SparkSession
-    args: argparse.Namespace
-
-    @cached_property
-    def inputs(self) -> Inputs:
-        paths = Inputs.in_folder(self.spark, self.args.tables).paths if self.args.tables else {}
-        return Inputs(self.spark, paths | dict(self.args.input), self.args.batch, self.args.multi_line)
-
-    @cached_property
-    def feeds(self) -> list[Feed]:
-        described = parse_feeds(Path(self.args.settings).read_text("utf-8")) if self.args.settings else ALL_FEEDS
-        by_name = {feed.name: feed for feed in described}
-        if unknown := set(self.args.feed) - by_name.keys():
-            raise InputError(f"unknown feeds: {', '.join(sorted(unknown))}")
-        return [by_name[name] for name in self.args.feed or by_name]
-
-    @property
-    def to(self) -> publish.Destination:
-        return publish.Destination.under(self.args.out, "\r\n" if self.args.crlf else "\n")
-
-    @property
-    def history(self) -> History:
-        return History(self.spark, self.to.history)
-
-    def files(self, name: str) -> DataFrame:
-        """The table of deliveries `name`, made from the site folders if those are given."""
-        if self.args.site_folders:
-            return read_site_folders(self.spark, self.args.site_folders, LAYOUTS[name])
-        return self.inputs[name]
-
-
-TABLE_JOBS: dict[str, Callable[[Run, str], DataFrame]] = {
-    "charge-lines": lambda run, out: exams.store_charge_lines(run.inputs["charge_detail"], out),
-    "exams": lambda run, out: exams.upsert_exams(run.inputs["charge_detail"], out),
-    "patient-sketches": lambda run, out: exams.count_patients(run.inputs["charge_detail"], out),
-    "daily-volumes": lambda run, out: history.consolidate(run.history.read(batch_id=run.args.batch), out),
-    "verdicts": lambda run, out: intake.check_extracts(run.files("extract_files"), out),
-    "charge-records": lambda run, out: intake.load_extracts(run.files("extract_files"), "charges", out),
-    "or-records": lambda run, out: intake.load_extracts(run.files("extract_files"), "or", out),
-    "workbooks": lambda run, out: intake.load_workbooks(run.files("workbook_files"), out),
-    "crosswalks": lambda run, out: intake.load_crosswalks(run.files("workbook_files"), out),
-    "code-versions": lambda run, out: sites.merge_editions(run.files("workbook_files"), out),
-}
-STREAMS = {
-    "counts": FeedCounts,
-    "file-intake": FileIntake,
-    "unique-rows": UniqueRows,
-    "corrected-volumes": CorrectedVolumes,
-    "or-matches": OperatingRoomMatches,
-    "resource-spells": ResourceSpells,
-}
-REPORTS = {
-    name: function
-    for module in (extracts, history_queries, mappings, models, reports, site_queries, steps)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 
 def _run(run: Run) -> None:
@@ -135,22 +57,19 @@ def _repair(run: Run) -> None:
 
 def _store(run: Run) -> None:
     """Load or merge the inputs into a stored table."""
-    TABLE_JOBS[run.args.name](run, f"{run.args.out}/tables")
+    TABLES[run.args.name](run)
 
 
 def _stream(run: Run) -> None:
     """Process the files that have arrived since the last run, once or at an interval."""
-    kind, folder = STREAMS[run.args.name], f"{run.args.out}/streams/{run.args.name}"
-    job = kind(run.spark, folder, run.feeds) if kind is FeedCounts else kind(run.spark, folder)
+    job = STREAMS[run.args.name](run, f"{run.args.out}/streams/{run.args.name}")
     tables = run.inputs.streaming(*job.stream_names, files_per_trigger=run.args.files_per_trigger)
     job.start(tables, run.args.every).awaitTermination()
 
 
 def _report(run: Run) -> None:
-    """Run an audit, report or model over --tables and store its result."""
-    if not run.args.tables:
-        raise InputError("a report needs --tables")
-    save_snapshot(REPORTS[run.args.name](run.spark, run.args.tables), f"{run.to.reports}/{run.args.name}")
+    """Run an audit, report or model and store its result."""
+    save_snapshot(REPORTS[run.args.name](run), f"{run.to.reports}/{run.args.name}")
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -189,7 +108,7 @@ def _parser() -> argparse.ArgumentParser:
     command("import-uploads", _import_uploads).add_argument("folder", help="holds feed=FEED/batch_id=BATCH/*.csv")
     command("export", _export)
     command("repair", _repair)
-    command("store", _store).add_argument("name", choices=TABLE_JOBS)
+    command("store", _store).add_argument("name", choices=TABLES)
     command("report", _report).add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(sorted(REPORTS)))
     stream = command("stream", _stream)
     stream.add_argument("name", choices=STREAMS)

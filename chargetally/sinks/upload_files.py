@@ -8,18 +8,14 @@ copies each file's segments end to end. A file gets its name only when it is who
 import posixpath
 from collections.abc import Sequence
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.plans.upload_files import Formats, batch_folder, data_lines, per_feed
 from chargetally.schemas import BATCH
-from chargetally.sinks import segments
+from chargetally.tasks.files import SegmentStore
 from chargetally.workspace import full_uri, staging_folder
 
-# Ship the module with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(segments)
-
 
 def write_upload_files(
     ordered: DataFrame, names: DataFrame, formats: Formats, folder: str, by: Sequence[str] = BATCH, line_end: str = "\n"
@@ -33,7 +29,7 @@ def write_upload_files(
     file = F.concat_ws("\0", *by).alias("file")
     header = F.concat(per_feed(formats, lambda form: form.header_line), end).alias("header")
     with staging_folder(spark, folder, "_run-") as staging:
-        store = segments.SegmentStore(full_uri(spark, folder), posixpath.basename(staging))
+        store = SegmentStore(full_uri(spark, folder), posixpath.basename(staging))
         staged = (
             data_lines(ordered, formats, by)
             .select(file, "position", F.concat("line_text", end).alias("text"))

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.functions import csv_syntax
@@ -11,6 +11,7 @@ from chargetally.functions.text import MISSING
 from chargetally.operators.rows import stack
 from chargetally.schemas import InputError, Layout, ddl
 from chargetally.sources.workbooks import decode_workbooks, sheet_rows
+from chargetally.tasks.files import read_headers
 from chargetally.workspace import as_pattern, full_uri, materialize
 
 
@@ -32,16 +33,11 @@ def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str,
     return positions
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list:
-    """The distinct headers of the CSV files at `path`, each with the files that have it."""
-    lines = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = lines.select(
-        "_metadata.file_path",
-        csv_syntax.without_byte_order_mark(F.col("value")).alias("line"),
-        F.monotonically_increasing_id().alias("order"),
-    )
-    headers = lines.where("line != ''").groupBy("file_path").agg(F.min_by("line", "order").alias("line"))
-    return headers.groupBy(csv_syntax.fields("line")).agg(F.collect_list("file_path")).collect()
+def _files_by_header(spark: SparkSession, path: str) -> list[Row]:
+    """The distinct headers of the CSV files at `path`, each with the files that have it. Empty files have none."""
+    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
+    headers = files.mapInArrow(read_headers, "uri string, header array<string>").where("header IS NOT NULL")
+    return headers.groupBy("header").agg(F.collect_list("uri")).collect()
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool = False) -> DataFrame:

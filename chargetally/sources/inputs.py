@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import PERIOD_PATTERN
+from chargetally.operators.rows import stack
 from chargetally.schemas import DELIVERY_TYPES, LAYOUTS, InputError, Layout, ddl
 from chargetally.session import side_by_side
 from chargetally.sources.files import read_csv, read_workbook
@@ -22,17 +23,27 @@ class Inputs(Mapping[str, DataFrame]):
     """Maps input names, such as `pat_map` or one feed's own `cdm.pat_map`, to checked DataFrames.
 
     A path ending in `.csv` (patterns allowed) is read as headed CSV, one ending in `.xlsx` as a
-    workbook and any other as Parquet. An extract's rows belong to the batch in its `batch_id`
-    column, or else to the period token in the CSV file's name, or else to the argument `batch_id`.
+    workbook and any other as Parquet.
+
+    An extract's rows belong to the batch in its `batch_id` column, or else to the period token in
+    the CSV file's name, or else to the argument `batch_id`. Likewise they belong to the feed in its
+    `feed` column, in its name, or in the argument `feed`. Extracts that are given only feed by feed
+    can be had together under their plain name.
     """
 
     def __init__(
-        self, spark: SparkSession, paths: Mapping[str, str], batch_id: str | None = None, multi_line: bool = False
+        self,
+        spark: SparkSession,
+        paths: Mapping[str, str],
+        feed: str | None = None,
+        batch_id: str | None = None,
+        multi_line: bool = False,
     ):
         unknown = sorted(name for name in paths if name.rpartition(".")[2] not in LAYOUTS)
         if unknown:
             raise InputError(f"unknown inputs: {', '.join(unknown)}")
-        self.spark, self.paths, self.batch_id, self.multi_line = spark, dict(paths), batch_id, multi_line
+        self.spark, self.paths = spark, dict(paths)
+        self.feed, self.batch_id, self.multi_line = feed, batch_id, multi_line
         self._read: dict[str, DataFrame] = {}
 
     @classmethod
@@ -51,7 +62,7 @@ class Inputs(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._read:
-            self._read[name] = self._load(self._path(name), LAYOUTS[name.rpartition(".")[2]])
+            self._read[name] = self._open(name)
         return self._read[name]
 
     def __contains__(self, name: object) -> bool:
@@ -68,6 +79,16 @@ class Inputs(Mapping[str, DataFrame]):
             raise InputError(f"no path was given for the input {name}")
         return self.paths[name]
 
+    def _open(self, name: str) -> DataFrame:
+        owner, _, table_name = name.rpartition(".")
+        layout, feed = LAYOUTS[table_name], owner or self.feed
+        parts = [part for part in self.paths if part.endswith(f".{name}")]
+        if layout.is_extract and name not in self.paths and parts:
+            return stack(self[part].select(*layout.fields, *DELIVERY_TYPES) for part in parts)
+        table = self._load(self._path(name), layout)
+        is_unlabelled = layout.is_extract and "feed" not in table.columns
+        return table.withColumn("feed", F.lit(feed)) if feed and is_unlabelled else table
+
     def _load(self, path: str, layout: Layout) -> DataFrame:
         is_workbook, is_csv = path.lower().endswith(".xlsx"), path.lower().endswith(".csv")
         if not is_workbook and not is_csv:

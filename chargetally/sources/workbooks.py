@@ -6,7 +6,6 @@ only unpacks cell values; choosing, naming and typing columns is left to Spark.
 
 from functools import partial
 
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,10 +13,7 @@ from chargetally.functions.dates import iso_day
 from chargetally.functions.text import PADDING, matches
 from chargetally.operators.rows import spread
 from chargetally.schemas import WORKBOOK_FILES
-from chargetally.sources import xlsx
-
-# Ship the module with the tasks, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(xlsx)
+from chargetally.tasks import xlsx
 
 # The file in a site's folder that holds each lookup.
 WORKBOOK_NAMES = {

@@ -1,5 +1,7 @@
-"""The file operations that tasks perform for `write_upload_files`. Both steps can be retried."""
+"""File operations that Spark's readers and writers do not offer. All of them can be retried."""
 
+import csv
+import io
 import posixpath
 import shutil
 import uuid
@@ -14,6 +16,23 @@ import pyarrow.compute as pc
 from pyarrow import fs
 
 
+def _locate(uri: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def _header(uri: str) -> list[str] | None:
+    system, path = _locate(uri)
+    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", errors="replace", newline="") as text:
+        return next(filter(None, csv.reader(text)), None)
+
+
+def read_headers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the `header` of the CSV file at each `uri`, null if it is empty. The rest of the file is not read."""
+    for batch in files:
+        headers = [_header(uri) for uri in batch["uri"].to_pylist()]
+        yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, pa.Buffer]]:
     """Cut rows into runs of one `file` and consecutive `position`s: a key, the first position and the joined `text`.
 
@@ -39,7 +58,7 @@ class SegmentStore:
     staging: str
 
     def _open(self) -> fs.FileSystem:
-        system, root = fs.FileSystem.from_uri(self.uri.replace("s3a://", "s3://", 1))
+        system, root = _locate(self.uri)
         store = fs.SubTreeFileSystem(root, system)
         store.create_dir(self.staging)
         return store

@@ -1,12 +1,16 @@
 """The commands that the other tests do not reach."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from chargetally.cli import main
+from chargetally.cli.catalogue import REPORTS
+from chargetally.cli.commands import main
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import latest_snapshot
 from chargetally.streaming.alerts import ResourceSpells
 from tests.builders import bag, exam, files_in, upload_row, write_tables
+from tests.odd_tables import CHARGE_HEADER
 
 
 @pytest.fixture
@@ -35,14 +39,31 @@ def test_a_backfill_takes_its_feeds_from_a_settings_file(spark, command, tmp_pat
     assert bag(History(spark, f"{tmp_path}/history").read().select("partner", "cpt")) == bag([("000123", "100")])
 
 
-def test_tables_streams_and_reports_land_under_the_output_folder(spark, command, tmp_path):
+def test_tables_and_streams_land_under_the_output_folder(spark, command, tmp_path):
     command("store", "charge-lines")
     command("stream", "resource-spells")
-    command("report", "late_charge_lag")
 
     assert spark.read.parquet(f"{tmp_path}/tables/charge_lines").count() == 1
     assert ResourceSpells(spark, f"{tmp_path}/streams/resource-spells").result().count() == 1
-    assert latest_snapshot(spark, f"{tmp_path}/reports/late_charge_lag").first().lag_months == 0
+
+
+def test_every_report_runs(spark, odd_tables, tmp_path):
+    def report(name):
+        main(["report", name, "--batch=JAN2022", f"--tables={odd_tables}", f"--out={tmp_path}"])
+        return name if latest_snapshot(spark, f"{tmp_path}/reports/{name}").isEmpty() else None
+
+    with ThreadPoolExecutor(6) as pool:
+        assert not list(filter(None, pool.map(report, REPORTS)))
+
+
+def test_a_report_covers_the_csv_extracts_of_several_feeds(spark, tmp_path):
+    (tmp_path / "JAN2022.csv").write_text(f"{CHARGE_HEADER}\n,,,2022-01-03,,,,,,100")
+    inputs = [f"--input={feed}.charge_detail={tmp_path}/JAN2022.csv" for feed in ("direct", "cdm")]
+
+    main(["report", "late_charge_lag", *inputs, f"--out={tmp_path}"])
+
+    report = latest_snapshot(spark, f"{tmp_path}/reports/late_charge_lag")
+    assert bag(report.select("feed", "lag_months", "charge_lines")) == bag([("direct", 0, 1), ("cdm", 0, 1)])
 
 
 @pytest.mark.parametrize(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from chargetally.cli import main
+from chargetally.cli.commands import main
 from chargetally.plans.feeds import DIRECT, ChargeMasterFeed, ModalityFeed, OperatingRoom, PrefixedFeed
 from chargetally.plans.reconciliation import reconciliation
 from chargetally.schemas import InputError

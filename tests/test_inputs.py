@@ -4,9 +4,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from chargetally.cli.settings import parse_feeds
 from chargetally.plans.feeds import ChargeMasterFeed, DirectFeed, OperatingRoom
 from chargetally.schemas import InputError
-from chargetally.settings import parse_feeds
 from chargetally.sources.inputs import Inputs
 from tests.builders import arrow_table, bag, exam, workbook
 from tests.odd_tables import OR_HEADER
