@@ -4,6 +4,8 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
+
 from chargetally.cli.catalogue import REPORTS, STREAMS, TABLES
 from chargetally.cli.run import Run
 from chargetally.jobs import history, publish, sites
@@ -12,10 +14,13 @@ from chargetally.schemas import InputError
 from chargetally.session import build_session
 from chargetally.sinks.tables import save_snapshot
 
+# Spark's names for a missing input and for a check that failed while the input was read.
+_INPUT_CONDITIONS = ("PATH_NOT_FOUND", "USER_RAISED_EXCEPTION")
+
 
 def _run(run: Run) -> None:
     """Publish every batch in the extracts to the history and to upload files."""
-    publish.run_feeds(run.inputs, run.feeds, run.to)
+    publish.run_feeds(run.inputs, run.feeds, run.to, run.args.append)
 
 
 def _close(run: Run) -> None:
@@ -29,9 +34,10 @@ def _backfill(run: Run) -> None:
 
 
 def _sites(run: Run) -> None:
-    """Run the site-wide feeds for many sites from their raw files."""
+    """Run the site-wide feeds for many sites from their raw files, with a history of its own under sites/."""
+    to = publish.Destination.under(f"{run.args.out}/sites", run.to.line_end)
     for feed in run.feeds if run.args.feed else filter(sites.runs_from_workbooks, run.feeds):
-        sites.run_sites(run.files("extract_files"), run.files("workbook_files"), feed, run.to)
+        sites.run_sites(run.files("extract_files"), run.files("workbook_files"), feed, to)
 
 
 def _init_history(run: Run) -> None:
@@ -100,12 +106,12 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(action=action)
         return added
 
-    command("run", _run)
+    command("run", _run).add_argument("--append", action="store_true", help="keep the rows that a batch already has")
     command("close", _close).add_argument("period", help="like JAN2022")
     command("backfill", _backfill).add_argument("--months-per-pass", type=int, help="record progress this often")
     command("sites", _sites)
     command("init-history", _init_history)
-    command("import-uploads", _import_uploads).add_argument("folder", help="holds feed=FEED/batch_id=BATCH/*.csv")
+    command("import-uploads", _import_uploads).add_argument("folder", help="one feed's files, or feed=F/batch_id=B/*")
     command("export", _export)
     command("repair", _repair)
     command("store", _store).add_argument("name", choices=TABLES)
@@ -125,3 +131,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         args.action(Run(build_session(), args))
     except (InputError, FileExistsError) as refusal:
         parser.exit(2, f"refused: {refusal}\n")
+    except PySparkException as error:
+        if error.getCondition() not in _INPUT_CONDITIONS:
+            raise
+        parser.exit(2, f"refused: {error.getMessage()}\n")

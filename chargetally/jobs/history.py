@@ -32,9 +32,10 @@ DAILY_TYPES = {
 def import_upload_files(folder: str, history: History, feeds: Sequence[Feed] = ALL_FEEDS) -> None:
     """Store the batches of earlier upload files. If any line does not fit, nothing is stored."""
     records = read_upload_files(history.table.spark, folder, file_formats(feeds))
-    refused, example = records.where("volume IS NULL").agg(F.count("*"), F.min("file")).first()
+    misfits = records.where("volume IS NULL OR feed IS NULL OR batch_id IS NULL")
+    refused, example = misfits.agg(F.count("*"), F.min("file")).first()
     if refused:
-        raise InputError(f"{refused} records do not fit their file's format, for example in {example}")
+        raise InputError(f"{refused} records fit no format or belong to no batch, for example in {example}")
     history.replace(records.drop("file"), clustered=True)
 
 

@@ -76,19 +76,23 @@ def export_lines(rows: DataFrame, formats: Formats, to: Destination) -> DataFram
     return numbered_lines(ordered, formats)
 
 
-def publish(upload: DataFrame, feeds: Sequence[Feed], to: Destination, scope: Sequence[str] = ()) -> Publication:
+def publish(
+    upload: DataFrame, feeds: Sequence[Feed], to: Destination, scope: Sequence[str] = (), append: bool = False
+) -> Publication:
     """Replace the upload's batches in the history, then write their files.
 
     The extracts are read once, before anything is replaced, and one sort serves both the history
     and the files. Each step replaces what it finds, so a run that stopped anywhere is completed by
-    running it again.
+    running it again. With `append`, for a supplement to a month, the history keeps its earlier
+    rows; such a run must not be repeated.
     """
     spark, formats = upload.sparkSession, file_formats(feeds)
     history = History(spark, to.history, scope)
+    store = history.append if append else history.replace
     ordered = materialize(in_file_order(upload, formats, history.keys))
     _, files = side_by_side(
         spark,
-        lambda: history.replace(ordered.select(*history.columns), clustered=True),
+        lambda: store(ordered.select(*history.columns), clustered=True),
         lambda: _name_files(ordered, formats, to, history.keys),
     )
     write_upload_files(ordered, files, formats, to.uploads, history.keys, to.line_end)
@@ -124,9 +128,9 @@ def _extract_names(feed: Feed) -> list[str]:
     return [f"{feed.name}.{name}" for name in feed.input_names if LAYOUTS[name].is_extract]
 
 
-def run_feeds(tables: Tables, feeds: Sequence[Feed], to: Destination) -> Publication:
+def run_feeds(tables: Tables, feeds: Sequence[Feed], to: Destination, append: bool = False) -> Publication:
     """Publish every batch that the feeds' extracts hold."""
-    return publish(uploads(_own_inputs(tables, feeds), feeds), feeds, to)
+    return publish(uploads(_own_inputs(tables, feeds), feeds), feeds, to, append=append)
 
 
 def close_month(

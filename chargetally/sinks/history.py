@@ -47,10 +47,10 @@ class History:
             raise FileExistsError(f"there is already a history in {self.table.path}")
         self.table.start(self._checked(rows), "creation")
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
         """Add `rows` beside what their batches already hold. A failed append changes nothing."""
         self.table.recover()
-        self.table.append(self._checked(rows))
+        self.table.append(self._checked(rows), clustered)
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make `rows` the content of their batches. A batch without new rows keeps its old ones."""

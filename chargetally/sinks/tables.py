@@ -68,8 +68,8 @@ class StoredTable:
             rows = cut_into_ranges(rows, self.partition_by)
         return rows.write.partitionBy(*self.partition_by)
 
-    def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+    def append(self, rows: DataFrame, clustered: bool = False) -> None:
+        self._writer(rows, clustered).mode("append").parquet(self.path)
 
     def replace(self, rows: DataFrame, clustered: bool = False) -> None:
         """Make `rows` the content of their partitions.

@@ -14,6 +14,8 @@ from chargetally.sources.workbooks import decode_workbooks, sheet_rows
 from chargetally.tasks.files import read_headers
 from chargetally.workspace import as_pattern, full_uri, materialize
 
+_MISFIT_MESSAGE = "%s has a record with too many fields, or a quoted line break that needs multi_line"
+
 
 def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str, int]:
     """Where each of the layout's columns stands, from 0. It may be headed as declared or by its own name."""
@@ -56,7 +58,7 @@ def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool =
         )
         records = reader.csv([as_pattern(unquote(file)) for file in files])
         only_short = csv_syntax.is_well_quoted("misfit") & (csv_syntax.field_count("misfit") < len(header))
-        problem = f"{layout.name} has a record with too many fields, or a quoted line break that needs multi_line"
+        problem = F.format_string(_MISFIT_MESSAGE, "_metadata.file_name")
         records = records.where(F.isnull(F.assert_true(F.isnull("misfit") | only_short, problem)))
         parts.append(
             records.selectExpr(

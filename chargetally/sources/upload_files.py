@@ -7,7 +7,8 @@ value for an escape. So files are read as splittable text and every record is ma
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chargetally.functions.text import MISSING, one_of
+from chargetally.functions.dates import PERIOD_PATTERN
+from chargetally.functions.text import MISSING, literal, one_of
 from chargetally.plans.upload_files import FileFormat, Formats, per_feed
 from chargetally.schemas import BATCH, UPLOAD_TYPES
 from chargetally.workspace import materialize
@@ -30,6 +31,16 @@ def _from_folder(name: str) -> Column:
     return F.expr(f"if(contains(file, '/{name}='), try_url_decode(replace({encoded}, '%25', '%')), NULL)")
 
 
+def _batch_of_file(formats: Formats) -> dict[str, Column]:
+    """A file's `feed` and `batch_id`: those of its folders, or else the only feed and the last month in its name."""
+    only_feed = F.expr(literal(next(iter(formats)) if len(formats) == 1 else None))
+    last_month = F.regexp_extract(F.substring_index("file", "/", -1), f".*({PERIOD_PATTERN})", 1)
+    return {
+        "feed": F.coalesce(_from_folder("feed"), only_feed),
+        "batch_id": F.coalesce(_from_folder("batch_id"), F.nullif(last_month, F.lit(""))),
+    }
+
+
 def _stitch(pieces: DataFrame) -> DataFrame:
     """Join the lines of records that have a line break inside a value.
 
@@ -66,18 +77,21 @@ def _parsed_lines(spark: SparkSession, folder: str, formats: Formats) -> DataFra
             "monotonically_increasing_id() AS order",
             "value AS text",
         )
-        .withColumns({name: _from_folder(name) for name in BATCH})
-        .where(f"{one_of('feed', formats)} AND batch_id IS NOT NULL AND NOT {one_of('text', headers)}")
+        .withColumns(_batch_of_file(formats))
+        .where(f"(feed IS NULL OR {one_of('feed', formats)}) AND NOT {one_of('text', headers)}")
         .withColumn("fields", F.split(F.regexp_replace("text", per_feed(formats, _record_pattern), parted), "\n"))
         .withColumn("text", F.expr("if(size(fields) = 1, text, NULL)"))
     )
 
 
 def read_upload_files(spark: SparkSession, folder: str, formats: Formats) -> DataFrame:
-    """The records of the named feeds' files in `folder`/feed=FEED/batch_id=BATCH, which are read once.
+    """The records of the named feeds' files below `folder`, which are read once.
+
+    Files lie in feed=FEED/batch_id=BATCH. Those of a single feed may instead lie anywhere, named
+    like `x_JAN2022.csv` or `x_31DEC2021 to 31JAN2022.csv`.
 
     Gives `file`, `feed`, `batch_id` and the upload columns. `volume` is null exactly for a record
-    that does not fit its feed's format.
+    that does not fit its feed's format, and `feed` or `batch_id` for a file that does not tell.
     """
     lines = materialize(_parsed_lines(spark, folder, formats))
     groups = ", ".join(f"regexp_extract(text, pattern, {n})" for n in range(1, len(UPLOAD_TYPES) + 1))

@@ -1,5 +1,7 @@
 """Streams that watch the deliveries themselves: exams that come twice over, and machines that fall silent."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -47,7 +49,8 @@ class OperatingRoomMatches(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, within_hours: int = 168):
         super().__init__(spark, folder)
         self.hours = within_hours
-        self.sightings = self.table("sightings", {**_SIGHTING_TYPES, "copies": "bigint", "epoch": "bigint"}, "epoch")
+        stored_types = {**_SIGHTING_TYPES, "copies": "bigint", "received_on": "date", "epoch": "bigint"}
+        self.sightings = self.table("sightings", stored_types, "epoch")
         self.alerts = self.table("alerts", {**_ALERT_TYPES, "epoch": "bigint"}, "epoch")
 
     def plan(self, tables: Tables) -> DataFrame:
@@ -77,13 +80,17 @@ class OperatingRoomMatches(StreamJob):
 
     def store(self, rows: DataFrame, epoch: int) -> None:
         counted = rows.groupBy(*_SIGHTING_TYPES).agg(F.count("*").alias("copies"))
-        self.sightings.replace(counted.withColumn("epoch", F.lit(epoch)), clustered=True)
-
-        sightings, reach = self.sightings.read(), F.expr(f"INTERVAL {self.hours} HOURS")
-        bounds = (F.min("received_at") - reach).cast("string"), (F.max("received_at") + reach).cast("string")
-        since, until = sightings.where(F.col("epoch") == epoch).agg(*bounds).first()
-        nearby = F.col("received_at").between(F.lit(since).cast("timestamp_ntz"), F.lit(until).cast("timestamp_ntz"))
-        completed = self._pairs(sightings.where(nearby)).where(F.col("epoch") == epoch)
+        counted = counted.withColumns({"received_on": F.to_date("received_at"), "epoch": F.lit(epoch)})
+        self.sightings.replace(counted, clustered=True)
+
+        sightings = self.sightings.read()
+        first, last = sightings.where(F.col("epoch") == epoch).agg(F.min("received_on"), F.max("received_on")).first()
+        if first is None:
+            return
+        # Parquet can skip old files by a date, but not by a timestamp without time zone.
+        reach = timedelta(days=self.hours // 24 + 1)
+        nearby = sightings.where(F.col("received_on").between(first - reach, last + reach))
+        completed = self._pairs(nearby.drop("received_on")).where(F.col("epoch") == epoch)
         self.alerts.replace(repeat_rows(completed, "copies").hint("rebalance"), clustered=True)
 
     def result(self) -> DataFrame:

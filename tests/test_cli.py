@@ -71,6 +71,7 @@ def test_a_report_covers_the_csv_extracts_of_several_feeds(spark, tmp_path):
     [
         (["run", "--feed=west"], "unknown feeds: west"),
         (["run", "--input=charges=x.csv"], "unknown inputs: charges"),
+        (["run", "--input=pat_map=nowhere.parquet"], "nowhere.parquet"),
         (["sites", "--feed=direct"], "not site-wide"),
     ],
 )

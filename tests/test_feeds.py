@@ -130,7 +130,7 @@ def test_a_site_folder_gives_the_same_file(spark, tmp_path):
 
     expected = UPLOAD_FILES["feed=cdm/batch_id=JAN2022/cdm_JAN2022.csv"].replace("\n", "\r\n")
     name = "feed=cdm/site=north/batch_id=JAN2022/cdm_north_JAN2022.csv"
-    assert files_in(tmp_path / "out/uploads") == {name: expected}
+    assert files_in(tmp_path / "out/sites/uploads") == {name: expected}
 
 
 def test_only_four_characters_count_as_padding(spark):

@@ -40,9 +40,11 @@ def test_each_file_has_its_own_column_order_and_period(spark, tmp_path):
 
 
 def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
-    texts = {"or_JAN2022": f'{OR_HEADER}\n1,"MADE\nUP",A1,,,,RM,,\n'}
+    texts = {"or_JAN2022": f'{OR_HEADER}\n1,"MADE\nUP",A1,,,,RM,,\n\n2,"A,\nB"\n'}
 
-    assert bag(or_exams(spark, tmp_path, texts, multi_line=True).select("pat_name", "org")) == bag([("MADE\nUP", "RM")])
+    exams = or_exams(spark, tmp_path, texts, multi_line=True)
+
+    assert bag(exams.select("pat_name", "org")) == bag([("MADE\nUP", "RM"), ("A,\nB", "")])
     with pytest.raises(Exception, match="needs multi_line"):
         or_exams(spark, tmp_path, texts).select("org").collect()
 
@@ -50,7 +52,7 @@ def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
 def test_a_shifted_record_stops_the_job_without_being_quoted(spark, tmp_path):
     exams = or_exams(spark, tmp_path, {"or_JAN2022": f"{OR_HEADER}\n1,SURNAME, GIVEN,A1,,,,RM,,\n"})
 
-    with pytest.raises(Exception, match="too many fields") as refusal:
+    with pytest.raises(Exception, match="or_JAN2022.csv has a record with too many fields") as refusal:
         exams.select("org").collect()
     assert "SURNAME" not in str(refusal.value)
 

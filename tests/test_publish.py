@@ -63,6 +63,14 @@ def test_a_rerun_replaces_only_its_batches_and_leaves_no_stale_file(spark, to, c
     assert not any("0007" in text or "MADE" in text for text in [*files.values(), caplog.text])
 
 
+def test_a_supplement_is_added_to_its_batch(spark, to):
+    History(spark, to.history).create(frame(spark, "upload_history", [upload_row("old")]))
+
+    run_feeds(extract(spark, exam("new")), [DIRECT], to, append=True)
+
+    assert stored(spark, to) == bag([("direct", "JAN2022", "old"), ("direct", "JAN2022", "new")])
+
+
 def test_a_close_that_stopped_is_finished_by_running_it_again(spark, to, monkeypatch):
     earlier = [upload_row("old"), upload_row("old", batch_id="DEC2021"), upload_row("old", feed="van")]
     tables = extract(spark, exam("100"), exam("200", batch_id="FEB2022"))

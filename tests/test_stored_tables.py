@@ -69,6 +69,7 @@ def test_one_batch_is_read_without_opening_the_others(spark, history, tmp_path):
     (tmp_path / "history/feed=direct/batch_id=FEB2022/damaged.parquet").write_text("deliberately not Parquet")
 
     assert len(history.read("direct", "JAN2022").collect()) == 1
+    assert len(history.table.partitions_of(uploads(spark, upload_row())).collect()) == 1
 
 
 def test_a_refused_or_failed_append_changes_nothing(spark, history):
