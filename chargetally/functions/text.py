@@ -32,7 +32,8 @@ def trim(text: Column | str) -> Column:
 
 def join_text(*parts: Column | str, separator: str = "") -> Column:
     """Concatenate `parts`, spelling a null as NA. Crosswalks hold keys such as `RM-NA-IP` for that."""
-    return F.array_join(F.array(*parts), separator, MISSING)
+    missing = F.lit(MISSING)
+    return F.concat_ws(separator, *(F.coalesce(part, missing) for part in parts))
 
 
 def filled(*columns: str) -> Column:

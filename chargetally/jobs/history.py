@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import iso_day, upload_day
+from chargetally.operators.lookups import among
 from chargetally.operators.rows import repeat_rows
 from chargetally.plans.feeds import ALL_FEEDS, Feed, file_formats
 from chargetally.plans.history import check_summary, distinct_rows, failing_rows, load_counts
 from chargetally.schemas import BATCH, InputError
+from chargetally.session import side_by_side
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, save_snapshot
 from chargetally.sources.upload_files import read_upload_files
@@ -54,6 +56,10 @@ def repair_double_loads(history: History, folder: str) -> DataFrame:
     return report
 
 
+def _shares(daily: DataFrame) -> DataFrame:
+    return daily.select(*_DAILY_KEY, "service_year", F.inline("shares"))
+
+
 def _add_up(shares: DataFrame) -> DataFrame:
     share = F.when(F.col("source_rows") > 0, F.struct("batch_id", "volume", "source_rows"))
     return shares.groupBy(*_DAILY_KEY, "service_year").agg(
@@ -73,21 +79,20 @@ def consolidate(batches: DataFrame, folder: str) -> DataFrame:
     """
     daily = StoredTable(batches.sparkSession, f"{folder}/daily_volumes", DAILY_TYPES, _DAILY_PARTITION)
     dated = batches.withColumn("service_day", F.coalesce(upload_day("start_date"), iso_day(F.col("start_date"))))
-    save_snapshot(dated.where("service_day IS NULL").drop("service_day"), f"{folder}/rows_without_day")
-
-    def stored_shares(rows: DataFrame) -> DataFrame:
-        return rows.select(*_DAILY_KEY, "service_year", F.inline("shares"))
-
-    merged = batches.select(*BATCH).distinct()
+    is_merged, _ = side_by_side(
+        batches.sparkSession,
+        lambda: among(batches, BATCH),
+        lambda: save_snapshot(dated.where("service_day IS NULL").drop("service_day"), f"{folder}/rows_without_day"),
+    )
     shares = dated.groupBy(*_DAILY_KEY, F.year("service_day").alias("service_year"), "batch_id").agg(
         F.sum("volume").alias("volume"), F.count("service_day").alias("source_rows")
     )
-    # Empty shares reach the partitions that a restated batch has left, and keep a row there to rewrite.
+
     daily.recover()
-    withdrawn = stored_shares(daily.read()).join(merged, list(BATCH), "left_semi")
-    withdrawn = withdrawn.withColumns({"volume": F.lit(0), "source_rows": F.lit(0)})
+    # Empty shares reach the partitions that a restated batch has left, and keep a row there to rewrite.
+    withdrawn = _shares(daily.read()).where(is_merged).withColumns({"volume": F.lit(0), "source_rows": F.lit(0)})
     daily.merge(
         shares.where("source_rows > 0").unionByName(withdrawn),
-        lambda stored, new: _add_up(stored_shares(stored).join(merged, list(BATCH), "left_anti").unionByName(new)),
+        lambda stored, new: _add_up(_shares(stored).where(~is_merged).unionByName(new)),
     )
     return daily.read().where("batches > 0").drop("shares", "service_year")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import is_period
+from chargetally.operators.lookups import among
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import ALL_FEEDS, Feed, Tables, file_formats, uploads
 from chargetally.plans.upload_files import Formats, file_names, in_file_order, numbered_lines, with_file_name
@@ -124,10 +125,6 @@ def _own_inputs(tables: Tables, feeds: Sequence[Feed]) -> dict[str, DataFrame]:
     return inputs
 
 
-def _extract_names(feed: Feed) -> list[str]:
-    return [f"{feed.name}.{name}" for name in feed.input_names if LAYOUTS[name].is_extract]
-
-
 def run_feeds(tables: Tables, feeds: Sequence[Feed], to: Destination, append: bool = False) -> Publication:
     """Publish every batch that the feeds' extracts hold."""
     return publish(uploads(_own_inputs(tables, feeds), feeds), feeds, to, append=append)
@@ -172,19 +169,13 @@ def backfill(
     grows after every few months, so a stop loses less; that suits extracts partitioned by batch.
     """
     inputs = _own_inputs(tables, feeds)
-    extracts = [name for feed in feeds for name in _extract_names(feed)]
-    manifest = StoredTable(inputs[extracts[0]].sparkSession, f"{to.reports}/manifest", MANIFEST_TYPES, ("feed",))
-
-    # One short row per feed and month. As literals they let Spark skip finished batches in the scan.
-    finished = manifest.read().select(*BATCH).collect()
-    for feed in feeds:
-        unfinished = ~F.col("batch_id").isin([batch_id for name, batch_id in finished if name == feed.name])
-        inputs.update({name: inputs[name].where(unfinished) for name in _extract_names(feed)})
+    extracts = [table for name, table in inputs.items() if LAYOUTS[name.rpartition(".")[2]].is_extract]
+    manifest = StoredTable(extracts[0].sparkSession, f"{to.reports}/manifest", MANIFEST_TYPES, ("feed",))
 
-    remaining = uploads(inputs, feeds)
+    remaining = uploads(inputs, feeds).where(~among(manifest.read(), BATCH))
     passes = [remaining]
     if months_per_pass:
-        months = stack(inputs[name].select("batch_id") for name in extracts).distinct().collect()
+        months = stack(extract.select("batch_id") for extract in extracts).distinct().collect()
         groups = batched(sorted(month for (month,) in months), months_per_pass)
         passes = [remaining.where(F.col("batch_id").isin(*group)) for group in groups]
     for upload in passes:

@@ -10,6 +10,7 @@ keys of `look_up` make Spark shuffle both sides, which is why such joins use it
 """
 
 import operator
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
@@ -56,6 +57,22 @@ def translate(facts: DataFrame, lookup: DataFrame, on: Mapping[str, str] | Seque
     return look_up(facts, lookup.where(F.isnotnull(value)), on, how="inner")
 
 
+def among(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter for the non-null combinations of `keys` that occur in `rows`.
+
+    Unlike a join, it lets Spark skip files and partitions. The combinations are fetched, so use it
+    only for keys that are few however many rows there are, such as feed and month.
+    """
+    listed = defaultdict(list)
+    for *leading, last in rows.select(*keys).distinct().collect():
+        listed[tuple(leading)].append(last)
+    choices = (
+        reduce(operator.and_, (F.col(key) == value for key, value in zip(keys, leading)), F.col(keys[-1]).isin(lasts))
+        for leading, lasts in listed.items()
+    )
+    return reduce(operator.or_, choices, F.lit(False))
+
+
 def look_up_as_of(facts: DataFrame, versions: DataFrame, key: str, time: str, value: str) -> DataFrame:
     """Add the `value` of the key's latest version at or before each fact's `time`, null if none.
 

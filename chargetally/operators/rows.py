@@ -56,7 +56,8 @@ def number_positions(stored: DataFrame, by: Sequence[str], name: str) -> DataFra
     A window would sort each group in a single task. Here only the lengths of its stretches meet in one.
     """
     through_stretch = F.sum("_rows").over(Window.partitionBy(*by).orderBy("stretch"))
-    shifts = (
+    # Stored, the few shifts have a known size, which spares the rows themselves another shuffle.
+    shifts = materialize(
         stored.groupBy(*by, "stretch")
         .agg(F.expr("count(*) AS _rows"), F.expr("max(position) AS _last"))
         .select(*by, "stretch", (through_stretch - F.col("_last")).alias("_shift"))

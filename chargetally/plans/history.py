@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from chargetally.functions.dates import period_start, period_token, upload_day
 from chargetally.functions.text import matches
-from chargetally.operators.lookups import look_up
-from chargetally.operators.rows import stack
-from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, Tables
+from chargetally.operators.lookups import among, look_up
+from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, Tables, uploads
 from chargetally.schemas import BATCH, UPLOAD_COLUMNS
 from chargetally.workspace import materialize
 
@@ -103,15 +102,8 @@ def load_counts(history: DataFrame) -> DataFrame:
 
 def restatement(tables: Tables, history: DataFrame, feeds: Sequence[Feed] = SITE_WIDE_FEEDS) -> DataFrame:
     """The volumes that would change if batches already in the history were run again from the extracts."""
-    # One short row per feed and month. As literals they let Spark skip all other batches in the scan.
-    stored = history.select(*BATCH).distinct().collect()
-    new = materialize(
-        stack(
-            feed.upload(tables).where(F.col("batch_id").isin([batch for name, batch in stored if name == feed.name]))
-            for feed in feeds
-        ).selectExpr(*ROW_KEY, "volume AS new")
-    )
-    old = history.join(new.select(*BATCH).distinct(), list(BATCH), "left_semi").selectExpr(*ROW_KEY, "volume AS old")
+    new = materialize(uploads(tables, feeds).where(among(history, BATCH)).selectExpr(*ROW_KEY, "volume AS new"))
+    old = history.where(among(new, BATCH)).selectExpr(*ROW_KEY, "volume AS old")
     sums = old.unionByName(new, allowMissingColumns=True).groupBy(*ROW_KEY)
     return (
         sums.agg(F.sum("old").alias("old"), F.sum("new").alias("new"))

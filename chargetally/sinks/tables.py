@@ -4,9 +4,8 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
 
-from chargetally.operators.lookups import look_up
+from chargetally.operators.lookups import among, look_up
 from chargetally.operators.rows import cut_into_ranges
 from chargetally.schemas import ddl
 from chargetally.workspace import as_pattern, cached, holds, names_in, run_name, staging_folder, touch
@@ -121,15 +120,8 @@ class StoredTable:
         self.merge(rows, combine)
 
     def partitions_of(self, rows: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The stored partitions that `rows` fall into, judged by all partition columns or those in `by`.
-
-        Their names are fetched and made a filter, so that Spark opens no other partition.
-        """
-        if not self.exists():
-            return self._empty()
-        by = by or self.partition_by
-        name = F.to_json(F.struct(*by))
-        return self.read().where(name.isin([row[0] for row in rows.select(*by).distinct().select(name).collect()]))
+        """Read only the partitions that `rows` fall into, judged by all partition columns or those in `by`."""
+        return self.read().where(among(rows, by or self.partition_by)) if self.exists() else self._empty()
 
     def rewrite(self, rows: DataFrame, change_id: str | None = None) -> None:
         """`replace` for rows computed from this table. They are staged first, so a stop loses nothing."""

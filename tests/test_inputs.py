@@ -39,6 +39,12 @@ def test_each_file_has_its_own_column_order_and_period(spark, tmp_path):
     )
 
 
+def test_choosing_a_period_leaves_the_other_periods_records_unread(spark, tmp_path):
+    texts = {"or_JAN2022": f"{OR_HEADER}\n1", "or_FEB2022": f"{OR_HEADER}\n2,far,too,many,,,,,,,fields"}
+
+    assert bag(or_exams(spark, tmp_path, texts).where("batch_id = 'JAN2022'").select("mrn")) == bag([("1",)])
+
+
 def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
     texts = {"or_JAN2022": f'{OR_HEADER}\n1,"MADE\nUP",A1,,,,RM,,\n\n2,"A,\nB"\n'}
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from chargetally import workspace
+from chargetally.operators.lookups import among
 from chargetally.operators.rows import stack
 from chargetally.plans import duplicates, estimates, reports
-from chargetally.plans.feeds import ALL_FEEDS, CHARGE_MASTER, DIRECT
+from chargetally.plans.feeds import ALL_FEEDS, CHARGE_MASTER, uploads
+from chargetally.schemas import BATCH
 from chargetally.sources import deliveries
 from chargetally.sources.inputs import Inputs
 from tests.builders import bag
@@ -43,8 +45,13 @@ def test_a_feed_shuffles_only_partial_counts_and_never_reads_patients(feed, inpu
     assert "mrn" not in plan and "pat_name" not in plan and "payer" not in plan
 
 
-def test_a_filter_on_an_uploads_batch_reaches_the_scan(inputs, explain):
-    assert "EqualTo(batch_id,JAN2022)" in explain(DIRECT.upload(inputs).where("batch_id = 'JAN2022'"))
+def test_a_choice_of_batches_reaches_the_scans_of_the_extract(spark, inputs, explain):
+    chosen = among(spark.sql("SELECT 'direct' AS feed, 'JAN2022' AS batch_id"), BATCH)
+
+    only, others = (explain(uploads(inputs).where(choice)) for choice in (chosen, ~chosen))
+
+    assert operators(only, "Scan") == 1 and "EqualTo(batch_id,JAN2022)" in only
+    assert others.count("Not(EqualTo(batch_id,JAN2022))") == 1
 
 
 def test_lookups_too_large_to_broadcast_give_the_same_upload(inputs, explain, configure):
