@@ -64,6 +64,9 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "patient_number_groups": lambda run: duplicates.patient_groups(run.exams),
     # Lookups
     "lookup_key_conflicts": lambda run: mappings.repeated_lookup_keys(run.inputs),
+    "repeated_key_volume": lambda run: mappings.volume_on_repeated_keys(
+        run.inputs, run.feeds_using("cdm_narrow", "pat_map")
+    ),
     "trace_modality_lines": lambda run: mappings.modality_trace(run.inputs, run.feeds_using("modality_map")[0]),
     "unmapped_charge_codes": lambda run: mappings.lost_codes(run.inputs, run.feeds_using("cdm_narrow", "cdm_wide")),
     "unmapped_departments": lambda run: mappings.unplaced_keys(run.inputs, run.feeds_using("pat_map")),

@@ -19,14 +19,26 @@ STATE_TYPES = {**_CODE_TYPES, "cpt_codes": "string", "received_at": "timestamp_n
 VERSION_TYPES = {**_CODE_TYPES, "cpt_codes": "string", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"}
 
 
-def _findings(scanned: DataFrame, decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Rejected extracts and records, unreadable workbooks, and workbooks that lack a needed column."""
+def _absent_workbooks(editions: DataFrame, feed: Feed) -> DataFrame:
+    """The workbooks without a readable edition at sites that have another one meant for this kind of feed."""
+    meant = editions.where(deliveries.base_name() != WORKBOOK_NAMES["pat_map"]).select("site").distinct()
+    names = F.explode(F.lit([WORKBOOK_NAMES[name] for name in feed.lookup_names]))
+    needed = meant.withColumn("name", names).selectExpr("concat(site, '/', name) AS file_path")
+    return needed.join(editions, "file_path", "left_anti").withColumn("reason", F.lit("no_readable_edition"))
+
+
+def _findings(scanned: DataFrame, decoded: DataFrame, editions: DataFrame, feed: Feed) -> DataFrame:
+    """Rejected extracts and records, and workbooks that are unreadable, absent or short of a needed column."""
     widths = {WORKBOOK_NAMES[name]: len(LAYOUTS[name].fields) for name in feed.lookup_names}
     needed = F.coalesce(*(F.when(deliveries.base_name() == name, width) for name, width in widths.items()))
     narrow = readable_workbooks(decoded).where(F.size("header") < needed)
     narrow = narrow.selectExpr("workbook_id", "file_path", "'missing_columns' AS reason")
     workbooks = stack([unreadable_workbooks(decoded), narrow]).withColumnRenamed("workbook_id", "file_id")
-    return deliveries.rejections(scanned).unionByName(workbooks, allowMissingColumns=True)
+    return (
+        deliveries.rejections(scanned)
+        .unionByName(workbooks, allowMissingColumns=True)
+        .unionByName(_absent_workbooks(editions, feed), allowMissingColumns=True)
+    )
 
 
 def runs_from_workbooks(feed: Feed) -> bool:
@@ -55,7 +67,7 @@ def run_sites(extract_files: DataFrame, workbook_files: DataFrame, feed: Feed, t
     published, _ = side_by_side(
         extract_files.sparkSession,
         lambda: publish(feed.upload(tables, scope=["site"]), [feed], to, scope=["site"]),
-        lambda: save_snapshot(_findings(scanned, decoded, feed), f"{to.reports}/findings"),
+        lambda: save_snapshot(_findings(scanned, decoded, editions, feed), f"{to.reports}/findings"),
     )
     return published
 

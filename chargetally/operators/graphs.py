@@ -44,22 +44,28 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return linked.selectExpr("if(root = least, node, root) AS node", "least AS root").distinct()
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node has a single root, and no root has one itself."""
+def _degrees(edges: DataFrame) -> DataFrame:
+    """Each node's number of `edges`, and of those that lead to a lesser node as `roots`."""
     ends = edges.selectExpr("stack(2, node, 1, root, 0) AS (name, is_node)")
-    roles = ends.groupBy("name").agg(F.sum("is_node").alias("roots"), F.count("*").alias("edges"))
-    return roles.where("roots > 0 AND edges > 1").isEmpty()
+    return ends.groupBy("name").agg(F.sum("is_node").alias("roots"), F.count("*").alias("edges"))
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
     """For each `node` that two-column pairs link to another, the least node of its component as `root`.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never grow in number, and each step is an aggregate and
-    a join, so the neighbours of a hub are never gathered.
+    MapReduce and Beyond" (2014), until every node with a root has no other edge. The edges never
+    grow in number, and each step is an aggregate and a join, so the neighbours of a hub are never
+    gathered. Leaves, which most of them are, wait outside the loop and then follow their neighbour.
     """
-    edges = pairs.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    edges = materialize(edges.distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.unionByName(edges.selectExpr("root AS node", "root").distinct())
+    edges = pairs.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    leaves = _degrees(edges).where("edges = 1").selectExpr("name AS node", "true AS is_leaf")
+    edges = materialize(look_up(edges, leaves, ["node"]))
+
+    core = edges.where("is_leaf IS NULL").drop("is_leaf")
+    while not _degrees(core).where("roots > 0 AND edges > 1").isEmpty():
+        core = materialize(_small_star(_large_star(core)))
+
+    followers = look_up(edges.where("is_leaf"), core.toDF("root", "least"), ["root"])
+    stars = core.unionByName(followers.selectExpr("node", "coalesce(least, root) AS root"))
+    return materialize(stars.unionByName(stars.selectExpr("root AS node", "root").distinct()))

@@ -1 +1,4 @@
-"""Feeds, audits and reports as functions from DataFrames to DataFrames."""
+"""Feeds, audits and reports as functions from DataFrames to DataFrames.
+
+None of them changes a stored table. A few materialize an intermediate result in the shared folder.
+"""

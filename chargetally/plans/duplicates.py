@@ -17,6 +17,7 @@ from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, Tables
 from chargetally.schemas import BATCH, MODIFIERS, SLOTS
+from chargetally.workspace import materialize
 
 
 def operating_room_overlap(tables: Tables, feeds: Sequence[Feed] = SITE_WIDE_FEEDS) -> DataFrame:
@@ -38,7 +39,7 @@ def operating_room_overlap(tables: Tables, feeds: Sequence[Feed] = SITE_WIDE_FEE
 def resent_exams(exams: DataFrame) -> DataFrame:
     """Accessions on several rows: in how many variants, feeds and batches, and the lines that adds."""
     exams = trim_fields(exams).where("acc != ''").withColumn("lines", line_count())
-    repeated = (
+    repeated = materialize(
         exams.groupBy("acc")
         .agg(
             F.count("*").alias("exam_rows"),
@@ -97,8 +98,9 @@ def patient_groups(exams: DataFrame) -> DataFrame:
     """Patient numbers that corrections tie together through shared accessions, however long the chain."""
     sightings = trim_fields(exams).where(has_patient()).where("acc != ''").select("acc", "mrn")
     # Linking each number to its accession's least one connects them all without listing their pairs.
-    corrected = sightings.groupBy("acc").agg(F.min("mrn").alias("least"), F.max("mrn").alias("greatest"))
-    links = look_up(sightings, corrected.where("least != greatest"), ["acc"], how="inner").select("mrn", "least")
+    bounds = sightings.groupBy("acc").agg(F.min("mrn").alias("least"), F.max("mrn").alias("greatest"))
+    corrected = materialize(bounds.where("least != greatest").drop("greatest"))
+    links = look_up(sightings, corrected, ["acc"], how="inner").select("mrn", "least")
     members = connected_components(links).toDF("mrn", "group_mrn")
     sizes = members.groupBy("group_mrn").agg(F.count("*").alias("group_size"))
     return look_up(members, sizes, ["group_mrn"])

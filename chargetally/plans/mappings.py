@@ -21,7 +21,18 @@ from chargetally.plans.feeds import (
     TranslatingFeed,
     charge_master_entries,
 )
-from chargetally.schemas import BATCH, CDM_WIDE, LOOKUPS
+from chargetally.schemas import BATCH, CDM_WIDE, LAYOUTS, LOOKUPS
+
+# The column of a placed line that was looked up in each lookup.
+_LINE_KEYS = {
+    "cdm_narrow": "charge_code",
+    "cdm_wide": "charge_code",
+    "modality_map": "resource_code",
+    "pat_map": "pat_type",
+    "dept_map": "department_code",
+    "xwalk_modality": "dep_key",
+    "xwalk_cdm": "dep_key",
+}
 
 
 def modality_trace(tables: Tables, feed: ModalityFeed = MODALITY) -> DataFrame:
@@ -79,6 +90,32 @@ def repeated_lookup_keys(tables: Tables) -> DataFrame:
     )
 
 
+def volume_on_repeated_keys(tables: Tables, feeds: Sequence[Feed] = (PREFIXED, *SITE_WIDE_FEEDS)) -> DataFrame:
+    """Each repeated key that a feed's lines meet, with the uploaded volume resting on it: what to fix first.
+
+    `entries` counts the lookup's rows that match a line, so not a charge master's rows without a CPT.
+    """
+
+    def listed_keys(feed: Feed, name: str) -> DataFrame:
+        if _LINE_KEYS[name] == "charge_code":
+            keys = feed.charge_master(tables).where("base_cpt IS NOT NULL").select("charge_code")
+        else:
+            keys = feed.table(tables, name).select(next(iter(LAYOUTS[name].fields)))
+        return keys.toDF("key_text").withColumn("lookup_name", F.lit(name))
+
+    def of_feed(feed: Feed) -> DataFrame:
+        key = ("lookup_name", "key_text")
+        listed = stack(listed_keys(feed, name) for name in feed.lookup_names)
+        repeated = listed.groupBy(*key).agg(F.count("*").alias("entries")).where("entries > 1")
+        looked_up = ", ".join(f"'{name}', {_LINE_KEYS[name]}" for name in feed.lookup_names)
+        uses = feed.place(feed.lines(tables), tables).selectExpr(f"stack({len(feed.lookup_names)}, {looked_up})")
+        volumes = uses.toDF(*key).groupBy(*key).agg(F.count("*").alias("volume"))
+        found = look_up(volumes, repeated, key, how="inner")
+        return found.select(F.lit(feed.name).alias("feed"), *key, "entries", "volume")
+
+    return stack(map(of_feed, feeds))
+
+
 def _code_usage(tables: Tables, feed: Feed) -> DataFrame:
     lines = charge_lines(clean_exams(feed.table(tables, "charge_detail")))
     return lines.groupBy("charge_code").agg(F.count("*").alias("charge_lines"), F.max("service_day").alias("last_day"))

@@ -88,6 +88,40 @@ FROM (SELECT *, count(*) AS n FROM listed GROUP BY ALL) GROUP BY ALL HAVING sum(
 """
 
 
+def repeated_key_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded volume that rests on each repeated lookup key, to tell which ones matter."""
+    inputs = Inputs.in_folder(spark, data_dir).opened(input_names(ALL_FEEDS) - {"or_exams"})
+    return mappings.volume_on_repeated_keys(inputs)
+
+
+VOLUME_ON_REPEATED_KEYS_SQL = f"""
+WITH {UPLOADS},
+used (feed, lookup_name, key_text) AS (
+    SELECT feed, 'cdm_narrow', charge_code FROM prefixed_lines
+    UNION ALL
+    SELECT feed, unnest(['modality_map', 'pat_map', 'xwalk_modality']), unnest([resource_code, pat_type, dep_key])
+    FROM modality_lines
+    UNION ALL
+    SELECT feed, unnest(['cdm_wide', 'pat_map', 'dept_map', 'xwalk_cdm']),
+        unnest([charge_code, pat_type, department_code, dep_key])
+    FROM cdm_lines
+),
+listed (listed_in, listed_key) AS (
+    SELECT 'cdm_narrow', charge_code_out[4:] FROM cdm_narrow WHERE charge_code_out LIKE '154%' AND optb_cpt4 IS NOT NULL
+    UNION ALL SELECT 'cdm_wide', charge_code FROM entries WHERE general_cpt4_code IS NOT NULL
+    UNION ALL SELECT 'modality_map', resource_code FROM modality_map
+    UNION ALL SELECT 'pat_map', code FROM pat_map
+    UNION ALL SELECT 'dept_map', dept FROM dept_map
+    UNION ALL SELECT 'xwalk_modality', dep_key FROM xwalk_modality
+    UNION ALL SELECT 'xwalk_cdm', dep_key FROM xwalk_cdm
+)
+SELECT feed, lookup_name, key_text, n AS entries, count(*) AS volume
+FROM used JOIN (SELECT *, count(*) AS n FROM listed GROUP BY ALL HAVING n > 1)
+    ON listed_in = lookup_name AND listed_key IS NOT DISTINCT FROM key_text
+GROUP BY ALL
+"""
+
+
 def charge_master_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The charge master's distinct entries with how much and how lately each is billed."""
     return mappings.entry_usage(Inputs.in_folder(spark, data_dir))

@@ -169,6 +169,7 @@ def test_running_one_site_again_leaves_the_others_alone(spark, tmp_path):
         "xwalk_modality": workbook(["Identifier", "DepID"], ["RM-CT-NA", "M1"]),
     }
     named = [(f"{site}/{name}.xlsx", content) for site in "ab" for name, content in lookups.items()]
+    named += [("c/modality_map.xlsx", lookups["modality_map"]), ("d/pat_map.xlsx", workbook(["Code", "IP or OP"]))]
     delivered = [(n, path, NIGHT, content) for n, (path, content) in enumerate(named)]
     workbook_files = frame(spark, "workbook_files", delivered)
     to = Destination.under(str(tmp_path))
@@ -190,5 +191,11 @@ def test_running_one_site_again_leaves_the_others_alone(spark, tmp_path):
         for site, code in (("a", "300"), ("b", "200"))
     }
     assert bag(latest_snapshot(spark, f"{to.reports}/findings").select("file_path", "reason")) == bag(
-        [("a/or_JAN2022.csv", "empty"), ("a/pat_map.xlsx", "missing_columns"), ("b/pat_map.xlsx", "missing_columns")]
+        [
+            ("a/or_JAN2022.csv", "empty"),
+            ("a/pat_map.xlsx", "missing_columns"),
+            ("b/pat_map.xlsx", "missing_columns"),
+            ("c/pat_map.xlsx", "no_readable_edition"),
+            ("c/xwalk_modality.xlsx", "no_readable_edition"),
+        ]
     )
