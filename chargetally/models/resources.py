@@ -21,6 +21,9 @@ def suggested_modalities(exams: DataFrame, modality_map: DataFrame) -> DataFrame
     The model is naive Bayes over how many resources of a modality charge each code, so one busy,
     wrongly mapped machine cannot sway it. A resource's own share is subtracted from those counts
     before it is scored, which is exact leave-one-out prediction in a single pass.
+
+    A code's probability under a modality is (count + s) / (pairs + s * vocabulary), with s the
+    smoothing. Its numerator matters only for codes the two share, so the join stays sparse.
     """
     counts = code_counts(exams)
     labels = (
@@ -40,7 +43,7 @@ def suggested_modalities(exams: DataFrame, modality_map: DataFrame) -> DataFrame
     )
     modalities = examples.groupBy("modality").agg(F.count("*").alias("pairs"))
     vocabulary = counts.agg(F.count_distinct("charge_code")).scalar()
-    # Lines of one resource are far from independent; the square root keeps confidence from saturating.
+    # Lines of one resource are far from independent; the square root tempers the confidence for that.
     fit = f"zeroifnull(evidence) - charge_lines * ln(pairs / {_SMOOTHING}D + vocabulary)"
     scores = (
         labelled.groupBy("resource_code", "known_modality")

@@ -1,4 +1,4 @@
-"""Following links of any length in a number of passes that grows only with its logarithm."""
+"""Following links of any length in far fewer passes than there are links."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -1,8 +1,8 @@
 """Joins from facts to lookups.
 
-No join here or elsewhere in the library forces a broadcast. Spark broadcasts a side whose measured
-size is under `spark.sql.autoBroadcastJoinThreshold`; a larger one gets a shuffle join, in which
-adaptive execution splits hot keys.
+No join here or elsewhere in the library forces a broadcast. Spark broadcasts a side only if its
+size, taken from its files or measured at run time, is under `spark.sql.autoBroadcastJoinThreshold`.
+A larger one gets a shuffle join, in which adaptive execution splits hot keys.
 
 It does that only where both sides come straight from a shuffle. A plain join of rows to their own
 aggregate reuses the aggregate's partitioning and so leaves a hot key in one task. The null-safe

@@ -12,7 +12,7 @@ SETTINGS = {
     # Split a skewed join even where the aggregate after it must then shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every expression triples the time spent building plans.
+    # Recording a Python call site for every expression slows the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -46,17 +46,19 @@ def _stitch(pieces: DataFrame) -> DataFrame:
 
     A piece belongs to the record that the next closing line ends. Closing lines are counted per
     block of the file and the blocks' counts then added up, so no file passes through one task.
+    Lines that nothing closes, such as all those of a file of another kind, are left single.
     """
     pieces = pieces.withColumn("closes", F.col("text").rlike(_RECORD_END).cast("long"))
     in_block = F.sum("closes").over(Window.partitionBy("file", "block").orderBy("order")) - F.col("closes")
     in_earlier_blocks = F.sum("closes").over(Window.partitionBy("file").orderBy("block")) - F.col("closes")
     offsets = pieces.groupBy("file", "block").agg(F.sum("closes").alias("closes"))
-    offsets = offsets.select("file", "block", in_earlier_blocks.alias("offset"))
+    in_file = F.sum("closes").over(Window.partitionBy("file"))
+    offsets = offsets.select("file", "block", in_earlier_blocks.alias("offset"), in_file.alias("records"))
     ordered = F.sort_array(F.collect_list(F.struct("block", "order", "text")))["text"]
     return (
         pieces.withColumn("record_no", in_block)
         .join(offsets, ["file", "block"])
-        .groupBy("file", *BATCH, F.col("record_no") + F.col("offset"))
+        .groupBy("file", *BATCH, F.expr("if(record_no + offset < records, record_no + offset, -1 - order)"))
         .agg(F.btrim(F.array_join(ordered, "\n"), F.lit("\r\n")).alias("text"))
         .where("text != ''")
         .select("file", *BATCH, "text")
