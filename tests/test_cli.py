@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from chargetally.cli.catalogue import REPORTS
+from chargetally.cli.catalogue import REPORTS, STREAMS, TABLES
 from chargetally.cli.commands import main
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import latest_snapshot
@@ -19,13 +19,15 @@ def command(spark, tmp_path):
     return lambda *words: main([*words, f"--tables={tables}", f"--out={tmp_path}"])
 
 
-def test_a_history_is_started_repaired_and_exported(command, tmp_path, capsys):
+def test_a_history_is_started_repaired_exported_and_imported(spark, command, tmp_path, capsys):
     command("init-history")
     command("repair")
     command("export", "--feed=cdm")
 
     line = '"P001","H001","D1","01/03/2022","01/03/2022","100",1,"0"\n'
     assert files_in(tmp_path / "uploads") == {"feed=cdm/batch_id=JAN2022/cdm_JAN2022.csv": line}
+    main(["import-uploads", f"{tmp_path}/uploads", f"--out={tmp_path}/copy"])
+    assert bag(History(spark, f"{tmp_path}/copy/history").read()) == bag(History(spark, f"{tmp_path}/history").read())
     with pytest.raises(SystemExit, match="2"):
         command("init-history")
     assert "already a history" in capsys.readouterr().err
@@ -56,6 +58,19 @@ def test_every_report_runs(spark, odd_tables, tmp_path):
         assert not list(filter(None, pool.map(report, REPORTS)))
 
 
+def test_every_table_and_stream_stores_something(spark, odd_tables, tmp_path):
+    def stores_rows(words):
+        folder = tmp_path / words[1]
+        options = [f"--tables={odd_tables}", f"--out={folder}", "--feed=direct"]
+        if words[1] == "daily-volumes":
+            main(["run", *options])
+        main([*words, *options])
+        return any((folder / ("tables" if words[0] == "store" else "streams")).rglob("*.parquet"))
+
+    with ThreadPoolExecutor(6) as pool:
+        assert all(pool.map(stores_rows, [("store", name) for name in TABLES] + [("stream", name) for name in STREAMS]))
+
+
 def test_a_report_covers_the_csv_extracts_of_several_feeds(spark, tmp_path):
     (tmp_path / "JAN2022.csv").write_text(f"{CHARGE_HEADER}\n,,,2022-01-03,,,,,,100")
     inputs = [f"--input={feed}.charge_detail={tmp_path}/JAN2022.csv" for feed in ("direct", "cdm")]
