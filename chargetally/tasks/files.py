@@ -20,6 +20,17 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def write_whole_file(folder_uri: str, name: str, content: bytes | pa.Buffer) -> None:
+    """Write the file `name` in a folder under a hidden name first, so that no reader sees half of it."""
+    system, root = _locate(folder_uri)
+    path = posixpath.join(root, name)
+    system.create_dir(posixpath.dirname(path))
+    hidden = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}")
+    with system.open_output_stream(hidden) as out:
+        out.write(content)
+    system.move(hidden, path)
+
+
 def _header(uri: str) -> list[str] | None:
     system, path = _locate(uri)
     with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", errors="replace", newline="") as text:

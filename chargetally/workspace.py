@@ -46,6 +46,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     system, location = _locate(spark, path)
