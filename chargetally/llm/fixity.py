@@ -82,7 +82,7 @@ def audit(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """One row for each record that one of `replicas` lacks or holds differently from the others.
 
     The right record at an offset is the intact one that most replicas have there. The `problem` is
-    'corrupt' for bytes that fail their own checks, 'missing' where the right record does not begin,
+    'corrupt' for bytes that fail their own checks, 'missing' where the right record is absent,
     'altered' for an intact record that is outvoted, 'disputed' where the vote is tied, 'extra' for one that
     most replicas lack, and 'moved' for one that another replica has at a different offset. A row gives
     `replica`, `archive`, `offset`, `length`, the record's `page_id` and `url`, and the replicas to
@@ -96,26 +96,27 @@ def audit(archives: DataFrame, replicas: Sequence[str]) -> DataFrame:
     suspects = (
         descend(build_trees(archives), replicas)
         .distinct()
-        .withColumn("holders", F.collect_set("replica").over(anywhere))
-        .withColumn("present", F.collect_set("replica").over(place))
+        .withColumn("damaged", F.collect_set(F.when(~F.col("intact"), F.col("replica"))).over(place))
         .withColumn("backers", F.sort_array(F.collect_set(F.when(F.col("intact"), F.col("replica"))).over(record)))
         .withColumn("votes", F.size("backers"))
         .withColumn("best", F.max(F.struct("votes", "digest", "backers", "page_id", "url")).over(place))
         .withColumn("tied", F.bool_or(F.expr("votes = best.votes AND digest != best.digest")).over(place))
+        .withColumn("holders", F.collect_set("replica").over(anywhere))
     )
-    is_rare = 2 * F.size("present") < len(set(replicas))
+    count = len(set(replicas))
     problem = (
         F.when(~F.col("intact"), "corrupt")
-        .when(F.size("holders") > F.col("votes"), "moved")
+        .when((F.size("holders") > F.col("votes")) & (2 * F.col("votes") <= count), "moved")
         .when(F.col("votes") < F.col("best.votes"), "altered")
         .when(F.col("tied"), "disputed")
-        .when(is_rare, "extra")
+        .when(2 * (F.col("votes") + F.size("damaged")) < count, "extra")
     )
-    wrong = suspects.withColumn("problem", problem).where("problem IS NOT NULL")
-    lacking = F.array_except(F.lit(list(replicas)), F.concat("present", "holders"))
+    replaced = F.collect_set(F.when(F.col("problem") != "moved", F.col("replica"))).over(place)
+    judged = store(suspects.withColumn("problem", problem).withColumn("replaced", replaced))
+    wrong = judged.where("problem IS NOT NULL")
     missing = (
-        suspects.where(F.expr("intact AND replica = get(best.backers, 0)") & ~is_rare)
-        .withColumn("replica", F.explode(lacking))
+        judged.where("problem IS NULL AND replica = get(backers, 0)")
+        .withColumn("replica", F.explode(F.array_except(F.lit(list(replicas)), F.concat("holders", "replaced"))))
         .withColumn("problem", F.lit("missing"))
     )
     has_source = "problem IN ('corrupt', 'missing', 'altered') AND NOT tied"

@@ -6,6 +6,7 @@ zero where it ends (Chen, "General web page text extraction based on the line-bl
 2010). The text between the article's first surge and its last dive is kept.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from itertools import accumulate, groupby
@@ -20,6 +21,7 @@ from chargetally.llm.corpus import text_or_empty
 from chargetally.llm.html_lines import BOXES, HEADINGS, Element, Line, StrippedPage
 
 _HEADLINE_BONUS = 8
+_ARTICLE_WORD = re.compile("article|entry|post|story", re.IGNORECASE)
 
 
 class Stretch(NamedTuple):
@@ -49,6 +51,11 @@ def _is_menu(line: Line) -> bool:
     return line.element.tag != "p" or (line.links > 1 and not line.unlinked)
 
 
+def _is_articles_header(element: Element) -> bool:
+    is_inside = element.parent.tag in ("article", "main", "section") or _ARTICLE_WORD.search(element.label)
+    return element.furniture == {"header"} and bool(is_inside)
+
+
 class _Layout:
     """The length of each of a page's lines, zero for furniture and menus, and the box in which it stands."""
 
@@ -60,7 +67,7 @@ class _Layout:
             parent = element.parent
             self._box[element] = element if element.tag in BOXES else self._box[parent]
             is_furniture = element.furniture and not self._wraps_article(element)
-            if is_furniture and element.furniture == {"header"} and parent.tag in ("article", "main", "section"):
+            if is_furniture and _is_articles_header(element):
                 only_headings.add(element)
             elif is_furniture:
                 banned.add(element)

@@ -23,7 +23,24 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text without later copies of runs of two or more lines."""
-    return deduplicate_lines(table(spark, folder, "documents")).drop("row")
+    return deduplicate_lines(table(spark, folder, "documents"), min_lines=2).select("doc_id", "n_removed", "text")
+
+
+KEPT_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS number
+    FROM (SELECT doc_id, string_split(text, chr(10)) AS split FROM documents)
+), pairs AS (
+    SELECT *, lead(line) OVER along AS next_line, lead(number) OVER along AS next_number
+    FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW along AS (PARTITION BY doc_id ORDER BY number)
+), copies AS (
+    SELECT * FROM pairs WHERE next_line IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1
+), deleted AS (SELECT DISTINCT doc_id, unnest(range(number, next_number + 1)) AS number, true AS gone FROM copies)
+SELECT doc_id, count(gone) FILTER (regexp_matches(line, '[^\x20\x09-\x0D]')) AS n_removed,
+    if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''), NULL) AS text
+FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN deleted USING (doc_id, number) GROUP BY doc_id
+"""
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,6 +49,24 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+KEPT_WORDS_SQL = r"""
+WITH words AS (
+    SELECT doc_id, unnest(split) AS word, generate_subscripts(split, 1) AS place, len(split) AS n_words
+    FROM (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS split FROM documents)
+), runs AS (
+    SELECT *, string_agg(word, ' ') OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN 0 PRECEDING AND 19 FOLLOWING)
+        AS run
+    FROM words
+), copies AS (
+    SELECT *, place + 19 <= n_words AND row_number() OVER (PARTITION BY run ORDER BY doc_id, place) > 1 AS is_copy
+    FROM runs
+), marked AS (SELECT *, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 19 PRECEDING) AS gone FROM copies)
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (gone) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT gone), '')) AS kept_sha256
+FROM documents LEFT JOIN marked USING (doc_id) GROUP BY doc_id
+"""
+
+
 def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     return extract_main_text(table(spark, folder, "pages"))
@@ -50,6 +85,21 @@ def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return result.selectExpr("doc_id", "n_bytes", "n_removed", *digests)
 
 
+KEPT_BYTES_SQL = """
+WITH strings AS (
+    SELECT doc_id, place, data[place:place + 49] AS string
+    FROM (SELECT doc_id, encode(text) AS data, unnest(range(1, strlen(text) + 1)) AS place FROM documents)
+), copies AS (
+    SELECT *, octet_length(string) = 50 AND min(doc_id) OVER (PARTITION BY string) < doc_id AS is_copy FROM strings
+), marked AS (
+    SELECT *, bool_or(is_copy) OVER (PARTITION BY doc_id ORDER BY place ROWS 49 PRECEDING) AS gone FROM copies
+), spans AS (SELECT *, gone AND NOT lag(gone, 1, false) OVER (PARTITION BY doc_id ORDER BY place) AS opens FROM marked)
+SELECT doc_id, count(place) AS n_bytes, count(*) FILTER (gone) AS n_removed, count(*) FILTER (opens) AS n_spans,
+    sha256(unhex(coalesce(string_agg(hex(string[1:1]), '' ORDER BY place) FILTER (NOT gone), ''))) AS kept_sha256
+FROM documents LEFT JOIN spans USING (doc_id) GROUP BY doc_id
+"""
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's fingerprint over four-word shingles, and its group of those linked within four bits."""
     groups = near_duplicate_groups(table(spark, folder, "documents"), shingle_words=4, max_distance=4)
