@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, ranges, slices, split_words
@@ -22,6 +22,8 @@ from chargetally.operators.rows import stack
 _K1, _B = 1.2, 0.75
 _POSTINGS_PER_BLOCK = 16
 _ROUNDING = 1e-6
+_BYTES_PER_SEARCH = 4 << 20
+_BYTES_PER_INDEX = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -178,15 +180,24 @@ class BenchmarkIndex:
             leaked = [name for name in leaked if parts[name].sum() >= criteria.min_words]
         return overlap.get("question"), overlap.get("answer"), "_and_".join(leaked) or None
 
-    def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words, bounds = plain_words(docs["text"])
+    def _verdicts(self, texts: pa.Array) -> Iterator[tuple]:
+        """The text, item, score and outcome of `_verify` of each leak."""
+        words, bounds = plain_words(texts)
         codes = pc.index_in(words, self._vocabulary).fill_null(-1).to_numpy().astype(np.int64)
-        found = []
         for text, scores in self._retrieve(codes, bounds).items():
             runs = set(self._runs(codes[bounds[text] : bounds[text + 1]]))
             verdicts = ((text, item, score, *self._verify(item, runs)) for item, score in scores.items())
-            found += [verdict for verdict in verdicts if verdict[-1]]
-        if found:
+            yield from (verdict for verdict in verdicts if verdict[-1])
+
+    def is_clean(self, texts: pa.Array) -> pa.Array:
+        clean, first = np.ones(len(texts), bool), 0
+        for batch in slices([pa.record_batch({"text": texts})], "text", _BYTES_PER_SEARCH):
+            clean[[first + text for text, *_ in self._verdicts(batch["text"])]] = False
+            first += len(batch)
+        return pa.array(clean)
+
+    def leaks(self, docs: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if found := list(self._verdicts(docs["text"])):
             text, item, *shares, leaked = map(list, zip(*found))
             figures = [pa.array(share, pa.float64()) for share in shares]
             columns = [*docs.select(DOCUMENT).take(text).columns, self._ids.take(item), *figures, pa.array(leaked)]
@@ -209,11 +220,18 @@ def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
     )
 
 
+def _item_shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
+    """The distinct items, measured and dealt into parts that are small enough to fetch and broadcast."""
+    items = items.select("item_id", *(text_or_empty(name).alias(name) for name in ("question", "answer"))).distinct()
+    count = parts_needed(total(items, F.octet_length("question") + F.octet_length("answer") + 8), index_bytes)
+    return [items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number) for number in range(count)]
+
+
 def _search_corpus(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
     index = Shared(docs.sparkSession, BenchmarkIndex(items.toArrow(), criteria))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", 4 << 20):
+        for batch in slices(batches, "text", _BYTES_PER_SEARCH):
             yield from index.get().leaks(batch)
 
     figures = "score double, question_overlap double, answer_overlap double, leaked string"
@@ -224,7 +242,7 @@ def _search_corpus(docs: DataFrame, items: DataFrame, criteria: Criteria) -> Dat
 
 
 def find_leaks(
-    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_bytes: int = 8 << 20
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_bytes: int = _BYTES_PER_INDEX
 ) -> DataFrame:
     """One row for each document and test item that has leaked into it, whatever the case and punctuation.
 
@@ -237,11 +255,7 @@ def find_leaks(
     whole. Repeated rows of either table count once, and null ids are reported as null. Other columns
     are ignored, and an empty table gives no rows.
     """
-    parts = [text_or_empty(name).alias(name) for name in ("question", "answer")]
-    items = items.select("item_id", *parts).distinct()
-    count = parts_needed(total(items, F.octet_length("question") + F.octet_length("answer") + 8), index_bytes)
-    shard = F.pmod(F.xxhash64(*items.columns), F.lit(count))
-    return stack(_search_corpus(docs, items.where(shard == number), criteria) for number in range(count)).distinct()
+    return stack(_search_corpus(docs, shard, criteria) for shard in _item_shards(items, index_bytes)).distinct()
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -260,7 +274,19 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Cr
     )
 
 
-def without_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
-    """The rows of `docs` in which `find_leaks` finds nothing, unchanged."""
-    contaminated = store(find_leaks(docs, items, criteria).select(*DOCUMENT).distinct())
-    return attach(docs, contaminated, "left_anti").select("row.*")
+def _is_clean(index: Shared[BenchmarkIndex]) -> Column:
+    return F.arrow_udf(lambda texts: index.get().is_clean(texts), "boolean")(text_or_empty())
+
+
+def without_contaminated(
+    docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria(), index_bytes: int = _BYTES_PER_INDEX
+) -> DataFrame:
+    """The rows of `docs` in which `find_leaks` would find nothing, unchanged and without a shuffle."""
+    index = None
+    for shard in _item_shards(items, index_bytes):
+        if index:
+            docs = store(docs)
+            index.release()
+        index = Shared(docs.sparkSession, BenchmarkIndex(shard.toArrow(), criteria))
+        docs = docs.where(_is_clean(index))
+    return docs

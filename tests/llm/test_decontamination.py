@@ -92,7 +92,7 @@ def test_odd_rows(spark):
     docs = odd_corpus(spark)
     odd_items = items(spark, (1, SHARED, None), (1, SHARED, None), (None, None, LONG[-200:]), (2, None, None), (3, "the", ""))
 
-    flags, kept = flag_contaminated(docs, odd_items), without_contaminated(docs, odd_items)
+    flags, kept = flag_contaminated(docs, odd_items), without_contaminated(docs, odd_items, index_bytes=400)
 
     assert bag(flags.selectExpr("doc_id", "contaminated", "string(item_ids)")) == bag(
         (doc_id, text in (SHARED, LONG), "[1]" if text == SHARED else "[]") for doc_id, text in ODD_DOCS
