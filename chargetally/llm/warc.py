@@ -42,7 +42,7 @@ class Record(NamedTuple):
 
 
 def _packed_record(page_id: str | None, url: str | None, html: bytes, date: str) -> bytes:
-    digest = base64.b32encode(hashlib.sha256(html).digest()).decode()
+    digest = hashlib.sha256(html).hexdigest()
     headers = {
         "WARC-Type": "resource",
         "WARC-Record-ID": f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{page_id} {url} {digest}').urn}>",
@@ -54,7 +54,7 @@ def _packed_record(page_id: str | None, url: str | None, html: bytes, date: str)
         "Content-Length": len(html),
     }
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in headers.items())])
-    return gzip.compress(head.encode() + _BLANK_LINE + html + _BLANK_LINE, compresslevel=3, mtime=0)
+    return gzip.compress(head.encode() + _BLANK_LINE + html + _BLANK_LINE, compresslevel=1, mtime=0)
 
 
 def pack_archives(pages: DataFrame, date: str, archive_bytes: int = 8 << 20) -> DataFrame:
