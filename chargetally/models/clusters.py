@@ -9,8 +9,7 @@ from chargetally.models.resources import code_counts
 from chargetally.workspace import cached, materialize
 
 _DIMENSIONS = 2048
-_RESOURCES_PER_TASK = 5_000
-_WELL_OBSERVED_LINES = 30
+_LEAST_TASKS, _RESOURCES_PER_TASK = 4, 5_000
 
 # A resource changes cluster only for a centre this much nearer, which ends the long tail of tiny moves.
 _SLACK = 1.04
@@ -40,18 +39,17 @@ def _hashed_vectors(profiles: DataFrame, tasks: int) -> DataFrame:
 def _rough_clusters(profiles: DataFrame, clusters: int, seed: int) -> DataFrame:
     """A first `cluster` per resource, from k-means on the hashed profiles.
 
-    A resource with a handful of lines looks unlike any other and would claim a centre for itself.
-    So where enough resources are well observed, the first centres come from those.
+    Every resource enters the fit. One with a handful of lines looks unlike any other and would claim a
+    centre for itself, so each weighs as much as it has lines.
     """
-    resources = profiles.select(*_RESOURCE).distinct()
-    count, well_observed = resources.selectExpr("count(*)", f"count_if(charge_lines >= {_WELL_OBSERVED_LINES})").first()
+    resources = profiles.select("resource_code").distinct()
+    count = resources.count()
     if count < 2 or clusters < 2:
         return resources.selectExpr("resource_code", "0 AS cluster")
-    least_lines = _WELL_OBSERVED_LINES if well_observed >= 2 * clusters else 1
     # Only the row solver copes with fewer different points than clusters.
-    k_means = KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster")
-    with cached(_hashed_vectors(profiles, 1 + count // _RESOURCES_PER_TASK)) as vectors:
-        model = k_means.fit(vectors.where(F.col("charge_lines") >= least_lines))
+    k_means = KMeans(k=clusters, seed=seed, solver="row", weightCol="charge_lines", predictionCol="cluster")
+    with cached(_hashed_vectors(profiles, _LEAST_TASKS + count // _RESOURCES_PER_TASK)) as vectors:
+        model = k_means.fit(vectors)
         return materialize(model.transform(vectors).select("resource_code", "cluster"))
 
 

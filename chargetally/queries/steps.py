@@ -186,31 +186,23 @@ def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 PREFIXED_CPTS_SQL = f"WITH {UPLOADS} SELECT acc, charge_code, optb_cpt4 AS base_cpt FROM prefixed_lines"
 
 
-def _billed(entries: DataFrame, inputs: Inputs, feed: Feed) -> DataFrame:
-    return entries.join(feed.lines(inputs).select("charge_code").distinct(), "charge_code", "left_semi")
-
-
 def rename_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The narrow charge master's billed entries, under the names by which the prefixed feed joins them."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return _billed(PREFIXED.charge_master(inputs), inputs, PREFIXED)
+    """The narrow charge master, with its key and its CPT under the names that the wide one has for them."""
+    names = {"charge_code_out": "charge_code", "optb_cpt4": "general_cpt4_code"}
+    return _table(spark, data_dir, "cdm_narrow").withColumnsRenamed(names)
 
 
-BILLED_NARROW_ENTRIES_SQL = f"""
-SELECT charge_code_out[4:] AS charge_code, optb_cpt4 AS base_cpt
-FROM cdm_narrow SEMI JOIN ({PREFIXED_KEYS_SQL}) USING (charge_code_out)
+RENAMED_NARROW_ENTRIES_SQL = """
+SELECT * RENAME (charge_code_out AS charge_code, optb_cpt4 AS general_cpt4_code) FROM cdm_narrow
 """
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide charge master's distinct entries that its feed bills."""
-    inputs = Inputs.in_folder(spark, data_dir)
-    return _billed(charge_master_entries(inputs["cdm_wide"]), inputs, CHARGE_MASTER)
+    """The wide charge master's distinct entries."""
+    return charge_master_entries(_table(spark, data_dir, "cdm_wide"))
 
 
-BILLED_WIDE_ENTRIES_SQL = f"""
-WITH {UPLOADS} SELECT * FROM entries WHERE charge_code IN (SELECT charge_code FROM lines WHERE feed = 'cdm')
-"""
+DISTINCT_WIDE_ENTRIES_SQL = "SELECT DISTINCT charge_code, charge_desc, department_code, general_cpt4_code FROM cdm_wide"
 
 
 def _translated(spark: SparkSession, data_dir: str) -> DataFrame:
