@@ -55,6 +55,11 @@ def header_key(name: str) -> str:
     return re.sub(_NOT_ALPHANUMERIC, "", name).lower()
 
 
+def key_of_header(name: Column) -> Column:
+    """`header_key` as an expression."""
+    return F.lower(F.regexp_replace(name, _NOT_ALPHANUMERIC, ""))
+
+
 def header_keys(record: Column | str) -> Column:
     """`header_key` of every field of a record."""
     keys = F.transform(raw_fields(record), lambda name: F.regexp_replace(name, _NOT_ALPHANUMERIC, ""))

@@ -92,6 +92,8 @@ CHARGE_DETAIL = Layout(
     typed={"batch_id": "string"},
     is_extract=True,
 )
+# The fields of a charge extract that are found by their headers.
+HEADED_FIELDS = {name: place for name, place in CHARGE_DETAIL.fields.items() if isinstance(place, str)}
 OR_EXAMS = Layout(
     "or_exams",
     {
@@ -122,7 +124,7 @@ CDM_WIDE = Layout(
 MODALITY_MAP = Layout(
     "modality_map",
     {"resource_code": "Resource", "modality": "Modality"},
-    optional={name: CHARGE_DETAIL.fields[name] for name in ("org", "pat_type", "pat_location", "visit")},
+    optional={name: place for name, place in HEADED_FIELDS.items() if name != "resource_code"},
 )
 PAT_MAP = Layout("pat_map", {"code": "Code", "ip_or_op": "IP or OP"})
 DEPT_MAP = Layout("dept_map", {"dept": "Dept", "dept_name": 2}, width=2)

@@ -1,20 +1,15 @@
-"""Reading one declared input from CSV files, a workbook, or a folder of site deliveries."""
+"""Reading one declared input from a workbook or from a folder of site deliveries."""
 
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.functions import csv_syntax
-from chargetally.functions.text import MISSING
-from chargetally.operators.rows import stack
-from chargetally.schemas import InputError, Layout, ddl
+from chargetally.schemas import InputError, Layout
 from chargetally.sources.workbooks import decode_workbooks, sheet_rows
-from chargetally.tasks.files import read_headers
-from chargetally.workspace import as_pattern, full_uri, materialize
-
-_MISFIT_MESSAGE = "%s has a record with too many fields, or a quoted line break that needs multi_line"
+from chargetally.workspace import full_uri, materialize
 
 
 def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str, int]:
@@ -35,43 +30,6 @@ def column_positions(layout: Layout, header: Sequence[str | None]) -> dict[str,
     return positions
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list[Row]:
-    """The distinct headers of the CSV files at `path`, each with the files that have it. Empty files have none."""
-    files = spark.read.format("binaryFile").load(path).selectExpr("_metadata.file_path AS uri")
-    headers = files.mapInArrow(read_headers, "uri string, header array<string>").where("header IS NOT NULL")
-    return headers.groupBy("header").agg(F.collect_list("uri")).collect()
-
-
-def read_csv(spark: SparkSession, path: str, layout: Layout, multi_line: bool = False) -> DataFrame:
-    """Read headed CSV files as the layout's text columns, plus `file_name` and `modified_at`.
-
-    Files may order their columns differently. An empty or absent field is '' and the field NA is
-    null. A header that does not fit is refused at once, a damaged record when it is read.
-    `multi_line` allows line breaks in quoted fields, at the price that files cannot be split.
-    """
-    parts = []
-    for header, files in _files_by_header(spark, path):
-        positions = column_positions(layout, header)
-        schema = ddl(dict.fromkeys([*(f"field_{n}" for n in range(len(header))), "misfit"], "string"))
-        reader = spark.read.schema(schema).options(
-            header=True, escape='"', multiLine=multi_line, columnNameOfCorruptRecord="misfit", columnPruning=False
-        )
-        records = reader.csv([as_pattern(unquote(file)) for file in files])
-        only_short = csv_syntax.is_well_quoted("misfit") & (csv_syntax.field_count("misfit") < len(header))
-        problem = F.format_string(_MISFIT_MESSAGE, "_metadata.file_name")
-        records = records.where(F.isnull(F.assert_true(F.isnull("misfit") | only_short, problem)))
-        parts.append(
-            records.selectExpr(
-                *(f"nullif(coalesce(field_{n}, ''), '{MISSING}') AS {column}" for column, n in positions.items()),
-                "_metadata.file_name",
-                "_metadata.file_modification_time AS modified_at",
-            )
-        )
-    if not parts:
-        raise InputError(f"{layout.name} has no header")
-    return stack(parts)
-
-
 def _binary_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(path)
     return files.selectExpr(
@@ -90,10 +48,10 @@ def read_workbook(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return sheet_rows(decoded).selectExpr(*(f"get(cells, {n}) AS {column}" for column, n in positions.items()))
 
 
-def read_site_folders(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
-    """The files in `folder`/SITE as a table of deliveries: `extract_files` or `workbook_files`."""
+def read_site_folders(spark: SparkSession, folder: str, layout: Layout, period: str = "") -> DataFrame:
+    """The files in `folder`/SITE as a table of deliveries: `workbook_files`, or the `extract_files` of a `period`."""
     is_text = "csv_text" in layout.typed
-    files = _binary_files(spark, folder, "*.csv" if is_text else "*.xlsx")
+    files = _binary_files(spark, folder, f"*{period}.csv" if is_text else "*.xlsx")
     root = unquote(urlsplit(full_uri(spark, folder)).path).rstrip("/") + "/"
     return files.select(
         "id",

@@ -12,7 +12,8 @@ from chargetally.functions.dates import PERIOD_PATTERN
 from chargetally.operators.rows import stack
 from chargetally.schemas import DELIVERY_TYPES, LAYOUTS, InputError, Layout, ddl
 from chargetally.session import side_by_side
-from chargetally.sources.files import read_csv, read_workbook
+from chargetally.sources.csv_files import read_csv
+from chargetally.sources.files import read_workbook
 from chargetally.workspace import as_pattern, holds, is_file
 
 # A long backlog is worked off in micro-batches of this size, so that a stop loses little.
@@ -28,7 +29,7 @@ class Inputs(Mapping[str, DataFrame]):
     An extract's rows belong to the batch in its `batch_id` column, or else to the period token in
     the CSV file's name, or else to the argument `batch_id`. Likewise they belong to the feed in its
     `feed` column, in its name, or in the argument `feed`. Extracts that are given only feed by feed
-    can be had together under their plain name.
+    can be had together under their plain name. With a `period`, CSV extracts of other batches are not opened.
     """
 
     def __init__(
@@ -38,12 +39,13 @@ class Inputs(Mapping[str, DataFrame]):
         feed: str | None = None,
         batch_id: str | None = None,
         multi_line: bool = False,
+        period: str | None = None,
     ):
         unknown = sorted(name for name in paths if name.rpartition(".")[2] not in LAYOUTS)
         if unknown:
             raise InputError(f"unknown inputs: {', '.join(unknown)}")
         self.spark, self.paths = spark, dict(paths)
-        self.feed, self.batch_id, self.multi_line = feed, batch_id, multi_line
+        self.feed, self.batch_id, self.multi_line, self.period = feed, batch_id, multi_line, period
         self._read: dict[str, DataFrame] = {}
 
     @classmethod
@@ -106,14 +108,13 @@ class Inputs(Mapping[str, DataFrame]):
         return layout.check(table)
 
     def _load_csv(self, path: str, layout: Layout) -> DataFrame:
-        records = read_csv(self.spark, path, layout, self.multi_line)
         if not layout.is_extract:
-            return records.drop("file_name", "modified_at")
-        batch_id = F.coalesce(
-            F.regexp_substr("file_name", F.lit(PERIOD_PATTERN)),
-            F.lit(self.batch_id).cast("string"),
-            F.raise_error(f"a {layout.name} file has no period token in its name, and no batch was given"),
-        )
+            return read_csv(self.spark, path, layout, self.multi_line).drop("file_name", "modified_at")
+        named = F.coalesce(F.regexp_substr("file_name", F.lit(PERIOD_PATTERN)), F.lit(self.batch_id).cast("string"))
+        wanted = F.coalesce(named == self.period, F.lit(True)) if self.period else None
+        records = read_csv(self.spark, path, layout, self.multi_line, wanted)
+        unnamed = F.concat("file_name", F.lit(" has no period token in its name, and no batch was given"))
+        batch_id = F.coalesce(named, F.raise_error(unnamed))
         received_at = F.col("modified_at").cast("timestamp_ntz")
         return records.select(*layout.fields, batch_id.alias("batch_id"), received_at.alias("received_at"))
 

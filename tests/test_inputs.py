@@ -45,6 +45,27 @@ def test_choosing_a_period_leaves_the_other_periods_records_unread(spark, tmp_pa
     assert bag(or_exams(spark, tmp_path, texts).where("batch_id = 'JAN2022'").select("mrn")) == bag([("1",)])
 
 
+def test_another_periods_damaged_file_blocks_nothing(spark, tmp_path):
+    texts = {"or_JAN2022": f"{OR_HEADER}\n1", "x_MAR2019": 'two,"fields'}
+
+    assert bag(or_exams(spark, tmp_path, texts, period="JAN2022").select("mrn")) == bag([("1",)])
+    assert or_exams(spark, tmp_path, texts, period="FEB2022").select("mrn").isEmpty()
+    with pytest.raises(InputError, match="x_MAR2019.csv"):
+        or_exams(spark, tmp_path, texts)
+
+
+def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, configure):
+    names = ["plain", 'a "b"\n', "\r\n\r\n,", '"\n"', "\n" * 300] * 10
+    quoted = (name.replace('"', '""') for name in names)
+    text = "\r\n".join([OR_HEADER, *(f'{n},"{name}",,,,,RM,,"{name}"' for n, name in enumerate(quoted))])
+    configure("spark.sql.files.maxPartitionBytes", 211)
+    configure("spark.sql.files.maxPartitionNum", 8)
+
+    exams = or_exams(spark, tmp_path, {"or_JAN2022": text}, multi_line=True)
+
+    assert bag(exams.select("mrn", "pat_name", "org")) == bag((str(n), name, "RM") for n, name in enumerate(names))
+
+
 def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
     texts = {"or_JAN2022": f'{OR_HEADER}\n1,"MADE\nUP",A1,,,,RM,,\n\n2,"A,\nB"\n'}
 
