@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame
 from chargetally.cli.run import Run
 from chargetally.functions.dates import MONTHS, is_period
 from chargetally.jobs import exams, intake
+from chargetally.jobs.editions import merge_editions
 from chargetally.jobs.history import check_uploads, consolidate
-from chargetally.jobs.sites import merge_editions
 from chargetally.models import bundles, clusters, codes, forecasts, linkage, resources
 from chargetally.plans import duplicates, estimates, extracts, history, mappings, reports
-from chargetally.plans.feeds import uploads
 from chargetally.plans.reconciliation import reconciliation
 from chargetally.plans.sites import volumes_as_of_delivery
 from chargetally.schemas import InputError
@@ -73,7 +72,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "charge_master_usage": lambda run: mappings.entry_usage(run.inputs, run.feeds_using("cdm_wide")[0]),
     "retired_code_successors": lambda run: mappings.recoverable_volume(run.inputs, run.feeds_using("cdm_wide")[0]),
     "department_method_comparison": lambda run: mappings.placement_comparison(run.inputs),
-    "volume_reconciliation": lambda run: reconciliation(run.inputs, uploads(run.inputs, run.feeds), run.feeds),
+    "volume_reconciliation": lambda run: reconciliation(run.inputs, feeds=run.feeds),
     # History
     "history_inventory": lambda run: history.monthly_inventory(run.uploaded),
     "history_restatement": lambda run: history.restatement(run.inputs, run.uploaded, run.feeds),

@@ -35,9 +35,14 @@ def _backfill(run: Run) -> None:
 
 def _sites(run: Run) -> None:
     """Run the site-wide feeds for many sites from their raw files, with a history of its own under sites/."""
-    to = publish.Destination.under(f"{run.args.out}/sites", run.to.line_end)
-    for feed in run.feeds if run.args.feed else filter(sites.runs_from_workbooks, run.feeds):
-        sites.run_sites(run.files("extract_files"), run.files("workbook_files"), feed, to)
+    for feed in run.site_feeds:
+        sites.run_sites(run.files("extract_files"), run.files("workbook_files"), feed, run.sites_to)
+
+
+def _close_sites(run: Run) -> None:
+    """Publish one period of every site whose files are complete, and report the file that blocks any other."""
+    extracts, workbooks = run.files("extract_files"), run.files("workbook_files")
+    sites.close_sites(extracts, workbooks, run.args.period, run.sites_to, run.site_feeds)
 
 
 def _init_history(run: Run) -> None:
@@ -52,8 +57,10 @@ def _import_uploads(run: Run) -> None:
 
 def _export(run: Run) -> None:
     """Write the history's batches, or the one named by --batch, as upload files again."""
-    rows, formats = run.history.read(batch_id=run.args.batch), file_formats(run.feeds)
-    publish.export_batches(rows.where(rows.feed.isin(*formats)), formats, run.to)
+    if not run.history.exists():
+        raise InputError(f"there is no history in {run.to.history}")
+    for feed in run.feeds:
+        publish.export_batches(run.history.read(), file_formats(run.described_feeds), run.to, feed.name, run.args.batch)
 
 
 def _repair(run: Run) -> None:
@@ -96,6 +103,8 @@ def _parser() -> argparse.ArgumentParser:
     option("--feed", action="append", default=[], help="a feed to run (default: all)")
     option("--batch", help="the batch of extract files that have no period token in their name")
     option("--multi-line", action="store_true", help="allow line breaks in quoted CSV fields")
+    option("--outgoing", help="folder for the upload files (default: uploads in the output folder)")
+    option("--stem", help="put all upload files directly in that folder, under names that start with this")
     option("--crlf", action="store_true", help="end the lines of upload files with CR LF")
 
     parser = argparse.ArgumentParser(prog="chargetally", description="Daily procedure volumes from charge extracts.")
@@ -103,13 +112,14 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable[[Run], None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=[shared], help=action.__doc__, description=action.__doc__)
-        added.set_defaults(action=action)
+        added.set_defaults(action=action, period=None)
         return added
 
     command("run", _run).add_argument("--append", action="store_true", help="keep the rows that a batch already has")
     command("close", _close).add_argument("period", help="like JAN2022")
     command("backfill", _backfill).add_argument("--months-per-pass", type=int, help="record progress this often")
     command("sites", _sites)
+    command("close-sites", _close_sites).add_argument("period", help="like JAN2022")
     command("init-history", _init_history)
     command("import-uploads", _import_uploads).add_argument("folder", help="one feed's files, or feed=F/batch_id=B/*")
     command("export", _export)

@@ -1,7 +1,8 @@
 """What the options that all commands share amount to."""
 
 import argparse
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 from pathlib import Path
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.cli.settings import parse_feeds
 from chargetally.jobs.publish import Destination
+from chargetally.jobs.sites import runs_from_workbooks
 from chargetally.plans.feeds import ALL_FEEDS, Feed
 from chargetally.schemas import LAYOUTS, InputError
 from chargetally.sinks.history import History
@@ -21,14 +23,21 @@ class Run:
     spark: SparkSession
     args: argparse.Namespace
 
+    @cached_property
+    def described_feeds(self) -> Sequence[Feed]:
+        return parse_feeds(Path(self.args.settings).read_text("utf-8")) if self.args.settings else ALL_FEEDS
+
     @cached_property
     def feeds(self) -> list[Feed]:
-        described = parse_feeds(Path(self.args.settings).read_text("utf-8")) if self.args.settings else ALL_FEEDS
-        by_name = {feed.name: feed for feed in described}
+        by_name = {feed.name: feed for feed in self.described_feeds}
         if unknown := set(self.args.feed) - by_name.keys():
             raise InputError(f"unknown feeds: {', '.join(sorted(unknown))}")
         return [by_name[name] for name in self.args.feed or by_name]
 
+    @property
+    def site_feeds(self) -> list[Feed]:
+        return self.feeds if self.args.feed else list(filter(runs_from_workbooks, self.feeds))
+
     def feeds_using(self, *inputs: str) -> list[Feed]:
         """The chosen feeds that read any of `inputs`. There must be one."""
         feeds = [feed for feed in self.feeds if set(inputs) & set(feed.input_names)]
@@ -40,7 +49,8 @@ class Run:
     def inputs(self) -> Inputs:
         paths = Inputs.in_folder(self.spark, self.args.tables).paths if self.args.tables else {}
         only_feed = self.feeds[0].name if len(self.feeds) == 1 else None
-        return Inputs(self.spark, paths | dict(self.args.input), only_feed, self.args.batch, self.args.multi_line)
+        paths |= dict(self.args.input)
+        return Inputs(self.spark, paths, only_feed, self.args.batch, self.args.multi_line, self.args.period)
 
     @property
     def exams(self) -> DataFrame:
@@ -53,12 +63,20 @@ class Run:
     def files(self, name: str) -> DataFrame:
         """The table of deliveries `name`, made from the site folders if those are given."""
         if self.args.site_folders:
-            return read_site_folders(self.spark, self.args.site_folders, LAYOUTS[name])
+            return read_site_folders(self.spark, self.args.site_folders, LAYOUTS[name], self.args.period or "")
         return self.inputs[name]
 
+    def _destination(self, folder: str) -> Destination:
+        to = Destination.under(folder, "\r\n" if self.args.crlf else "\n", self.args.stem)
+        return replace(to, uploads=self.args.outgoing or to.uploads)
+
     @property
     def to(self) -> Destination:
-        return Destination.under(self.args.out, "\r\n" if self.args.crlf else "\n")
+        return self._destination(self.args.out)
+
+    @property
+    def sites_to(self) -> Destination:
+        return self._destination(f"{self.args.out}/sites")
 
     @property
     def tables_folder(self) -> str:

@@ -4,24 +4,27 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import batched
+from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import is_period
 from chargetally.operators.lookups import among
-from chargetally.operators.rows import stack
 from chargetally.plans.feeds import ALL_FEEDS, Feed, Tables, file_formats, uploads
+from chargetally.plans.line_counts import count_lines, uploads_from_counts
 from chargetally.plans.upload_files import Formats, file_names, in_file_order, numbered_lines, with_file_name
 from chargetally.schemas import BATCH, LAYOUTS, InputError
 from chargetally.session import side_by_side
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, save_snapshot
-from chargetally.sinks.upload_files import write_upload_files
-from chargetally.workspace import materialize
+from chargetally.sinks.upload_files import Destination, check_reachable, withdraw_others, write_upload_files
+from chargetally.workspace import as_pattern, materialize
 
 log = logging.getLogger(__name__)
 
+_DEFAULT_PASSES = 4
+
 MANIFEST_TYPES = {
     "feed": "string",
     "batch_id": "string",
@@ -33,20 +36,6 @@ MANIFEST_TYPES = {
 }
 
 
-@dataclass(frozen=True)
-class Destination:
-    """Where a run keeps its history, its upload files and its reports, and how the files' lines end."""
-
-    history: str
-    uploads: str
-    reports: str
-    line_end: str = "\n"
-
-    @classmethod
-    def under(cls, folder: str, line_end: str = "\n") -> "Destination":
-        return cls(f"{folder}/history", f"{folder}/uploads", f"{folder}/reports", line_end)
-
-
 @dataclass(frozen=True)
 class Publication:
     """What a run published: the `upload` rows, each batch's row in `files`, and the feeds that had no rows."""
@@ -57,46 +46,80 @@ class Publication:
 
 
 def _name_files(upload: DataFrame, formats: Formats, to: Destination, by: Sequence[str] = BATCH) -> DataFrame:
-    return save_snapshot(file_names(upload, formats, by), f"{to.reports}/files")
+    return save_snapshot(file_names(upload, formats, by, to.stem), f"{to.reports}/files")
+
 
+def _file_pattern(to: Destination, feed: str | None) -> str:
+    """Matches the outgoing files of `feed`, or of all feeds."""
+    if to.stem:
+        return as_pattern("_".join(filter(None, (to.stem, feed)))) + "_*.csv"
+    return f"feed={as_pattern(quote_plus(feed, '*')) if feed else '*'}/batch_id=*/*.csv"
 
-def export_batches(rows: DataFrame, formats: Formats, to: Destination) -> DataFrame:
-    """Write every stored batch that can be labelled to its file. Store and return the report of all batches."""
+
+def export_batches(
+    history: DataFrame, formats: Formats, to: Destination, feed: str | None = None, batch_id: str | None = None
+) -> DataFrame:
+    """Write every stored batch that can be labelled to its file. Store and return the report of those batches.
+
+    The files of batches that the history no longer has are set aside. Naming a `feed` leaves the other
+    feeds' files alone, and naming a `batch_id` those of all other batches.
+    """
+    rows = history if feed is None else history.where(F.col("feed") == feed)
+    rows = rows if batch_id is None else rows.where(F.col("batch_id") == batch_id)
     ordered, names = side_by_side(
         rows.sparkSession, lambda: materialize(in_file_order(rows, formats)), lambda: _name_files(rows, formats, to)
     )
-    write_upload_files(ordered, names, formats, to.uploads, line_end=to.line_end)
+    write_upload_files(ordered, names, formats, to)
+    if batch_id is None:
+        # In a shared folder one feed's pattern can match another's files, so those must be known as current.
+        current = file_names(history, formats, stem=to.stem) if feed and to.stem else names
+        withdraw_others(current, to, _file_pattern(to, feed))
     return names
 
 
 def export_lines(rows: DataFrame, formats: Formats, to: Destination) -> DataFrame:
     """Write all stored batches of the feeds in `formats`, each named after its token, and return the files' lines."""
     ordered = materialize(in_file_order(rows.where(F.col("feed").isin(*formats)), formats))
-    names = with_file_name(ordered.selectExpr(*BATCH, "batch_id AS file_label").distinct())
-    write_upload_files(ordered, names, formats, to.uploads, line_end=to.line_end)
+    names = with_file_name(ordered.selectExpr(*BATCH, "batch_id AS file_label").distinct(), stem=to.stem)
+    write_upload_files(ordered, names, formats, to)
     return numbered_lines(ordered, formats)
 
 
 def publish(
-    upload: DataFrame, feeds: Sequence[Feed], to: Destination, scope: Sequence[str] = (), append: bool = False
+    upload: DataFrame,
+    feeds: Sequence[Feed],
+    to: Destination,
+    scope: Sequence[str] = (),
+    append: bool = False,
+    covered: DataFrame | None = None,
+    earlier_uploads: DataFrame | None = None,
 ) -> Publication:
     """Replace the upload's batches in the history, then write their files.
 
-    The extracts are read once, before anything is replaced, and one sort serves both the history
-    and the files. Each step replaces what it finds, so a run that stopped anywhere is completed by
-    running it again. With `append`, for a supplement to a month, the history keeps its earlier
-    rows; such a run must not be repeated.
+    The extracts are read once and the outgoing folder is tried before anything is stored. One sort serves
+    both the history and the files. Each step replaces what it finds, so a run that stopped anywhere is
+    completed by running it again. With `append`, for a supplement to a month, the history keeps its
+    earlier rows; such a run must not be repeated.
+
+    Scoped batches that are listed in `covered` but have no rows now lose their stored rows and their file.
+    If there is no history yet, it starts from `earlier_uploads`.
     """
     spark, formats = upload.sparkSession, file_formats(feeds)
     history = History(spark, to.history, scope)
-    store = history.append if append else history.replace
     ordered = materialize(in_file_order(upload, formats, history.keys))
+    check_reachable(spark, to)
+    if earlier_uploads is not None and not history.exists():
+        history.create(earlier_uploads)
+
+    rows, keys = ordered.select(*history.columns), list(history.keys)
+    emptied = None if covered is None else materialize(covered.select(*keys).subtract(rows.select(*keys).distinct()))
     _, files = side_by_side(
         spark,
-        lambda: store(ordered.select(*history.columns), clustered=True),
-        lambda: _name_files(ordered, formats, to, history.keys),
+        lambda: history.append(rows, clustered=True) if append else history.replace(rows, True, emptied),
+        lambda: _name_files(ordered, formats, to, keys),
     )
-    write_upload_files(ordered, files, formats, to.uploads, history.keys, to.line_end)
+    names = files if emptied is None else files.unionByName(emptied, allowMissingColumns=True)
+    write_upload_files(ordered, names, formats, to, keys)
 
     withheld = dict(files.groupBy("feed").agg(F.count_if(F.isnull("file_name"))).collect())
     for feed in feeds:
@@ -130,6 +153,11 @@ def run_feeds(tables: Tables, feeds: Sequence[Feed], to: Destination, append: bo
     return publish(uploads(_own_inputs(tables, feeds), feeds), feeds, to, append=append)
 
 
+def check_period(period: str) -> None:
+    if not is_period(period):
+        raise InputError("the period must be a three-letter month in capitals and a year, like JAN2022")
+
+
 def close_month(
     tables: Tables,
     period: str,
@@ -141,13 +169,9 @@ def close_month(
 
     If there is no history yet, it starts from `earlier_uploads`.
     """
-    if not is_period(period):
-        raise InputError("the period must be a three-letter month in capitals and a year, like JAN2022")
+    check_period(period)
     upload = uploads(_own_inputs(tables, feeds), feeds).where(F.col("batch_id") == period)
-    history = History(upload.sparkSession, to.history)
-    if earlier_uploads is not None and not history.exists():
-        history.create(earlier_uploads)
-    return publish(upload, feeds, to)
+    return publish(upload, feeds, to, earlier_uploads=earlier_uploads)
 
 
 def _manifest_rows(published: Publication) -> DataFrame:
@@ -165,19 +189,17 @@ def backfill(
 ) -> DataFrame:
     """Publish every batch that the manifest does not list as finished, and return the whole manifest.
 
-    By default all months go in one pass over the extracts. With `months_per_pass` the manifest
-    grows after every few months, so a stop loses less; that suits extracts partitioned by batch.
+    The extracts are read once for all feeds and months. The counts are then published `months_per_pass`
+    at a time, by default a quarter of the months, and the manifest grows after every pass.
     """
     inputs = _own_inputs(tables, feeds)
-    extracts = [table for name, table in inputs.items() if LAYOUTS[name.rpartition(".")[2]].is_extract]
-    manifest = StoredTable(extracts[0].sparkSession, f"{to.reports}/manifest", MANIFEST_TYPES, ("feed",))
-
-    remaining = uploads(inputs, feeds).where(~among(manifest.read(), BATCH))
-    passes = [remaining]
-    if months_per_pass:
-        months = stack(extract.select("batch_id") for extract in extracts).distinct().collect()
-        groups = batched(sorted(month for (month,) in months), months_per_pass)
-        passes = [remaining.where(F.col("batch_id").isin(*group)) for group in groups]
-    for upload in passes:
-        manifest.append(_manifest_rows(publish(upload, feeds, to)))
+    spark = next(iter(inputs.values())).sparkSession
+    manifest = StoredTable(spark, f"{to.reports}/manifest", MANIFEST_TYPES, ("feed",))
+
+    unfinished = ~among(manifest.read(), BATCH)
+    upload = uploads_from_counts(count_lines(tables, feeds, unfinished), inputs, feeds)
+    remaining = materialize(upload.where(unfinished).sortWithinPartitions("batch_id"))
+    months = sorted(month for (month,) in remaining.select("batch_id").distinct().collect())
+    for group in batched(months, months_per_pass or max(1, -(-len(months) // _DEFAULT_PASSES))):
+        manifest.append(_manifest_rows(publish(remaining.where(F.col("batch_id").isin(*group)), feeds, to)))
     return manifest.read()

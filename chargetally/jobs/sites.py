@@ -1,44 +1,25 @@
 """Jobs over the raw folders of many sites. The site is a join key, so one plan serves any number of them."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetally.jobs.publish import Destination, Publication, publish
+from chargetally.functions.text import trim
+from chargetally.jobs.publish import Publication, check_period, publish
 from chargetally.operators.rows import stack
 from chargetally.plans import sites
-from chargetally.plans.feeds import Feed
-from chargetally.schemas import LAYOUTS, MODIFIERS, SLOTS, InputError
+from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, ModalityFeed
+from chargetally.schemas import HEADED_FIELDS, MODIFIERS, SLOTS, InputError
 from chargetally.session import side_by_side
-from chargetally.sinks.tables import StoredTable, save_snapshot
+from chargetally.sinks.history import History
+from chargetally.sinks.tables import save_snapshot
+from chargetally.sinks.upload_files import Destination, withdraw_others
 from chargetally.sources import deliveries
-from chargetally.sources.workbooks import WORKBOOK_NAMES, readable_workbooks, unreadable_workbooks
-from chargetally.workspace import materialize
-
-_CODE_TYPES = {"bucket": "int", "site": "string", "charge_code": "string", "workbook_id": "bigint"}
-STATE_TYPES = {**_CODE_TYPES, "cpt_codes": "string", "received_at": "timestamp_ntz"}
-VERSION_TYPES = {**_CODE_TYPES, "cpt_codes": "string", "valid_from": "timestamp_ntz", "valid_to": "timestamp_ntz"}
-
-
-def _absent_workbooks(editions: DataFrame, feed: Feed) -> DataFrame:
-    """The workbooks without a readable edition at sites that have another one meant for this kind of feed."""
-    meant = editions.where(deliveries.base_name() != WORKBOOK_NAMES["pat_map"]).select("site").distinct()
-    names = F.explode(F.lit([WORKBOOK_NAMES[name] for name in feed.lookup_names]))
-    needed = meant.withColumn("name", names).selectExpr("concat(site, '/', name) AS file_path")
-    return needed.join(editions, "file_path", "left_anti").withColumn("reason", F.lit("no_readable_edition"))
-
-
-def _findings(scanned: DataFrame, decoded: DataFrame, editions: DataFrame, feed: Feed) -> DataFrame:
-    """Rejected extracts and records, and workbooks that are unreadable, absent or short of a needed column."""
-    widths = {WORKBOOK_NAMES[name]: len(LAYOUTS[name].fields) for name in feed.lookup_names}
-    needed = F.coalesce(*(F.when(deliveries.base_name() == name, width) for name, width in widths.items()))
-    narrow = readable_workbooks(decoded).where(F.size("header") < needed)
-    narrow = narrow.selectExpr("workbook_id", "file_path", "'missing_columns' AS reason")
-    workbooks = stack([unreadable_workbooks(decoded), narrow]).withColumnRenamed("workbook_id", "file_id")
-    return (
-        deliveries.rejections(scanned)
-        .unionByName(workbooks, allowMissingColumns=True)
-        .unionByName(_absent_workbooks(editions, feed), allowMissingColumns=True)
-    )
+from chargetally.sources.workbooks import WORKBOOK_NAMES
+from chargetally.workspace import as_pattern, materialize
 
 
 def runs_from_workbooks(feed: Feed) -> bool:
@@ -46,54 +27,151 @@ def runs_from_workbooks(feed: Feed) -> bool:
     return bool(feed.lookup_names) and set(feed.lookup_names) <= WORKBOOK_NAMES.keys()
 
 
+class _SiteInputs:
+    """One feed's judged workbooks, and the `chosen` extracts of the sites that have all of them, each parsed once.
+
+    With `match_further_columns`, a site's modality mapping also matches on any other field of the extract
+    that it has a column for.
+    """
+
+    def __init__(
+        self, extracts: DataFrame, chosen: DataFrame, workbooks: DataFrame, feed: Feed, match_further_columns: bool
+    ):
+        if not runs_from_workbooks(feed):
+            raise InputError(f"feed {feed.name} is not site-wide, so it cannot run from site folders")
+        is_matched_further = match_further_columns and isinstance(feed, ModalityFeed)
+        self.feed = replace(feed, modality_keys=("resource_code", "further_key")) if is_matched_further else feed
+        self._decoded = sites.decode_site_workbooks(workbooks, feed.lookup_names, all_columns=is_matched_further)
+        self._judged = sites.judged_editions(self._decoded, feed)
+        self._editions = materialize(sites.current_editions(self._judged))
+        self._equipped = self._editions.groupBy("site").count().where(F.col("count") == len(feed.lookup_names))
+
+        # A site runs a feed if it ever sent the lookup that only this kind of feed has.
+        self._sites = self._judged.where(deliveries.base_name() == WORKBOOK_NAMES[feed.lookup_names[0]]).select("site")
+        chosen = chosen.join(self._sites, "site", "left_semi")
+        fields = [name for name in ("exam_date", *self.feed.placed_by, *SLOTS, *MODIFIERS) if name != "further_key"]
+        if is_matched_further:
+            self._scanned = materialize(self._scan_with_further_key(extracts, chosen, fields))
+        else:
+            self._scanned = materialize(deliveries.scan_files(deliveries.with_text(chosen, extracts), fields))
+
+    def _scan_with_further_key(self, extracts: DataFrame, chosen: DataFrame, fields: Sequence[str]) -> DataFrame:
+        mappings = self._judged.join(self._editions, "workbook_id", "left_semi")
+        mappings = mappings.where(deliveries.base_name() == WORKBOOK_NAMES["modality_map"])
+        chosen = chosen.join(mappings.select("site", sites.further_columns().alias("further")), "site", "left")
+        others = [name for name in HEADED_FIELDS if name not in fields]
+        scanned = deliveries.scan_files(deliveries.with_text(chosen, extracts), [*fields, *others])
+        key = sites.further_key(F.col("further"), F.array(*map(trim, HEADED_FIELDS)), "field")
+        return scanned.withColumn("further_key", key).drop("further", *others)
+
+    def upload(self, blocked: DataFrame | None = None) -> DataFrame:
+        """The upload of every site that has all its lookups and is not `blocked`."""
+        running = self._equipped if blocked is None else self._equipped.join(blocked, "site", "left_anti")
+        records = deliveries.accepted_records(self._scanned).join(running, "site", "left_semi")
+        tables = {layout.name: records.where(F.col("kind") == kind) for kind, layout in deliveries.KINDS.items()}
+        tables |= sites.site_lookups(self._decoded, self._editions, self.feed.lookup_names)
+        return self.feed.upload(tables, scope=["site"])
+
+    def findings(self) -> DataFrame:
+        """Rejected extracts and records, doubtful workbooks, and those that a site with another of them lacks."""
+        doubtful = self._judged.where("reason IS NOT NULL").selectExpr("workbook_id AS file_id", "file_path", "reason")
+        meant = self._judged.where(deliveries.base_name() != WORKBOOK_NAMES["pat_map"]).select("site").distinct()
+        names = F.explode(F.lit([WORKBOOK_NAMES[name] for name in self.feed.lookup_names]))
+        needed = meant.withColumn("name", names).selectExpr("concat(site, '/', name) AS file_path")
+        absent = needed.join(self._editions, "file_path", "left_anti").withColumn("reason", F.lit("no_usable_edition"))
+        rejected = deliveries.rejections(self._scanned)
+        return rejected.unionByName(doubtful, allowMissingColumns=True).unionByName(absent, allowMissingColumns=True)
+
+    def checklist(self, period: str) -> DataFrame:
+        """Each `file_path` that a site needs for `period`, in `order`, with a `status` and `reason` if it fails."""
+        names = [f"{kind}_{period}.csv" for kind in deliveries.KINDS]
+        names += [WORKBOOK_NAMES[name] for name in self.feed.lookup_names]
+        needed = self._sites.distinct().select("site", F.posexplode(F.lit(names)).alias("order", "name"))
+        extracts = self._scanned.where("record_no = 0").selectExpr("file_path", "reason IS NULL AS accepted", "reason")
+        newest_reason = F.max_by("reason", F.struct("received_at", "workbook_id")).alias("reason")
+        workbooks = self._judged.groupBy("file_path").agg(F.bool_or("accepted").alias("accepted"), newest_reason)
+        return (
+            needed.withColumns({"file_path": F.concat_ws("/", "site", "name"), "feed": F.lit(self.feed.name)})
+            .join(extracts.unionByName(workbooks), "file_path", "left")
+            .selectExpr(
+                "site",
+                "feed",
+                "order",
+                "file_path",
+                "CASE WHEN accepted IS NULL THEN 'missing' WHEN NOT accepted THEN 'rejected' END AS status",
+                "CASE WHEN accepted IS NULL THEN 'never_delivered' WHEN NOT accepted THEN reason END AS reason",
+            )
+        )
+
+
 def run_sites(extract_files: DataFrame, workbook_files: DataFrame, feed: Feed, to: Destination) -> Publication:
     """Run a site-wide feed for every site that has all its lookups, each with its own newest files.
 
-    A rejected extract adds nothing, and no older delivery stands in for it.
+    A rejected extract adds nothing, and no older delivery stands in for it: a site's month for which
+    any extract is given ends up with exactly this run's rows and file, or with none.
     """
-    if not runs_from_workbooks(feed):
-        raise InputError(f"feed {feed.name} is not site-wide, so it cannot run from site folders")
-    decoded = sites.decode_site_workbooks(workbook_files, feed.lookup_names)
-    editions = materialize(sites.current_editions(decoded))
-    equipped = editions.groupBy("site").count().where(F.col("count") == len(feed.lookup_names))
-    chosen = deliveries.period_choices(extract_files).join(equipped, "site", "left_semi")
-
-    fields = ("exam_date", *feed.placed_by, *SLOTS, *MODIFIERS)
-    scanned = materialize(deliveries.scan_files(deliveries.with_text(chosen, extract_files), fields))
-
-    records = deliveries.accepted_records(scanned)
-    tables = {layout.name: records.where(F.col("kind") == kind) for kind, layout in deliveries.KINDS.items()}
-    tables |= sites.site_lookups(decoded, editions, feed.lookup_names)
+    chosen = materialize(deliveries.period_choices(extract_files))
+    inputs = _SiteInputs(extract_files, chosen, workbook_files, feed, match_further_columns=False)
+    covered = chosen.withColumn("feed", F.lit(feed.name))
     published, _ = side_by_side(
         extract_files.sparkSession,
-        lambda: publish(feed.upload(tables, scope=["site"]), [feed], to, scope=["site"]),
-        lambda: save_snapshot(_findings(scanned, decoded, editions, feed), f"{to.reports}/findings"),
+        lambda: publish(inputs.upload(), [feed], to, scope=["site"], covered=covered),
+        lambda: save_snapshot(inputs.findings(), f"{to.reports}/findings"),
     )
     return published
 
 
-def merge_editions(workbook_files: DataFrame, folder: str, buckets: int = 8) -> DataFrame:
-    """Merge charge-master editions into the stored table of code versions, and return that table.
+def close_sites(
+    extract_files: DataFrame,
+    workbook_files: DataFrame,
+    period: str,
+    to: Destination,
+    feeds: Sequence[Feed] = SITE_WIDE_FEEDS,
+) -> DataFrame:
+    """Publish one period for all sites, and store and return each site's and feed's outcome.
 
-    What each edition said is kept beside the versions, so that editions may come late or twice:
-    the versions of the sites concerned are derived again from it. Sites are hashed into `buckets`
-    partitions, a number that must stay the same for one folder.
+    Only the period's extracts are parsed. A site is published only if both of them and all its workbooks
+    are accepted; otherwise its `status` is 'missing' or 'rejected', and `blocking_path` is the first file
+    that fails. The report `refusals` has every such file with a reason. A re-run leaves the period's rows
+    and files as a first run would, and other periods alone.
     """
-    spark = workbook_files.sparkSession
-    states = StoredTable(spark, f"{folder}/edition_states", STATE_TYPES, ("bucket",))
-    versions = StoredTable(spark, f"{folder}/code_versions", VERSION_TYPES, ("bucket",))
-    bucket = F.pmod(F.hash("site"), F.lit(buckets))
-
-    decoded = sites.decode_site_workbooks(workbook_files, ["cdm_wide"])
-    side_by_side(
+    check_period(period)
+    spark, names = extract_files.sparkSession, [feed.name for feed in feeds]
+    extracts = extract_files.where(F.col("file_path").endswith(f"_{period}.csv"))
+    chosen = materialize(deliveries.period_choices(extracts))
+    read = partial(_SiteInputs, extracts, chosen, workbook_files, match_further_columns=True)
+    inputs = side_by_side(spark, *(partial(read, feed) for feed in feeds))
+    checks = materialize(stack(own.checklist(period) for own in inputs))
+    refusals = checks.where("status IS NOT NULL")
+
+    upload = stack(own.upload(blocked=refusals.where(F.col("feed") == own.feed.name)) for own in inputs)
+    history = History(spark, to.history, ["site"])
+    history.table.recover()
+    stored = history.table.read().where((F.col("batch_id") == period) & F.col("feed").isin(names))
+    published, *_ = side_by_side(
         spark,
-        lambda: save_snapshot(unreadable_workbooks(decoded), f"{folder}/unreadable_workbooks"),
-        lambda: states.upsert(sites.edition_states(decoded).withColumn("bucket", bucket), ["site", "workbook_id"]),
+        lambda: publish(upload, feeds, to, scope=["site"], covered=stored),
+        lambda: save_snapshot(refusals.drop("order"), f"{to.reports}/refusals"),
+        lambda: save_snapshot(stack(own.findings() for own in inputs).distinct(), f"{to.reports}/findings"),
     )
-
-    def rederive(stored: DataFrame, changed: DataFrame) -> DataFrame:
-        fresh = sites.code_versions(states.read().join(changed, ["bucket", "site"], "left_semi"))
-        return stored.join(changed, "site", "left_anti").unionByName(fresh.withColumn("bucket", bucket))
-
-    versions.merge(readable_workbooks(decoded).select("site", bucket.alias("bucket")).distinct(), rederive)
-    return versions.read().drop("bucket")
+    if to.stem:
+        withdraw_others(published.files, to, f"*_{{{','.join(map(as_pattern, names))}}}_{period}.csv")
+
+    first_failure = F.min(F.when(F.isnotnull("status"), F.struct("order", "status", "file_path"))).alias("failure")
+    totals = published.upload.groupBy("site", "feed").agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))
+    outcomes = (
+        checks.groupBy("site", "feed")
+        .agg(first_failure)
+        .join(totals, ["site", "feed"], "left")
+        .join(published.files, ["site", "feed"], "left")
+        .selectExpr(
+            "site",
+            "feed",
+            "coalesce(failure.status, if(rows > 0, 'published', 'empty')) AS status",
+            "failure.file_path AS blocking_path",
+            "zeroifnull(rows) AS upload_rows",
+            "zeroifnull(volume) AS volume",
+            "file_name",
+        )
+    )
+    return save_snapshot(outcomes, f"{to.reports}/outcomes")

@@ -21,7 +21,7 @@ from chargetally.operators.lines import charge_lines, trim_fields
 from chargetally.operators.lookups import look_up, translate
 from chargetally.operators.rows import stack
 from chargetally.plans.upload_files import HEADED, HEADERLESS, NUMBERED, FileFormat
-from chargetally.schemas import CDM_WIDE, UPLOAD_COLUMNS
+from chargetally.schemas import CDM_WIDE, EXTRACT_FIELDS, SLOTS, UPLOAD_COLUMNS, InputError
 
 Tables = Mapping[str, DataFrame]
 
@@ -98,6 +98,10 @@ class Feed(ABC):
     lookup_names: ClassVar[tuple[str, ...]] = ()
     # The exam's fields on which `place` depends, besides the charge code and the suffix.
     placed_by: ClassVar[tuple[str, ...]] = ()
+    # The column of the lines whose values are counted apart: the upload's date or the exam's as written.
+    dated_by: ClassVar[str] = "start_date"
+    # Whether a site's workbook is rejected, and not just reported, if a column that the feed uses has no header.
+    needs_headed_lookups: ClassVar[bool] = False
 
     @abstractmethod
     def suffix(self) -> Column:
@@ -134,20 +138,25 @@ class Feed(ABC):
         lines = charge_lines(exams.withColumns({"start_date": upload_date("exam_date"), "suffix": self.suffix()}))
         return lines.selectExpr(*keep, *self.placed_by, "charge_code", "suffix")
 
-    def _main_branch(self, tables: Tables, scope: Sequence[str]) -> Branch:
-        by = (*scope, "batch_id", "start_date")
-        lines = self.lines(tables, *by)
+    def _volumes(self, tables: Tables, scope: Sequence[str]) -> DataFrame:
+        """The placed lines, each with the `volume` that it stands for."""
+        lines = self.lines(tables, *scope, "batch_id", self.dated_by)
         if scope:
             # Scoped lookups grow with the data and will be joined by shuffle, so equal lines are counted first.
-            lines = lines.groupBy(*lines.columns).agg(F.expr("count(*) AS volume"))
-        else:
-            lines = lines.selectExpr("*", "1L AS volume")
-        placed = self.place(lines, tables, scope).selectExpr(*by, "dep_id", "cpt", "volume")
-        return Branch(placed, _constants(branch="main", raw_date=None))
-
-    def branches(self, tables: Tables, scope: Sequence[str] = ()) -> list[Branch]:
-        """The charge lines and, if the feed has them, the operating-room exams. They are never summed together."""
-        main = self._main_branch(tables, scope)
+            return self.place(lines.groupBy(*lines.columns).agg(F.expr("count(*) AS volume")), tables, scope)
+        return self.place(lines.selectExpr("*", "1L AS volume"), tables)
+
+    def _main_branch(self, volumes: DataFrame, scope: Sequence[str]) -> Branch:
+        lines = volumes.selectExpr(*scope, "batch_id", "start_date", "dep_id", "cpt", "volume")
+        return Branch(lines, _constants(branch="main", raw_date=None))
+
+    def branches(self, tables: Tables, scope: Sequence[str] = (), counted: DataFrame | None = None) -> list[Branch]:
+        """The charge lines and, if the feed has them, the operating-room exams. They are never summed together.
+
+        Lines that are already `counted`, with their `volume`, spare the reading of the charge extract.
+        """
+        volumes = self._volumes(tables, scope) if counted is None else self.place(counted, tables, scope)
+        main = self._main_branch(volumes, scope)
         if self.operating_room is None:
             return [main]
         return [main, self.operating_room.branch(self.table(tables, "or_exams"), *scope, "batch_id")]
@@ -158,13 +167,13 @@ class Feed(ABC):
         rows = counts.withColumns({**constants, "end_date": F.expr("start_date")})
         return rows.selectExpr("feed", *scope, "batch_id", "branch", "raw_date", *UPLOAD_COLUMNS)
 
-    def upload(self, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    def upload(self, tables: Tables, scope: Sequence[str] = (), counted: DataFrame | None = None) -> DataFrame:
         """Every batch's upload: `feed`, `scope`, `batch_id`, `branch`, `raw_date` and the eight upload columns.
 
         A late exam counts in the batch that carries it, and volume that no crosswalk places is
         reported under a null department. No patient data gets this far.
         """
-        return self.lay_out(stack(branch.summed() for branch in self.branches(tables, scope)), scope)
+        return self.lay_out(stack(branch.summed() for branch in self.branches(tables, scope, counted)), scope)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -173,12 +182,13 @@ class SingleDepartmentFeed(Feed):
 
     dep_id: str
 
+    dated_by = "exam_date"
+
     def suffix(self) -> Column:
         return all_modifiers()
 
-    def _main_branch(self, tables: Tables, scope: Sequence[str]) -> Branch:
-        placed = self.place(self.lines(tables, *scope, "batch_id", "exam_date"), tables, scope)
-        lines = placed.selectExpr(*scope, "batch_id", "exam_date AS raw_date", "cpt", "1L AS volume")
+    def _main_branch(self, volumes: DataFrame, scope: Sequence[str]) -> Branch:
+        lines = volumes.selectExpr(*scope, "batch_id", "exam_date AS raw_date", "cpt", "volume")
         return Branch(lines, {**_constants(branch="main", dep_id=self.dep_id), "start_date": upload_date("raw_date")})
 
 
@@ -253,7 +263,8 @@ class ModalityFeed(Feed):
     """A whole site that reports bare charge codes under the modality of the room or machine.
 
     `modality_keys` are the exam's fields by which the mapping lists modalities. Add `org`, for
-    example, where two organisations use the same room names.
+    example, where two organisations use the same room names. A mapping that has any other of the
+    exam's fields is refused: ignoring it would count a line once for every value listed there.
     """
 
     name: str = "modality"
@@ -263,6 +274,7 @@ class ModalityFeed(Feed):
     dialect = HEADERLESS
     crosswalk_name = "xwalk_modality"
     lookup_names = ("modality_map", "pat_map", crosswalk_name)
+    needs_headed_lookups = True
 
     @property
     def placed_by(self) -> tuple[str, ...]:
@@ -271,11 +283,25 @@ class ModalityFeed(Feed):
     def suffix(self) -> Column:
         return F.lit("")
 
-    def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+    def _with_department(self, rows: DataFrame, tables: Tables, scope: Sequence[str]) -> DataFrame:
         modality_map, pat_map, crosswalk = (self.table(tables, name) for name in self.lookup_names)
         keys = [*scope, *self.modality_keys]
-        lines = look_up(lines, modality_map.drop(*set(modality_map.columns) - {*keys, "modality"}), keys)
-        return _through_crosswalk(lines, "modality", pat_map, crosswalk, scope).withColumn("cpt", F.col("charge_code"))
+        unused = set(modality_map.columns) - {*keys, "modality"}
+        if shared := sorted(unused & set(EXTRACT_FIELDS)):
+            raise InputError(f"modality_map also lists {', '.join(shared)}; add that to modality_keys or remove it")
+        rows = look_up(rows, modality_map.drop(*unused), keys)
+        return _through_crosswalk(rows, "modality", pat_map, crosswalk, scope)
+
+    def place(self, lines: DataFrame, tables: Tables, scope: Sequence[str] = ()) -> DataFrame:
+        return self._with_department(lines, tables, scope).withColumn("cpt", F.col("charge_code"))
+
+    def _volumes(self, tables: Tables, scope: Sequence[str]) -> DataFrame:
+        if scope:
+            return super()._volumes(tables, scope)
+        # The department depends on the exam alone, so it is looked up before the exam becomes several lines.
+        exams = trim_fields(self.table(tables, "charge_detail")).withColumn("start_date", upload_date("exam_date"))
+        placed = self._with_department(exams.select("batch_id", "start_date", *self.placed_by, *SLOTS), tables, scope)
+        return charge_lines(placed).selectExpr("*", "charge_code AS cpt", "1L AS volume")
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,18 +1,15 @@
 """Accounting for every charge line between the extracts and an upload."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargetally.functions.text import filled, literal
-from chargetally.operators.lines import trim_fields
+from chargetally.functions.text import literal
 from chargetally.operators.rows import stack
 from chargetally.plans.feeds import ALL_FEEDS, Feed, Tables
-from chargetally.schemas import BATCH, SLOTS
-from chargetally.session import side_by_side
-from chargetally.workspace import materialize
+from chargetally.plans.line_counts import count_lines, included_lines, uploads_from_counts
+from chargetally.schemas import BATCH
 
 FIGURES = ("exams", "charge_lines", "excluded_lines", "lost_lines", "extra_lines", "or_volume", "volume")
 
@@ -23,44 +20,32 @@ def _entries(rows: DataFrame, feed: str, **figures: str) -> DataFrame:
     return rows.selectExpr(f"{feed} AS feed", "batch_id", *values)
 
 
-def _feed_entries(tables: Tables, feed: Feed) -> DataFrame:
-    """Count the feed's lines by kinds that fare alike, and follow each kind through the lookups."""
-    exams = trim_fields(feed.table(tables, "charge_detail")).withColumn("excluded", F.isnotnull(feed.exclusion()))
-    kind = ("batch_id", *feed.placed_by, "charge_code")
-    kinds = materialize(
-        exams.select("*", F.posexplode_outer(filled(*SLOTS)).alias("line", "charge_code"))
-        .groupBy(*kind, "excluded")
-        .agg(F.expr("count_if(line IS NULL OR line = 0) AS exams"), F.expr("count(line) AS lines"))
-    )
-    included = kinds.where("lines > 0 AND NOT excluded").selectExpr("*", "'' AS suffix")
-    surviving = feed.place(included, tables).groupBy(*kind, "lines").agg(F.expr("count(*) AS copies"))
-
-    # An included line is lost unless it turns up again after the lookups.
-    name = literal(feed.name)
-    entries = [
-        _entries(
-            kinds,
-            name,
-            exams="exams",
-            charge_lines="lines",
-            excluded_lines="if(excluded, lines, 0)",
-            lost_lines="if(excluded, 0, lines)",
-        ),
-        _entries(surviving, name, lost_lines="-lines", extra_lines="lines * (copies - 1)"),
-    ]
+def _feed_entries(counts: DataFrame, tables: Tables, feed: Feed) -> DataFrame:
+    """Follow each kind of the feed's lines through the lookups. One that turns up again after them is not lost."""
+    kind, name = ("batch_id", *feed.placed_by, "charge_code"), literal(feed.name)
+    included = included_lines(counts, feed).groupBy(*kind).agg(F.sum("lines").alias("lines"))
+    surviving = feed.place(included.withColumn("suffix", F.lit("")), tables).groupBy(*kind, "lines").count()
+    entries = [_entries(surviving, name, lost_lines="-lines", extra_lines="lines * (count - 1)")]
     if feed.operating_room:
         entries.append(_entries(feed.operating_room.counted(feed.table(tables, "or_exams")), name, or_volume="1"))
     return stack(entries)
 
 
-def reconciliation(tables: Tables, upload: DataFrame, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
+def reconciliation(tables: Tables, upload: DataFrame | None = None, feeds: Sequence[Feed] = ALL_FEEDS) -> DataFrame:
     """Per batch, where the extracts' charge lines went: excluded, lost, multiplied or counted.
 
-    `upload` is what the feeds made of those extracts, fresh or from the history. Reading the result
-    fails if a batch's figures do not add up to its volume there.
+    `upload` is what the feeds made of those extracts, such as the history; by default it is made afresh
+    from the same reading of them. Reading the result fails if a batch's figures do not add up to its volume.
     """
-    entries = side_by_side(upload.sparkSession, *(partial(_feed_entries, tables, feed) for feed in feeds))
-    totals = stack([*entries, _entries(upload, "feed", volume="volume")]).groupBy(*BATCH)
+    counts = count_lines(tables, feeds)
+    upload = uploads_from_counts(counts, tables, feeds) if upload is None else upload
+    fates = {"excluded_lines": "if(excluded, lines, 0)", "lost_lines": "if(excluded, 0, lines)"}
+    entries = [
+        _entries(counts, "feed", exams="exams", charge_lines="lines", **fates),
+        *(_feed_entries(counts, tables, feed) for feed in feeds),
+        _entries(upload, "feed", volume="volume"),
+    ]
+    totals = stack(entries).groupBy(*BATCH)
     totals = totals.agg(*(F.sum(name).alias(name) for name in FIGURES))
     balanced = F.expr("volume = charge_lines - excluded_lines - lost_lines + extra_lines + or_volume")
     message = F.format_string("the lines of feed %s, batch %s do not balance with its upload", *BATCH)

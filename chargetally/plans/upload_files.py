@@ -14,6 +14,8 @@ from chargetally.schemas import BATCH, UPLOAD_TYPES
 # The receiver's names for the eight upload columns.
 HEADER_NAMES = ("Facility", "Site", "DeptID", "Date", "Date2", "CPT4", "volume", "Budget")
 
+_UNSAFE_IN_NAMES = r"[/\\:\p{Cntrl}]"
+
 
 @dataclass(frozen=True)
 class FileFormat:
@@ -113,11 +115,31 @@ def batch_folder(by: Sequence[str] = BATCH) -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.url_encode(name)) for name in by))
 
 
-def with_file_name(batches: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
-    """Add each batch's relative `file_name`, which shows its `file_label` and is null without one."""
-    stem = F.concat_ws("_", *(name for name in by if name != "batch_id"), "file_label")
-    name = F.format_string("%s/%s.csv", batch_folder(by), F.regexp_replace(stem, r"[/\\:\p{Cntrl}]", "-"))
-    return batches.withColumn("file_name", F.when(F.isnotnull("file_label"), name))
+def flat_name(stem: str, by: Sequence[str] = BATCH) -> Column:
+    """A batch's name in a folder that all batches share, like `volumes_north_cdm_JAN2022`."""
+
+    def safe(name: str) -> Column:
+        return F.when(F.col(name).rlike(_UNSAFE_IN_NAMES), F.url_encode(name)).otherwise(F.col(name))
+
+    return F.concat_ws("_", F.lit(stem), *(safe(name) for name in by if name not in BATCH), *map(safe, BATCH))
+
+
+def flat_name_of(file_name: str) -> Column:
+    """The `flat_name` of the batch that a file in the shared folder belongs to."""
+    return F.regexp_replace(file_name, r"(?:_\d\d[A-Z]{3}\d{4} to \d\d[A-Z]{3}\d{4})?\.csv\z", "")
+
+
+def with_file_name(batches: DataFrame, by: Sequence[str] = BATCH, stem: str | None = None) -> DataFrame:
+    """Add each batch's relative `file_name`, which shows its `file_label` and is null without one.
+
+    With a `stem` the file lies directly in the outgoing folder, and otherwise in its `batch_folder`.
+    """
+    if stem:
+        name = F.concat_ws("_", flat_name(stem, by), F.nullif("file_label", "batch_id"))
+    else:
+        parts = F.concat_ws("_", *(name for name in by if name != "batch_id"), "file_label")
+        name = F.concat_ws("/", batch_folder(by), F.regexp_replace(parts, _UNSAFE_IN_NAMES, "-"))
+    return batches.withColumn("file_name", F.when(F.isnotnull("file_label"), F.concat(name, F.lit(".csv"))))
 
 
 def day_bounds(upload: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
@@ -130,7 +152,7 @@ def day_bounds(upload: DataFrame, by: Sequence[str] = BATCH) -> DataFrame:
     )
 
 
-def file_names(upload: DataFrame, formats: Formats, by: Sequence[str] = BATCH) -> DataFrame:
+def file_names(upload: DataFrame, formats: Formats, by: Sequence[str] = BATCH, stem: str | None = None) -> DataFrame:
     """`day_bounds` with each batch's `file_label` and relative `file_name`.
 
     Both are null for a batch that is named after its days but has an unreadable date, because the
@@ -139,4 +161,4 @@ def file_names(upload: DataFrame, formats: Formats, by: Sequence[str] = BATCH) -
     named_by_days = per_feed(formats, lambda form: form.chronological)
     days = F.when(F.col("bad_dates") == 0, range_label("first_day", "last_day"))
     label = F.when(named_by_days, days).otherwise(F.col("batch_id"))
-    return with_file_name(day_bounds(upload, by).withColumn("file_label", label), by)
+    return with_file_name(day_bounds(upload, by).withColumn("file_label", label), by, stem)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chargetally.plans import mappings
-from chargetally.plans.feeds import ALL_FEEDS, SITE_WIDE_FEEDS, input_names, uploads
+from chargetally.plans.feeds import ALL_FEEDS, SITE_WIDE_FEEDS, input_names
 from chargetally.plans.reconciliation import reconciliation
 from chargetally.queries.sql import EXAMS, UPLOADS
 from chargetally.schemas import LOOKUPS
@@ -190,7 +190,7 @@ FROM crossed
 def volume_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every batch's charge lines accounted for between extract and upload."""
     inputs = Inputs.in_folder(spark, data_dir).opened(input_names(ALL_FEEDS))
-    return reconciliation(inputs, uploads(inputs))
+    return reconciliation(inputs)
 
 
 RECONCILIATION_SQL = f"""

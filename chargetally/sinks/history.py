@@ -5,29 +5,33 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargetally.operators.lookups import look_up
 from chargetally.schemas import BATCH, UPLOAD_TYPES, InputError, ddl
-from chargetally.sinks.tables import StoredTable
+from chargetally.sinks.tables import DEFAULT_BUCKETS, StoredTable, bucket_of
+from chargetally.workspace import materialize
 
 
 class History:
     """Upload rows partitioned by feed and batch, so that a run costs the same however long the history is.
 
-    `scope` adds columns, such as `site`, to what identifies a batch. They are not folders: that
-    would give every site's month a tiny file.
+    `scope` adds columns, such as `site`, to what identifies a batch. A folder for each would give every
+    site's month a tiny file, so they are hashed into `buckets`, and one site's re-run rewrites one of those.
     """
 
-    def __init__(self, spark: SparkSession, path: str, scope: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, scope: Sequence[str] = (), buckets: int = DEFAULT_BUCKETS):
         self.keys = ("feed", *scope, "batch_id")
-        self.table = StoredTable(spark, path, {**dict.fromkeys(self.keys, "string"), **UPLOAD_TYPES}, BATCH)
+        self._types = {**dict.fromkeys(self.keys, "string"), **UPLOAD_TYPES}
+        self._bucket = {"bucket": bucket_of(*scope, buckets=buckets)} if scope else {}
+        self.table = StoredTable(spark, path, self._types | dict.fromkeys(self._bucket, "int"), (*BATCH, *self._bucket))
 
     @property
     def columns(self) -> tuple[str, ...]:
-        return tuple(self.table.types)
+        return tuple(self._types)
 
     def _checked(self, rows: DataFrame) -> DataFrame:
-        if sorted(rows.dtypes) != sorted(self.table.types.items()):
-            raise InputError(f"an upload must have exactly the columns {ddl(self.table.types)}")
-        return rows
+        if sorted(rows.dtypes) != sorted(self._types.items()):
+            raise InputError(f"an upload must have exactly the columns {ddl(self._types)}")
+        return rows.withColumns(self._bucket)
 
     def read(self, feed: str | None = None, batch_id: str | None = None) -> DataFrame:
         """The stored rows, or those of one feed or batch, for which the rest is not read."""
@@ -35,7 +39,7 @@ class History:
         for name, value in (("feed", feed), ("batch_id", batch_id)):
             if value is not None:
                 rows = rows.where(F.col(name) == value)
-        return rows
+        return rows.where("volume IS NOT NULL").drop("bucket") if self._bucket else rows
 
     def exists(self) -> bool:
         """Whether there is a history. One whose creation was stopped half way does not count."""
@@ -52,10 +56,20 @@ class History:
         self.table.recover()
         self.table.append(self._checked(rows), clustered)
 
-    def replace(self, rows: DataFrame, clustered: bool = False) -> None:
-        """Make `rows` the content of their batches. A batch without new rows keeps its old ones."""
-        if self.keys == BATCH:
-            self.table.recover()
-            self.table.replace(self._checked(rows), clustered)
-        else:
-            self.table.upsert(self._checked(rows), self.keys)
+    def replace(self, rows: DataFrame, clustered: bool = False, emptied: DataFrame | None = None) -> None:
+        """Make `rows` the content of their batches.
+
+        A batch without new rows keeps its old ones, unless a history with a scope finds its keys in
+        `emptied`. Then one row without a volume takes their place, which `read` leaves out, so that the
+        folder is rewritten even if nothing else is left in it.
+        """
+        self.table.recover()
+        rows = self._checked(rows)
+        if not self._bucket:
+            self.table.replace(rows, clustered)
+            return
+        if emptied is not None and self.table.exists():
+            emptied = emptied.select(*self.keys).withColumns(self._bucket)
+            marks = look_up(emptied, self.table.partitions_of(emptied).select(*self.keys).distinct(), how="left_semi")
+            rows = rows.unionByName(materialize(marks), allowMissingColumns=True)
+        self.table.upsert(rows, self.keys)

@@ -3,13 +3,21 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from chargetally.operators.lookups import among, look_up
 from chargetally.operators.rows import cut_into_ranges
 from chargetally.schemas import ddl
 from chargetally.workspace import as_pattern, cached, holds, names_in, run_name, staging_folder, touch
 
+# How many folders a table spreads its sites or exams over. The number must stay the same for one table.
+DEFAULT_BUCKETS = 16
+
+
+def bucket_of(*keys: Column | str, buckets: int) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(buckets))
+
 
 def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write `rows` as a new run in `folder` and return them as stored. Earlier runs stay as a trail."""

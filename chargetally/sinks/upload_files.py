@@ -6,30 +6,101 @@ copies each file's segments end to end. A file gets its name only when it is who
 """
 
 import posixpath
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargetally.plans.upload_files import Formats, batch_folder, data_lines, per_feed
-from chargetally.schemas import BATCH
+from chargetally.plans.upload_files import Formats, batch_folder, data_lines, flat_name, flat_name_of, per_feed
+from chargetally.schemas import BATCH, InputError
 from chargetally.tasks.files import SegmentStore
-from chargetally.workspace import full_uri, staging_folder
+from chargetally.workspace import as_pattern, full_uri, holds, staging_folder
+
+
+@dataclass(frozen=True)
+class Destination:
+    """Where a run keeps its history, its upload files and its reports, and how the files' lines end.
+
+    With a `stem`, all files lie directly in `uploads` and their names start with it. That folder holds
+    only current, whole files: unfinished and superseded ones are in the folder `aside`, next to it.
+    """
+
+    history: str
+    uploads: str
+    reports: str
+    line_end: str = "\n"
+    stem: str | None = None
+
+    def __post_init__(self):
+        if self.stem is not None and not re.fullmatch(r"[^._/\\:][^/\\:]*", self.stem):
+            raise InputError("the file stem must be a plain name that starts with neither a dot nor an underscore")
+
+    @classmethod
+    def under(cls, folder: str, line_end: str = "\n", stem: str | None = None) -> "Destination":
+        return cls(f"{folder}/history", f"{folder}/uploads", f"{folder}/reports", line_end, stem)
+
+    @property
+    def aside(self) -> str:
+        return f"{self.uploads.rstrip('/')}_aside"
+
+
+@contextmanager
+def _segment_store(spark: SparkSession, to: Destination) -> Iterator[SegmentStore]:
+    with staging_folder(spark, to.aside, "run-") as staging:
+        yield SegmentStore(full_uri(spark, to.uploads), full_uri(spark, to.aside), posixpath.basename(staging))
+
+
+def _run(tasks: DataFrame) -> None:
+    tasks.write.format("noop").mode("append").save()
+
+
+def check_reachable(spark: SparkSession, to: Destination) -> None:
+    """Refuse an outgoing folder that executors cannot write to. They reach it through pyarrow, not through Hadoop."""
+    with _segment_store(spark, to) as store:
+        problems = spark.range(0, 1, numPartitions=1).mapInArrow(store.probe, "problem string").collect()
+    if problems:
+        raise InputError(f"executors cannot write upload files to {to.uploads}: {problems[0].problem}")
+
+
+def _listed(spark: SparkSession, to: Destination, pattern: str) -> DataFrame | None:
+    """The relative `file_name` of the outgoing files that match `pattern`, if there are any."""
+    if not holds(spark, to.uploads, pattern):
+        return None
+    files = spark.read.format("binaryFile").load(f"{as_pattern(to.uploads)}/{pattern}")
+    return files.select(F.substring_index("path", "/", -1 - pattern.count("/")).alias("file_name"))
+
+
+def _withdraw(files: DataFrame, names: DataFrame, to: Destination) -> None:
+    with _segment_store(files.sparkSession, to) as store:
+        _run(files.join(names, "file_name", "left_anti").mapInArrow(store.withdraw, files.schema))
+
+
+def withdraw_others(names: DataFrame, to: Destination, pattern: str) -> None:
+    """Set aside the outgoing files that match `pattern` but are no `file_name` of `names`."""
+    if (files := _listed(names.sparkSession, to, pattern)) is not None:
+        _withdraw(files, names, to)
 
 
 def write_upload_files(
-    ordered: DataFrame, names: DataFrame, formats: Formats, folder: str, by: Sequence[str] = BATCH, line_end: str = "\n"
+    ordered: DataFrame, names: DataFrame, formats: Formats, to: Destination, by: Sequence[str] = BATCH
 ) -> None:
     """Write each batch of an upload `in_file_order` to the `file_name` that `names` gives it.
 
     A batch with a null name gets no file. A re-run replaces a batch's file; if the name changed or
-    is now withheld, the earlier file is archived under `_superseded`.
+    is now withheld, the earlier file is set aside.
     """
-    spark, end = ordered.sparkSession, F.lit(line_end)
+    spark, end = ordered.sparkSession, F.lit(to.line_end)
+    if to.stem and (earlier := _listed(spark, to, f"{as_pattern(to.stem)}_*.csv")) is not None:
+        batches = names.select(flat_name(to.stem, by).alias("batch"))
+        _withdraw(earlier.join(batches, flat_name_of("file_name") == F.col("batch"), "left_semi"), names, to)
+
     file = F.concat_ws("\0", *by).alias("file")
+    own_folder = (F.lit(None).cast("string") if to.stem else batch_folder(by)).alias("folder")
     header = F.concat(per_feed(formats, lambda form: form.header_line), end).alias("header")
-    with staging_folder(spark, folder, "_run-") as staging:
-        store = SegmentStore(full_uri(spark, folder), posixpath.basename(staging))
+    with _segment_store(spark, to) as store:
         staged = (
             data_lines(ordered, formats, by)
             .select(file, "position", F.concat("line_text", end).alias("text"))
@@ -37,7 +108,7 @@ def write_upload_files(
             .groupBy("file")
             .agg(F.expr("sort_array(collect_list(struct(position, path))).path AS segments"))
         )
-        files = names.select(file, batch_folder(by).alias("folder"), "file_name", header).join(staged, "file", "left")
+        files = names.select(file, own_folder, "file_name", header).join(staged, "file", "left")
         # These rows are small but each stands for a file to copy, so they are spread explicitly.
-        files = files.repartition(spark.sparkContext.defaultParallelism, "folder")
-        files.mapInArrow(store.publish, files.schema).write.format("noop").mode("append").save()
+        files = files.repartition(spark.sparkContext.defaultParallelism, "folder", "file_name")
+        _run(files.mapInArrow(store.publish, files.schema))

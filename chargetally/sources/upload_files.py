@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from chargetally.functions.dates import PERIOD_PATTERN
 from chargetally.functions.text import MISSING, literal, one_of
+from chargetally.operators.lookups import look_up
 from chargetally.plans.upload_files import FileFormat, Formats, per_feed
 from chargetally.schemas import BATCH, UPLOAD_TYPES
 from chargetally.workspace import materialize
@@ -25,6 +26,12 @@ def _record_pattern(form: FileFormat) -> str:
     return r"\A" + ('"[0-9]+",' if form.row_numbers else "") + ",".join(fields) + r"\r?\z"
 
 
+def _opening_pattern(form: FileFormat) -> str:
+    """Matches the first line of a record that has a line break inside a value."""
+    value = _VALUE_PATTERNS[form.escaped_quote]
+    return rf'\A(?:(?:{MISSING}|{_COUNT_PATTERN}|"{value}"),){{0,{len(UPLOAD_TYPES)}}}"{value}\z'
+
+
 def _from_folder(name: str) -> Column:
     """The value in the file's folder `name`=VALUE. The path is a URI, so its percent signs are escaped again."""
     encoded = f"substring_index(substring_index(file, '/{name}=', -1), '/', 1)"
@@ -41,24 +48,27 @@ def _batch_of_file(formats: Formats) -> dict[str, Column]:
     }
 
 
-def _stitch(pieces: DataFrame) -> DataFrame:
+def _stitch(pieces: DataFrame, formats: Formats) -> DataFrame:
     """Join the lines of records that have a line break inside a value.
 
     A piece belongs to the record that the next closing line ends. Closing lines are counted per
     block of the file and the blocks' counts then added up, so no file passes through one task.
-    Lines that nothing closes, such as all those of a file of another kind, are left single.
+    Lines that nothing opens or nothing closes, such as those of a file of another kind, are left single.
     """
     pieces = pieces.withColumn("closes", F.col("text").rlike(_RECORD_END).cast("long"))
     in_block = F.sum("closes").over(Window.partitionBy("file", "block").orderBy("order")) - F.col("closes")
     in_earlier_blocks = F.sum("closes").over(Window.partitionBy("file").orderBy("block")) - F.col("closes")
     offsets = pieces.groupBy("file", "block").agg(F.sum("closes").alias("closes"))
-    in_file = F.sum("closes").over(Window.partitionBy("file"))
-    offsets = offsets.select("file", "block", in_earlier_blocks.alias("offset"), in_file.alias("records"))
+    pieces = pieces.join(offsets.select("file", "block", in_earlier_blocks.alias("offset")), ["file", "block"])
+    pieces = pieces.withColumn("record_no", in_block + F.col("offset"))
+
+    opens = F.regexp_like("text", per_feed(formats, _opening_pattern)).alias("opens")
+    first_filled = F.min(F.when(~F.col("text").isin("", "\r"), F.struct("block", "order", opens)))
+    is_record = (first_filled["opens"] & (F.max("closes") == 1)).alias("is_record")
     ordered = F.sort_array(F.collect_list(F.struct("block", "order", "text")))["text"]
     return (
-        pieces.withColumn("record_no", in_block)
-        .join(offsets, ["file", "block"])
-        .groupBy("file", *BATCH, F.expr("if(record_no + offset < records, record_no + offset, -1 - order)"))
+        look_up(pieces, pieces.groupBy("file", "record_no").agg(is_record), ["file", "record_no"])
+        .groupBy("file", *BATCH, F.expr("if(is_record, record_no, -1 - order)"))
         .agg(F.btrim(F.array_join(ordered, "\n"), F.lit("\r\n")).alias("text"))
         .where("text != ''")
         .select("file", *BATCH, "text")
@@ -97,7 +107,8 @@ def read_upload_files(spark: SparkSession, folder: str, formats: Formats) -> Dat
     """
     lines = materialize(_parsed_lines(spark, folder, formats))
     groups = ", ".join(f"regexp_extract(text, pattern, {n})" for n in range(1, len(UPLOAD_TYPES) + 1))
-    stitched = _stitch(lines.where("text IS NOT NULL")).withColumn("pattern", per_feed(formats, _record_pattern))
+    stitched = _stitch(lines.where("text IS NOT NULL"), formats)
+    stitched = stitched.withColumn("pattern", per_feed(formats, _record_pattern))
     records = (
         lines.where("text IS NULL")
         .select("file", *BATCH, "fields")

@@ -1,4 +1,4 @@
-"""The only Python that runs on executors: unpacking workbooks, reading file headers and copying bytes.
+"""The only Python that the feeds run on executors: unpacking workbooks and copying bytes.
 
 These modules travel with the tasks and import nothing from the rest of the package, so executors
 need not have it installed.

@@ -1,7 +1,5 @@
 """File operations that Spark's readers and writers do not offer. All of them can be retried."""
 
-import csv
-import io
 import posixpath
 import shutil
 import uuid
@@ -31,19 +29,6 @@ def write_whole_file(folder_uri: str, name: str, content: bytes | pa.Buffer) ->
     system.move(hidden, path)
 
 
-def _header(uri: str) -> list[str] | None:
-    system, path = _locate(uri)
-    with io.TextIOWrapper(system.open_input_stream(path), "utf-8-sig", errors="replace", newline="") as text:
-        return next(filter(None, csv.reader(text)), None)
-
-
-def read_headers(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the `header` of the CSV file at each `uri`, null if it is empty. The rest of the file is not read."""
-    for batch in files:
-        headers = [_header(uri) for uri in batch["uri"].to_pylist()]
-        yield batch.append_column("header", pa.array(headers, pa.list_(pa.string())))
-
-
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], int, pa.Buffer]]:
     """Cut rows into runs of one `file` and consecutive `position`s: a key, the first position and the joined `text`.
 
@@ -63,26 +48,37 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int],
 
 @dataclass(frozen=True)
 class SegmentStore:
-    """An output folder, given as a URI, and the name of this run's staging folder in it."""
+    """An outgoing folder and a folder `aside` from it on the same file system, both as URIs.
 
-    uri: str
-    staging: str
+    The second holds this run's `staging` folder and the files that are withdrawn from the first.
+    """
 
-    def _open(self) -> fs.FileSystem:
-        system, root = _locate(self.uri)
-        store = fs.SubTreeFileSystem(root, system)
-        store.create_dir(self.staging)
-        return store
+    outgoing: str
+    aside: str
+    staging: str
 
-    def _new_path(self) -> str:
-        return f"{self.staging}/{uuid.uuid4().hex}"
+    def _open(self) -> tuple[fs.FileSystem, str, str]:
+        system, outgoing = _locate(self.outgoing)
+        staging = posixpath.join(_locate(self.aside)[1], self.staging)
+        system.create_dir(staging)
+        return system, outgoing, staging
+
+    def probe(self, _: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take an empty, hidden file the way of an upload, and return the `problem` if that fails."""
+        try:
+            system, outgoing, staging = self._open()
+            system.create_dir(outgoing)
+            system.move(_join(system, staging, "", []), hidden := f"{outgoing}/.{uuid.uuid4().hex}")
+            system.delete_file(hidden)
+        except (OSError, pa.ArrowException) as error:
+            yield pa.record_batch({"problem": [str(error)]})
 
     def write(self, lines: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Stage each unbroken stretch of a file's lines as a segment, and return where the segments are."""
-        store, segments = self._open(), []
+        (system, _, staging), segments = self._open(), []
         for (file, _), runs in groupby(_runs(lines), key=itemgetter(0)):
-            path = self._new_path()
-            with store.open_output_stream(path) as out:
+            path = f"{staging}/{uuid.uuid4().hex}"
+            with system.open_output_stream(path) as out:
                 for _, position, text in runs:
                     out.write(text)
             segments.append({"file": file, "position": position, "path": path})
@@ -90,29 +86,44 @@ class SegmentStore:
             yield pa.RecordBatch.from_pylist(segments)
 
     def publish(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Join each file's `header` and `segments` and move the whole to its `file_name`; pass the rows on."""
-        store = self._open()
+        """Join each file's `header` and `segments` and move the whole to its `file_name`; pass the rows on.
+
+        Other files are withdrawn from its `folder`, unless that is null.
+        """
+        system, outgoing, staging = self._open()
         for batch in files:
             for file in batch.to_pylist():
-                self._archive_others(store, file["folder"], file["file_name"])
+                if folder := file["folder"]:
+                    for other in system.get_file_info(fs.FileSelector(f"{outgoing}/{folder}", allow_not_found=True)):
+                        if other.extension == "csv" and f"{folder}/{other.base_name}" != file["file_name"]:
+                            self._withdraw(system, outgoing, staging, f"{folder}/{other.base_name}")
                 if file["file_name"] is not None:
-                    store.create_dir(file["folder"])
-                    store.move(self._join(store, file["header"] or "", file["segments"]), file["file_name"])
+                    path = f"{outgoing}/{file['file_name']}"
+                    system.create_dir(posixpath.dirname(path))
+                    system.move(_join(system, staging, file["header"] or "", file["segments"]), path)
+            yield batch
+
+    def withdraw(self, files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Take each `file_name` that is still there out of the outgoing folder; pass the rows on."""
+        system, outgoing, staging = self._open()
+        for batch in files:
+            for name in batch["file_name"].to_pylist():
+                if system.get_file_info(f"{outgoing}/{name}").is_file:
+                    self._withdraw(system, outgoing, staging, name)
             yield batch
 
-    def _join(self, store: fs.FileSystem, header: str, segments: list[str]) -> str:
-        whole = self._new_path()
-        with store.open_output_stream(whole) as out:
-            out.write(header.encode())
-            for segment in segments:
-                with store.open_input_stream(segment) as source:
-                    shutil.copyfileobj(source, out)
-        return whole
-
-    def _archive_others(self, store: fs.FileSystem, folder: str, file_name: str | None) -> None:
-        """Keep a batch's earlier file of another name, which may have been sent, out of the outgoing folders."""
-        archive = f"_superseded/{self.staging.removeprefix('_')}/{folder}"
-        for other in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
-            if other.extension == "csv" and other.path != file_name:
-                store.create_dir(archive)
-                store.move(other.path, posixpath.join(archive, other.base_name))
+    def _withdraw(self, system: fs.FileSystem, outgoing: str, staging: str, name: str) -> None:
+        """The file may have been sent, so it is kept, under the name of the run that withdrew it."""
+        kept = posixpath.join(posixpath.dirname(staging), "superseded", self.staging, name)
+        system.create_dir(posixpath.dirname(kept))
+        system.move(f"{outgoing}/{name}", kept)
+
+
+def _join(system: fs.FileSystem, staging: str, header: str, segments: list[str]) -> str:
+    whole = f"{staging}/{uuid.uuid4().hex}"
+    with system.open_output_stream(whole) as out:
+        out.write(header.encode())
+        for segment in segments:
+            with system.open_input_stream(segment) as source:
+                shutil.copyfileobj(source, out)
+    return whole

@@ -168,8 +168,9 @@ def editions(folder, site, name):
     found = []
     for book in read_rows(folder, "workbook_files"):
         if book["file_path"] == f"{site}/{name}.xlsx" and sheet(book["xlsx_bytes"]) is not None:
-            rows = [tuple(cells.get(n, [None])[0] for n in (1, 2, 3, 4)) for _, cells in _header_and_body(book)[1]]
-            found.append(book | {"rows": rows})
+            header, body = _header_and_body(book)
+            rows = [tuple(cells.get(n, [None])[0] for n in (1, 2, 3, 4)) for _, cells in body]
+            found.append(book | {"rows": rows, "header": header, "cells": [cells for _, cells in body]})
     return sorted(found, key=lambda book: (book["received_at"], book["workbook_id"]))
 
 
@@ -188,11 +189,32 @@ def _found(rows, key):
     return [row[1] for row in rows if row[0] == key] or [None]
 
 
-def site_uploads(folder, feed):
-    names = [*(["modality_map"] if feed == "modality" else ["cdm", "dept_map"]), "pat_map", f"xwalk_{feed}"]
+LOOKUPS = {
+    "modality": ["modality_map", "pat_map", "xwalk_modality"],
+    "cdm": ["cdm", "pat_map", "dept_map", "xwalk_cdm"],
+}
+
+
+def _accepted(folder, site, name, feed):
+    return [book for book in editions(folder, site, name) if feed == "cdm" or {1, 2} <= book["header"].keys()]
+
+
+def _agreeing_rows(book, exam):
+    """The rows of a modality mapping whose further columns hold the exam's values."""
+    fields = dict(zip(CHARGE_KEYS + MODIFIER_KEYS, exam[:9] + exam[17:]))
+    keys = {n: re.sub("[^a-z0-9]", "", name.lower()) for n, name in book["header"].items() if n > 2}
+    return [
+        row
+        for row, cells in zip(book["rows"], book["cells"])
+        if all(cells.get(n, [None])[0] == fields[key] for n, key in keys.items() if key in fields)
+    ]
+
+
+def site_uploads(folder, feed, further_columns=False):
+    names = LOOKUPS[feed]
     volumes = Counter()
     for (site, kind, batch_id), file in newest_files(read_rows(folder, "extract_files")).items():
-        books = {name: editions(folder, site, name) for name in names}
+        books = {name: _accepted(folder, site, name, feed) for name in names}
         if not all(books.values()):
             continue
         lookup = {name: found[-1]["rows"] for name, found in books.items()}
@@ -203,7 +225,8 @@ def site_uploads(folder, feed):
         for exam, code in lines_of(file):
             day = "NA/NA/NA" if exam[3] is None else f"{exam[3][5:7]}/{exam[3][8:10]}/{exam[3][:4]}"
             if feed == "modality":
-                placings = [(modality, code) for modality in _found(lookup["modality_map"], exam[5])]
+                rooms = _agreeing_rows(books["modality_map"][-1], exam) if further_columns else lookup["modality_map"]
+                placings = [(modality, code) for modality in _found(rooms, exam[5])]
             else:
                 suffix = "".join(modifier for modifier in exam[17:] if modifier in ("26", "50", "53", "tc"))
                 entries = [entry for entry in set(lookup["cdm"]) if entry[0] == code and entry[3] is not None]
@@ -216,6 +239,26 @@ def site_uploads(folder, feed):
         yield site, batch_id, branch, "P001", "H001", dep_id, day, day, cpt, volume, "0"
 
 
+def site_outcomes(folder, period="JAN2022"):
+    extracts = newest_files(read_rows(folder, "extract_files"))
+    paths = {book["file_path"] for book in read_rows(folder, "workbook_files")}
+    for feed, names in LOOKUPS.items():
+        uploads = list(site_uploads(folder, feed, further_columns=True))
+        for site in (match[1] for path in paths if (match := re.fullmatch(rf"([^/]+)/{names[0]}\.xlsx", path))):
+            failures = []
+            for kind in ("charges", "or"):
+                file = extracts.get((site, kind, period))
+                if not file or judge(file)[1] not in ("ok", "no_records"):
+                    failures.append(("rejected" if file else "missing", f"{site}/{kind}_{period}.csv"))
+            for path in (f"{site}/{name}.xlsx" for name in names if not _accepted(folder, site, name, feed)):
+                failures.append(("rejected" if path in paths else "missing", path))
+            volumes = [row[-2] for row in uploads if row[:2] == (site, period)]
+            if failures or not volumes:
+                yield site, feed, *(failures or [("empty", None)])[0], 0, 0, None
+            else:
+                yield site, feed, "published", None, len(volumes), sum(volumes), f"volumes_{site}_{feed}_{period}.csv"
+
+
 def code_versions(folder):
     for site in {book["file_path"].split("/")[0] for book in read_rows(folder, "workbook_files")}:
         books = editions(folder, site, "cdm")

@@ -173,7 +173,9 @@ def test_modalities_can_be_listed_by_further_fields_of_the_exam(spark, tmp_path)
 
     assert bag(upload.select("dep_id", "volume")) == bag([("D2", 1)])
     with pytest.raises(InputError, match="visit"):
-        ModalityFeed(modality_keys=("visit",), operating_room=None).upload(tables)
+        ModalityFeed(modality_keys=("org", "resource_code", "visit"), operating_room=None).upload(tables)
+    with pytest.raises(InputError, match="also lists org"):
+        ModalityFeed(operating_room=None).upload(tables)
 
 
 def test_the_two_branches_are_never_summed_together(spark):

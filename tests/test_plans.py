@@ -1,6 +1,7 @@
 """The shape of the physical plans, on which behaviour at scale rests."""
 
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from chargetally import workspace
 from chargetally.operators.lookups import among
 from chargetally.operators.rows import stack
-from chargetally.plans import duplicates, estimates, reports
+from chargetally.plans import duplicates, estimates, line_counts, reports
 from chargetally.plans.feeds import ALL_FEEDS, CHARGE_MASTER, uploads
+from chargetally.plans.reconciliation import reconciliation
 from chargetally.schemas import BATCH
 from chargetally.sources import deliveries
 from chargetally.sources.inputs import Inputs
@@ -54,6 +56,18 @@ def test_a_choice_of_batches_reaches_the_scans_of_the_extract(spark, inputs, exp
     assert others.count("Not(EqualTo(batch_id,JAN2022))") == 1
 
 
+def test_all_feeds_and_their_reconciliation_share_one_scan_of_the_extract(inputs, explain, monkeypatch):
+    stored = []
+    monkeypatch.setattr(line_counts, "materialize", lambda rows: stored.append(rows) or workspace.materialize(rows))
+
+    balanced = reconciliation(inputs)
+
+    assert [operators(explain(rows), "Scan") for rows in stored] == [1]
+    assert "charge_1" not in explain(balanced)
+    shared = line_counts.uploads_from_counts(line_counts.count_lines(inputs, ALL_FEEDS), inputs, ALL_FEEDS)
+    assert bag(shared) == bag(uploads(inputs))
+
+
 def test_lookups_too_large_to_broadcast_give_the_same_upload(inputs, explain, configure):
     expected = bag(CHARGE_MASTER.upload(inputs))
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -99,3 +113,10 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, con
     stored = workspace.materialize(spark.range(3))
 
     assert stored.count() == 3 and all(str(tmp_path) in file for file in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+
+    with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -1,13 +1,17 @@
 """Publishing again, publishing after a stop, and what is withheld."""
 
+from dataclasses import replace
+
 import pytest
 
 from chargetally.jobs import publish
-from chargetally.jobs.publish import Destination, backfill, close_month, run_feeds
-from chargetally.plans.feeds import DIRECT, PREFIXED, DirectFeed
+from chargetally.jobs.publish import Destination, backfill, close_month, export_batches, run_feeds
+from chargetally.plans.feeds import DIRECT, PREFIXED, DirectFeed, file_formats
 from chargetally.schemas import InputError
 from chargetally.sinks.history import History
+from chargetally.sources.inputs import Inputs
 from tests.builders import bag, exam, files_in, frame, upload_row
+from tests.odd_tables import CHARGE_HEADER
 
 VAN = DirectFeed(name="van")
 
@@ -53,11 +57,11 @@ def test_a_rerun_replaces_only_its_batches_and_leaves_no_stale_file(spark, to, c
         [("direct", "JAN2022", "200"), ("direct", "FEB2022", "300"), ("direct", "MAR2022", "100")]
     )
     files = files_in(to.uploads)
-    assert sorted(name for name in files if not name.startswith("_superseded/")) == [
+    assert sorted(files) == [
         "feed=direct/batch_id=JAN2022/direct_05JAN2022 to 05JAN2022.csv",
         "feed=direct/batch_id=MAR2022/direct_03JAN2022 to 03JAN2022.csv",
     ]
-    assert len(files) == 4
+    assert len(files_in(to.aside)) == 2
     assert bag(published.files.where("file_name IS NULL").select("batch_id", "bad_dates")) == bag([("FEB2022", 1)])
     assert "no file for 1 batches" in caplog.text
     assert not any("0007" in text or "MADE" in text for text in [*files.values(), caplog.text])
@@ -89,13 +93,14 @@ def test_a_close_that_stopped_is_finished_by_running_it_again(spark, to, monkeyp
     assert published.empty_feeds == ("van",)
 
 
-def test_a_restarted_backfill_publishes_only_unfinished_batches(spark, to, monkeypatch):
+@pytest.mark.parametrize("months_per_pass", [1, None])
+def test_a_restarted_backfill_publishes_only_unfinished_batches(spark, to, monkeypatch, months_per_pass):
     def months(code):
         return extract(spark, exam(code, batch_id="APR2022"), exam(code, code, batch_id="MAY2022", exam_date=None))
 
     stop_before_files(monkeypatch, passes=1)
     with pytest.raises(Stop):
-        backfill(months("before"), to, [DIRECT], months_per_pass=1)
+        backfill(months("before"), to, [DIRECT], months_per_pass=months_per_pass)
     manifest = backfill(months("after"), to, [DIRECT])
 
     expected = bag([("direct", "APR2022", 1, 1, 0, 0, True), ("direct", "MAY2022", 1, 2, 0, 0, False)])
@@ -122,3 +127,59 @@ def test_feeds_may_not_share_an_extract_that_does_not_say_whose_rows_it_holds(sp
 
     with pytest.raises(InputError, match="no feed column"):
         run_feeds({"charge_detail": unlabelled}, [DIRECT, VAN], to)
+
+
+@pytest.mark.parametrize("stem", [None, "volumes"])
+def test_an_export_leaves_the_outgoing_folder_as_a_first_one_would(spark, tmp_path, stem):
+    again, fresh = (Destination.under(f"{tmp_path}/{name}", stem=stem) for name in ("again", "fresh"))
+    earlier = [upload_row(), upload_row(batch_id="FEB2022"), upload_row(feed="closed")]
+    history = frame(spark, "upload_history", [upload_row(day="01/05/2022")])
+    export_batches(frame(spark, "upload_history", earlier), file_formats(), again)
+
+    export_batches(history, file_formats(), again, batch_id="JAN2022")
+    assert len(files_in(again.uploads)) == 3
+    export_batches(history, file_formats(), again, feed="direct")
+    assert len(files_in(again.uploads)) == 2
+    for to in (again, fresh):
+        export_batches(history, file_formats(), to)
+
+    name = "volumes_direct_JAN2022" if stem else "feed=direct/batch_id=JAN2022/direct"
+    assert files_in(again.uploads) == files_in(fresh.uploads)
+    assert list(files_in(again.uploads)) == [f"{name}_05JAN2022 to 05JAN2022.csv"]
+    assert len(files_in(again.aside)) == 3
+
+
+def record(name="DOE JANE", last_modifier=""):
+    """A record of a made-up patient."""
+    return f"7654321,{name},A1,2022-01-03,RM,CT1,I,ED,10,100,,,,,,,,,,,{last_modifier}"
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+@pytest.mark.parametrize(
+    "damaged",
+    [
+        [record(last_modifier='"26'), record(), record()],
+        [record('"A'), record(), record(), record('"B"'), record()],
+        [record(), record("DOE, JANE")],
+    ],
+    ids=["unclosed", "closed_by_another", "too_long"],
+)
+def test_a_damaged_extract_is_refused_by_name_before_anything_is_written(spark, to, tmp_path, damaged, multi_line):
+    (tmp_path / "van_JAN2022.csv").write_text("\n".join([CHARGE_HEADER, *damaged]))
+    inputs = Inputs(spark, {"charge_detail": f"{tmp_path}/*.csv"}, multi_line=multi_line)
+
+    with pytest.raises(Exception, match="van_JAN2022.csv has") as refusal:
+        close_month(inputs, "JAN2022", to, [DIRECT], frame(spark, "upload_history", [upload_row()]))
+
+    assert "7654321" not in str(refusal.value) and "JANE" not in str(refusal.value)
+    assert not (tmp_path / "out").exists()
+
+
+def test_an_outgoing_folder_out_of_reach_leaves_no_history(spark, to, tmp_path):
+    (tmp_path / "taken").write_text("a file, not a folder")
+    to, earlier = replace(to, uploads=f"{tmp_path}/taken"), frame(spark, "upload_history", [upload_row()])
+
+    with pytest.raises(InputError, match="executors cannot write"):
+        close_month(extract(spark, exam("100")), "JAN2022", to, [DIRECT], earlier)
+
+    assert not (tmp_path / "out").exists()

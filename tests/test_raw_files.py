@@ -7,8 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from chargetally.jobs import intake
+from chargetally.jobs.editions import merge_editions
 from chargetally.jobs.publish import Destination
-from chargetally.jobs.sites import merge_editions, run_sites
+from chargetally.jobs.sites import run_sites
 from chargetally.plans.feeds import MODALITY
 from chargetally.queries import sites, streams
 from chargetally.schemas import OR_EXAMS
@@ -29,6 +30,7 @@ BY_HAND = {
     sites.ingest_workbooks_typed: lambda folder: by_hand.typed_rows(read_rows(folder, "workbook_files")),
     sites.site_folders_feed_modality: lambda folder: by_hand.site_uploads(folder, "modality"),
     sites.site_folders_feed_cdm: lambda folder: by_hand.site_uploads(folder, "cdm"),
+    sites.site_month_close: by_hand.site_outcomes,
     sites.charge_master_versions: by_hand.code_versions,
     sites.translate_as_of_delivery: by_hand.volumes_as_of_delivery,
     streams.stream_file_intake: lambda folder: by_hand.standing_counts(read_rows(folder, "extract_files")),
@@ -165,11 +167,12 @@ def test_editions_may_be_merged_late_and_twice(spark, odd_tables, tmp_path):
 def test_running_one_site_again_leaves_the_others_alone(spark, tmp_path):
     lookups = {
         "modality_map": workbook(["Resource", "Modality"], ["CT1", "CT"]),
-        "pat_map": workbook(["Code"], ["I"]),
+        "pat_map": workbook(["Code", "IP or OP"], ["I"]),
         "xwalk_modality": workbook(["Identifier", "DepID"], ["RM-CT-NA", "M1"]),
     }
     named = [(f"{site}/{name}.xlsx", content) for site in "ab" for name, content in lookups.items()]
     named += [("c/modality_map.xlsx", lookups["modality_map"]), ("d/pat_map.xlsx", workbook(["Code", "IP or OP"]))]
+    named += [(f"{site}/pat_map.xlsx", workbook(["Code"], ["I", "IP"])) for site in "ab"]
     delivered = [(n, path, NIGHT, content) for n, (path, content) in enumerate(named)]
     workbook_files = frame(spark, "workbook_files", delivered)
     to = Destination.under(str(tmp_path))
@@ -195,7 +198,7 @@ def test_running_one_site_again_leaves_the_others_alone(spark, tmp_path):
             ("a/or_JAN2022.csv", "empty"),
             ("a/pat_map.xlsx", "missing_columns"),
             ("b/pat_map.xlsx", "missing_columns"),
-            ("c/pat_map.xlsx", "no_readable_edition"),
-            ("c/xwalk_modality.xlsx", "no_readable_edition"),
+            ("c/pat_map.xlsx", "no_usable_edition"),
+            ("c/xwalk_modality.xlsx", "no_usable_edition"),
         ]
     )
