@@ -11,6 +11,7 @@ from chargetally.plans.extracts import exclusions, line_table
 from chargetally.plans.feeds import ALL_FEEDS, Feed
 from chargetally.schemas import BATCH
 from chargetally.sinks.tables import StoredTable, save_snapshot
+from chargetally.workspace import materialize
 
 EXAM_TYPES = {
     "feed": "string",
@@ -29,9 +30,10 @@ SKETCH_TYPES = {"feed": "string", "batch_id": "string", "exams": "bigint", "sket
 def store_charge_lines(exams: DataFrame, folder: str) -> DataFrame:
     """Replace the given batches in the stored table of charge lines, and return that table.
 
-    Extracts arrive batch by batch, so the lines are written from where they are read, without a shuffle.
+    The exams are rebalanced by batch before they become lines, so however mixed they arrive, a small
+    batch gets one file and a large one is shared among tasks.
     """
-    lines = line_table(exams)
+    lines = line_table(exams.hint("rebalance", *BATCH))
     table = StoredTable(exams.sparkSession, f"{folder}/charge_lines", dict(lines.dtypes), BATCH)
     table.replace(lines, clustered=True)
     return table.read()
@@ -56,8 +58,10 @@ def upsert_exams(exams: DataFrame, folder: str) -> DataFrame:
     save_snapshot(versions.where("acc IS NULL OR acc = ''").drop("first_received"), f"{folder}/rows_without_acc")
 
     table.recover()
-    arrived = latest_versions(versions.where("acc != ''"))
-    arrived = arrived.join(table.read().select("feed", "acc", "home_batch"), ["feed", "acc"], "left")
+    # Stored, a small delivery is known to be small, and the table's keys are sifted where they lie.
+    arrived = materialize(latest_versions(versions.where("acc != ''")))
+    homes = table.read().select("feed", "acc", "home_batch").join(arrived, ["feed", "acc"], "left_semi")
+    arrived = arrived.join(homes, ["feed", "acc"], "left")
     table.merge(
         arrived.withColumn("home_batch", F.coalesce("home_batch", "batch_id")),
         lambda stored, new: latest_versions(stored.unionByName(new), ["feed", "acc", "home_batch"]),

@@ -15,9 +15,11 @@ from chargetally.session import side_by_side
 from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, save_snapshot
 from chargetally.sources.upload_files import read_upload_files
+from chargetally.workspace import materialize
 
 _DAILY_KEY = ("feed", "dep_id", "service_day", "cpt")
 _DAILY_PARTITION = ("feed", "service_year")
+_REACH_TYPES = {"feed": "string", "batch_id": "string", "service_year": "int"}
 DAILY_TYPES = {
     "feed": "string",
     "dep_id": "string",
@@ -74,10 +76,11 @@ def consolidate(batches: DataFrame, folder: str) -> DataFrame:
     """Merge whole batches of history rows into the stored daily volumes, and return those.
 
     Every day and code remembers each batch's share in it, and a batch that comes again replaces its
-    shares. So batches may be merged in any order, twice or restated. Rows without a readable day
-    go to a quarantine.
+    shares. So batches may be merged in any order, twice or restated. A small table records the years
+    that each batch has reached, and only those are read. Rows without a readable day go to a quarantine.
     """
     daily = StoredTable(batches.sparkSession, f"{folder}/daily_volumes", DAILY_TYPES, _DAILY_PARTITION)
+    reach = StoredTable(batches.sparkSession, f"{folder}/batch_years", _REACH_TYPES, ("feed",))
     dated = batches.withColumn("service_day", F.coalesce(upload_day("start_date"), iso_day(F.col("start_date"))))
     is_merged, _ = side_by_side(
         batches.sparkSession,
@@ -87,12 +90,15 @@ def consolidate(batches: DataFrame, folder: str) -> DataFrame:
     shares = dated.groupBy(*_DAILY_KEY, F.year("service_day").alias("service_year"), "batch_id").agg(
         F.sum("volume").alias("volume"), F.count("service_day").alias("source_rows")
     )
+    shares = materialize(shares.where("source_rows > 0"))
 
     daily.recover()
     # Empty shares reach the partitions that a restated batch has left, and keep a row there to rewrite.
-    withdrawn = _shares(daily.read()).where(is_merged).withColumns({"volume": F.lit(0), "source_rows": F.lit(0)})
+    reached_before = daily.partitions_of(reach.read().where(is_merged))
+    withdrawn = _shares(reached_before).where(is_merged).withColumns({"volume": F.lit(0), "source_rows": F.lit(0)})
+    reach.append(shares.select(*_REACH_TYPES).distinct().subtract(reach.read()))
     daily.merge(
-        shares.where("source_rows > 0").unionByName(withdrawn),
+        shares.unionByName(withdrawn),
         lambda stored, new: _add_up(_shares(stored).where(~is_merged).unionByName(new)),
     )
     return daily.read().where("batches > 0").drop("shares", "service_year")

@@ -100,42 +100,48 @@ class OperatingRoomMatches(StreamJob):
 class ResourceSpells(StreamJob):
     """Keeps the unbroken spells in which each room or machine reports exams, the open ones included.
 
-    The stored spells are the only state, so a late row can still lengthen a spell or join two.
+    The stored spells are the only state, so a late row can still lengthen a spell or join two. They are
+    stored in parts, one for each calendar quarter that they reach into, and a micro-batch merges only
+    the quarters of its own rows. Parts are joined when the result is read.
     """
 
     def __init__(self, spark: SparkSession, folder: str, pause_hours: int = 72):
         super().__init__(spark, folder)
         self.hours = pause_hours
-        self.spells = self.table("spells", _SPELL_TYPES, "feed")
+        self.spells = self.table("spells", {**_SPELL_TYPES, "quarter": "string"}, "quarter")
 
     def plan(self, tables: Tables) -> DataFrame:
         exams = tables["charge_detail"].select("feed", trim("resource_code").alias("resource_code"), "received_at")
         return exams.where("resource_code != ''")
 
-    def _join_spells(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*_RESOURCE).orderBy("first_received")
+    def _joined(self, parts: DataFrame, *by: str) -> DataFrame:
+        in_order = Window.partitionBy(*by).orderBy("first_received")
         reached = F.max("last_received").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         paused = F.col("first_received") > reached + F.expr(f"INTERVAL {self.hours} HOURS")
         return (
-            stored.unionByName(arrived)
-            .withColumn("paused", paused)
+            parts.withColumn("paused", paused)
             .withColumn("spell", F.count_if("paused").over(in_order))
-            .groupBy(*_RESOURCE, "spell")
+            .groupBy(*by, "spell")
             .agg(
                 F.min("first_received").alias("first_received"),
                 F.max("last_received").alias("last_received"),
                 F.sum("exams").alias("exams"),
             )
+            .drop("spell")
         )
 
+    def _merged(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return self._joined(stored.unionByName(arrived), *_RESOURCE, "quarter")
+
     def store(self, rows: DataFrame, epoch: int) -> None:
         # Rows within one slot of the longest pause are of one spell, so a busy machine shrinks to its slots.
-        slots = rows.groupBy(*_RESOURCE, time_slot(F.col("received_at"), self.hours)).agg(
+        quarter = F.expr("concat(year(received_at), 'Q', quarter(received_at)) AS quarter")
+        slots = rows.groupBy(*_RESOURCE, quarter, time_slot(F.col("received_at"), self.hours)).agg(
             F.min("received_at").alias("first_received"),
             F.max("received_at").alias("last_received"),
             F.count("*").alias("exams"),
         )
-        self.spells.merge(slots.select(*_SPELL_TYPES), self._join_spells, change_id=f"epoch-{epoch}")
+        self.spells.merge(slots.select(*self.spells.types), self._merged, change_id=f"epoch-{epoch}")
 
     def result(self) -> DataFrame:
-        return self.spells.read()
+        return self._joined(self.spells.read(), *_RESOURCE)

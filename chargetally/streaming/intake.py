@@ -8,12 +8,13 @@ from chargetally.operators.lines import trim_fields
 from chargetally.operators.rows import spread
 from chargetally.plans.feeds import Tables
 from chargetally.schemas import SLOTS
+from chargetally.sinks.tables import DEFAULT_BUCKETS, bucket_of
 from chargetally.sources import deliveries
 from chargetally.streaming.job import StreamJob
 from chargetally.workspace import cached
 
 _FILE_TYPES = {"site": "string", "batch_id": "string", "file_id": "bigint", "received_at": "timestamp_ntz"}
-_COUNT_TYPES = {**_FILE_TYPES, "charge_code": "string", "charge_lines": "bigint"}
+_COUNT_TYPES = {**_FILE_TYPES, "charge_code": "string", "charge_lines": "bigint", "bucket": "int"}
 _QUARANTINE_TYPES = {
     "file_id": "bigint",
     "file_path": "string",
@@ -33,14 +34,16 @@ class FileIntake(StreamJob):
     """Keeps the lines per code of each site's newest accepted file for a month.
 
     A rejected file goes to the quarantine and replaces nothing. Every accepted file has a row with
-    a null code, through which even a file without charges replaces the older ones.
+    a null code, through which even a file without charges replaces the older ones. Sites are hashed
+    into `buckets`, and a file rewrites its month in one of them.
     """
 
     stream_names = ("extract_files",)
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         super().__init__(spark, folder)
-        self.counts = self.table("counts", _COUNT_TYPES, "batch_id")
+        self.bucket = bucket_of("site", buckets=buckets)
+        self.counts = self.table("counts", _COUNT_TYPES, "batch_id", "bucket")
         self.quarantine = self.table("quarantine", _QUARANTINE_TYPES, "epoch")
 
     def plan(self, tables: Tables) -> DataFrame:
@@ -52,7 +55,7 @@ class FileIntake(StreamJob):
             accepted = trim_fields(scanned.where("reason IS NULL"))
             lines = accepted.select(*_FILE_TYPES, F.explode_outer(filled(*SLOTS)).alias("charge_code"))
             counts = lines.groupBy(*lines.columns).agg(F.count("charge_code").alias("charge_lines"))
-            self.counts.merge(counts, _keep_newest)
+            self.counts.merge(counts.withColumn("bucket", self.bucket), _keep_newest)
 
     def result(self) -> DataFrame:
         counts = self.counts.read().where("charge_code IS NOT NULL")

@@ -14,6 +14,7 @@ from chargetally.operators.lines import clean_exams
 from chargetally.operators.lookups import look_up
 from chargetally.plans.feeds import Tables
 from chargetally.schemas import EXTRACT_FIELDS, PATIENT_FIELDS, SLOTS
+from chargetally.sinks.tables import bucket_of
 from chargetally.streaming.job import StreamJob
 from chargetally.workspace import cached
 
@@ -28,6 +29,7 @@ _ROW_TYPES = {
 _VOLUME_KEY_TYPES = {"feed": "string", "service_day": "date", "charge_code": "string"}
 _VERSION_TYPES = {**_VOLUME_KEY_TYPES, "acc": "string", "received_at": "timestamp_ntz"}
 _EXAM = ("feed", "acc")
+_SERVICE_MONTH = "coalesce(left(string(service_day), 7), 'none') AS service_month"
 
 
 class UniqueRows(StreamJob):
@@ -41,14 +43,14 @@ class UniqueRows(StreamJob):
         self.kept = self.table("kept_rows", {**_ROW_TYPES, "epoch": "bigint"}, "service_month", "epoch")
 
     def plan(self, tables: Tables) -> DataFrame:
-        month = F.expr("coalesce(left(string(service_day), 7), 'none')")
-        return clean_exams(tables["charge_detail"]).withColumn("service_month", month)
+        return clean_exams(tables["charge_detail"]).selectExpr("*", _SERVICE_MONTH)
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        earlier = self.kept.partitions_of(rows, ["service_month"]).where(F.col("epoch") < epoch)
         arrived = rows.withColumns({"fingerprint": fingerprint(), "charge_lines": line_count()}).select(*_ROW_TYPES)
-        new = arrived.distinct().join(earlier, ["feed", "fingerprint"], "left_anti")
-        self.kept.replace(new.withColumn("epoch", F.lit(epoch)), clustered=True)
+        with cached(arrived.distinct()) as arrived:
+            earlier = self.kept.partitions_of(arrived, ["service_month"]).where(F.col("epoch") < epoch)
+            new = arrived.join(earlier, ["feed", "fingerprint"], "left_anti").hint("rebalance", "service_month")
+            self.kept.replace(new.withColumn("epoch", F.lit(epoch)), clustered=True)
 
     def result(self) -> DataFrame:
         days = self.kept.read().groupBy("feed", "service_day")
@@ -56,21 +58,26 @@ class UniqueRows(StreamJob):
 
 
 def _add_volumes(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return stored.unionByName(changes).groupBy(*_VOLUME_KEY_TYPES, "service_year").agg(F.sum("volume").alias("volume"))
+    by_key = stored.unionByName(changes).groupBy(*_VOLUME_KEY_TYPES, "service_month")
+    return by_key.agg(F.sum("volume").alias("volume"))
 
 
 class CorrectedVolumes(StreamJob):
     """Keeps net daily volumes in which an exam's latest version takes back the earlier ones.
 
     The table `changes` gets every epoch's signed volumes per exam. Summed, it also tells which
-    version of an exam stands; a version without charges is entered under a null code for that.
+    version of an exam stands; a version without charges is entered under a null code for that. It is
+    only ever added to, and spread over `buckets` in which neighbouring accession numbers stay together.
+    A micro-batch reads the buckets of its own exams, and rewrites the net volumes of its own months.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
         super().__init__(spark, folder)
-        self.changes = self.table("changes", {**_VERSION_TYPES, "volume": "bigint", "epoch": "bigint"}, "epoch")
-        net_types = {**_VOLUME_KEY_TYPES, "volume": "bigint", "service_year": "int"}
-        self.net = self.table("net_volumes", net_types, "service_year")
+        self.bucket = bucket_of(F.expr("left(acc, length(acc) - 3)"), buckets=buckets)
+        change_types = {**_VERSION_TYPES, "volume": "bigint", "bucket": "int", "epoch": "bigint"}
+        self.changes = self.table("changes", change_types, "bucket", "epoch")
+        net_types = {**_VOLUME_KEY_TYPES, "volume": "bigint", "service_month": "string"}
+        self.net = self.table("net_volumes", net_types, "service_month")
 
     def plan(self, tables: Tables) -> DataFrame:
         # Rows without an accession number form one version that nothing supersedes.
@@ -83,8 +90,11 @@ class CorrectedVolumes(StreamJob):
             F.explode_outer(filled(*SLOTS)).alias("charge_code"),
         )
 
+    def _logged_near(self, arrived: DataFrame) -> DataFrame:
+        return self.changes.partitions_of(arrived.withColumn("bucket", self.bucket), ["bucket"])
+
     def _signed_changes(self, arrived: DataFrame, epoch: int) -> DataFrame:
-        earlier = self.changes.read().where(f"epoch < {epoch} AND acc IS NOT NULL")
+        earlier = self._logged_near(arrived).where(f"epoch < {epoch} AND acc IS NOT NULL")
         earlier = look_up(earlier, arrived.select(*_EXAM).distinct(), _EXAM, how="left_semi")
         standing = earlier.groupBy(*_VERSION_TYPES).agg(F.sum("volume").alias("counted")).where("counted > 0")
         versions = arrived.unionByName(standing, allowMissingColumns=True)
@@ -94,10 +104,11 @@ class CorrectedVolumes(StreamJob):
 
     def store(self, rows: DataFrame, epoch: int) -> None:
         with cached(rows.groupBy(*_VERSION_TYPES).agg(F.count("*").alias("arrived"))) as arrived:
-            self.changes.replace(self._signed_changes(arrived, epoch).withColumn("epoch", F.lit(epoch)), clustered=True)
-        changes = self.changes.read().where((F.col("epoch") == epoch) & F.isnotnull("charge_code"))
-        changes = changes.selectExpr(*_VOLUME_KEY_TYPES, "volume", "zeroifnull(year(service_day)) AS service_year")
+            signed = self._signed_changes(arrived, epoch).withColumns({"bucket": self.bucket, "epoch": F.lit(epoch)})
+            self.changes.replace(signed.hint("rebalance", "bucket"), clustered=True)
+            changes = self._logged_near(arrived).where((F.col("epoch") == epoch) & F.isnotnull("charge_code"))
+        changes = changes.selectExpr(*_VOLUME_KEY_TYPES, "volume", _SERVICE_MONTH)
         self.net.merge(changes, _add_volumes, change_id=f"epoch-{epoch}")
 
     def result(self) -> DataFrame:
-        return self.net.read().where("volume > 0").drop("service_year")
+        return self.net.read().where("volume > 0").drop("service_month")
