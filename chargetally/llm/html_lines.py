@@ -70,15 +70,19 @@ class Line:
 
 
 class StrippedPage(HTMLParser):
-    """A page's shown `lines` and the block `elements` that hold them, inner ones first. Tags need not be balanced."""
+    """A page's `title`, its shown `lines` and the block `elements` that hold them, inner ones first.
+
+    Tags need not be balanced.
+    """
 
     def __init__(self, html: str):
         super().__init__()
+        self.title = ""
         self.lines: list[Line] = []
         self.elements: list[Element] = []
         self._open, self._open_tags, self._unshown, self._in_link = [Element("body", None, 0)], Counter(), 0, False
         self._pieces, self._links, self._linked, self._unlinked = [], 0, 0, 0
-        self.feed(html.removeprefix("﻿").replace("<![", "<! ["))
+        self.feed(html.removeprefix("\ufeff").replace("<![", "<! ["))
         self.close()
         self._end_line()
         while self._open:
@@ -112,6 +116,8 @@ class StrippedPage(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if self._unshown:
+            if self._open[-1].tag == "title" and not self.title:
+                self.title = " ".join(data.split())
             return
         self._pieces.append(data)
         if self._in_link:

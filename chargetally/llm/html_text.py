@@ -60,7 +60,7 @@ class _Layout:
     """The length of each of a page's lines, zero for furniture and menus, and the box in which it stands."""
 
     def __init__(self, page: StrippedPage):
-        self.lines, self.elements = page.lines, page.elements
+        self.lines, self.elements, self._title = page.lines, page.elements, page.title
         self._set_lengths([0 if _is_menu(line) else max(1, line.unlinked) for line in self.lines])
         self._box, banned, only_headings = {}, set(), set()
         for element in reversed(self.elements):
@@ -79,14 +79,17 @@ class _Layout:
 
     def _set_lengths(self, lengths: list[int]) -> None:
         self.lengths, self._reached = lengths, [0, *accumulate(lengths)]
-        is_headline = (length > 0 and line.element.tag == "h1" for line, length in zip(self.lines, lengths))
-        self._headlines = [0, *accumulate(is_headline)]
+        headings = [(n, line) for n, line in enumerate(self.lines) if lengths[n] and line.element.tag in HEADINGS]
+        # The headline is the heading that makes up most of the page's title. Failing that, any h1 may be.
+        self._titled = {n for n, line in headings if 2 * len(line.text) > len(self._title) and line.text in self._title}
+        headlines = self._titled or {n for n, line in headings if line.element.tag == "h1"}
+        self._headlines = [0, *accumulate(n in headlines for n in range(len(lengths)))]
 
     def length_of(self, element: Element) -> int:
         return self._reached[element.stop] - self._reached[element.first]
 
     def has_headline(self, first: int, stop: int) -> bool:
-        return self._headlines[stop] > self._headlines[max(first, 0)]
+        return self._headlines[stop] > self._headlines[first]
 
     def _wraps_article(self, element: Element) -> bool:
         """Some pages stand wholly inside a form, an unclosed header or a box named for the sidebar beside it."""
@@ -118,27 +121,51 @@ class _Layout:
                 series.append((number, self.lengths[number]))
         return series
 
-    def frame(self, surges: list[Stretch], scope: Element, window: int) -> Element:
-        """The box with the most running text, widened to its headline and to the other sections of its kind."""
-        lengths = Counter()
+    def _is_headed(self, stretch: Stretch, before: Stretch | None) -> bool:
+        """Whether the stretch holds the headline or comes right after it."""
+        follows = before is not None and self.has_headline(before.stop - 1, before.stop)
+        return follows or self.has_headline(stretch.first, stretch.stop)
+
+    def _frame(self, box: Element, scope: Element, window: int, surge: int) -> Element:
+        """Widen the box of the running text to its headline and its other sections, or a mere head to its text."""
+        kinds = Counter((element.parent, element.tag, element.label) for element in self.elements)
+        while box is not scope and (parent := box.parent):
+            if self.has_headline(box.first, box.stop):
+                is_brief = self.length_of(box) - self.lengths[box.first] < surge
+                is_part = is_brief and parent.first == box.first and parent.tag != "body"
+            else:
+                above = max(parent.first, box.first - window)
+                is_part = (
+                    self.length_of(parent) == self.length_of(box)
+                    or ((box.tag == "section" or box.label) and kinds[parent, box.tag, box.label] > 1)
+                    or (self.has_headline(above, box.first) and not any(map(_is_menu, self.lines[above : box.first])))
+                )
+            if not is_part:
+                break
+            box = parent
+        return box
+
+    def surge_and_dive(self, found: list[Stretch], scope: Element, window: int, surge: int) -> tuple[int, int]:
+        """The article's first line and the one after its last, where the page does not mark them.
+
+        Of the stretches that surge, those count that share a frame with the most text under a headline.
+        """
+        headed = {stretch for stretch, before in zip(found, [None, *found]) if self._is_headed(stretch, before)}
+        threshold = min(surge, max(stretch.peak for stretch in found))
+        surges = [stretch for stretch in found if stretch.peak >= threshold or stretch in headed]
+        lengths, headed_boxes = Counter(), {self.box_of(stretch.first) for stretch in headed}
         for stretch in surges:
             lengths[self.box_of(stretch.first)] += stretch.length
-        kinds = Counter((element.parent, element.tag, element.label) for element in self.elements)
 
-        def score(box: Element) -> int:
-            is_headed = self.has_headline(box.first - window, min(box.first + window, box.stop))
-            return lengths[box] * (_HEADLINE_BONUS if is_headed else 1)
-
-        frame = max(lengths, key=score)
-        while frame is not scope and frame.parent and not self.has_headline(frame.first, frame.stop):
-            parent = frame.parent
-            is_section = (frame.tag == "section" or frame.label) and kinds[parent, frame.tag, frame.label] > 1
-            follows_headline = self.has_headline(max(parent.first, frame.first - window), frame.first)
-            has_menu = any(_is_menu(line) for line in self.lines[max(parent.first, frame.first - window) : frame.first])
-            if not (is_section or self.length_of(parent) == self.length_of(frame) or follows_headline and not has_menu):
-                break
-            frame = parent
-        return frame
+        def score(box: Element) -> tuple[bool, int]:
+            is_headed = box in headed_boxes
+            return is_headed and bool(self._titled), lengths[box] * (_HEADLINE_BONUS if is_headed else 1)
+
+        frame = self._frame(max(lengths, key=score), scope, window, surge)
+        sections = [stretch for stretch in found if self.box_of(stretch.first).tag == "section"]
+        inside = sorted(stretch for stretch in surges + sections if frame.first <= stretch.first < frame.stop)
+        opening = range(inside[0].first, inside[0].stop)
+        return next((line for line in opening if self.has_headline(line, line + 1)), opening[0]), inside[-1].stop
 
 
 def main_text(html: str, window: int = 3, surge: int = 80) -> str:
@@ -151,16 +178,10 @@ def main_text(html: str, window: int = 3, surge: int = 80) -> str:
     found = list(stretches(layout.distribution(scope, window), window))
     if not found:
         return ""
-    # Inside a marked article any text is a surge. Elsewhere it must stand out, and lie in the article's frame.
-    if scope.tag != "article":
-        threshold = min(surge, max(stretch.peak for stretch in found))
-        found = [s for s in found if s.peak >= threshold or layout.has_headline(s.first, s.stop)]
-        frame = layout.frame(found, scope, window)
-        found = [stretch for stretch in found if frame.first <= stretch.first < frame.stop]
-    kept = [number for number in range(found[0].first, found[-1].stop) if layout.lengths[number]]
-    if scope.tag != "article" and layout.has_headline(found[0].first, found[0].stop):
-        kept = kept[next(place for place, number in enumerate(kept) if layout.has_headline(number, number + 1)) :]
-    return "\n".join(page.lines[number].text for number in kept)
+    # Inside a marked article any text is a surge.
+    is_marked = scope.tag == "article"
+    first, stop = (found[0].first, found[-1].stop) if is_marked else layout.surge_and_dive(found, scope, window, surge)
+    return "\n".join(page.lines[number].text for number in range(first, stop) if layout.lengths[number])
 
 
 def extract_main_text(pages: DataFrame, window: int = 3, surge: int = 80) -> DataFrame:

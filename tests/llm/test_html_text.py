@@ -48,6 +48,20 @@ def test_only_the_article_is_kept(layout):
     assert main_text(f"{head}<body class=sidebar><!-- <p>note</p> -->{LAYOUTS[layout]}").split("\n") == BLOCKS
 
 
+def test_the_title_tells_a_short_article_from_long_comments_and_from_the_sites_name():
+    comments = "".join(f"<p>{prose(n, 200)}</p>" for n in range(9))
+    page = f"""<title>Brief news | Site</title><div><h1>Site</h1><p>{NOISE}</p></div>
+        <div><h2>Brief news</h2><p>It rained.</p><section><p>And then?</p></section></div><div>{comments}</div>"""
+
+    assert main_text(page) == "Brief news\nIt rained.\nAnd then?"
+
+
+def test_a_head_with_a_byline_is_not_taken_for_the_whole_article():
+    page = f"<title>{TITLE}</title>{LINKS}<div><div>{HEADLINE}<p>By someone</p></div><div>{BODY}</div></div><p>{NOISE}"
+
+    assert main_text(page).split("\n") == [BLOCKS[0], "By someone", *BLOCKS[1:]]
+
+
 def test_references_are_decoded_once_and_inline_markup_splits_nothing():
     page = """<article><p title="a>b"> caf&eacute;\n\t&#8364;&#x1D11E; &amp;lt; un<em>broken</em>
         <a href=x>link</a><span hidden>unseen <span>too</span> this</span> 1 < 2</p><ul><li>one<li>|</ul></article>"""
