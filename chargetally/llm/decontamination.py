@@ -102,7 +102,8 @@ class InvertedIndex:
             alive = pivot[owner] < self._end
             leading = np.flatnonzero(alive & (entry <= pivot[owner]))
             block, block_end = self._seek(self._block_last, term[leading], pivot[owner[leading]])
-            promising = np.bincount(owner[leading], self._block_max[block] * (block_end < self._end), len(heads)) >= needed
+            block_maxima = self._block_max[block] * (block_end < self._end)
+            promising = np.bincount(owner[leading], block_maxima, len(heads)) >= needed
 
             aligned = promising & (entry[heads] == pivot)
             score = np.bincount(owner[leading], self.impact[posting[leading]], len(heads))

@@ -151,8 +151,8 @@ class RepeatIndex:
 def _shards(docs: DataFrame, min_bytes: int, shard_bytes: int, block_bytes: int) -> DataFrame:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
-    anchor_bytes = max(1, min_bytes * 3 // 5)
-    sieve = Sieve(Bytes, min_bytes, anchor_bytes, within_documents=False, part_size=shard_bytes, block_bytes=block_bytes)
+    anchor = max(1, min_bytes * 3 // 5)
+    sieve = Sieve(Bytes, min_bytes, anchor, within_documents=False, part_size=shard_bytes, block_bytes=block_bytes)
     passages = find_passages(docs, sieve)
     count, crowded = parts_needed(total(passages, "size"), shard_bytes), crowded_homes(passages, 4 * shard_bytes)
     if crowded.isEmpty():

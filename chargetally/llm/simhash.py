@@ -79,7 +79,8 @@ def grid_masks(max_distance: int, groups_per_grid: int) -> list[int]:
     if max_distance < 0 or groups_per_grid < 1 or count > _SEGMENTS:
         raise ValueError(f"max_distance from 0 and groups_per_grid from 1 may add up to at most {_SEGMENTS}")
     groups = [sum(0b11 << 2 * axis for axis in range(group, _SEGMENTS, count)) for group in range(count)]
-    return np.array([sum(chosen) for chosen in combinations(groups, groups_per_grid)], np.uint64).view(np.int64).tolist()
+    masks = [sum(chosen) for chosen in combinations(groups, groups_per_grid)]
+    return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:

@@ -11,6 +11,7 @@ passages in a shuffle instead. Both ways give the same spans.
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -69,7 +70,7 @@ class SuffixAutomaton:
         return new
 
     def matching_statistics(self, place: Place, words: list[bytes]) -> Iterator[int]:
-        """For each word of the passage at `place`, the longest run that ends there and also earlier in the reference."""
+        """For each word of the passage at `place`, the longest run ending there that also ended earlier."""
         moves, link, longest, first_end = self._moves, self._link, self._longest, self._first_end
         index = bisect_left(self._places, place)
         horizon, is_reference = self._offsets[index], self._places[index : index + 1] == [place]
@@ -89,7 +90,7 @@ class SuffixAutomaton:
 
     def repeated_spans(self, passages: pa.Table, min_words: int) -> pa.Table:
         """The union of the passages' maximal matches of at least `min_words`."""
-        lengths = (length for place, words in _placed_words(passages) for length in self.matching_statistics(place, words))
+        lengths = chain.from_iterable(starmap(self.matching_statistics, _placed_words(passages)))
         length, sizes = np.fromiter(lengths, np.int64), passages["size"].to_numpy()
         last = np.flatnonzero((length >= min_words) & (np.append(length[1:], 0) <= length))
         ends = np.cumsum(sizes)
@@ -100,7 +101,7 @@ class SuffixAutomaton:
 
 def _busiest_shards(sharded: DataFrame, max_words: int, most: int = 64) -> list[int]:
     """The shards with the most words to match per word of reference, as many as `max_words` of reference allow."""
-    loads = sharded.groupBy("shard").agg(F.expr("sum(size) FILTER (WHERE at_home) AS words"), F.sum("size").alias("load"))
+    loads = sharded.groupBy("shard").agg(F.expr("sum(if(at_home, size, 0)) AS words"), F.sum("size").alias("load"))
     chosen = []
     for shard, words, _ in loads.where(F.col("words") <= max_words).orderBy(F.expr("words / load"), "shard").take(most):
         if words <= max_words:

@@ -135,8 +135,9 @@ def _parse(data: bytes) -> tuple[bool, dict[str, str], bytes]:
     version, *lines = head.decode(errors="replace").split("\r\n")
     headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     block = rest.removesuffix(_BLANK_LINE)
-    is_whole = version.startswith("WARC/") and len(block) < len(rest) and headers.get("content-length") == str(len(block))
-    return is_whole and _digest_holds(headers.get("warc-block-digest", ""), block), headers, block
+    is_whole = len(block) < len(rest) and headers.get("content-length") == str(len(block))
+    intact = version.startswith("WARC/") and is_whole and _digest_holds(headers.get("warc-block-digest", ""), block)
+    return intact, headers, block
 
 
 def records_in(content: bytes) -> Iterator[Record]:

@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 # Names that the operators use for columns of their own.
-CLASHING_NAMES = ("row", "version", "spans", "start", "length", "count", "block", "kept", "fingerprint", "n_words", "a.b")
+CLASHING_NAMES = "row version spans start length count block kept fingerprint n_words a.b".split()
 
 
 def prose(seed, n_words, line_words=12):

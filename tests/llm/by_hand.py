@@ -28,7 +28,7 @@ def _covered(sequences, length, within_documents):
 def kept_words(docs, length):
     sequences = [(doc_id, tuple(words(text))) for doc_id, text in docs]
     covered = _covered(sequences, length, within_documents=True)
-    return {i: " ".join(word for at, word in enumerate(all_words) if at not in covered[i]) for i, all_words in sequences}
+    return {i: " ".join(word for at, word in enumerate(tokens) if at not in covered[i]) for i, tokens in sequences}
 
 
 def kept_bytes(docs, length):

@@ -73,8 +73,9 @@ def test_leaks_are_found_in_any_spelling_and_near_misses_are_left_alone(spark, i
     }
     docs = [(n, f"{prose(n, 50 + 7 * n)} {text} {prose(-n, 80)}") for n, text in planted.items()]
     others = [(100 + n, prose(f"q{n}", 20), prose(f"a{n}", 5)) for n in range(30)]
+    benchmark = items(spark, (1, QUESTION, ANSWER), (2, long_item, "yes"), *others)
 
-    leaks = find_leaks(corpus(spark, docs), items(spark, (1, QUESTION, ANSWER), (2, long_item, "yes"), *others), index_bytes=index_bytes)
+    leaks = find_leaks(corpus(spark, docs), benchmark, index_bytes=index_bytes)
 
     both = "question_and_answer"
     assert bag(leaks.select("doc_id", "item_id", "leaked")) == bag(
@@ -83,14 +84,16 @@ def test_leaks_are_found_in_any_spelling_and_near_misses_are_left_alone(spark, i
 
 
 def test_items_are_split_at_their_question_mark_or_in_half(spark):
-    benchmark = spark.createDataFrame([(1, "Who? Why?\nBecause"), (2, "a b\nc?"), (3, None)], "item_id long, text string")
+    texts = [(1, "Who? Why?\nBecause"), (2, "a b\nc?"), (3, None)]
 
-    assert bag(as_questions_and_answers(benchmark)) == bag([(1, "Who? Why?", "\nBecause"), (2, "a b", "c?"), (3, "", "")])
+    split = as_questions_and_answers(spark.createDataFrame(texts, "item_id long, text string"))
+
+    assert bag(split) == bag([(1, "Who? Why?", "\nBecause"), (2, "a b", "c?"), (3, "", "")])
 
 
 def test_odd_rows(spark):
     docs = odd_corpus(spark)
-    odd_items = items(spark, (1, SHARED, None), (1, SHARED, None), (None, None, LONG[-200:]), (2, None, None), (3, "the", ""))
+    odd_items = items(spark, *[(1, SHARED, None)] * 2, (None, None, LONG[-200:]), (2, None, None), (3, "the", ""))
 
     flags, kept = flag_contaminated(docs, odd_items), without_contaminated(docs, odd_items, index_bytes=400)
 

@@ -15,7 +15,7 @@ from tests.llm.builders import LONG, ODD_DOCS, SHARED, corpus, odd_corpus, patch
 @given(st.lists(st.text("ab\0", min_size=1, max_size=24), min_size=1, max_size=4), st.integers(1, 10), st.booleans())
 def test_the_stack_scan_finds_every_maximal_repeat_with_all_its_occurrences(texts, min_bytes, with_copy):
     texts = texts + texts[:with_copy]
-    index = RepeatIndex(pa.table({"doc_id": range(len(texts)), "content": [text.encode() for text in texts]}), min_bytes)
+    index = RepeatIndex(pa.table({"doc_id": range(len(texts)), "content": list(map(str.encode, texts))}), min_bytes)
 
     found = {}
     for repeat in index.repeats:

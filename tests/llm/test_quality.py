@@ -64,4 +64,5 @@ def test_odd_rows(spark):
     kept = without_low_quality(docs)
 
     assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(ODD_DOCS[3:])
-    assert without_low_quality(corpus(spark, [])).isEmpty() and without_low_quality(corpus(spark, [(1, None)])).isEmpty()
+    assert without_low_quality(corpus(spark, [])).isEmpty()
+    assert without_low_quality(corpus(spark, [(1, None)])).isEmpty()

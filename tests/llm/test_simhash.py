@@ -63,7 +63,7 @@ def test_odd_rows(spark):
     groups, kept = near_duplicate_groups(docs), without_near_duplicates(docs)
 
     least = {SHARED: 4, OTHER: 5, LONG: -(2**63)}
-    assert bag(groups.select("doc_id", "component_id")) == bag((doc_id, least.get(text, 1)) for doc_id, text in ODD_DOCS)
+    assert bag(groups.select("doc_id", "component_id")) == bag((n, least.get(text, 1)) for n, text in ODD_DOCS)
     assert kept.columns == docs.columns
     assert bag(kept.select("text", "doc_id")) == bag([(None, 1), *least.items()])
 

@@ -19,8 +19,9 @@ def test_matching_statistics_are_the_longest_runs_that_ended_earlier(texts):
     automaton = SuffixAutomaton(reference)
 
     for doc_id, text in enumerate(texts):
+        before = "|".join(texts[:doc_id])
         expected = [
-            max(length for length in range(end + 1) if text[end - length : end] in "|".join([*texts[:doc_id], text[: end - 1]]))
+            max(length for length in range(end + 1) if text[end - length : end] in f"{before}|{text[: end - 1]}")
             for end in range(1, len(text) + 1)
         ]
         assert list(automaton.matching_statistics((doc_id, 0, 0), [letter.encode() for letter in text])) == expected
@@ -52,9 +53,9 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
 def test_odd_rows(spark):
     result = remove_repeated_substrings(odd_corpus(spark))
 
-    untouched = [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 60, 0), (4, 60, 0), (5, 60, 0), (None, 60, 0), (-(2**63), 40_000, 0)]
+    untouched = [(1, 0, 0), (2, 0, 0), (3, 0, 0), (4, 60, 0), (4, 60, 0), (5, 60, 0), (None, 60, 0)]
     assert bag(result.select("doc_id", "n_words", "n_removed")) == bag(
-        [*untouched, (5, 60, 60), (2**63 - 1, 40_000, 40_000)]
+        [*untouched, (5, 60, 60), (-(2**63), 40_000, 0), (2**63 - 1, 40_000, 40_000)]
     )
 
 

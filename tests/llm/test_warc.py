@@ -37,12 +37,12 @@ def offsets(archive):
 
 
 def test_odd_pages_come_back_from_their_files(spark, tmp_path):
-    rows = [(1, "https://example.org/é x\r\n", "WARC/1.1\r\n\r\n\x1f"), (2, None, None), (None, "u", LONG), *PAGES[:1] * 2]
+    rows = [(1, "http://a.test/é x\r\n", "WARC/1.1\r\n\r\n\x1f"), (2, None, None), (None, "u", LONG), *PAGES[:1] * 2]
 
     write_archives(pack_archives(pages(spark, rows), DATE, archive_bytes=500), str(tmp_path))
 
     found = read_pages(read_replicas(spark, {"only": str(tmp_path)})).select("page_id", "url", "html")
-    assert bag(found) == bag([(1, "https://example.org/%C3%A9%20x%0D%0A", rows[0][2]), (2, "about:blank", ""), *rows[2:]])
+    assert bag(found) == bag([(1, "http://a.test/%C3%A9%20x%0D%0A", rows[0][2]), (2, "about:blank", ""), *rows[2:]])
     files = [gzip.decompress(path.read_bytes()) for path in tmp_path.iterdir()]
     assert len(files) > 1 and all(file.startswith(b"WARC/1.1\r\nWARC-Type: resource\r\n") for file in files)
     assert pack_archives(pages(spark, []), DATE).isEmpty()
