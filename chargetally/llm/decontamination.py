@@ -237,7 +237,7 @@ def _search_corpus(docs: DataFrame, items: DataFrame, criteria: Criteria) -> Dat
 
     figures = "score double, question_overlap double, answer_overlap double, leaked string"
     schema = f"doc_id long, version long, item_id {dict(items.dtypes)['item_id']}, {figures}"
-    leaks = store(identified(docs).mapInArrow(search, schema))
+    leaks = store(identified(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, schema))
     index.release()
     return leaks
 
@@ -276,7 +276,7 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Cr
 
 
 def _is_clean(index: Shared[BenchmarkIndex]) -> Column:
-    return F.arrow_udf(lambda texts: index.get().is_clean(texts), "boolean")(text_or_empty())
+    return F.arrow_udf(lambda texts: index.get().is_clean(texts), "boolean")(F.make_valid_utf8(text_or_empty()))
 
 
 def without_contaminated(

@@ -121,7 +121,8 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def signals(docs: DataFrame) -> DataFrame:
     """Each row's document and its `SIGNALS`, counted over the whole text. A null or blank text has zeros."""
-    return identified(docs).mapInArrow(_measure, ", ".join(f"{name} long" for name in [*DOCUMENT, *SIGNALS]))
+    texts = identified(docs).withColumn("text", F.make_valid_utf8("text"))
+    return texts.mapInArrow(_measure, ", ".join(f"{name} long" for name in [*DOCUMENT, *SIGNALS]))
 
 
 @dataclass(frozen=True)
