@@ -28,9 +28,17 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), text_or_empty().alias("text"))
 
 
+def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
+    """Join one row of findings per document to `rows`.
+
+    Findings grow with the corpus, so they are never broadcast. A hash join spares the texts a sort.
+    """
+    return look_up(rows, findings.hint("shuffle_hash"), DOCUMENT, how)
+
+
 def attach(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
-    """Join one row of findings per document to `docs`, whose own columns are set apart in the struct `row`."""
-    return look_up(docs.select(F.struct("*").alias("row"), *_identity()), findings, DOCUMENT, how)
+    """`with_findings` for the caller's table, whose own columns are set apart in the struct `row`."""
+    return with_findings(docs.select(F.struct("*").alias("row"), *_identity()), findings, how)
 
 
 def total(rows: DataFrame, amount: Column | str) -> int:

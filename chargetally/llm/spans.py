@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import bounds_of, lists, merge_spans, ranges, slices, sums
-from chargetally.llm.corpus import DOCUMENT, identified, store
+from chargetally.llm.corpus import DOCUMENT, identified, store, with_findings
 from chargetally.llm.passages import Alphabet
-from chargetally.operators.lookups import look_up
 
 SPANS = "doc_id long, version long, start long, stop long"
 
@@ -52,11 +51,11 @@ def spans_in_documents(passages: pa.Table, row: np.ndarray, start: np.ndarray, s
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, alphabet: Alphabet) -> DataFrame:
-    """For each row of `docs`: `doc_id`, its `size` and `n_removed` in symbols, the maximal `spans` and what is `kept`."""
+    """Each row's `doc_id`, its `size` and `n_removed` in symbols, the maximal `spans` and what is `kept`."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut(batch, alphabet) for batch in slices(batches, "text"))
 
     listed = store(spans.groupBy(*DOCUMENT).agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
     schema = "doc_id long, size long, n_removed long, spans array<struct<start: long, stop: long>>"
-    return look_up(identified(docs), listed, DOCUMENT).mapInArrow(cut, f"{schema}, kept {alphabet.column_type}")
+    return with_findings(identified(docs), listed).mapInArrow(cut, f"{schema}, kept {alphabet.column_type}")
