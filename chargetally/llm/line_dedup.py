@@ -6,8 +6,6 @@ Neighbours' longest common prefixes (LCP) then mark the intervals of suffixes th
 run. Each interval's first occurrence in the corpus stays, and the others are later copies.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,32 +13,33 @@ from chargetally.llm.corpus import DOCUMENT, attach, identified, store
 from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import number_rows, stack
 
+# Doubling starts from prefixes of this many lines, which are compared as they are.
+_FIRST_DEPTH = 16
 _SLOTS_PER_BLOCK = 1 << 17
 _ALONG_SEGMENT = "OVER (PARTITION BY segment ORDER BY offset)"
 _NOT_BLANK = r"RLIKE '[^\\x20\\x09-\\x0D]'"
 
 
-def _named_in_order(distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Give distinct keys a `name` that rises with them. A task that runs again gives the same names."""
-    return distinct.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id())
+def _named(distinct: DataFrame, *keys: str) -> DataFrame:
+    """Give distinct keys a `name` that rises with their partition and then with them, the same in every attempt."""
+    return distinct.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id())
 
 
 def _segments(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Each document's unbroken stretches of recurring lines: the `first` line, the `ids` and their digest, `segment`."""
+    """Each document's unbroken stretches of recurring lines: the `first` line, the `ids` and a digest, `segment`."""
     lines = store(
         identified(docs)
         .where("doc_id IS NOT NULL")
         .selectExpr(*DOCUMENT, f"posexplode(filter(split(text, '\\n'), it -> it {_NOT_BLANK})) AS (line, content)")
         .selectExpr(*DOCUMENT, "line", "xxhash64(content) AS high", "xxhash64(1, content) AS low")
-        .distinct()
     )
     recurring = lines.groupBy("high", "low").count().where("count > 1").drop("count")
-    unbroken = F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
+    unbroken = F.col("line") - F.dense_rank().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
     return store(
-        look_up(lines, _named_in_order(recurring, ["high", "low"]), ["high", "low"], "inner")
+        look_up(lines, _named(recurring, "high", "low"), ["high", "low"], "inner")
         .withColumn("unbroken", unbroken)
         .groupBy(*DOCUMENT, "unbroken")
-        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name))).name AS ids"))
+        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_set(struct(line, name))).name AS ids"))
         .where(F.size("ids") >= min_lines)
         .selectExpr(*DOCUMENT, "first", "ids", "unhex(md5(string(ids))) AS segment")
     )
@@ -49,15 +48,19 @@ def _segments(docs: DataFrame, min_lines: int) -> DataFrame:
 def suffix_array(sequences: DataFrame) -> DataFrame:
     """Give the suffix at each `offset` of distinct (`segment`, `ids`) rows its `slot` in sorted order, from 1.
 
-    A suffix's `ranks` name its first 1, 2, 4, ... lines, up to the first name that settles its place.
-    Such lists compare as the suffixes do. Only distinct pairs of them are sorted, so a hot line fills
-    no task, and a segment leaves the loop once all its suffixes are settled.
+    A suffix's `ranks` are its first ids, and then names for prefixes of twice, four times, ... as many, up
+    to the first name that settles its place. Such lists compare as the suffixes do. Only distinct pairs of
+    them are sorted, so a hot run fills no task, and a segment leaves the loop once it is settled.
     """
     suffixes = sequences.selectExpr("segment", "ids", "posexplode(ids) AS (offset, id)").selectExpr(
-        "segment", "offset", "get(ids, offset - 1) AS preceding", "array(id) AS ranks", "true AS tied"
+        "segment",
+        "offset",
+        "get(ids, offset - 1) AS preceding",
+        f"slice(ids, offset + 1, {_FIRST_DEPTH}) AS ranks",
+        f"offset + {_FIRST_DEPTH} <= size(ids) AS tied",
     )
-    settled, depth = [], 1
-    while True:
+    settled, depth, n_ranks = [suffixes.where("NOT tied")], _FIRST_DEPTH, _FIRST_DEPTH
+    while not suffixes.where("tied").isEmpty():
         paired = suffixes.selectExpr(
             "*",
             f"coalesce(lead(ranks, {depth}) {_ALONG_SEGMENT}, array()) AS onward",
@@ -65,26 +68,29 @@ def suffix_array(sequences: DataFrame) -> DataFrame:
             "bool_or(tied) OVER (PARTITION BY segment) AS needed",
         )
         tied = paired.where("tied")
-        names = _named_in_order(tied.groupBy("ranks", "onward").count(), ["ranks", "onward"])
+        names = _named(tied.groupBy("ranks", "onward").count().repartitionByRange("ranks", "onward"), "ranks", "onward")
         doubled = tied.join(names, ["ranks", "onward"]).selectExpr(
             "segment", "offset", "preceding", "array_append(ranks, name) AS ranks", "count > 1 AND goes_on AS tied"
         )
         suffixes = store(doubled.unionByName(paired.where("needed AND NOT tied").select(doubled.columns)))
-        depth *= 2
-        settled.append(suffixes.where(~F.col("tied") & (F.size("ranks") == depth.bit_length())))
-        if suffixes.where("tied").isEmpty():
-            return number_rows(stack(settled).drop("tied"), [], ["ranks", "segment"], "slot")
+        depth, n_ranks = 2 * depth, n_ranks + 1
+        settled.append(suffixes.where(f"NOT tied AND size(ranks) = {n_ranks}"))
+    return number_rows(stack(settled).drop("tied"), [], ["ranks", "segment"], "slot")
+
+
+def _agreement(one: str, another: str) -> str:
+    """SQL for the number of leading elements in which two arrays agree."""
+    return f"int(array_position(array_append(zip_with({one}, {another}, (a, b) -> a <=> b), false), false)) - 1"
 
 
 def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame:
     """Each suffix's `segment`, `offset` and `slot`, and the `lcp` in lines with the suffix in the slot before.
 
-    Where the same line precedes both, the value is one less than that of the previous offset. Only the
-    other pairs are compared, no further than their ranks agree, and those lengths sum to O(n log n)
-    (Kärkkäinen et al., "Permuted Longest-Common-Prefix Array", 2009).
+    Where the same line precedes both, the value is one less than that of the previous offset. Other short
+    prefixes show in the ranks. Only the remaining pairs are compared, no further than their ranks agree,
+    and those lengths sum to O(n log n) (Kärkkäinen et al., "Permuted Longest-Common-Prefix Array", 2009).
     """
     before = suffixes.selectExpr("slot + 1 AS slot", "struct(segment, offset, preceding, ranks) AS other")
-    agreeing_ranks = "size(filter(zip_with(ranks, other.ranks, (mine, its) -> mine = its), same -> same))"
     pairs = store(
         suffixes.join(before, "slot", "left").selectExpr(
             "segment",
@@ -92,18 +98,17 @@ def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame
             "slot",
             "other.segment AS other_segment",
             "other.offset AS other_offset",
-            f"CASE WHEN preceding = other.preceding THEN NULL WHEN other IS NULL THEN 0 "
-            f"ELSE shiftleft(1, {agreeing_ranks}) - 1 END AS reach",
+            f"if(preceding = other.preceding, NULL, zeroifnull({_agreement('ranks', 'other.ranks')})) AS lcp",
         )
     )
-    known = pairs.where("reach IS NULL OR reach <= 1").selectExpr("segment", "offset", "slot", "reach AS lcp")
-    agreement = "zip_with(mine, slice(ids, other_offset + 1, reach), (one, another) -> one <=> another)"
+    known = pairs.where(f"lcp IS NULL OR lcp < {_FIRST_DEPTH}").select("segment", "offset", "slot", "lcp")
     compared = (
-        look_up(pairs.where("reach > 1"), sequences, ["segment"])
+        look_up(pairs.where(f"lcp >= {_FIRST_DEPTH}"), sequences, ["segment"])
+        .withColumn("reach", F.expr(f"shiftleft({_FIRST_DEPTH}, lcp - {_FIRST_DEPTH} + 1)"))
         .withColumn("mine", F.expr("slice(ids, offset + 1, reach)"))
         .drop("ids")
         .transform(look_up, sequences, {"other_segment": "segment"})
-        .selectExpr("segment", "offset", "slot", f"array_position(array_append({agreement}, false), false) - 1 AS lcp")
+        .selectExpr("segment", "offset", "slot", f"{_agreement('mine', 'slice(ids, other_offset + 1, reach)')} AS lcp")
     )
     carried = F.expr(f"int(last(offset + lcp, true) {_ALONG_SEGMENT} - offset)")
     return store(known.unionByName(compared).withColumn("lcp", carried))
@@ -143,7 +148,8 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
         F.min("shared").alias("n_lines"), F.min(place).alias("original"), F.count("*").alias("n_places")
     )
     found = look_up(places, runs.where("n_places > 1"), ["run_id"], "inner")
-    return found.select("run_id", "n_lines", "n_places", *DOCUMENT, "line", (place > F.col("original")).alias("is_copy"))
+    is_copy = (place > F.col("original")).alias("is_copy")
+    return found.select("run_id", "n_lines", "n_places", *DOCUMENT, "line", is_copy)
 
 
 def _deleted_spans(runs: DataFrame) -> DataFrame:

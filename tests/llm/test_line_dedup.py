@@ -15,7 +15,9 @@ from tests.llm import by_hand
 from tests.llm.builders import LONG, OTHER, SHARED, corpus, odd_corpus, patchwork
 
 
-def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark):
+@pytest.mark.parametrize("first_depth", [1, 16])
+def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark, monkeypatch, first_depth):
+    monkeypatch.setattr(line_dedup, "_FIRST_DEPTH", first_depth)
     sequences = dict(enumerate({tuple(ids) for _, ids in patchwork(1, [5, 7, 9], 25, 30) if ids} | {(5,) * 33}))
     table = spark.createDataFrame([(key, list(ids)) for key, ids in sequences.items()], "segment int, ids array<long>")
 
