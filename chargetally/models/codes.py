@@ -9,18 +9,16 @@ from chargetally.functions.text import filled, trim
 from chargetally.operators.lines import trim_fields
 from chargetally.operators.rows import stack, top_rows
 from chargetally.operators.similarity import similar_items, unit_vectors
-from chargetally.plans.feeds import CHARGE_MASTER, PREFIXED, Tables, TranslatingFeed
+from chargetally.plans.feeds import CHARGE_MASTER, PREFIXED, PrefixedFeed, Tables, TranslatingFeed
 from chargetally.plans.mappings import lost_codes
 from chargetally.schemas import SLOTS
 from chargetally.session import side_by_side
 from chargetally.workspace import materialize
 
-# The narrow charge master puts a department prefix of this length before every code.
-_PREFIX_LENGTH = 3
-
 # A description names the procedure, while the codes billed with it only hint at its kind.
 _DESCRIPTION_WEIGHT, _COMPANION_WEIGHT = 0.8, 0.2
-_MIN_SIMILARITY = 0.5
+# Descriptions that are less alike than this name a different view or technique, and so a different CPT.
+_MIN_SIMILARITY = {"description": 0.85, "companions": 0.5}
 
 
 def _plain(code: Column | str) -> Column:
@@ -28,11 +26,14 @@ def _plain(code: Column | str) -> Column:
     return F.regexp_replace(code, r"\A[\s\p{Z}]*+0*+|[\s\p{Z}]++\z", "")
 
 
-def _catalogue(tables: Tables) -> DataFrame:
-    """What both charge masters say about each code: its description and its CPT, where they have them."""
+def _catalogue(tables: Tables, prefix_length: int) -> DataFrame:
+    """What both charge masters say about each code: its description and its CPT, where they have them.
+
+    The narrow one puts a department's prefix before every code.
+    """
     wide = tables["cdm_wide"].select("charge_code", "charge_desc", "general_cpt4_code")
     narrow = tables["cdm_narrow"].select(
-        F.substr(trim("charge_code_out"), F.lit(_PREFIX_LENGTH + 1)), "charge_desc", "optb_cpt4"
+        F.substr(trim("charge_code_out"), F.lit(prefix_length + 1)), "charge_desc", "optb_cpt4"
     )
     blank = F.lit("")
     return (
@@ -69,14 +70,16 @@ def suggested_cpts(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED,
     """For every code that a feed loses: the CPT of the most similar code that has one, for a coder to confirm.
 
     `basis` is `same_code` if the other charge master, or a plainer spelling, knows the code itself.
-    Otherwise it tells whether `description`, `companions` (the codes billed on the same exams) or
-    both point to `similar_code`. A code that resembles none is listed without a suggestion.
+    Otherwise `similar_code` has a like `description`, and perhaps like `companions`, the codes billed on
+    the same exams. Companions only rank such matches: alone they point to a related procedure, not the
+    same one. A code that resembles none is listed without a suggestion.
     """
     spark = tables["cdm_wide"].sparkSession
+    prefix = next((feed.prefix for feed in feeds if isinstance(feed, PrefixedFeed)), PREFIXED.prefix)
     lost, catalogue, companions = side_by_side(
         spark,
         lambda: materialize(lost_codes(tables, feeds).withColumn("item", _plain("charge_code"))),
-        lambda: materialize(_catalogue(tables)),
+        lambda: materialize(_catalogue(tables, len(prefix))),
         lambda: materialize(_companion_features(tables["charge_detail"])),
     )
     coded = catalogue.where("cpt IS NOT NULL")
@@ -87,7 +90,7 @@ def suggested_cpts(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED,
             .join(coded.selectExpr("item", "true AS coded"), "item", "left")
             .join(lost.selectExpr("item", "true AS lost").distinct(), "item", "left")
         )
-        found = similar_items(vectors.where("lost AND coded IS NULL"), vectors.where("coded"), _MIN_SIMILARITY)
+        found = similar_items(vectors.where("lost AND coded IS NULL"), vectors.where("coded"), _MIN_SIMILARITY[basis])
         return found.selectExpr("item", "match", f"'{basis}' AS basis", f"similarity * {weight}D AS confidence")
 
     resemblances = side_by_side(
@@ -101,7 +104,7 @@ def suggested_cpts(tables: Tables, feeds: Sequence[TranslatingFeed] = (PREFIXED,
         F.array_join(F.sort_array(F.collect_list("basis"), asc=False), "+").alias("basis"),
         F.sum("confidence").alias("confidence"),
     )
-    best = top_rows(scored, ["item"], [F.desc("confidence"), "match"], 1)
+    best = top_rows(scored.where("basis != 'companions'"), ["item"], [F.desc("confidence"), "match"], 1)
     best = best.join(coded.selectExpr("item AS match", "cpt AS suggested_cpt"), "match")
     return (
         lost.join(catalogue, "item", "left")

@@ -61,14 +61,15 @@ def _number_or_name() -> Column:
     return F.explode(F.array("number", "name")).alias("shared")
 
 
-def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_apart: int = 1) -> DataFrame:
+def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_apart: int = 0) -> DataFrame:
     """Each operating-room exam without an accession number, and the one it most likely has in its feed's charges.
 
     Records are matched on keys, not compared in pairs. A key counts only if it points to a single
     patient that day, so a placeholder number or name links nothing and joins as one row.
     `candidates` is the number of that patient's accessions on the day; `linked_acc` is the least.
     `score` falls with a weaker rule, with each day between the records and with more candidates.
-    An exam without a match is listed with nulls.
+    An exam without a match is listed with nulls. By default only records of one day are linked, since a
+    patient's record of the day before or after is mostly of another exam.
     """
     has_acc = F.coalesce(F.col("acc").rlike("[1-9]"), F.lit(False))
     unlinked = materialize(_with_visit(or_exams.where(~has_acc).groupBy(*_EXAM).agg(F.count("*").alias("or_rows"))))

@@ -176,7 +176,7 @@ def test_there_are_no_more_clusters_than_different_profiles(spark):
     assert groups == {"AB", "CD", "E"} and all(row.distance < 1e-6 for row in rows)
 
 
-def test_hidden_cpts_are_recovered_where_another_code_still_has_them(spark, larger_tables):
+def test_hidden_cpts_are_recovered_and_few_suggestions_of_any_basis_are_wrong(spark, larger_tables):
     inputs = Inputs.in_folder(spark, larger_tables)
     hidden = inputs["cdm_wide"].where("pmod(hash(charge_code), 10) = 0 AND general_cpt4_code IS NOT NULL")
     truth = set(bag(hidden.select("charge_code", "general_cpt4_code")))
@@ -191,16 +191,22 @@ def test_hidden_cpts_are_recovered_where_another_code_still_has_them(spark, larg
     still_known = {cpt for (cpt,) in bag(tables["cdm_wide"].select("general_cpt4_code"))}
     recoverable = {code for code, cpt in truth if cpt in still_known}
 
-    rows = [row for row in suggested_cpts(tables).collect() if row.charge_code in recoverable]
+    rows = [row for row in suggested_cpts(tables).collect() if row.charge_code in codes]
 
-    assert len(rows) > 30 and np.mean([(row.charge_code, row.suggested_cpt) in truth for row in rows]) >= 0.9
+    is_right = {row: (row.charge_code, row.suggested_cpt) in truth for row in rows}
+    recalled = [is_right[row] for row in rows if row.charge_code in recoverable]
+    assert len(recalled) > 30 and np.mean(recalled) >= 0.9
+    for basis in {row.basis for row in rows} - {None}:
+        assert np.mean([is_right[row] for row in rows if row.basis == basis]) >= 0.8, basis
 
 
 def test_each_kind_of_evidence_gives_a_cpt(spark):
-    entries = [("0100", "CT HEAD", "1", "A"), ("2", "CT HEAD LEFT", "1", None), ("3", "MR KNEE", "1", "B"), ("4", None)]
+    head = "CT HEAD AND NECK WITH THIN SLICES"
+    entries = [("0100", head, "1", "A"), ("2", f"{head} LEFT", "1", None), ("3", "MR KNEE", "1", "B"), ("4", None)]
+    entries.append(("6", "MR KNEE ANGIO", "1", None))
     billed = [["100"], ["2"], ["4"], ["3", "dye"], ["5", "dye"], ["6"]]
     rows = {
-        "cdm_wide": [*entries, ("dye", "CONTRAST", "1", "D"), (None, "CT HEAD LEFT", "1", "X")],
+        "cdm_wide": [*entries, ("dye", "CONTRAST", "1", "D"), (None, f"{head} LEFT", "1", "X")],
         "cdm_narrow": [("2314 ", " C", "")],
         "charge_detail": [exam(*codes, feed="cdm") for codes in billed],
     }
@@ -212,21 +218,25 @@ def test_each_kind_of_evidence_gives_a_cpt(spark):
             ("100", "A", "same_code"),
             ("2", "A", "description"),
             ("4", "C", "same_code"),
-            ("5", "B", "companions"),
+            ("5", None, None),
             ("6", None, None),
         ]
     )
 
 
-def test_hidden_accession_numbers_are_recovered(spark, larger_tables):
-    inputs = Inputs.in_folder(spark, larger_tables)
-    hidden = inputs["or_exams"].where("acc RLIKE '[1-9]'").withColumns({"exam": F.trim("acc"), "acc": F.lit("")})
+@pytest.mark.parametrize(("table", "recall"), [("or_exams", 0.95), ("or_log", 0.5)])
+def test_hidden_accession_numbers_are_recovered_and_no_rule_guesses(spark, larger_tables, table, recall):
+    operated = spark.read.parquet(f"{larger_tables}/{table}.parquet").where("trim(acc) RLIKE '^A[0-9]{10}$'")
+    hidden = operated.withColumns({"exam": F.trim("acc"), "acc": F.lit("")})
     charged = {acc for (acc,) in exact(larger_tables, "SELECT acc FROM exams")}
 
-    rows = link_operating_room_exams(hidden, inputs["charge_detail"]).collect()
+    rows = link_operating_room_exams(hidden, Inputs.in_folder(spark, larger_tables)["charge_detail"]).collect()
 
-    assert np.mean([row.linked_acc == row.exam for row in rows if row.exam in charged]) >= 0.95
-    assert np.mean([row.linked_acc == row.exam for row in rows if (row.score or 0) > 0.5]) >= 0.95
+    links = [row for row in rows if row.linked_acc]
+    assert np.mean([row.linked_acc == row.exam for row in rows if row.exam in charged]) >= recall
+    assert np.mean([row.linked_acc == row.exam for row in links]) >= 0.9
+    for rule in {row.rule for row in links}:
+        assert np.mean([row.linked_acc == row.exam for row in links if row.rule == rule]) >= 0.8, rule
 
 
 def test_links_survive_slips_but_a_placeholder_links_nothing(spark):
@@ -235,11 +245,11 @@ def test_links_survive_slips_but_a_placeholder_links_nothing(spark):
     operated = {
         ("12345 ", 'Roe, Jo "Joey"', "1/3/2022 10:00"): ("A1", "number_and_name"),
         ("0012354", "ROE, JO", "2022-01-03"): ("A1", "name_and_similar_number"),
-        ("777", "POW, AL", "01/04/2022"): ("A2", "number_and_part_of_name"),
+        ("777", "POW, AL", "01/03/2022"): ("A2", "number_and_part_of_name"),
         ("777", None, "01/03/2022"): ("A2", "number_only"),
         ("0000", "POE, AL", "01/03/2022"): ("A2", "name_only"),
         ("999", "OTHER, Z", "01/03/2022"): (None, None),
-        ("777", "POE, AL", "01/09/2022"): (None, None),
+        ("777", "POE, AL", "01/04/2022"): (None, None),
         (None, None, None): (None, None),
     }
     rows = [exam(mrn=mrn, pat_name=name, exam_date=day, acc=" ") for mrn, name, day in operated]
