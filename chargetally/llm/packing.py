@@ -13,65 +13,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargetally.llm.arrays import bounds_of, encode, ranges, slices, split_words
+from chargetally.llm.arrays import bounds_of, ranges, slices
 from chargetally.llm.corpus import DOCUMENT, identified, store
+from chargetally.llm.encoding import Encoder
 from chargetally.llm.sharing import Shared
 from chargetally.operators.rows import shuffle_partitions
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 2_000_000
-_TEXTS_PER_CALL = 1024
-_SPACING_PROBE = " Two  words,\tthen\n\nanother's 12 3 \r\nend .\x0b(é)\x0c"
-
-
-class Encoder:
-    """Tokenizes texts. If the tokenizer ignores white space, each distinct word is tokenized once and remembered."""
-
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        whole, split = self._tokenize(pa.array([_SPACING_PROBE])), self._tokenize(pa.array(_SPACING_PROBE.split()))
-        self._by_word = whole.flatten() == split.flatten()
-        self._words, self._ids = pa.array([], pa.string()), whole[:0]
-
-    def _tokenize(self, texts: pa.Array) -> pa.ListArray:
-        chunks = []
-        for low in range(0, len(texts), _TEXTS_PER_CALL):
-            raw = texts[low : low + _TEXTS_PER_CALL].cast(pa.binary()).to_numpy(zero_copy_only=False)
-            decoded = [text.decode(errors="replace") for text in raw]
-            encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            chunks.append(pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32())))
-        return pa.chunked_array(chunks, pa.list_(pa.uint32())).combine_chunks()
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. When the memory is full, it keeps its older half, which has the common words."""
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 32 * _REMEMBERED_WORDS:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
-        wanted = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        place = np.full(len(words), -1)
-        place[wanted[wanted >= 0]] = np.flatnonzero(wanted >= 0)
-        new = words.filter(place < 0)
-        place[place < 0] = len(self._words) + np.arange(len(new))
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, self._tokenize(new)])
-        return self._ids.take(place)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts, and their bounds."""
-        if self._by_word:
-            words, bounds = split_words(texts)
-            number, distinct = encode(words)
-            ids = self._recall(distinct).take(number)
-        else:
-            ids, bounds = self._tokenize(texts), np.arange(len(texts) + 1)
-        return ids.flatten().to_numpy(), ids.offsets.to_numpy()[bounds].astype(np.int64)
-
 
 def tokenize_into_pieces(
     docs: DataFrame, tokenizer_file: str | None = None, max_length: int = 2048, end_id: int = 0
@@ -89,24 +42,28 @@ def tokenize_into_pieces(
     encoder = Shared(docs.sparkSession, Encoder(tokenizer))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        for batch in slices(batches, "text", 6 << 20):
+        for batch in slices(batches, "text", 4 << 20):
             ids, bounds = encoder.get().encode(batch["text"])
             ids, size = np.insert(ids, bounds[1:], end_id).astype("<u4", copy=False), np.diff(bounds) + 1
             n_pieces = -(-size // max_length)
             row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(np.zeros_like(n_pieces), n_pieces)
             length = np.minimum(size[row] - piece * max_length, max_length)
             buffers = [None, pa.py_buffer((4 * bounds_of(length)).astype(np.int32)), pa.py_buffer(ids)]
-            columns = {"piece": piece.astype(np.int32), "start": piece * max_length, "length": length}
-            documents = {name: batch[name].take(row) for name in DOCUMENT}
-            yield pa.record_batch({**documents, **columns, "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers)})
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(row) for name in DOCUMENT},
+                    "piece": piece.astype(np.int32),
+                    "start": piece * max_length,
+                    "length": length,
+                    "ids": pa.Array.from_buffers(pa.binary(), len(row), buffers),
+                }
+            )
 
     return identified(docs).mapInArrow(cut, "doc_id long, version long, piece int, start long, length long, ids binary")
 
 
 class Slots(NamedTuple):
-    """The pieces of `length` from `first_rank` on fill `sequences` sequences with `each` apiece, from `first_offset`."""
+    """Pieces of `length`, from `first_rank` on, go `each` apiece into a range of sequences, from `first_offset`."""
 
     length: int
     first_rank: int
@@ -152,7 +109,7 @@ def assign_slots(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     """Add to the rows of `tokenize_into_pieces` their `sequence_id` and their `offset` there, gapless from 0.
 
     Pieces of one length are ranked in many salted groups, so even a length that most pieces have fills no
-    task. Ties go by document and piece.
+    task. Ties go by document and piece. The plan is broadcast, since `max_length` bounds its size.
     """
     spark, order = pieces.sparkSession, [*DOCUMENT, "piece"]
     salt = F.pmod(F.xxhash64(*order), F.lit(shuffle_partitions(spark))).alias("salt")
@@ -160,15 +117,16 @@ def assign_slots(pieces: DataFrame, max_length: int = 2048) -> DataFrame:
     groups = store(salted.groupBy("length", "salt").count())
     plan = plan_best_fit(dict(groups.groupBy("length").sum("count").collect()), max_length)
     columns = np.array(plan, np.int64).reshape(-1, len(Slots._fields)).T
-    slots = store(spark.createDataFrame(pa.table(dict(zip(Slots._fields, columns)))).coalesce(1))
+    slots = spark.createDataFrame(pa.table(dict(zip(Slots._fields, columns))))
 
     before = F.sum("count").over(Window.partitionBy("length").orderBy("salt")) - F.col("count")
     in_group = F.row_number().over(Window.partitionBy("length", "salt").orderBy(*(f"row.{name}" for name in order)))
-    ranked = salted.join(groups.withColumn("before", before), ["length", "salt"]).select(
+    # The ranking needs a shuffle by length and salt anyway, and the join shares it.
+    ranked = salted.join(groups.withColumn("before", before).hint("shuffle_hash"), ["length", "salt"]).select(
         "row", F.col("length").alias("tokens"), (F.col("before") + in_group - 1).alias("rank")
     )
     planned = F.expr("tokens = length AND rank >= first_rank AND rank < first_rank + sequences * each")
-    return ranked.join(slots, planned).selectExpr(
+    return ranked.join(F.broadcast(slots), planned).selectExpr(
         "row.*",
         "first_sequence + (rank - first_rank) DIV each AS sequence_id",
         "first_offset + (rank - first_rank) % each * length AS offset",
@@ -184,7 +142,8 @@ def pack_documents(
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per `sequence_id`: its `ids`, and the `doc_ids` and `offsets` of its pieces, for the attention mask."""
-    pieces = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces"))
+    in_order = F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS pieces")
+    pieces = packed.groupBy("sequence_id").agg(in_order)
     return pieces.selectExpr(
         "sequence_id",
         "aggregate(pieces.ids, X'', (joined, ids) -> concat(joined, ids)) AS ids",

@@ -8,8 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from chargetally.llm import packing
-from chargetally.llm.packing import DEFAULT_TOKENIZER, Encoder, assemble_sequences, pack_documents, plan_best_fit
+from chargetally.llm import encoding
+from chargetally.llm.encoding import Encoder
+from chargetally.llm.packing import DEFAULT_TOKENIZER, assemble_sequences, pack_documents, plan_best_fit
 from tests.builders import bag
 from tests.llm import by_hand
 from tests.llm.builders import ODD_DOCS, corpus, odd_corpus, prose
@@ -31,14 +32,14 @@ def expected_pieces(docs, max_length):
 
 @pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_never_changes_the_ids(name, monkeypatch):
-    monkeypatch.setattr(packing, "_REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(encoding, "_REMEMBERED_WORDS", 50)
     plain, encoder = tokenizer(name), Encoder(tokenizer(name))
 
     @settings(deadline=None, max_examples=500)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
     def check(texts):
         ids, bounds = encoder.encode(pa.array(texts))
-        expected = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
+        expected = [encoded.ids for encoded in plain.encode_batch(texts, add_special_tokens=False)]
         assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == expected
 
     check()
