@@ -91,6 +91,7 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
         .groupBy("feed", "charge_day", "rule", "key")
         .agg(
             (F.min(patient) == F.max(patient)).alias("one_patient"),
+            F.min("number").alias("charged_number"),
             F.min("acc").alias("linked_acc"),
             F.count("*").alias("candidates"),
         )
@@ -101,6 +102,8 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
     score = trust * F.pow(F.lit(_DAY_PENALTY), F.abs("offset"))
     link = F.struct((-score).alias("rank"), "linked_acc", "rule", F.abs("offset").alias("days_apart"), "candidates")
     links = _match_keys(sought).join(targets, ["feed", "charge_day", "rule", "key"])
+    # The same name under two quite different numbers is often a namesake.
+    links = links.where("rule != 'name_only' OR number IS NULL OR charged_number IS NULL")
     return look_up(unlinked, links.groupBy(*_VISIT).agg(F.min(link).alias("link")), _VISIT).selectExpr(
         *_EXAM,
         "or_rows",

@@ -248,6 +248,7 @@ def test_links_survive_slips_but_a_placeholder_links_nothing(spark):
         ("777", "POW, AL", "01/03/2022"): ("A2", "number_and_part_of_name"),
         ("777", None, "01/03/2022"): ("A2", "number_only"),
         ("0000", "POE, AL", "01/03/2022"): ("A2", "name_only"),
+        ("4568", "POE, AL", "01/03/2022"): (None, None),
         ("999", "OTHER, Z", "01/03/2022"): (None, None),
         ("777", "POE, AL", "01/04/2022"): (None, None),
         (None, None, None): (None, None),
