@@ -34,14 +34,15 @@ class Criteria:
     overlap by half, so a copied entry lies whole in one. An entry is retrieved at `min_score` of the
     score of its own text. A word of an item overlaps if the document shares `run_words` words around it.
     An item has leaked if `min_overlap` of both its question and its answer overlap, or of one of them
-    with at least `min_words` words.
+    with at least `min_words` words. Failing that, `passage_words` words in a row are a leaked passage.
     """
 
     entry_words: int = 32
-    min_score: float = 0.2
+    min_score: float = 0.15
     run_words: int = 4
     min_overlap: float = 0.6
     min_words: int = 10
+    passage_words: int = 13
 
 
 def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -179,6 +180,8 @@ class BenchmarkIndex:
         leaked = [name for name, share in overlap.items() if share >= criteria.min_overlap]
         if len(leaked) < len(overlap):
             leaked = [name for name in leaked if parts[name].sum() >= criteria.min_words]
+        if not leaked and b"\1" * criteria.passage_words in covered.tobytes():
+            leaked = ["passage"]
         return overlap.get("question"), overlap.get("answer"), "_and_".join(leaked) or None
 
     def _verdicts(self, texts: pa.Array) -> Iterator[tuple]:
@@ -248,7 +251,7 @@ def find_leaks(
     """One row for each document and test item that has leaked into it, whatever the case and punctuation.
 
     `items` has `item_id`, `question` and `answer`. A row gives the document, `item_id`, the best `score`,
-    `question_overlap`, `answer_overlap`, and what has `leaked`: 'question', 'answer' or
+    `question_overlap`, `answer_overlap`, and what has `leaked`: 'question', 'answer', 'passage' or
     'question_and_answer'. The index is broadcast. Items are measured first, and beyond `index_bytes` of
     text they are dealt over several indexes, each with its own term statistics and its own pass.
 

@@ -70,6 +70,7 @@ def test_leaks_are_found_in_any_spelling_and_near_misses_are_left_alone(spark, i
         7: " ".join(words[10:17]),
         8: " ".join(reversed(words)),
         9: "yes",
+        10: " ".join(long_item.split()[200:216]),
     }
     docs = [(n, f"{prose(n, 50 + 7 * n)} {text} {prose(-n, 80)}") for n, text in planted.items()]
     others = [(100 + n, prose(f"q{n}", 20), prose(f"a{n}", 5)) for n in range(30)]
@@ -79,7 +80,7 @@ def test_leaks_are_found_in_any_spelling_and_near_misses_are_left_alone(spark, i
 
     both = "question_and_answer"
     assert bag(leaks.select("doc_id", "item_id", "leaked")) == bag(
-        [(1, 1, both), (2, 1, both), (3, 1, both), (4, 1, "question"), (5, 1, "answer"), (6, 2, both)]
+        [*((n, 1, both) for n in (1, 2, 3)), (4, 1, "question"), (5, 1, "answer"), (6, 2, both), (10, 2, "passage")]
     )
 
 
