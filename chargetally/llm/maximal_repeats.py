@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, owners, ranges
-from chargetally.llm.corpus import parts_needed, store, total
+from chargetally.llm.corpus import DOCUMENT, identified, parts_needed, store, total, with_findings
 from chargetally.llm.passages import HOME, Bytes, Sieve, crowded_homes, deal, find_passages, refine
 from chargetally.llm.spans import SPANS, cut_out, spans_in_documents
 from chargetally.operators.lookups import look_up
@@ -95,6 +95,7 @@ class RepeatIndex:
     """A shard's enhanced suffix array, without the stretches of it that cannot hold a maximal repeat.
 
     Slot by slot, `row` is the passage and `offset` the place in it. Equal passages are sorted once.
+    Where passages have `own_start` and `own_stop`, the suffixes that start elsewhere are mere context.
     """
 
     def __init__(self, passages: pa.Table, min_length: int):
@@ -106,15 +107,19 @@ class RepeatIndex:
         remaining = bounds[text + 1] - 1 - np.arange(len(symbols))
         order, names = suffix_array(symbols, remaining)
         order = self._diverse_stretches(order[remaining[order] >= min_length], symbols, names, min_length)
-        shared = np.append(common_prefixes(names, remaining, order[:-1], order[1:]), 0)
 
         copies = np.bincount(number)
-        times = copies[text[order]]
-        suffix = np.repeat(order, times)
-        self.row = np.argsort(number)[ranges(bounds_of(copies)[text[order]], times)]
+        suffix = np.repeat(order, copies[text[order]])
+        self.row = np.argsort(number)[ranges(bounds_of(copies)[text[order]], copies[text[order]])]
         self.offset = suffix - bounds[text[suffix]]
-        with_next = remaining[suffix]
-        with_next[np.cumsum(times) - 1] = shared
+        if "own_start" in passages.column_names:
+            start, stop = (passages[name].to_numpy()[self.row] for name in ("own_start", "own_stop"))
+            own = (start <= self.offset) & (self.offset < stop)
+            suffix, self.row, self.offset = suffix[own], self.row[own], self.offset[own]
+
+        with_next = np.zeros(len(suffix), np.int64)
+        shared = common_prefixes(names, remaining, suffix[:-1], suffix[1:])
+        with_next[:-1] = np.where(suffix[:-1] == suffix[1:], remaining[suffix[1:]], shared)
         self._docs = passages["doc_id"].to_numpy()[self.row].tolist()
         intervals = left_diverse_intervals(with_next.tolist(), symbols[suffix - 1].tolist(), self._docs, min_length)
         self.repeats = list(intervals)
@@ -148,11 +153,32 @@ class RepeatIndex:
             yield longest(doc)
 
 
-def _shards(docs: DataFrame, min_bytes: int, shard_bytes: int, block_bytes: int) -> DataFrame:
+def _sieve(min_bytes: int, shard_bytes: int, block_bytes: int) -> Sieve:
     if min_bytes < 1:
         raise ValueError("min_bytes must be at least 1")
     anchor = max(1, min_bytes * 3 // 5)
-    sieve = Sieve(Bytes, min_bytes, anchor, within_documents=False, part_size=shard_bytes, block_bytes=block_bytes)
+    return Sieve(Bytes, min_bytes, anchor, within_documents=False, part_size=shard_bytes, block_bytes=block_bytes)
+
+
+def _with_context(passages: DataFrame, docs: DataFrame, min_bytes: int) -> DataFrame:
+    """Extend passages by the byte before them and by the passages that continue them, so that no repeat is cut."""
+    windows = F.col("size") - min_bytes + 1
+    unbroken = F.col("start") + windows - F.sum(windows).over(Window.partitionBy(*DOCUMENT).orderBy("start"))
+    end = F.max(F.col("start") + F.col("size")).over(Window.partitionBy(*DOCUMENT, "unbroken"))
+    lead = F.least("start", F.lit(1))
+    extent = {"start": F.col("start") - lead, "size": end - F.col("start") + lead}
+    extended = passages.drop("content").distinct().withColumn("unbroken", unbroken)
+    extended = extended.withColumns({**extent, "own_start": lead, "own_stop": lead + windows})
+    fields = F.struct(*HOME, "at_home", *extent, "own_start", "own_stop")
+    return (
+        with_findings(identified(docs), extended.groupBy(*DOCUMENT).agg(F.collect_list(fields).alias("found")), "inner")
+        .selectExpr(*DOCUMENT, "binary(text) AS content", "inline(found)")
+        .withColumn("content", F.expr("substr(content, int(start) + 1, int(size))"))
+    )
+
+
+def _shards(docs: DataFrame, sieve: Sieve, shard_bytes: int) -> DataFrame:
+    """The passages with their `shard`. Only those of crowded homes need refining."""
     passages = find_passages(docs, sieve)
     count, crowded = parts_needed(total(passages, "size"), shard_bytes), crowded_homes(passages, 4 * shard_bytes)
     if crowded.isEmpty():
@@ -168,9 +194,9 @@ def repeat_groups(
     """The maximal repeats of at least `min_bytes` that several documents share, one row per occurrence.
 
     Gives `repeat_id` (a digest of the bytes), `length`, `n_occurrences`, `first_doc_id`, and the
-    occurrence's `doc_id` and byte `start`. Repeats are maximal within their passages: one that contains
-    text first seen in yet another document comes as overlapping pieces, and where a crowded home is
-    dealt over shards, an occurrence may be listed only under a longer repeat that contains it.
+    occurrence's `doc_id` and byte `start`. Each shard reports the repeats that begin in its passages, at their
+    full length. A home with over sixteen shards' worth of text is dealt over several. Repeats that begin
+    there are maximal among the occurrences in each shard, and equal ones are then merged.
     Odd rows are treated as in `remove_repeats`.
     """
 
@@ -185,7 +211,10 @@ def repeat_groups(
             columns = {name: pa.repeat(value, repeat.stop - repeat.first) for name, value in constants.items()}
             yield pa.record_batch({**columns, "doc_id": doc[slots], "start": start[slots]})
 
-    shards = _shards(docs, min_bytes, shard_bytes, block_bytes).groupBy("shard")
+    sieve = _sieve(min_bytes, shard_bytes, block_bytes)
+    passages = store(_with_context(refine(find_passages(docs, sieve), sieve), docs, min_bytes))
+    count = parts_needed(total(passages, "size"), shard_bytes)
+    shards = deal(passages, crowded_homes(passages, 16 * shard_bytes), count).groupBy("shard")
     found = store(shards.applyInArrow(occurrences, "repeat_id string, length long, doc_id long, start long").distinct())
     groups = found.groupBy("repeat_id").agg(
         F.count("*").alias("n_occurrences"), F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
@@ -198,7 +227,8 @@ def remove_repeats(
 ) -> DataFrame:
     """Remove every occurrence of a maximal repeat of `min_bytes` or more, except in its first document.
 
-    That is every byte inside a string of `min_bytes` that a document with a smaller `doc_id` also has.
+    That is every byte inside a string of `min_bytes` that a document with a smaller `doc_id` also has,
+    so a repeat that runs on into another passage can be removed piece by piece, without context.
     Gives one row for each of `docs`: `doc_id`, `n_bytes`, `n_removed`, the removed `spans` as byte
     positions from 0, and the `kept` bytes, which may end or begin inside a character.
 
@@ -214,5 +244,5 @@ def remove_repeats(
         later = length > 0
         return spans_in_documents(passages, index.row[later], index.offset[later], (index.offset + length)[later])
 
-    spans = _shards(docs, min_bytes, shard_bytes, block_bytes).groupBy("shard").applyInArrow(later_copies, SPANS)
-    return cut_out(docs, spans, Bytes).withColumnRenamed("size", "n_bytes")
+    shards = _shards(docs, _sieve(min_bytes, shard_bytes, block_bytes), shard_bytes).groupBy("shard")
+    return cut_out(docs, shards.applyInArrow(later_copies, SPANS), Bytes).withColumnRenamed("size", "n_bytes")

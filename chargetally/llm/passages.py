@@ -177,7 +177,7 @@ class Sieve:
         anchor, doc, part, repeated_in_block = _unpacked(bucket, "anchor", "doc", "part", "repeated")
         block = np.repeat(bucket["block"].to_numpy(), pc.list_value_length(bucket["anchor"]).to_numpy())
         number, _, home_doc, home_part = _first_holders(anchor, doc, part)
-        shared = repeated_in_block | self._recurs(number, doc, home_doc)[number]
+        shared = ((np.bincount(number, repeated_in_block) > 0) | self._recurs(number, doc, home_doc))[number]
         number = number[shared]
         return _parcels("block", block[shared], anchor=anchor[shared], doc=home_doc[number], part=home_part[number])
 
@@ -240,6 +240,6 @@ def deal(passages: DataFrame, crowded: DataFrame, shards: int) -> DataFrame:
     shares = F.coalesce("shares", F.lit(1))
     one_share = F.array(F.pmod(F.xxhash64(*DOCUMENT, "start"), shares))
     share = F.explode(F.when(F.col("at_home"), F.sequence(F.lit(0), shares - 1)).otherwise(one_share))
-    shard = F.pmod(F.hash(*HOME) + F.col("share"), F.lit(shards)).alias("shard")
-    dealt = look_up(passages, crowded, HOME).withColumn("share", share)
-    return dealt.select(shard, *DOCUMENT, "start", "size", "at_home", "content")
+    shard = F.pmod(F.hash(*HOME) + F.col("share"), F.lit(shards))
+    dealt = look_up(passages, crowded, HOME).withColumn("share", share).withColumn("shard", shard)
+    return dealt.drop(*HOME, "shares", "share")

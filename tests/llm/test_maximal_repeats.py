@@ -50,6 +50,20 @@ def test_groups_list_all_occurrences_and_not_just_neighbours(spark):
     assert list(groups.values()) == list(by_hand.maximal_repeats(docs, 50).values())
 
 
+def test_nested_repeats_in_different_shards_equal_brute_force(spark):
+    docs = [(doc_id, "".join(sequence)) for doc_id, sequence in patchwork(5, "abcdefé", 150, 60)]
+
+    groups = defaultdict(list)
+    for row in repeat_groups(corpus(spark, docs + docs[:3]), 8, shard_bytes=300, block_bytes=900).collect():
+        groups[row.repeat_id, row.length].append((row.doc_id, row.start))
+
+    expected = by_hand.maximal_repeats(docs, 8)
+    assert len(expected) > 30
+    assert sorted((length, sorted(places)) for (_, length), places in groups.items()) == sorted(
+        (len(string), places) for string, places in expected.items()
+    )
+
+
 def test_a_long_run_of_one_byte_is_removed_whole(spark):
     result = remove_repeats(corpus(spark, [(1, "a" * 60_000), (2, "b" + "a" * 90_000)]))
 
