@@ -15,11 +15,11 @@ from chargetally.plans.feeds import SITE_WIDE_FEEDS, Feed, ModalityFeed
 from chargetally.schemas import HEADED_FIELDS, MODIFIERS, SLOTS, InputError
 from chargetally.session import side_by_side
 from chargetally.sinks.history import History
-from chargetally.sinks.tables import save_snapshot
-from chargetally.sinks.upload_files import Destination, withdraw_others
+from chargetally.sinks.tables import all_snapshots, save_snapshot
+from chargetally.sinks.upload_files import Destination, withdraw
 from chargetally.sources import deliveries
 from chargetally.sources.workbooks import WORKBOOK_NAMES
-from chargetally.workspace import as_pattern, materialize
+from chargetally.workspace import materialize
 
 
 def runs_from_workbooks(feed: Feed) -> bool:
@@ -136,7 +136,7 @@ def close_sites(
     and files as a first run would, and other periods alone.
     """
     check_period(period)
-    spark, names = extract_files.sparkSession, [feed.name for feed in feeds]
+    spark = extract_files.sparkSession
     extracts = extract_files.where(F.col("file_path").endswith(f"_{period}.csv"))
     chosen = materialize(deliveries.period_choices(extracts))
     read = partial(_SiteInputs, extracts, chosen, workbook_files, match_further_columns=True)
@@ -147,15 +147,17 @@ def close_sites(
     upload = stack(own.upload(blocked=refusals.where(F.col("feed") == own.feed.name)) for own in inputs)
     history = History(spark, to.history, ["site"])
     history.table.recover()
-    stored = history.table.read().where((F.col("batch_id") == period) & F.col("feed").isin(names))
+    is_closed = (F.col("batch_id") == period) & F.col("feed").isin([feed.name for feed in feeds])
+    stored = history.table.read().where(is_closed)
     published, *_ = side_by_side(
         spark,
         lambda: publish(upload, feeds, to, scope=["site"], covered=stored),
         lambda: save_snapshot(refusals.drop("order"), f"{to.reports}/refusals"),
         lambda: save_snapshot(stack(own.findings() for own in inputs).distinct(), f"{to.reports}/findings"),
     )
-    if to.stem:
-        withdraw_others(published.files, to, f"*_{{{','.join(map(as_pattern, names))}}}_{period}.csv")
+    # Earlier runs may have named the period's files after another stem.
+    ever_named = all_snapshots(f"{to.reports}/files", like=published.files).where(is_closed)
+    withdraw(ever_named.select("file_name").dropna().distinct(), published.files, to)
 
     first_failure = F.min(F.when(F.isnotnull("status"), F.struct("order", "status", "file_path"))).alias("failure")
     totals = published.upload.groupBy("site", "feed").agg(F.count("*").alias("rows"), F.sum("volume").alias("volume"))

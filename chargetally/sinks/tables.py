@@ -26,6 +26,11 @@ def save_snapshot(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     return rows.sparkSession.read.schema(rows.schema).parquet(as_pattern(path))
 
 
+def all_snapshots(folder: str, like: DataFrame) -> DataFrame:
+    """The rows of every run that `save_snapshot` wrote to `folder`, of which `like` is one."""
+    return like.sparkSession.read.schema(like.schema).parquet(f"{as_pattern(folder)}/*")
+
+
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """The newest complete run that `save_snapshot` wrote to `folder`."""
     for name in reversed(names_in(spark, folder)):

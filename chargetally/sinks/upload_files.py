@@ -73,7 +73,8 @@ def _listed(spark: SparkSession, to: Destination, pattern: str) -> DataFrame | N
     return files.select(F.substring_index("path", "/", -1 - pattern.count("/")).alias("file_name"))
 
 
-def _withdraw(files: DataFrame, names: DataFrame, to: Destination) -> None:
+def withdraw(files: DataFrame, names: DataFrame, to: Destination) -> None:
+    """Set aside each `file_name` of `files` that is still outgoing but is none of `names`."""
     with _segment_store(files.sparkSession, to) as store:
         _run(files.join(names, "file_name", "left_anti").mapInArrow(store.withdraw, files.schema))
 
@@ -81,7 +82,7 @@ def _withdraw(files: DataFrame, names: DataFrame, to: Destination) -> None:
 def withdraw_others(names: DataFrame, to: Destination, pattern: str) -> None:
     """Set aside the outgoing files that match `pattern` but are no `file_name` of `names`."""
     if (files := _listed(names.sparkSession, to, pattern)) is not None:
-        _withdraw(files, names, to)
+        withdraw(files, names, to)
 
 
 def write_upload_files(
@@ -95,7 +96,7 @@ def write_upload_files(
     spark, end = ordered.sparkSession, F.lit(to.line_end)
     if to.stem and (earlier := _listed(spark, to, f"{as_pattern(to.stem)}_*.csv")) is not None:
         batches = names.select(flat_name(to.stem, by).alias("batch"))
-        _withdraw(earlier.join(batches, flat_name_of("file_name") == F.col("batch"), "left_semi"), names, to)
+        withdraw(earlier.join(batches, flat_name_of("file_name") == F.col("batch"), "left_semi"), names, to)
 
     file = F.concat_ws("\0", *by).alias("file")
     own_folder = (F.lit(None).cast("string") if to.stem else batch_folder(by)).alias("folder")

@@ -1,5 +1,7 @@
 """Running the site jobs again after new deliveries. All sites and patients are made up."""
 
+from dataclasses import replace
+
 import pytest
 
 from chargetally.cli.commands import main
@@ -52,7 +54,7 @@ def test_a_newer_rejected_or_empty_extract_withdraws_what_the_older_published(sp
 
 
 def test_closing_a_month_again_leaves_it_as_a_first_close_would_and_other_months_alone(spark, tmp_path):
-    to = Destination.under(str(tmp_path), stem="volumes")
+    to = Destination.under(str(tmp_path), stem="earlier")
     extracts = [
         (f"{site}/{kind}_{period}.csv", text)
         for site, period in (("a", "DEC2021"), ("a", "JAN2022"), ("b", "JAN2022"), ("gone", "JAN2022"))
@@ -65,6 +67,7 @@ def test_closing_a_month_again_leaves_it_as_a_first_close_would_and_other_months
     extracts += [("a/or_JAN2022.csv", "one,two"), ("b/charges_DEC2021.csv", '"')]
     by_org = workbook(["Resource", "Modality", "Note", "ORG"], ["CT1", "CT", None, "QN"], ["CT1", "MR", "x", "RM"])
     books = workbooks(spark, "abc", ("b/modality_map.xlsx", by_org))
+    to = replace(to, stem="volumes")
     outcomes = close_sites(delivered(spark, "extract_files", extracts), books, "JAN2022", to, [MODALITY])
 
     assert bag(outcomes.drop("feed")) == bag(
@@ -76,7 +79,7 @@ def test_closing_a_month_again_leaves_it_as_a_first_close_would_and_other_months
     )
     stored = History(spark, to.history, ["site"]).read().select("site", "batch_id", "dep_id")
     assert bag(stored) == bag([("a", "DEC2021", "D1"), ("b", "JAN2022", "D2")])
-    assert sorted(files_in(to.uploads)) == ["volumes_a_modality_DEC2021.csv", "volumes_b_modality_JAN2022.csv"]
+    assert sorted(files_in(to.uploads)) == ["earlier_a_modality_DEC2021.csv", "volumes_b_modality_JAN2022.csv"]
     refusals = latest_snapshot(spark, f"{to.reports}/refusals").where("site = 'a'")
     assert bag(refusals.select("file_path", "reason")) == bag([("a/or_JAN2022.csv", "bad_width")])
 
