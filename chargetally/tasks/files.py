@@ -18,6 +18,11 @@ def _locate(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def open_for_seeking(uri: str) -> pa.NativeFile:
+    system, path = _locate(uri)
+    return system.open_input_file(path)
+
+
 def write_whole_file(folder_uri: str, name: str, content: bytes | pa.Buffer) -> None:
     """Write the file `name` in a folder under a hidden name first, so that no reader sees half of it."""
     system, root = _locate(folder_uri)
