@@ -30,12 +30,12 @@ _PARENT = "slice(path, 1, size(path) - 1)"
 
 def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for file, content in zip(batch.select(["replica", "archive"]).to_pylist(), batch["content"]):
+        for file, content in zip(batch.drop_columns("content").to_pylist(), batch["content"]):
             content = content.as_py() or b""
             leaves = [
                 {
                     **file,
-                    "offset": record.offset,
+                    "offset": file["offset"] + record.offset,
                     "length": record.length,
                     "intact": record.intact,
                     **described(record),
@@ -48,14 +48,15 @@ def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def build_trees(archives: DataFrame) -> list[DataFrame]:
-    """The stored levels of every replica's tree, roots first, from rows of `replica`, `archive` and `content`.
+    """The stored levels of every replica's tree, roots first, from the rows of `warc.read_replicas`.
 
     A node has `replica`, `path` and a `digest` of its children's places and digests in order. A null name is
-    empty, a null content has no records, and a repeated row counts once.
+    empty, a null offset 0, a null content has no records, and a repeated row counts once.
     """
     names = (F.coalesce(name, F.lit("")).alias(name) for name in ("replica", "archive"))
+    parts = archives.select(*names, F.zeroifnull("offset").alias("offset"), "content")
     schema = "replica string, archive string, offset long, length long, intact boolean, page_id string, url string"
-    leaves = archives.select(*names, "content").mapInArrow(_hash_records, f"{schema}, digest string")
+    leaves = parts.mapInArrow(_hash_records, f"{schema}, digest string")
     levels = [store(leaves.withColumn("path", F.array(*map(F.expr, _PATH))))]
     children = F.expr("sha2(array_join(sort_array(collect_set(element_at(path, -1) || ':' || digest)), '/'), 256)")
     for _ in _PATH:

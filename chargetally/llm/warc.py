@@ -1,6 +1,7 @@
 """Write web pages as WARC 1.1 archives (ISO 28500), and read archives back even where they are damaged.
 
-Each record is a gzip member of its own, as is usual, so that it can be found by its offset.
+Each record is a gzip member of its own, as is usual, so that it can be found by its offset. Executors
+reach the files through pyarrow.
 """
 
 import base64
@@ -19,8 +20,8 @@ from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import slices
 from chargetally.llm.corpus import text_or_empty
-from chargetally.operators.rows import stack
-from chargetally.tasks.files import write_whole_file
+from chargetally.operators.rows import shuffle_partitions, stack
+from chargetally.tasks.files import open_for_seeking, write_whole_file
 from chargetally.workspace import as_pattern, full_uri
 
 SUFFIX = ".warc.gz"
@@ -98,15 +99,46 @@ def write_archives(archives: DataFrame, folder: str) -> None:
     archives.select("archive", "content").mapInArrow(write, "archive string").write.format("noop").mode("append").save()
 
 
-def read_replicas(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
-    """The `archive` name and `content` of the files, of up to 2 GB each, in the folder of every named `replica`."""
+def _next_record(file: pa.NativeFile, position: int) -> int:
+    """Where the first intact record at or after `position` begins, or else the file's end."""
+    ahead = _BYTES_PER_STEP
+    while position < file.size():
+        for record in records_in(file.read_at(ahead, position)):
+            if record.intact:
+                return position + record.offset
+        if position + ahead >= file.size():
+            break
+        ahead *= 2
+    return file.size()
+
+
+def read_replicas(spark: SparkSession, folders: Mapping[str, str], split_bytes: int = 32 << 20) -> DataFrame:
+    """The archives in the folder of every named `replica`, as rows of `archive` name, `offset` and `content`.
+
+    A file of any size is shared among tasks: it is cut at the first intact record after every `split_bytes`.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for replica, archive, uri, start in zip(*batch.to_pydict().values()):
+                with open_for_seeking(uri) as file:
+                    first, stop = start and _next_record(file, start), _next_record(file, start + split_bytes)
+                    if first < stop:
+                        part = {"offset": [first], "content": [file.read_at(stop - first, first)]}
+                        yield pa.record_batch({"replica": [replica], "archive": [archive], **part})
+
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
-    return stack(
+    splits = stack(
         reader.load(as_pattern(folder)).select(
-            F.lit(replica).alias("replica"), F.substring_index("path", "/", -1).alias("archive"), "content"
+            F.lit(replica).alias("replica"),
+            F.substring_index("path", "/", -1).alias("archive"),
+            "_metadata.file_path",
+            F.expr(f"explode(sequence(0L, length, {split_bytes}L)) AS start"),
         )
         for replica, folder in folders.items()
     )
+    splits = splits.repartition(shuffle_partitions(spark), "file_path", "start")
+    return splits.mapInArrow(read, "replica string, archive string, offset long, content binary")
 
 
 def _unpack(content: memoryview, offset: int) -> tuple[bytes, int] | None:
@@ -155,21 +187,21 @@ def records_in(content: bytes) -> Iterator[Record]:
 
 
 def read_pages(archives: DataFrame) -> DataFrame:
-    """The `archive`, `offset`, `page_id`, `url` and `html` of the intact records in rows of `archive` and `content`."""
+    """The `archive`, `offset`, `page_id`, `url` and `html` of the intact records that `read_replicas` gave."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for name, content in zip(batch["archive"].to_pylist(), batch["content"]):
+            for name, offset, content in zip(*batch.to_pydict().values()):
                 pages = [
-                    {"archive": name, "offset": record.offset, **described(record), "html": record.block}
-                    for record in records_in(content.as_py())
+                    {"archive": name, "offset": offset + record.offset, **described(record), "html": record.block}
+                    for record in records_in(content)
                     if record.intact
                 ]
                 if pages:
                     yield pa.RecordBatch.from_pylist(pages)
 
     schema = "archive string, offset long, page_id string, url string, html binary"
-    pages = archives.select("archive", "content").mapInArrow(read, schema)
+    pages = archives.select("archive", "offset", "content").mapInArrow(read, schema)
     return pages.withColumns({"page_id": F.col("page_id").try_cast("long"), "html": F.col("html").cast("string")})
 
 

@@ -19,7 +19,8 @@ def pages(spark, rows):
 
 
 def replicas(spark, rows):
-    return with_clashing_columns(spark.createDataFrame(rows, "replica string, archive string, content binary"))
+    files = spark.createDataFrame(rows, "replica string, archive string, content binary")
+    return with_clashing_columns(files.selectExpr("*", "bigint(NULL) AS offset"))
 
 
 def flipped(content, place):
@@ -56,6 +57,19 @@ def test_one_changed_byte_anywhere_costs_no_other_record(archive, offsets):
         assert first.intact and last.intact and (damaged.offset, last.offset) == (offsets[1], offsets[2])
 
 
+def test_how_a_damaged_file_is_split_does_not_change_its_tree(spark, archive, offsets, tmp_path):
+    folder = tmp_path / "copy [1]"
+    folder.mkdir()
+    (folder / "x.warc.gz").write_bytes(b"junk" + archive[: offsets[9] + 50] + bytes(70_000) + archive[offsets[20] : -9])
+    (folder / "empty.warc.gz").touch()
+    whole, split = (read_replicas(spark, {name: str(folder)}, size) for name, size in (("a", 1 << 30), ("b", 3000)))
+
+    roots, *_ = build_trees(whole.union(split))
+
+    assert whole.count() == 1 and split.count() > 30
+    assert list(bag(roots.select("digest")).values()) == [2]
+
+
 def test_every_kind_of_damage_is_located(spark, archive, offsets):
     copies = {
         "sound": archive,
