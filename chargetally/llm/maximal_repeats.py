@@ -23,7 +23,6 @@ from chargetally.operators.lookups import look_up
 
 # Symbols are bytes plus one. Zero ends a passage; as a preceding symbol it equals no other, not even itself.
 _BOUNDARY = 0
-_SYMBOL_BITS = 9
 
 
 def suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -31,17 +30,19 @@ def suffix_array(symbols: np.ndarray, remaining: np.ndarray) -> tuple[np.ndarray
 
     Also gives names for the suffixes' first 1, 2, 4, ... symbols, equal exactly where those are.
     """
-    names = [symbols]
-    for depth in (1, 2):
-        names.append(names[-1] << depth * _SYMBOL_BITS | np.append(names[-1], [0] * depth)[depth:])
+    used = np.cumsum(np.bincount(symbols) > 0) - 1
+    names, depth, bits = [used[symbols]], 1, max(1, int(used[-1]).bit_length())
+    # As long as a prefix fits in one number, it is its own name and needs no sort.
+    while 2 * depth * bits < 64:
+        names.append(names[-1] << depth * bits | np.append(names[-1], [0] * depth)[depth:])
+        depth *= 2
     order, rank = np.argsort(names[-1]), np.empty(len(symbols), np.int32)
-    slots, suffixes, keys, depth = np.arange(len(symbols)), order, names[-1][order], 4
+    slots, suffixes, keys = np.arange(len(symbols)), order, names.pop()[order]
     while True:
         opens = changes(keys)
         group = np.maximum.accumulate(slots * opens)
         rank[suffixes] = group
-        if depth > 4:
-            names.append(rank.copy())
+        names.append(rank.copy())
         tied = ~(opens & np.roll(opens, -1)) & (remaining[suffixes] >= depth)
         if not tied.any():
             return order, names
@@ -105,7 +106,7 @@ class RepeatIndex:
         bounds = bounds + np.arange(len(bounds))
         text = owners(bounds)
         remaining = bounds[text + 1] - 1 - np.arange(len(symbols))
-        order, names = suffix_array(symbols, remaining)
+        order, names = suffix_array(symbols, remaining.astype(np.int32))
         order = self._diverse_stretches(order[remaining[order] >= min_length], symbols, names, min_length)
 
         copies = np.bincount(number)

@@ -110,7 +110,8 @@ def _first_holders(anchor: np.ndarray, doc: np.ndarray, part: np.ndarray) -> tup
 
 def _parcels(address_name: str, address: np.ndarray, **columns: np.ndarray) -> pa.Table:
     """One row of lists for each address. Ordering the lists by document lets the shuffle compress them."""
-    order = np.lexsort((columns["doc"], address))
+    order = np.argsort(columns["doc"], kind="stable")
+    order = order[np.argsort(address[order].astype(np.min_scalar_type(address.max(initial=0))), kind="stable")]
     heads = np.flatnonzero(changes(address[order]))
     bounds = np.append(heads, len(order))
     packed = {name: lists(values[order], bounds) for name, values in columns.items()}
