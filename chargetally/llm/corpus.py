@@ -28,6 +28,13 @@ def identified(docs: DataFrame) -> DataFrame:
     return docs.select(*_identity(), text_or_empty().alias("text"))
 
 
+def each_document_once(docs: DataFrame) -> DataFrame:
+    """The `identified` documents that have an id. Texts are shuffled to fold repeated rows only if an id repeats."""
+    rows = identified(docs).where("doc_id IS NOT NULL")
+    has_repeats = total(rows.groupBy("doc_id").count(), F.col("count") - 1) > 0
+    return rows.distinct() if has_repeats else rows
+
+
 def with_findings(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join one row of findings per document to `rows`.
 

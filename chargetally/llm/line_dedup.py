@@ -9,7 +9,7 @@ run. Each interval's first occurrence in the corpus stays, and the others are la
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chargetally.llm.corpus import DOCUMENT, attach, identified, store
+from chargetally.llm.corpus import DOCUMENT, attach, each_document_once, store
 from chargetally.operators.lookups import look_up
 from chargetally.operators.rows import number_rows, stack
 
@@ -28,18 +28,17 @@ def _named(distinct: DataFrame, *keys: str) -> DataFrame:
 def _segments(docs: DataFrame, min_lines: int) -> DataFrame:
     """Each document's unbroken stretches of recurring lines: the `first` line, the `ids` and a digest, `segment`."""
     lines = store(
-        identified(docs)
-        .where("doc_id IS NOT NULL")
+        each_document_once(docs)
         .selectExpr(*DOCUMENT, f"posexplode(filter(split(text, '\\n'), it -> it {_NOT_BLANK})) AS (line, content)")
         .selectExpr(*DOCUMENT, "line", "xxhash64(content) AS high", "xxhash64(1, content) AS low")
     )
     recurring = lines.groupBy("high", "low").count().where("count > 1").drop("count")
-    unbroken = F.col("line") - F.dense_rank().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
+    unbroken = F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
     return store(
         look_up(lines, _named(recurring, "high", "low"), ["high", "low"], "inner")
         .withColumn("unbroken", unbroken)
         .groupBy(*DOCUMENT, "unbroken")
-        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_set(struct(line, name))).name AS ids"))
+        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name))).name AS ids"))
         .where(F.size("ids") >= min_lines)
         .selectExpr(*DOCUMENT, "first", "ids", "unhex(md5(string(ids))) AS segment")
     )

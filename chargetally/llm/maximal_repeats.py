@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, owners, ranges
-from chargetally.llm.corpus import DOCUMENT, identified, parts_needed, store, total, with_findings
+from chargetally.llm.corpus import DOCUMENT, each_document_once, parts_needed, store, total, with_findings
 from chargetally.llm.passages import HOME, Bytes, Sieve, crowded_homes, deal, find_passages, refine
 from chargetally.llm.spans import SPANS, cut_out, spans_in_documents
 from chargetally.operators.lookups import look_up
@@ -168,11 +168,12 @@ def _with_context(passages: DataFrame, docs: DataFrame, min_bytes: int) -> DataF
     end = F.max(F.col("start") + F.col("size")).over(Window.partitionBy(*DOCUMENT, "unbroken"))
     lead = F.least("start", F.lit(1))
     extent = {"start": F.col("start") - lead, "size": end - F.col("start") + lead}
-    extended = passages.drop("content").distinct().withColumn("unbroken", unbroken)
+    extended = passages.withColumn("unbroken", unbroken)
     extended = extended.withColumns({**extent, "own_start": lead, "own_stop": lead + windows})
     fields = F.struct(*HOME, "at_home", *extent, "own_start", "own_stop")
+    found = extended.groupBy(*DOCUMENT).agg(F.collect_list(fields).alias("found"))
     return (
-        with_findings(identified(docs), extended.groupBy(*DOCUMENT).agg(F.collect_list(fields).alias("found")), "inner")
+        with_findings(each_document_once(docs), found, "inner")
         .selectExpr(*DOCUMENT, "binary(text) AS content", "inline(found)")
         .withColumn("content", F.expr("substr(content, int(start) + 1, int(size))"))
     )

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, lists, ranges, split_words
-from chargetally.llm.corpus import DOCUMENT, identified, parts_needed, store, total
+from chargetally.llm.corpus import DOCUMENT, each_document_once, parts_needed, store, total
 from chargetally.operators.lookups import look_up
 
 HOME = ["home_doc", "home_part"]
@@ -222,7 +222,7 @@ def _cut(texts: DataFrame, sieve: Sieve) -> DataFrame:
 def find_passages(docs: DataFrame, sieve: Sieve) -> DataFrame:
     """The stored passages of the documents that have an id: their `start`, `size`, home and `content`."""
     content = F.col("text").cast(sieve.alphabet.column_type).alias("content")
-    return _cut(identified(docs).where("doc_id IS NOT NULL").select(*DOCUMENT, F.expr("0L AS start"), content), sieve)
+    return _cut(each_document_once(docs).select(*DOCUMENT, F.expr("0L AS start"), content), sieve)
 
 
 def refine(passages: DataFrame, sieve: Sieve) -> DataFrame:
