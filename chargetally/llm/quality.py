@@ -9,6 +9,7 @@ import operator
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -133,7 +134,7 @@ class LabelModel:
     chances: np.ndarray
 
     @classmethod
-    def fit(cls, votes: np.ndarray, counts: np.ndarray, rounds: int = 500, tolerance: float = 1e-9) -> "LabelModel":
+    def fit(cls, votes: np.ndarray, counts: np.ndarray, iterations: int = 500, tolerance: float = 1e-9) -> Self:
         """Fit to distinct rows of votes and the number of documents with each.
 
         The first guess, that each bad vote divides the odds by ten, fixes which label means good. One
@@ -142,7 +143,7 @@ class LabelModel:
         cast = np.eye(3)[votes + 1]
         imagined = np.array([[[0.4, 0.3, 0.3]], [[0.02, 0.18, 0.8]]])
         good = 1 / (1 + 10.0 ** ((votes == BAD).sum(axis=1) - 2.5))
-        for _ in range(rounds):
+        for _ in range(iterations):
             weights = np.stack([1 - good, good]) * counts
             seen = np.einsum("lp,prv->lrv", weights, cast) + imagined
             model = cls((weights.sum(axis=1) + 1) / (counts.sum() + 2), seen / seen.sum(axis=2, keepdims=True))
