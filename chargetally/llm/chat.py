@@ -14,7 +14,7 @@ from chargetally.operators.rows import shuffle_partitions
 OPEN, BODY, CLOSE = "<turn>", "<text>", "</turn>\n"
 
 _MARKER_TAIL = r"(?=\\*(?:turn|text|/turn)>)"
-_EXAMPLES_PER_ROW = 32
+_EXAMPLES_PER_ROW = 256
 
 
 def escape(text: Column) -> Column:
@@ -57,14 +57,18 @@ def expand_replies(turns: DataFrame, trained_role: str = "assistant") -> DataFra
     text; a repeated row is a further turn. Rows without `conv_id` are one conversation. Nothing is cut
     short, so a conversation must fit one string. An empty table gives no rows.
     """
+    transcripts, is_long = _transcripts(turns, trained_role), F.size("cuts") > _EXAMPLES_PER_ROW
     # The examples of a conversation grow with the square of its length, so a long one is shared among tasks.
     shares = (
-        _transcripts(turns, trained_role)
+        transcripts.where(is_long)
         .withColumn("first", F.explode(F.sequence(F.lit(1), F.size("cuts"), F.lit(_EXAMPLES_PER_ROW))))
         .withColumn("cuts", F.slice("cuts", F.col("first"), _EXAMPLES_PER_ROW))
+        .withColumn("transcript", F.expr("left(transcript, int(element_at(cuts, -1).stop))"))
         .repartition(shuffle_partitions(turns.sparkSession), "conv_id", "first")
+        .drop("first")
     )
-    return shares.selectExpr("conv_id", "transcript", "inline(cuts)").selectExpr(
+    examples = transcripts.where(~is_long).unionByName(shares).selectExpr("conv_id", "transcript", "inline(cuts)")
+    return examples.selectExpr(
         "conv_id",
         "n_turns",
         "left(transcript, int(stop)) AS text",

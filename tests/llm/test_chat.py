@@ -58,6 +58,6 @@ def test_odd_rows(spark):
 
 
 def test_a_long_conversation_keeps_every_reply(spark):
-    rows = examples(spark, [(1, n, "assistant" if n % 2 else "user", str(n)) for n in range(200)])
+    rows = examples(spark, [(1, n, "assistant" if n % 2 else "user", str(n)) for n in range(600)])
 
-    assert [(len(row.turns), row.target) for row in rows] == [(n + 1, str(n)) for n in range(1, 200, 2)]
+    assert [(len(row.turns), row.target) for row in rows] == [(n + 1, str(n)) for n in range(1, 600, 2)]
