@@ -25,12 +25,16 @@ def _named(distinct: DataFrame, *keys: str) -> DataFrame:
     return distinct.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id())
 
 
-def _segments(docs: DataFrame, min_lines: int) -> DataFrame:
-    """Each document's unbroken stretches of recurring lines: the `first` line, the `ids` and a digest, `segment`."""
+def _segments(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+    """Each document's unbroken stretches of recurring lines that can hold a run.
+
+    One has its `first` line, the lines' `ids`, a digest of those as `segment`, and which of the lines `are_long`.
+    """
     lines = store(
         each_document_once(docs)
         .selectExpr(*DOCUMENT, f"posexplode(filter(split(text, '\\n'), it -> it {_NOT_BLANK})) AS (line, content)")
-        .selectExpr(*DOCUMENT, "line", "xxhash64(content) AS high", "xxhash64(1, content) AS low")
+        .withColumn("is_long", F.length("content") >= min_chars)
+        .selectExpr(*DOCUMENT, "line", "is_long", "xxhash64(content) AS high", "xxhash64(1, content) AS low")
     )
     recurring = lines.groupBy("high", "low").count().where("count > 1").drop("count")
     unbroken = F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
@@ -38,9 +42,10 @@ def _segments(docs: DataFrame, min_lines: int) -> DataFrame:
         look_up(lines, _named(recurring, "high", "low"), ["high", "low"], "inner")
         .withColumn("unbroken", unbroken)
         .groupBy(*DOCUMENT, "unbroken")
-        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name))).name AS ids"))
-        .where(F.size("ids") >= min_lines)
-        .selectExpr(*DOCUMENT, "first", "ids", "unhex(md5(string(ids))) AS segment")
+        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name, is_long))) AS lines"))
+        .selectExpr(*DOCUMENT, "first", "lines.name AS ids", "lines.is_long AS are_long")
+        .where((F.size("ids") >= min_lines) | F.array_contains("are_long", True))
+        .withColumn("segment", F.expr("unhex(md5(string(ids)))"))
     )
 
 
@@ -113,51 +118,68 @@ def with_common_prefixes(suffixes: DataFrame, sequences: DataFrame) -> DataFrame
     return store(known.unionByName(compared).withColumn("lcp", carried))
 
 
-def _with_intervals(suffixes: DataFrame, min_lines: int) -> DataFrame:
-    """Add `run_id`, the first slot of the interval that shares `min_lines`. A long interval spans several blocks."""
-    opening = F.when(F.col("lcp") < min_lines, F.col("slot"))
-    blocks = suffixes.withColumns({"block": F.expr(f"slot DIV {_SLOTS_PER_BLOCK}"), "opening": opening})
-    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    last_openings = blocks.groupBy("block").agg(F.max("opening").alias("opening"))
-    carried = last_openings.select("block", F.max("opening").over(earlier_blocks).alias("carried"))
-    run_id = F.coalesce(F.max("opening").over(Window.partitionBy("block").orderBy("slot")), "carried")
-    inner_lcp = F.when(F.col("lcp") >= min_lines, F.col("lcp"))
-    return blocks.join(carried, "block").select("segment", "offset", run_id.alias("run_id"), inner_lcp.alias("lcp"))
+def _intervals(suffixes: DataFrame, depths: list[int]) -> DataFrame:
+    """For each suffix and `depth`, the `opening` slot of the interval around it that shares that many lines.
+
+    A long interval spans several blocks. The `lcp` of its first suffix is null.
+    """
+    blocks = suffixes.withColumn("depth", F.explode(F.lit(depths))).withColumns(
+        {"block": F.expr(f"slot DIV {_SLOTS_PER_BLOCK}"), "opening": F.expr("if(lcp < depth, slot, NULL)")}
+    )
+    earlier_blocks = Window.partitionBy("depth").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    last_openings = blocks.groupBy("depth", "block").agg(F.max("opening").alias("opening"))
+    carried = last_openings.select("depth", "block", F.max("opening").over(earlier_blocks).alias("carried"))
+    opening = F.coalesce(F.max("opening").over(Window.partitionBy("depth", "block").orderBy("slot")), "carried")
+    return blocks.join(carried, ["depth", "block"]).select(
+        "segment", "offset", "depth", opening.alias("opening"), F.expr("if(lcp >= depth, lcp, NULL) AS lcp")
+    )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2) -> DataFrame:
-    """Every place where `min_lines` lines begin that also begin elsewhere.
+def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
+    """Every place where `min_lines` lines, or one line of `min_chars`, begin that also begin elsewhere.
 
     Places that begin alike share a `run_id`, and `n_lines` is the longest run common to all of them.
     Each has its document, its `line` from 0 among those not blank, and whether it `is_copy` of an earlier one.
+    A long line that goes on differently in different places is a run of its own, beside the longer ones.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    segments = _segments(docs, min_lines)
+    segments, depths = _segments(docs, min_lines, min_chars), sorted({1, min_lines})
     sequences = store(segments.select("segment", "ids").distinct())
-    intervals = _with_intervals(with_common_prefixes(suffix_array(sequences), sequences), min_lines)
-    lines = segments.selectExpr(*DOCUMENT, "segment", "first", "size(ids) AS size", "posexplode(ids) AS (offset, id)")
+    intervals = _intervals(with_common_prefixes(suffix_array(sequences), sequences), depths)
+    starts = (
+        segments.withColumn("size", F.size("are_long"))
+        .selectExpr(*DOCUMENT, "segment", "first", "size", "posexplode(are_long) AS (offset, is_long)")
+        .withColumn("depth", F.explode(F.lit(depths)))
+        .where(f"offset + depth <= size AND (is_long OR depth = {min_lines})")
+    )
     places = store(
-        look_up(lines, intervals, ["segment", "offset"]).selectExpr(
-            *DOCUMENT, "first + offset AS line", "run_id", "coalesce(lcp, size - offset) AS shared"
+        look_up(starts, intervals, ["segment", "offset", "depth"]).selectExpr(
+            *DOCUMENT,
+            "first + offset AS line",
+            "depth",
+            "2 * opening + int(depth > 1) AS run_id",
+            "coalesce(lcp, size - offset) AS shared",
         )
     )
     place = F.struct(*DOCUMENT, "line")
-    runs = places.groupBy("run_id").agg(
+    runs = places.groupBy("run_id", "depth").agg(
         F.min("shared").alias("n_lines"), F.min(place).alias("original"), F.count("*").alias("n_places")
     )
-    found = look_up(places, runs.where("n_places > 1"), ["run_id"], "inner")
+    # A long line that goes on alike everywhere has the same interval at both depths.
+    runs = runs.where(f"n_places > 1 AND (depth = {min_lines} OR n_lines < {min_lines})")
+    found = look_up(places, runs, ["run_id", "depth"], "inner")
     is_copy = (place > F.col("original")).alias("is_copy")
     return found.select("run_id", "n_lines", "n_places", *DOCUMENT, "line", is_copy)
 
 
-def _deleted_spans(runs: DataFrame) -> DataFrame:
-    """Per document, the merged `spans` of its later copies."""
+def _deleted_spans(runs: DataFrame, min_lines: int) -> DataFrame:
+    """Per document, the merged `spans` of its later copies. Of a run under `min_lines`, only the long line counts."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("line")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         runs.where("is_copy")
-        .withColumn("stop", F.col("line") + F.col("n_lines"))
+        .withColumn("stop", F.expr(f"line + if(n_lines < {min_lines}, 1, n_lines)"))
         .withColumn("opens", F.col("line") > reached)
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy(*DOCUMENT, "span")
@@ -167,9 +189,12 @@ def _deleted_spans(runs: DataFrame) -> DataFrame:
     )
 
 
-def deduplicate_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
     """Delete each line inside a run of at least `min_lines` lines that also begins earlier in the corpus.
 
+    A line of at least `min_chars` code points is a run by itself, so boilerplate and copied paragraphs go
+    even where they stand alone. Shorter lines recur by chance, and go only as part of a run.
+
     Earlier means in a document with a smaller `doc_id`, or before it in the same one. Lines end at a
     line feed and are compared exactly, by 128-bit hashes. Blank lines are neither counted nor compared,
     and go only from inside a deleted span. Gives each input `row` as a struct, so that no name can clash,
@@ -187,7 +212,8 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
                         sequence(0, size(lines) - 1),
                         flatten(transform(spans, span -> sequence(filled[span.start], filled[span.stop - 1])))),
                     i -> lines[i]), '\\n'))[0])[0]"""
-    return attach(docs, store(_deleted_spans(repeated_runs(docs, min_lines)))).selectExpr(
+    deleted = store(_deleted_spans(repeated_runs(docs, min_lines, min_chars), min_lines))
+    return attach(docs, deleted).selectExpr(
         "row",
         "doc_id",
         "coalesce(spans, array()) AS spans",
@@ -196,9 +222,9 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
     """`docs` after `deduplicate_lines`, with any `n_chars` brought up to date. Those that lose every line go."""
-    result = deduplicate_lines(docs, min_lines)
+    result = deduplicate_lines(docs, min_lines, min_chars)
     has_lines = f"n_removed < size(filter(split(row.text, '\\n'), line -> line {_NOT_BLANK}))"
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

@@ -22,8 +22,9 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without later copies of runs of two or more lines."""
-    return deduplicate_lines(table(spark, folder, "documents"), min_lines=2).select("doc_id", "n_removed", "text")
+    """Each document's text without later copies of runs of lines, and of single lines of 20 characters or more."""
+    result = deduplicate_lines(table(spark, folder, "documents"), min_lines=2, min_chars=20)
+    return result.select("doc_id", "n_removed", "text")
 
 
 KEPT_LINES_SQL = r"""
@@ -34,9 +35,17 @@ WITH lines AS (
     SELECT *, lead(line) OVER along AS next_line, lead(number) OVER along AS next_number
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW along AS (PARTITION BY doc_id ORDER BY number)
 ), copies AS (
-    SELECT * FROM pairs WHERE next_line IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1
-), deleted AS (SELECT DISTINCT doc_id, unnest(range(number, next_number + 1)) AS number, true AS gone FROM copies)
+    SELECT *, length(line) >= 20 AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone,
+        next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS paired
+    FROM pairs
+), judged AS (
+    SELECT *, alone OR paired OR lag(paired, 1, false) OVER along AS goes,
+        paired OR lead(alone OR paired, 1, false) OVER along AS next_goes
+    FROM copies WINDOW along AS (PARTITION BY doc_id ORDER BY number)
+), deleted AS (
+    SELECT doc_id, unnest(range(number, if(next_goes, next_number, number + 1))) AS number, true AS gone
+    FROM judged WHERE goes
+)
 SELECT doc_id, count(gone) FILTER (regexp_matches(line, '[^\x20\x09-\x0D]')) AS n_removed,
     if(count(line) > 0, coalesce(string_agg(line, chr(10) ORDER BY number) FILTER (gone IS NULL), ''), NULL) AS text
 FROM documents LEFT JOIN lines USING (doc_id) LEFT JOIN deleted USING (doc_id, number) GROUP BY doc_id

@@ -48,10 +48,14 @@ def filled_lines(text):
     return tuple(line for line in (text or "").split("\n") if words(line))
 
 
-def kept_lines(docs, length):
+def kept_lines(docs, length, min_chars):
     sequences = [(doc_id, filled_lines(text)) for doc_id, text in docs]
-    covered = _covered(sequences, length, within_documents=True)
-    return {i: tuple(line for at, line in enumerate(lines) if at not in covered[i]) for i, lines in sequences}
+    in_runs, seen = (_covered(sequences, n_lines, within_documents=True) for n_lines in (length, 1))
+
+    def stays(doc_id, at, line):
+        return at not in in_runs[doc_id] and (len(line) < min_chars or at not in seen[doc_id])
+
+    return {i: tuple(line for at, line in enumerate(lines) if stays(i, at, line)) for i, lines in sequences}
 
 
 def maximal_repeats(docs, length):

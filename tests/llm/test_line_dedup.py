@@ -29,15 +29,16 @@ def test_the_suffix_array_and_its_common_prefixes_equal_a_plain_sort(spark, monk
     assert [row.lcp for row in found] == shared
 
 
-@pytest.mark.parametrize("min_lines", [1, 3])
-def test_deletions_equal_brute_force(spark, monkeypatch, min_lines):
+@pytest.mark.parametrize(("min_lines", "min_chars"), [(1, 20), (3, 20), (2, 2), (4, 2)])
+def test_deletions_equal_brute_force(spark, monkeypatch, min_lines, min_chars):
     monkeypatch.setattr(line_dedup, "_SLOTS_PER_BLOCK", 4)
     lines = ["a", "a ", "é", "", " ", *map(str, range(12))]
     docs = [(doc_id, "\n".join(sequence)) for doc_id, sequence in patchwork(min_lines, lines, 60, 14)]
 
-    result = deduplicate_lines(corpus(spark, docs), min_lines).collect()
+    result = deduplicate_lines(corpus(spark, docs), min_lines, min_chars).collect()
 
-    assert {row.doc_id: by_hand.filled_lines(row.text) for row in result} == by_hand.kept_lines(docs, min_lines)
+    kept = {row.doc_id: by_hand.filled_lines(row.text) for row in result}
+    assert kept == by_hand.kept_lines(docs, min_lines, min_chars)
     assert any(row.n_removed for row in result)
 
 
@@ -51,6 +52,16 @@ def test_a_run_is_reported_with_its_whole_length_and_all_its_places(spark):
     )
 
 
+def test_a_long_line_goes_even_alone_and_a_short_one_only_in_a_run(spark):
+    notice = "All rights are reserved."
+    docs = [(1, f"Yes.\n{notice}\nNo."), (2, f"b\n{notice}\nc\nYes."), (3, f"d\n{notice}\nNo."), (4, notice)]
+
+    kept, runs = without_repeated_lines(corpus(spark, docs)), repeated_runs(corpus(spark, docs))
+
+    assert bag(kept) == bag([docs[0], (2, "b\nc\nYes."), (3, "d")])
+    assert bag(runs.groupBy("run_id", "n_lines", "n_places").count().drop("run_id")) == bag([(1, 4, 4), (2, 2, 2)])
+
+
 def test_blank_lines_go_only_from_inside_a_run_and_emptied_documents_go(spark):
     docs = corpus(spark, [(1, "a\nb"), (2, "own\n\na\n\nb\n\n"), (3, "\na\nb\n"), (4, None)])
 
