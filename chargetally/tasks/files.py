@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import itemgetter
+from string import punctuation
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +17,8 @@ from pyarrow import fs
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    # Spark leaves letters beyond ASCII unescaped in the URIs of files, and pyarrow refuses those.
+    return fs.FileSystem.from_uri(quote(uri, safe=punctuation).replace("s3a://", "s3://", 1))
 
 
 def open_for_seeking(uri: str) -> pa.NativeFile:
