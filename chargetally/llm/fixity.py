@@ -41,7 +41,7 @@ def _hash_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                     **described(record),
                     "digest": hashlib.sha256(content[record.offset : record.offset + record.length]).hexdigest(),
                 }
-                for record in records_in(content)
+                for record in records_in(content, file["archive"])
             ]
             if leaves:
                 yield pa.RecordBatch.from_pylist(leaves)

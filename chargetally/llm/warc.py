@@ -1,21 +1,22 @@
 """Write web pages as WARC 1.1 archives (ISO 28500), and read archives back even where they are damaged.
 
-Each record is a gzip member of its own, as is usual, so that it can be found by its offset. Executors
-reach the files through pyarrow.
+Each record is a gzip member of its own, as is usual, so that it can be found by its offset. Archives whose
+names end in .warc are read as uncompressed. Executors reach the files through pyarrow.
 """
 
 import base64
 import gzip
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
-from urllib.parse import quote
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargetally.llm.arrays import slices
@@ -24,9 +25,10 @@ from chargetally.operators.rows import shuffle_partitions, stack
 from chargetally.tasks.files import open_for_seeking, write_whole_file
 from chargetally.workspace import as_pattern, full_uri
 
-SUFFIX = ".warc.gz"
+SUFFIX, PLAIN_SUFFIX = ".warc.gz", ".warc"
 
 _MEMBER_START = b"\x1f\x8b\x08"
+_RECORD_START = b"WARC/"
 _BLANK_LINE = b"\r\n\r\n"
 _URI_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _BYTES_PER_STEP = 1 << 14
@@ -99,11 +101,11 @@ def write_archives(archives: DataFrame, folder: str) -> None:
     archives.select("archive", "content").mapInArrow(write, "archive string").write.format("noop").mode("append").save()
 
 
-def _next_record(file: pa.NativeFile, position: int) -> int:
+def _next_record(file: pa.NativeFile, archive: str, position: int) -> int:
     """Where the first intact record at or after `position` begins, or else the file's end."""
     ahead = _BYTES_PER_STEP
     while position < file.size():
-        for record in records_in(file.read_at(ahead, position)):
+        for record in records_in(file.read_at(ahead, position), archive):
             if record.intact:
                 return position + record.offset
         if position + ahead >= file.size():
@@ -112,9 +114,16 @@ def _next_record(file: pa.NativeFile, position: int) -> int:
     return file.size()
 
 
+def _path_below(spark: SparkSession, folder: str) -> Column:
+    """A listed file's `path` without its scheme, its host and the steps that lead to `folder`."""
+    steps = urlsplit(full_uri(spark, folder)).path.rstrip("/").count("/")
+    return F.regexp_replace("path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{steps}}}/", "")
+
+
 def read_replicas(spark: SparkSession, folders: Mapping[str, str], split_bytes: int = 32 << 20) -> DataFrame:
     """The archives in the folder of every named `replica`, as rows of `archive` name, `offset` and `content`.
 
+    Subfolders are included, and an archive's name is its path below the replica's folder.
     A file of any size is shared among tasks: it is cut at the first intact record after every `split_bytes`.
     """
 
@@ -122,16 +131,18 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str], split_bytes:
         for batch in batches:
             for replica, archive, uri, start in zip(*batch.to_pydict().values()):
                 with open_for_seeking(uri) as file:
-                    first, stop = start and _next_record(file, start), _next_record(file, start + split_bytes)
+                    first = start and _next_record(file, archive, start)
+                    stop = _next_record(file, archive, start + split_bytes)
                     if first < stop:
                         part = {"offset": [first], "content": [file.read_at(stop - first, first)]}
                         yield pa.record_batch({"replica": [replica], "archive": [archive], **part})
 
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*{SUFFIX}")
+    names = f"*{{{SUFFIX},{PLAIN_SUFFIX}}}"
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=names, recursiveFileLookup=True)
     splits = stack(
         reader.load(as_pattern(folder)).select(
             F.lit(replica).alias("replica"),
-            F.substring_index("path", "/", -1).alias("archive"),
+            _path_below(spark, folder).alias("archive"),
             "_metadata.file_path",
             F.expr(f"explode(sequence(0L, length, {split_bytes}L)) AS start"),
         )
@@ -141,7 +152,7 @@ def read_replicas(spark: SparkSession, folders: Mapping[str, str], split_bytes:
     return splits.mapInArrow(read, "replica string, archive string, offset long, content binary")
 
 
-def _unpack(content: memoryview, offset: int) -> tuple[bytes, int] | None:
+def _unpack(content: bytes, offset: int) -> tuple[bytes, int] | None:
     """The data of the gzip member at `offset` and where it ends, unless it is damaged or cut off."""
     member, chunks = zlib.decompressobj(wbits=31), []
     try:
@@ -162,24 +173,40 @@ def _digest_holds(stated: str, block: bytes) -> bool:
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
 
 
+def _parse_head(head: bytes) -> tuple[str, dict[str, str]]:
+    version, *lines = head.decode(errors="replace").split("\r\n")
+    return version, {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+
+
 def _parse(data: bytes) -> tuple[bool, dict[str, str], bytes]:
     head, _, rest = data.partition(_BLANK_LINE)
-    version, *lines = head.decode(errors="replace").split("\r\n")
-    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+    version, headers = _parse_head(head)
     block = rest.removesuffix(_BLANK_LINE)
     is_whole = len(block) < len(rest) and headers.get("content-length") == str(len(block))
     intact = version.startswith("WARC/") and is_whole and _digest_holds(headers.get("warc-block-digest", ""), block)
     return intact, headers, block
 
 
-def records_in(content: bytes) -> Iterator[Record]:
-    """Records that cover every byte once. Damage reaches up to the next member that can be unpacked."""
-    view, covered, offset = memoryview(content), 0, 0
-    while (offset := content.find(_MEMBER_START, offset)) >= 0:
-        if member := _unpack(view, offset):
+def _cut_plain(content: bytes, offset: int) -> tuple[bytes, int] | None:
+    """The uncompressed record at `offset` and where it ends, unless it is damaged, as its length may be then."""
+    head_end = content.find(_BLANK_LINE, offset)
+    length = _parse_head(content[offset : max(offset, head_end)])[1].get("content-length", "")
+    if not re.fullmatch("[0-9]{1,18}", length):
+        return None
+    end = head_end + int(length) + 2 * len(_BLANK_LINE)
+    is_closed = content.startswith(_BLANK_LINE, end - len(_BLANK_LINE))
+    return (data, end) if is_closed and _parse(data := content[offset:end])[0] else None
+
+
+def records_in(content: bytes, archive: str = "") -> Iterator[Record]:
+    """Records that cover every byte once. Damage reaches up to the next record that can be read."""
+    opening, read = (_RECORD_START, _cut_plain) if archive.endswith(PLAIN_SUFFIX) else (_MEMBER_START, _unpack)
+    covered = offset = 0
+    while (offset := content.find(opening, offset)) >= 0:
+        if found := read(content, offset):
             if covered < offset:
                 yield Record(covered, offset - covered, False, {}, b"")
-            data, covered = member
+            data, covered = found
             yield Record(offset, covered - offset, *_parse(data))
         offset = max(covered, offset + 1)
     if covered < len(content):
@@ -194,7 +221,7 @@ def read_pages(archives: DataFrame) -> DataFrame:
             for name, offset, content in zip(*batch.to_pydict().values()):
                 pages = [
                     {"archive": name, "offset": offset + record.offset, **described(record), "html": record.block}
-                    for record in records_in(content)
+                    for record in records_in(content, name)
                     if record.intact
                 ]
                 if pages:

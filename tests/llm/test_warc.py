@@ -70,6 +70,32 @@ def test_how_a_damaged_file_is_split_does_not_change_its_tree(spark, archive, of
     assert list(bag(roots.select("digest")).values()) == [2]
 
 
+def test_one_changed_byte_of_an_uncompressed_archive_costs_no_other_record(archive, offsets):
+    content = gzip.decompress(archive[: offsets[3]])
+    _, middle, after = (record.offset for record in records_in(content, "x.warc"))
+
+    for place in [*range(middle, middle + 600), *range(after - 10, after)]:
+        first, damaged, last = records_in(flipped(content, place), "x.warc")
+        assert first.intact and last.intact and (damaged.offset, last.offset) == (middle, after)
+
+
+def test_uncompressed_archives_and_those_in_subfolders_are_audited(spark, archive, offsets, tmp_path):
+    plain, start = gzip.decompress(archive), len(gzip.decompress(archive[: offsets[30]]))
+    sound = {"2023/x.warc.gz": archive, "2024/x.warc.gz": archive, "day=1/in é/x.warc": plain}
+    damage = {"2024/x.warc.gz": flipped(archive, offsets[4] + 99), "day=1/in é/x.warc": flipped(plain, start + 999)}
+    folders = {"a": tmp_path / "a", "b": tmp_path / "deeper" / "copy [1]"}
+    for replica, files in {"a": sound, "b": sound | damage}.items():
+        for name, content in files.items():
+            (folders[replica] / name).parent.mkdir(parents=True)
+            (folders[replica] / name).write_bytes(content)
+
+    archives = read_replicas(spark, {name: f"{folder}/" for name, folder in folders.items()}, split_bytes=50_000)
+
+    assert bag(audit(archives, ["a", "b"]).select("replica", "archive", "offset", "problem", "page_id")) == bag(
+        [("b", "2024/x.warc.gz", offsets[4], "corrupt", 4), ("b", "day=1/in é/x.warc", start, "corrupt", 30)]
+    )
+
+
 def test_every_kind_of_damage_is_located(spark, archive, offsets):
     copies = {
         "sound": archive,
