@@ -9,6 +9,7 @@ on their bits.
 
 from collections.abc import Iterator
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,12 @@ _SEGMENTS = 32
 _LOW_BIT_OF_SEGMENTS = 0x5555555555555555
 _SHINGLES_PER_STEP = 1 << 15
 _ROWS_PER_BUCKET = 1 << 16
+# The chance that two unrelated fingerprints have the same count in a segment of two bits.
+_SAME_COUNT = 3 / 8
+# Roughly how many comparisons in a cell cost as much as shuffling one row.
+_COMPARISONS_PER_ROW = 100
+# Real fingerprints cluster, and would crowd the cells of coarser grids.
+_FEWEST_GROUPS = 3
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -83,6 +90,16 @@ def grid_masks(max_distance: int, groups_per_grid: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
+def cheapest_groups_per_grid(n_points: int, max_distance: int) -> int:
+    """More groups give more grids to shuffle, but emptier cells to compare in. Any choice finds all links."""
+
+    def work(groups: int) -> float:
+        cell_mates = n_points * _SAME_COUNT ** (_SEGMENTS * groups / (max_distance + groups))
+        return comb(max_distance + groups, groups) * (_COMPARISONS_PER_ROW + cell_mates / 2)
+
+    return min(range(_FEWEST_GROUPS, _SEGMENTS - max_distance + 1), key=work, default=1)
+
+
 def _unite(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
     """Merge the trees of the linked points. Every point keeps pointing straight at the least of its tree."""
     while (apart := root[left] != root[right]).any():
@@ -118,19 +135,20 @@ def _spanning_links(points: pa.Table, max_distance: int) -> pa.Table:
     return pa.table({"one": nodes[linked], "another": nodes[root[linked]]})
 
 
-def near_links(points: DataFrame, max_distance: int, groups_per_grid: int, cell_size: int) -> DataFrame:
+def near_links(points: DataFrame, max_distance: int, groups_per_grid: int | None, cell_size: int) -> DataFrame:
     """Links that connect distinct values of `fingerprint` exactly as all pairs within `max_distance` would.
 
     A cell of over `cell_size` points is cut into slices, and every two of them meet in a tile of their own.
     """
-    masks = grid_masks(max_distance, groups_per_grid)
+    n_points = points.count()
+    masks = grid_masks(max_distance, groups_per_grid or cheapest_groups_per_grid(n_points, max_distance))
     cells = (
         points.withColumn("embedding", embedding(F.col("fingerprint")))
         .select("*", F.explode(F.lit(masks).cast("array<long>")).alias("mask"))
         .withColumn("cell", F.xxhash64("mask", F.col("embedding").bitwiseAND(F.col("mask"))))
     )
     crowded = store(cells.groupBy("cell").agg(F.ceil(F.count("*") / cell_size).alias("slices")).where("slices > 1"))
-    buckets = parts_needed(points.count() * len(masks), _ROWS_PER_BUCKET)
+    buckets = parts_needed(n_points * len(masks), _ROWS_PER_BUCKET)
     tiles = (
         look_up(cells, crowded, ["cell"])
         .withColumn("own", F.expr("pmod(xxhash64(fingerprint), coalesce(slices, 1))"))
@@ -144,7 +162,11 @@ def near_links(points: DataFrame, max_distance: int, groups_per_grid: int, cell_
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, groups_per_grid: int = 3, cell_size: int = 2048
+    docs: DataFrame,
+    shingle_words: int = 4,
+    max_distance: int = 4,
+    groups_per_grid: int | None = None,
+    cell_size: int = 2048,
 ) -> DataFrame:
     """Each row's document, `fingerprint` and `component_id`: the least `doc_id` that a chain of links reaches.
 
@@ -154,7 +176,7 @@ def near_duplicate_groups(
     Other columns are ignored, and an empty table gives no rows.
 
     The last two parameters do not change the result. More `groups_per_grid` give more grids with emptier
-    cells: 3 suits up to a hundred million fingerprints, 4 a billion, and 6 tens of billions.
+    cells; by default their number grows with that of the distinct fingerprints.
     """
     prints = store(fingerprints(docs, shingle_words))
     distinct = store(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_doc")))

@@ -1,11 +1,20 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from chargetally.llm.simhash import embedding, fingerprints, near_duplicate_groups, near_links, without_near_duplicates
+from chargetally.llm.simhash import (
+    cheapest_groups_per_grid,
+    embedding,
+    fingerprints,
+    grid_masks,
+    near_duplicate_groups,
+    near_links,
+    without_near_duplicates,
+)
 from tests.builders import bag
 from tests.llm import by_hand
 from tests.llm.builders import LONG, ODD_DOCS, OTHER, SHARED, corpus, odd_corpus, prose
@@ -48,6 +57,15 @@ def test_links_connect_what_comparing_all_pairs_connects(spark, max_distance, gr
     assert {value: min(group[value]) for value in values} == by_hand.components({v: v for v in values}, max_distance)
 
 
+def test_grids_grow_finer_with_the_corpus_and_any_four_changed_segments_spare_one():
+    chosen = [cheapest_groups_per_grid(n_points, 4) for n_points in (0, 10**9, 10**11)]
+    changed = np.array([sum(3 << 2 * axis for axis in axes) for axes in combinations(range(32), 4)], np.uint64)
+
+    assert chosen[0] < chosen[1] < chosen[2]
+    for groups in chosen:
+        assert (changed.view(np.int64)[:, None] & np.array(grid_masks(4, groups)) == 0).any(axis=1).all()
+
+
 def test_near_copies_share_a_component_and_other_documents_do_not(spark):
     original = prose("original", 3000)
     docs = [(7, original), (3, original.upper().replace("É", "é")), (9, f"{original} added"), (1, OTHER), (2, SHARED)]
