@@ -96,6 +96,7 @@ REPORTS: dict[str, Callable[[Run], DataFrame]] = {
     "resource_clusters": lambda run: clusters.profile_clusters(run.exams),
     "cpt_suggestion": lambda run: codes.suggested_cpts(run.inputs, run.feeds_using("cdm_narrow", "cdm_wide")),
     "or_exam_linkage": lambda run: linkage.link_operating_room_exams(run.or_exams, run.exams),
+    "or_log_linkage": lambda run: linkage.link_log_entries(run.inputs["or_log"], run.exams),
 }
 
 STREAMS: dict[str, Callable[[Run, str], StreamJob]] = {

@@ -46,6 +46,17 @@ def upload_day(text: Column | str) -> Column:
     return F.when(matches(text, pattern), F.regexp_replace(text, pattern, "$3-$1-$2")).try_cast("date")
 
 
+def typed_day(text: Column) -> Column:
+    """The day that a date typed by hand most likely names: year first, month first, or else day first.
+
+    Any time after it is ignored, and a year of two digits lies in this century.
+    """
+    pattern = r"\A([0-9]{1,2})[-/.]([0-9]{1,2})[-/.]([0-9]{4}|[0-9]{2})(?![0-9])"
+    first, second, year = (F.regexp_extract(text, pattern, group) for group in (1, 2, 3))
+    readings = (F.concat_ws("/", *order, F.lpad(year, 4, "20")) for order in ((first, second), (second, first)))
+    return F.coalesce(service_day(text), *map(upload_day, readings))
+
+
 def period_start(token: Column | str) -> Column:
     """The first day of the month that a period token names."""
     month = F.find_in_set(characters(token, 1, 3), F.lit(",".join(MONTHS)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetally.functions.dates import service_day, upload_day
+from chargetally.functions.dates import typed_day
 from chargetally.functions.text import trim
 from chargetally.operators.lookups import look_up
 from chargetally.workspace import materialize
@@ -13,28 +13,39 @@ RULE_SCORES = {
     "number_and_name": 1.0,
     "number_and_part_of_name": 0.9,
     "name_and_similar_number": 0.85,
+    "similar_number_and_name": 0.8,
     "number_only": 0.7,
     "name_only": 0.6,
+    "similar_name_only": 0.55,
 }
 
 # The factor by which each day between two records lowers the score.
 _DAY_PENALTY = 0.5
 
+# A whole accession number, as opposed to the fragments and remarks that a log also has in that field.
+WHOLE_ACCESSION = r"\A\W*A[0-9]{10}\W*\z"
+
+# What clerks write where they do not know the name.
+_PLACEHOLDER_NAME = "UNKNOWN"
+
+# Each word of the charged name is there, cut short or with a slip, of which a swap counts as two.
+_NAMES_ALIKE = """forall(split(charged_name, ' '), theirs -> exists(split(name, ' '), own ->
+    startswith(theirs, own) AND length(own) > 1 OR levenshtein(own, theirs) <= least(2, length(theirs) DIV 3)))"""
+
 _EXAM = ("feed", "batch_id", "mrn", "pat_name", "exam_date", "exam", "resource_code")
 _VISIT = ("feed", "day", "number", "name")
 
 
 def _with_visit(exams: DataFrame) -> DataFrame:
     """Add the patient's `number` and `name` and the `day`, freed of the ways in which clerks spell them."""
-    blank, date = F.lit(""), trim("exam_date")
     number = F.regexp_replace(F.upper("mrn"), r"\A[^1-9A-Z]++|[^0-9A-Z]", "")
-    name = F.regexp_replace(F.upper("pat_name"), r'"[^"]*+"|[^\p{L},]', "")
-    month_first = upload_day(F.regexp_extract(date, r"\A[0-9/]*", 0))
+    without_nickname = F.regexp_replace(F.upper("pat_name"), "\"[^\"]*+\"|'", "")
+    words = F.array_remove(F.regexp_extract_all(without_nickname, F.lit(r"\p{L}++"), 0), _PLACEHOLDER_NAME)
     return exams.withColumns(
         {
-            "number": F.nullif(number, blank),
-            "name": F.nullif(F.btrim(name, F.lit(",")), blank),
-            "day": F.coalesce(service_day(date), month_first),
+            "number": F.nullif(number, F.lit("")),
+            "name": F.nullif(F.array_join(F.sort_array(words), " "), F.lit("")),
+            "day": typed_day(trim("exam_date")),
         }
     )
 
@@ -44,34 +55,44 @@ def _match_keys(visits: DataFrame) -> DataFrame:
 
     Two numbers that differ by a wrong, missing or swapped digit are equal once each may drop a digit.
     """
-    shortened = "transform(sequence(0, length(number)), n -> concat(left(number, n), substr(number, n + 2), '|', name))"
+    shortened = "transform(sequence(0, length(number)), n -> concat(left(number, n), substr(number, n + 2)))"
+    words = "split(name, ' ')"
     keys = {
         "number_and_name": "array(concat(number, '|', name))",
-        "number_and_part_of_name": "transform(split(name, ','), part -> concat(number, '|', part))",
-        "name_and_similar_number": shortened,
+        "number_and_part_of_name": f"transform({words}, word -> concat(number, '|', word))",
+        "name_and_similar_number": f"transform({shortened}, short -> concat(short, '|', name))",
+        "similar_number_and_name": (
+            f"flatten(transform({words}, word -> transform({shortened}, short -> concat(short, '|', word))))"
+        ),
         "number_only": "array(number)",
         "name_only": "array(name)",
+        "similar_name_only": words,
     }
     by_rule = ", ".join(f"'{rule}', {sql}" for rule, sql in keys.items())
     rules = visits.selectExpr("*", f"explode(map({by_rule})) AS (rule, keys)")
     return rules.withColumn("key", F.explode(F.array_distinct(F.array_compact("keys")))).drop("keys")
 
 
-def _number_or_name() -> Column:
-    return F.explode(F.array("number", "name")).alias("shared")
+def _number_or_word() -> Column:
+    return F.explode(F.array_append(F.coalesce(F.split("name", " "), F.array()), F.col("number"))).alias("shared")
 
 
-def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_apart: int = 0) -> DataFrame:
+def link_operating_room_exams(
+    or_exams: DataFrame, exams: DataFrame, max_days_apart: int = 0, usable_acc: str = "[1-9]"
+) -> DataFrame:
     """Each operating-room exam without an accession number, and the one it most likely has in its feed's charges.
 
+    An exam has an accession number if the pattern `usable_acc` occurs in its `acc`.
     Records are matched on keys, not compared in pairs. A key counts only if it points to a single
-    patient that day, so a placeholder number or name links nothing and joins as one row.
+    patient that day, so a placeholder number or name links nothing and joins as one row. Where a
+    key holds neither the number nor the name in full, the two names must be alike as well.
     `candidates` is the number of that patient's accessions on the day; `linked_acc` is the least.
     `score` falls with a weaker rule, with each day between the records and with more candidates.
     An exam without a match is listed with nulls. By default only records of one day are linked, since a
-    patient's record of the day before or after is mostly of another exam.
+    patient's record of the day before or after is mostly of another exam. Across days, a number or a name
+    alone links nothing.
     """
-    has_acc = F.coalesce(F.col("acc").rlike("[1-9]"), F.lit(False))
+    has_acc = F.coalesce(F.col("acc").rlike(usable_acc), F.lit(False))
     unlinked = materialize(_with_visit(or_exams.where(~has_acc).groupBy(*_EXAM).agg(F.count("*").alias("or_rows"))))
     sought = (
         unlinked.select(*_VISIT)
@@ -80,10 +101,10 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
         .withColumn("charge_day", F.date_add("day", "offset"))
     )
 
-    # Every rule needs the number or the name in full, so other charge records need no keys.
+    # Every rule needs the number or a word of the name, so other charge records need no keys.
     charged = _with_visit(exams.where(has_acc)).withColumnRenamed("day", "charge_day")
-    charged = charged.select("feed", "charge_day", "number", "name", trim("acc").alias("acc"), _number_or_name())
-    wanted = sought.select("feed", "charge_day", _number_or_name())
+    charged = charged.select("feed", "charge_day", "number", "name", trim("acc").alias("acc"), _number_or_word())
+    wanted = sought.select("feed", "charge_day", _number_or_word())
     charged = charged.join(wanted, wanted.columns, "left_semi").drop("shared")
     patient = F.struct("number", "name")
     targets = (
@@ -92,6 +113,7 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
         .agg(
             (F.min(patient) == F.max(patient)).alias("one_patient"),
             F.min("number").alias("charged_number"),
+            F.min("name").alias("charged_name"),
             F.min("acc").alias("linked_acc"),
             F.count("*").alias("candidates"),
         )
@@ -103,7 +125,9 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
     link = F.struct((-score).alias("rank"), "linked_acc", "rule", F.abs("offset").alias("days_apart"), "candidates")
     links = _match_keys(sought).join(targets, ["feed", "charge_day", "rule", "key"])
     # The same name under two quite different numbers is often a namesake.
-    links = links.where("rule != 'name_only' OR number IS NULL OR charged_number IS NULL")
+    links = links.where("NOT endswith(rule, 'name_only') OR number IS NULL OR charged_number IS NULL")
+    links = links.where(f"NOT startswith(rule, 'similar') OR {_NAMES_ALIKE}")
+    links = links.where("offset = 0 OR NOT endswith(rule, '_only')")
     return look_up(unlinked, links.groupBy(*_VISIT).agg(F.min(link).alias("link")), _VISIT).selectExpr(
         *_EXAM,
         "or_rows",
@@ -113,3 +137,8 @@ def link_operating_room_exams(or_exams: DataFrame, exams: DataFrame, max_days_ap
         "link.candidates",
         "-link.rank / link.candidates AS score",
     )
+
+
+def link_log_entries(or_log: DataFrame, exams: DataFrame, usable_acc: str = WHOLE_ACCESSION) -> DataFrame:
+    """Link the entries of a log typed by hand, whose dates may be a day off. Those left over may be uncharged."""
+    return link_operating_room_exams(or_log, exams, max_days_apart=1, usable_acc=usable_acc)

@@ -9,7 +9,7 @@ from chargetally.models.bundles import frequent_bundles, missing_companions
 from chargetally.models.clusters import profile_clusters
 from chargetally.models.codes import suggested_cpts
 from chargetally.models.forecasts import completed_volumes, daily_forecast
-from chargetally.models.linkage import link_operating_room_exams
+from chargetally.models.linkage import link_log_entries, link_operating_room_exams
 from chargetally.models.resources import suggested_modalities
 from chargetally.plans.estimates import dominant_codes, lag_quantiles, stratified_sample
 from chargetally.queries.sql import EXAMS, period_month
@@ -144,3 +144,9 @@ def or_exam_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely accession number of each operating-room exam that has none."""
     inputs = Inputs.in_folder(spark, data_dir)
     return link_operating_room_exams(inputs["or_exams"], inputs["charge_detail"])
+
+
+def or_log_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likely charge record of each hand-typed log entry without a whole accession number, if it has one."""
+    inputs = Inputs.in_folder(spark, data_dir)
+    return link_log_entries(inputs["or_log"], inputs["charge_detail"])

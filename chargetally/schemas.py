@@ -1,7 +1,7 @@
 """The declared shape of every input and of the upload record, and the checks against them."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -110,6 +110,7 @@ OR_EXAMS = Layout(
     typed={"batch_id": "string"},
     is_extract=True,
 )
+OR_LOG = replace(OR_EXAMS, name="or_log")
 CDM_NARROW = Layout("cdm_narrow", {"charge_code_out": "CHARGE_CODE_OUT", "optb_cpt4": "OPTB_cpt4"}, width=3)
 CDM_WIDE = Layout(
     "cdm_wide",
@@ -143,7 +144,7 @@ WORKBOOK_FILES = Layout(
 LOOKUPS = (CDM_NARROW, CDM_WIDE, MODALITY_MAP, PAT_MAP, DEPT_MAP, XWALK_MODALITY, XWALK_CDM)
 LAYOUTS = {
     layout.name: layout
-    for layout in (CHARGE_DETAIL, OR_EXAMS, *LOOKUPS, UPLOAD_HISTORY, EXTRACT_FILES, WORKBOOK_FILES)
+    for layout in (CHARGE_DETAIL, OR_EXAMS, OR_LOG, *LOOKUPS, UPLOAD_HISTORY, EXTRACT_FILES, WORKBOOK_FILES)
 }
 
 EXTRACT_FIELDS = tuple(CHARGE_DETAIL.fields)

@@ -16,6 +16,7 @@ from chargetally.schemas import DELIVERY_TYPES, EXTRACT_FIELDS, LAYOUTS, MODIFIE
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp_ntz": pa.timestamp("us"), "binary": pa.binary()}
 _UNUSED_COLUMNS = {
     "or_exams": ["tech_note"],
+    "or_log": ["tech_note"],
     "cdm_narrow": ["charge_desc"],
     "cdm_wide": ["replaced_by", *(f"price_{n}" for n in range(50))],
 }

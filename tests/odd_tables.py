@@ -149,6 +149,7 @@ def write_odd_tables(folder):
         folder,
         charge_detail=exams,
         or_exams=operated + operated[:20] + [exam(feed="cdm", org="QN", batch_id="MAY2022")],
+        or_log=operated + operated[:20],
         upload_history=_history(pick),
         cdm_narrow=[*[("154100", "70450")] * 2, ("154200", ""), ("154300", None), ("154400 ", "1"), (None, "2")],
         cdm_wide=ENTRIES,

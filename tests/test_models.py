@@ -12,7 +12,7 @@ from chargetally.models.bundles import frequent_bundles, missing_companions
 from chargetally.models.clusters import profile_clusters
 from chargetally.models.codes import suggested_cpts
 from chargetally.models.forecasts import daily_forecast
-from chargetally.models.linkage import link_operating_room_exams
+from chargetally.models.linkage import link_log_entries, link_operating_room_exams
 from chargetally.models.resources import suggested_modalities
 from chargetally.plans.estimates import stratified_sample
 from chargetally.queries import models
@@ -224,13 +224,15 @@ def test_each_kind_of_evidence_gives_a_cpt(spark):
     )
 
 
-@pytest.mark.parametrize(("table", "recall"), [("or_exams", 0.95), ("or_log", 0.5)])
-def test_hidden_accession_numbers_are_recovered_and_no_rule_guesses(spark, larger_tables, table, recall):
+@pytest.mark.parametrize(
+    ("table", "link", "recall"), [("or_exams", link_operating_room_exams, 0.95), ("or_log", link_log_entries, 0.75)]
+)
+def test_hidden_accession_numbers_are_recovered_and_no_rule_guesses(spark, larger_tables, table, link, recall):
     operated = spark.read.parquet(f"{larger_tables}/{table}.parquet").where("trim(acc) RLIKE '^A[0-9]{10}$'")
     hidden = operated.withColumns({"exam": F.trim("acc"), "acc": F.lit("")})
     charged = {acc for (acc,) in exact(larger_tables, "SELECT acc FROM exams")}
 
-    rows = link_operating_room_exams(hidden, Inputs.in_folder(spark, larger_tables)["charge_detail"]).collect()
+    rows = link(hidden, Inputs.in_folder(spark, larger_tables)["charge_detail"]).collect()
 
     links = [row for row in rows if row.linked_acc]
     assert np.mean([row.linked_acc == row.exam for row in rows if row.exam in charged]) >= recall
@@ -259,3 +261,25 @@ def test_links_survive_slips_but_a_placeholder_links_nothing(spark):
 
     found = links.select("mrn", "pat_name", "exam_date", "linked_acc", "rule")
     assert bag(found) == bag((*key, *link) for key, link in operated.items())
+
+
+def test_log_entries_link_through_slips_in_every_field_but_not_to_a_relative(spark):
+    charged = [exam(mrn="0012345", pat_name="SAMPLE, JORDAN", acc="A0000000001", exam_date="2022-01-13")]
+    logged = {
+        ("12-345", "jordan sample", "1-13-22", "pending"): ("number_and_name", 0),
+        ("12345", "OTHER-SAMPLE, JORDAN", "13/01/2022", "001"): ("number_and_part_of_name", 0),
+        ("12354", "SMAPLE, JORDAN", "01/14/2022", "A000"): ("similar_number_and_name", 1),
+        ("1235", "SAMPLE, JO", "01/13/2022", "?"): ("similar_number_and_name", 0),
+        ("12345", "UNKNOWN", "01/13/2022", None): ("number_only", 0),
+        ("0000", "SAMPLE, JORDEN", "01/13/2022", ""): ("similar_name_only", 0),
+        ("12346", "SAMPLE, ROBIN", "01/13/2022", ""): (None, None),
+        ("12345", "UNKNOWN", "01/14/2022", ""): (None, None),
+        ("12345", "SAMPLE, JORDAN", "01/15/2022", ""): (None, None),
+        ("12345", "SAMPLE, JORDAN", "31/31/2022", ""): (None, None),
+    }
+    rows = [exam(mrn=mrn, pat_name=name, exam_date=day, acc=acc) for mrn, name, day, acc in logged]
+
+    links = link_log_entries(frame(spark, "or_log", rows + charged), frame(spark, "charge_detail", charged))
+
+    found = links.select("mrn", "pat_name", "exam_date", "rule", "days_apart")
+    assert bag(found) == bag((*entry[:3], *link) for entry, link in logged.items())
