@@ -25,26 +25,59 @@ def _named(distinct: DataFrame, *keys: str) -> DataFrame:
     return distinct.sortWithinPartitions(*keys).withColumn("name", F.monotonically_increasing_id())
 
 
-def _segments(docs: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _short_boilerplate(lines: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """The hashes of lines under `min_chars` that too many documents hold for chance, or that are headers or footers.
+
+    Prose carries about a bit per character (Shannon, 1951), so each character halves what chance explains.
+    """
+    by_chance = lines.where("line = 0").count() * F.pow(0.5, "n_chars")
+    is_frequent = F.col("holders") - min_docs >= by_chance
+    is_frame = (F.col("framed") >= min_docs) & (2 * F.col("framed") > F.col("holders"))
+    return (
+        lines.where(F.col("n_chars") < min_chars)
+        .groupBy("high", "low", "n_chars", *DOCUMENT)
+        .agg(F.bool_or("at_edge").alias("at_edge"))
+        .groupBy("high", "low", "n_chars")
+        .agg(F.count("*").alias("holders"), F.count_if("at_edge").alias("framed"))
+        .where(is_frequent | is_frame)
+        .selectExpr("high", "low", "true AS is_boilerplate")
+    )
+
+
+def _segments(docs: DataFrame, min_lines: int, min_chars: int, min_docs: int) -> DataFrame:
     """Each document's unbroken stretches of recurring lines that can hold a run.
 
-    One has its `first` line, the lines' `ids`, a digest of those as `segment`, and which of the lines `are_long`.
+    One has its `first` line, the lines' `ids`, a digest of those as `segment`, and which of the lines `count_alone`.
     """
     lines = store(
         each_document_once(docs)
-        .selectExpr(*DOCUMENT, f"posexplode(filter(split(text, '\\n'), it -> it {_NOT_BLANK})) AS (line, content)")
-        .withColumn("is_long", F.length("content") >= min_chars)
-        .selectExpr(*DOCUMENT, "line", "is_long", "xxhash64(content) AS high", "xxhash64(1, content) AS low")
+        .selectExpr(*DOCUMENT, f"filter(split(text, '\\n'), it -> it {_NOT_BLANK}) AS filled")
+        .withColumn("last", F.size("filled") - 1)
+        # An inner explode would have Spark split every text again, just to see that it has lines.
+        .selectExpr(*DOCUMENT, "last", "posexplode_outer(filled) AS (line, content)")
+        .where("line IS NOT NULL")
+        .selectExpr(
+            *DOCUMENT,
+            "line",
+            f"least(length(content), {min_chars}) AS n_chars",
+            "last > 0 AND line IN (0, last) AS at_edge",
+            "xxhash64(content) AS high",
+            "xxhash64(1, content) AS low",
+        )
     )
     recurring = lines.groupBy("high", "low").count().where("count > 1").drop("count")
+    # Two lookups would share one shuffle, and Spark could then not split a hot line among tasks.
+    boilerplate = _short_boilerplate(lines, min_chars, min_docs)
+    judged = _named(recurring, "high", "low").join(boilerplate, ["high", "low"], "left")
     unbroken = F.col("line") - F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("line"))
     return store(
-        look_up(lines, _named(recurring, "high", "low"), ["high", "low"], "inner")
+        look_up(lines, judged, ["high", "low"], "inner")
+        .withColumn("alone", F.expr(f"n_chars >= {min_chars} OR is_boilerplate IS NOT NULL"))
         .withColumn("unbroken", unbroken)
         .groupBy(*DOCUMENT, "unbroken")
-        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name, is_long))) AS lines"))
-        .selectExpr(*DOCUMENT, "first", "lines.name AS ids", "lines.is_long AS are_long")
-        .where((F.size("ids") >= min_lines) | F.array_contains("are_long", True))
+        .agg(F.min("line").alias("first"), F.expr("sort_array(collect_list(struct(line, name, alone))) AS lines"))
+        .selectExpr(*DOCUMENT, "first", "lines.name AS ids", "lines.alone AS count_alone")
+        .where((F.size("ids") >= min_lines) | F.array_contains("count_alone", True))
         .withColumn("segment", F.expr("unhex(md5(string(ids)))"))
     )
 
@@ -135,23 +168,24 @@ def _intervals(suffixes: DataFrame, depths: list[int]) -> DataFrame:
     )
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
-    """Every place where `min_lines` lines, or one line of `min_chars`, begin that also begin elsewhere.
+def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
+    """Every place where `min_lines` lines, or one line that counts alone, begin that also begin elsewhere.
 
     Places that begin alike share a `run_id`, and `n_lines` is the longest run common to all of them.
     Each has its document, its `line` from 0 among those not blank, and whether it `is_copy` of an earlier one.
-    A long line that goes on differently in different places is a run of its own, beside the longer ones.
+    `deduplicate_lines` says which lines count alone. One that goes on differently in different places is
+    a run of its own, beside the longer ones.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
-    segments, depths = _segments(docs, min_lines, min_chars), sorted({1, min_lines})
+    segments, depths = _segments(docs, min_lines, min_chars, min_docs), sorted({1, min_lines})
     sequences = store(segments.select("segment", "ids").distinct())
     intervals = _intervals(with_common_prefixes(suffix_array(sequences), sequences), depths)
     starts = (
-        segments.withColumn("size", F.size("are_long"))
-        .selectExpr(*DOCUMENT, "segment", "first", "size", "posexplode(are_long) AS (offset, is_long)")
+        segments.withColumn("size", F.size("count_alone"))
+        .selectExpr(*DOCUMENT, "segment", "first", "size", "posexplode(count_alone) AS (offset, alone)")
         .withColumn("depth", F.explode(F.lit(depths)))
-        .where(f"offset + depth <= size AND (is_long OR depth = {min_lines})")
+        .where(f"offset + depth <= size AND (alone OR depth = {min_lines})")
     )
     places = store(
         look_up(starts, intervals, ["segment", "offset", "depth"]).selectExpr(
@@ -166,7 +200,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> D
     runs = places.groupBy("run_id", "depth").agg(
         F.min("shared").alias("n_lines"), F.min(place).alias("original"), F.count("*").alias("n_places")
     )
-    # A long line that goes on alike everywhere has the same interval at both depths.
+    # A single line that goes on alike everywhere has the same interval at both depths.
     runs = runs.where(f"n_places > 1 AND (depth = {min_lines} OR n_lines < {min_lines})")
     found = look_up(places, runs, ["run_id", "depth"], "inner")
     is_copy = (place > F.col("original")).alias("is_copy")
@@ -174,7 +208,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> D
 
 
 def _deleted_spans(runs: DataFrame, min_lines: int) -> DataFrame:
-    """Per document, the merged `spans` of its later copies. Of a run under `min_lines`, only the long line counts."""
+    """Per document, the merged `spans` of its later copies. Of a run under `min_lines`, only one line counts."""
     in_order = Window.partitionBy(*DOCUMENT).orderBy("line")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -189,11 +223,14 @@ def _deleted_spans(runs: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
+def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """Delete each line inside a run of at least `min_lines` lines that also begins earlier in the corpus.
 
     A line of at least `min_chars` code points is a run by itself, so boilerplate and copied paragraphs go
-    even where they stand alone. Shorter lines recur by chance, and go only as part of a run.
+    even where they stand alone. A shorter line can recur by chance, so it counts alone only on the corpus's
+    evidence. Either `min_docs` more documents hold it than chance explains, which for n code points is
+    one in 2**n of those with any line. Or it is the first or last of several lines in most documents that
+    hold it, and in at least `min_docs`. Other short lines go only as part of a run.
 
     Earlier means in a document with a smaller `doc_id`, or before it in the same one. Lines end at a
     line feed and are compared exactly, by 128-bit hashes. Blank lines are neither counted nor compared,
@@ -212,7 +249,7 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20)
                         sequence(0, size(lines) - 1),
                         flatten(transform(spans, span -> sequence(filled[span.start], filled[span.stop - 1])))),
                     i -> lines[i]), '\\n'))[0])[0]"""
-    deleted = store(_deleted_spans(repeated_runs(docs, min_lines, min_chars), min_lines))
+    deleted = store(_deleted_spans(repeated_runs(docs, min_lines, min_chars, min_docs), min_lines))
     return attach(docs, deleted).selectExpr(
         "row",
         "doc_id",
@@ -222,9 +259,9 @@ def deduplicate_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20)
     )
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 20, min_docs: int = 3) -> DataFrame:
     """`docs` after `deduplicate_lines`, with any `n_chars` brought up to date. Those that lose every line go."""
-    result = deduplicate_lines(docs, min_lines, min_chars)
+    result = deduplicate_lines(docs, min_lines, min_chars, min_docs)
     has_lines = f"n_removed < size(filter(split(row.text, '\\n'), line -> line {_NOT_BLANK}))"
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:

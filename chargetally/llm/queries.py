@@ -22,8 +22,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without later copies of runs of lines, and of single lines of 20 characters or more."""
-    result = deduplicate_lines(table(spark, folder, "documents"), min_lines=2, min_chars=20)
+    """Each document's text without later copies of runs of lines, and of single lines that are long or boilerplate."""
+    result = deduplicate_lines(table(spark, folder, "documents"), min_lines=2, min_chars=20, min_docs=3)
     return result.select("doc_id", "n_removed", "text")
 
 
@@ -32,12 +32,18 @@ WITH lines AS (
     SELECT doc_id, unnest(split) AS line, generate_subscripts(split, 1) AS number
     FROM (SELECT doc_id, string_split(text, chr(10)) AS split FROM documents)
 ), pairs AS (
-    SELECT *, lead(line) OVER along AS next_line, lead(number) OVER along AS next_number
+    SELECT *, lead(line) OVER along AS next_line, lead(number) OVER along AS next_number,
+        (lag(line) OVER along IS NULL) <> (lead(line) OVER along IS NULL) AS at_edge
     FROM lines WHERE regexp_matches(line, '[^\x20\x09-\x0D]') WINDOW along AS (PARTITION BY doc_id ORDER BY number)
+), spread AS (
+    SELECT line, count(DISTINCT doc_id) AS holders, count(DISTINCT doc_id) FILTER (at_edge) AS framed,
+        (SELECT count(DISTINCT doc_id) FROM pairs) * pow(0.5, length(line)) AS by_chance
+    FROM pairs GROUP BY line
 ), copies AS (
-    SELECT *, length(line) >= 20 AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone,
+    SELECT *, (length(line) >= 20 OR holders - 3 >= by_chance OR (framed >= 3 AND 2 * framed > holders))
+            AND row_number() OVER (PARTITION BY line ORDER BY doc_id, number) > 1 AS alone,
         next_line IS NOT NULL AND row_number() OVER (PARTITION BY line, next_line ORDER BY doc_id, number) > 1 AS paired
-    FROM pairs
+    FROM pairs JOIN spread USING (line)
 ), judged AS (
     SELECT *, alone OR paired OR lag(paired, 1, false) OVER along AS goes,
         paired OR lead(alone OR paired, 1, false) OVER along AS next_goes

@@ -48,12 +48,22 @@ def filled_lines(text):
     return tuple(line for line in (text or "").split("\n") if words(line))
 
 
-def kept_lines(docs, length, min_chars):
+def _boilerplate(texts, min_docs):
+    """The lines that are too frequent for their length, or mostly open or close the texts that hold them."""
+    holders = Counter(line for lines in texts for line in set(lines))
+    framed = Counter(line for lines in texts if len(lines) > 1 for line in {lines[0], lines[-1]})
+    frequent = {line for line, n in holders.items() if n - min_docs >= len(texts) * 0.5 ** len(line)}
+    return frequent | {line for line, n in framed.items() if n >= min_docs and 2 * n > holders[line]}
+
+
+def kept_lines(docs, length, min_chars, min_docs=3):
     sequences = [(doc_id, filled_lines(text)) for doc_id, text in docs]
     in_runs, seen = (_covered(sequences, n_lines, within_documents=True) for n_lines in (length, 1))
+    boilerplate = _boilerplate([lines for _, lines in sequences if lines], min_docs)
 
     def stays(doc_id, at, line):
-        return at not in in_runs[doc_id] and (len(line) < min_chars or at not in seen[doc_id])
+        counts_alone = len(line) >= min_chars or line in boilerplate
+        return at not in in_runs[doc_id] and not (counts_alone and at in seen[doc_id])
 
     return {i: tuple(line for at, line in enumerate(lines) if stays(i, at, line)) for i, lines in sequences}
 

@@ -62,6 +62,22 @@ def test_a_long_line_goes_even_alone_and_a_short_one_only_in_a_run(spark):
     assert bag(runs.groupBy("run_id", "n_lines", "n_places").count().drop("run_id")) == bag([(1, 4, 4), (2, 2, 2)])
 
 
+def test_short_boilerplate_goes_even_alone_and_chance_lines_stay(spark):
+    # These pages are made up for the test. Each # becomes the document's id, so that no run repeats.
+    layouts = [
+        (20, "a#\nAdvertisement\nb#", "a#\nb#"),
+        (20, "a#\nShare this page", "a#"),
+        (3, "Top\na#", "a#"),
+        (6, "a#\nOf.\nb#", "a#\nOf.\nb#"),
+        (2, "a#\nOnce again.\nb#\nOnce again.\nc#", "a#\nOnce again.\nb#\nOnce again.\nc#"),
+        (3, "No.", "No."),
+    ]
+    pages = [(text, later if copy else text) for count, text, later in layouts for copy in range(count)]
+    docs, expected = ([(n, text.replace("#", str(n))) for n, text in enumerate(texts)] for texts in zip(*pages))
+
+    assert bag(without_repeated_lines(corpus(spark, docs))) == bag(expected)
+
+
 def test_blank_lines_go_only_from_inside_a_run_and_emptied_documents_go(spark):
     docs = corpus(spark, [(1, "a\nb"), (2, "own\n\na\n\nb\n\n"), (3, "\na\nb\n"), (4, None)])
 
