@@ -197,27 +197,35 @@ def repeat_groups(
 
     Gives `repeat_id` (a digest of the bytes), `length`, `n_occurrences`, `first_doc_id`, and the
     occurrence's `doc_id` and byte `start`. Each shard reports the repeats that begin in its passages, at their
-    full length. A home with over sixteen shards' worth of text is dealt over several. Repeats that begin
-    there are maximal among the occurrences in each shard, and equal ones are then merged.
-    Odd rows are treated as in `remove_repeats`.
+    full length. A home is never split, so all occurrences of a repeat meet in one shard. Equal passages go there
+    once, however hot they are, and what is found in them is joined back to every copy.
+    Odd rows and the last two parameters are treated as in `remove_repeats`.
     """
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = pa.Table.from_batches(batches)
+        # Two copies are enough to show that a passage repeats as a whole.
+        passages = passages.take(np.repeat(np.arange(len(passages)), np.minimum(passages["count"].to_numpy(), 2)))
         index, contents = RepeatIndex(passages, min_bytes), passages["content"].to_pylist()
-        doc, start = passages["doc_id"].to_numpy()[index.row], passages["start"].to_numpy()[index.row] + index.offset
+        keys = passages["passage"].combine_chunks()
         for repeat in index.repeats:
             slots, offset = slice(repeat.first, repeat.stop), index.offset[repeat.first]
             digest = hashlib.sha256(contents[index.row[repeat.first]][offset : offset + repeat.length]).hexdigest()
             constants = {"repeat_id": digest[:32], "length": repeat.length}
             columns = {name: pa.repeat(value, repeat.stop - repeat.first) for name, value in constants.items()}
-            yield pa.record_batch({**columns, "doc_id": doc[slots], "start": start[slots]})
+            yield pa.record_batch({**columns, "passage": keys.take(index.row[slots]), "offset": index.offset[slots]})
 
     sieve = _sieve(min_bytes, shard_bytes, block_bytes)
-    passages = store(_with_context(refine(find_passages(docs, sieve), sieve), docs, min_bytes))
-    count = parts_needed(total(passages, "size"), shard_bytes)
-    shards = deal(passages, crowded_homes(passages, 16 * shard_bytes), count).groupBy("shard")
-    found = store(shards.applyInArrow(occurrences, "repeat_id string, length long, doc_id long, start long").distinct())
+    key = F.expr("unhex(sha2(concat(binary(concat(own_start, ' ', own_stop, ' ')), content), 256))")
+    passages = _with_context(refine(find_passages(docs, sieve), sieve), docs, min_bytes)
+    passages = store(passages.withColumn("passage", key))
+    copies = passages.groupBy(*HOME, "passage", "content", "size", "own_start", "own_stop")
+    distinct = store(copies.agg(F.count("*").alias("count"), F.min("doc_id").alias("doc_id")))
+    count = parts_needed(total(distinct, "size"), shard_bytes)
+    shards = distinct.withColumn("shard", F.pmod(F.hash(*HOME), F.lit(count))).groupBy("shard")
+    repeats = shards.applyInArrow(occurrences, "repeat_id string, length long, passage binary, offset long").distinct()
+    in_copies = passages.select("passage", "doc_id", "start").join(repeats, "passage")
+    found = store(in_copies.selectExpr("repeat_id", "length", "doc_id", "start + offset AS start").distinct())
     groups = found.groupBy("repeat_id").agg(
         F.count("*").alias("n_occurrences"), F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last_doc_id")
     )

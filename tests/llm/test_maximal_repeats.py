@@ -64,6 +64,20 @@ def test_nested_repeats_in_different_shards_equal_brute_force(spark):
     )
 
 
+def test_groups_of_a_hot_passage_list_all_occurrences(spark):
+    hot = prose("hot", 14, 14)
+    rare = [f"{hot[:30]}#", f"%{hot[20:60]}%", *(f"{lead}{hot}{tail}" for tail in "123456" for lead in "<>")]
+    docs = list(enumerate([hot] * 60 + rare + [prose("twice", 8)] * 2))
+
+    groups = defaultdict(list)
+    for row in repeat_groups(corpus(spark, docs), 20, shard_bytes=40).collect():
+        groups[row.repeat_id, row.length, row.n_occurrences].append((row.doc_id, row.start))
+
+    assert sorted((*key[1:], sorted(places)) for key, places in groups.items()) == sorted(
+        (len(string), len(places), places) for string, places in by_hand.maximal_repeats(docs, 20).items()
+    )
+
+
 def test_a_long_run_of_one_byte_is_removed_whole(spark):
     result = remove_repeats(corpus(spark, [(1, "a" * 60_000), (2, "b" + "a" * 90_000)]))
 
