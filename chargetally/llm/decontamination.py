@@ -5,7 +5,7 @@ everything. Every passage of every document is a query. Block-max WAND (Ding and
 document retrieval using block-max indexes", 2011) retrieves all entries at or above a fixed score.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, ranges, slices, split_words
+from chargetally.llm.arrays import bounds_of, changes, encode, flat_bytes, lists, ranges, slices, split_words
 from chargetally.llm.corpus import DOCUMENT, attach, identified, parts_needed, store, text_or_empty, total
 from chargetally.llm.sharing import Shared
 from chargetally.operators.rows import stack
@@ -54,17 +54,27 @@ def plain_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return split_words(pa.Array.from_buffers(pa.large_string(), len(texts), buffers))
 
 
+@dataclass(frozen=True)
+class TermStatistics:
+    """What BM25 needs of a whole benchmark: its entries, their summed length, and how many hold each term."""
+
+    n_entries: int
+    total_length: int
+    holders: np.ndarray
+
+
 class InvertedIndex:
     """BM25 postings, each scaled by its entry's score against itself, with their maxima per term and per block."""
 
-    def __init__(self, entry: np.ndarray, term: np.ndarray):
-        """Index the occurrences of terms in entries. Both are numbered from 0."""
+    def __init__(self, entry: np.ndarray, term: np.ndarray, whole: TermStatistics | None = None):
+        """Index the occurrences of terms in entries, which may be part of a `whole`. Both are numbered from 0."""
         self._end = int(entry.max(initial=0)) + 1
         self._keys, frequency = np.unique(self._key(term, entry), return_counts=True)
         self.term, self.entry = np.divmod(self._keys, self._end + 1)
         length, holders = np.bincount(entry), np.bincount(self.term)
-        rarity = np.log1p((self._end - holders + 0.5) / (holders + 0.5))
-        damping = _K1 * (1 - _B + _B * length[self.entry] * self._end / max(len(entry), 1))
+        whole = whole or TermStatistics(self._end, len(entry), holders)
+        rarity = np.log1p((whole.n_entries - whole.holders + 0.5) / (whole.holders + 0.5))
+        damping = _K1 * (1 - _B + _B * length[self.entry] * whole.n_entries / max(whole.total_length, 1))
         weight = rarity[self.term] * frequency * (_K1 + 1) / (frequency + damping)
         self.impact = weight / np.bincount(self.entry, weight)[self.entry]
 
@@ -123,7 +133,8 @@ class InvertedIndex:
 class BenchmarkIndex:
     """Test items, their words and the inverted index of their word pairs."""
 
-    def __init__(self, items: pa.Table, criteria: Criteria):
+    def __init__(self, items: pa.Table, criteria: Criteria, whole: Callable[[pa.Array], TermStatistics] | None = None):
+        """Where `items` are part of a benchmark, `whole` gives its statistics for the terms that it is asked."""
         self._criteria, self._ids = criteria, items["item_id"].combine_chunks()
         question, answer = items["question"].combine_chunks(), items["answer"].combine_chunks()
         words, self._bounds = plain_words(pc.binary_join_element_wise(question, answer, pa.scalar(" ", answer.type)))
@@ -137,7 +148,19 @@ class BenchmarkIndex:
         entry = bounds_of(n_entries)[item] + (first - self._bounds[item]) * n_entries[item] // n_pairs[item]
         term, self._terms = encode(self._pairs(self._codes, first))
         self._item_of = np.repeat(np.arange(len(items)), n_entries)
-        self._postings = InvertedIndex(entry, term)
+        self._postings = InvertedIndex(entry, term, whole(self._term_texts()) if whole else None)
+        self._total_length = len(entry)
+
+    def _term_texts(self) -> pa.Array:
+        words = map(self._vocabulary.take, np.divmod(self._terms.to_numpy(), len(self._vocabulary)))
+        return pc.binary_join_element_wise(*words, " ")
+
+    def counts(self) -> pa.RecordBatch:
+        """One row with this index's contribution to the statistics of a whole benchmark."""
+        bounds = np.array([0, len(self._terms)])
+        per_term = {"term": self._term_texts(), "holders": np.bincount(self._postings.term)}
+        totals = {"n_entries": [len(self._item_of)], "total_length": [self._total_length]}
+        return pa.record_batch(totals | {name: lists(values, bounds) for name, values in per_term.items()})
 
     def _pairs(self, codes: np.ndarray, first: np.ndarray) -> np.ndarray:
         return codes[first] * len(self._vocabulary) + codes[first + 1]
@@ -225,21 +248,49 @@ def as_questions_and_answers(benchmark: DataFrame) -> DataFrame:
 
 
 def _item_shards(items: DataFrame, index_bytes: int) -> list[DataFrame]:
-    """The distinct items, measured and dealt into parts that are small enough to fetch and broadcast."""
-    items = items.select("item_id", *(text_or_empty(name).alias(name) for name in ("question", "answer"))).distinct()
+    """The items, measured and dealt into parts that are small enough to fetch and broadcast."""
     count = parts_needed(total(items, F.octet_length("question") + F.octet_length("answer") + 8), index_bytes)
     return [items.where(F.pmod(F.xxhash64(*items.columns), F.lit(count)) == number) for number in range(count)]
 
 
-def _search_corpus(docs: DataFrame, items: DataFrame, criteria: Criteria) -> DataFrame:
-    index = Shared(docs.sparkSession, BenchmarkIndex(items.toArrow(), criteria))
+def _whole_statistics(items: DataFrame, criteria: Criteria, index_bytes: int) -> Callable[[pa.Array], TermStatistics]:
+    """Count terms and entries over all items in Spark. The function returned fetches only the terms it is given."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(slices(batches, "question", index_bytes // 2), "answer", index_bytes // 2):
+            yield BenchmarkIndex(pa.table(batch), criteria).counts()
+
+    schema = "n_entries long, total_length long, term array<string>, holders array<long>"
+    counts = store(items.mapInArrow(count, schema))
+    n_entries, total_length = total(counts, "n_entries"), total(counts, "total_length")
+    by_term = counts.selectExpr("inline(arrays_zip(term, holders))").groupBy("term")
+    holders = store(by_term.agg(F.sum("holders").alias("holders")))
+
+    def fetch(terms: pa.Array) -> TermStatistics:
+        wanted = items.sparkSession.createDataFrame(pa.table({"term": terms, "number": np.arange(len(terms))}))
+        found = holders.join(wanted, "term").select("number", "holders").toArrow().sort_by("number")
+        return TermStatistics(n_entries, total_length, found["holders"].to_numpy())
+
+    return fetch
+
+
+def _indexes(items: DataFrame, criteria: Criteria, index_bytes: int) -> Iterator[BenchmarkIndex]:
+    """Indexes that together hold the distinct items, and score them as a single index would."""
+    items = items.select("item_id", *(text_or_empty(name).alias(name) for name in ("question", "answer"))).distinct()
+    shards = _item_shards(items, index_bytes)
+    whole = _whole_statistics(items, criteria, index_bytes) if len(shards) > 1 else None
+    return (BenchmarkIndex(shard.toArrow(), criteria, whole) for shard in shards)
+
+
+def _search_corpus(docs: DataFrame, benchmark: BenchmarkIndex, id_type: str) -> DataFrame:
+    index = Shared(docs.sparkSession, benchmark)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _BYTES_PER_SEARCH):
             yield from index.get().leaks(batch)
 
     figures = "score double, question_overlap double, answer_overlap double, leaked string"
-    schema = f"doc_id long, version long, item_id {dict(items.dtypes)['item_id']}, {figures}"
+    schema = f"doc_id long, version long, item_id {id_type}, {figures}"
     leaks = store(identified(docs).withColumn("text", F.make_valid_utf8("text")).mapInArrow(search, schema))
     index.release()
     return leaks
@@ -253,13 +304,15 @@ def find_leaks(
     `items` has `item_id`, `question` and `answer`. A row gives the document, `item_id`, the best `score`,
     `question_overlap`, `answer_overlap`, and what has `leaked`: 'question', 'answer', 'passage' or
     'question_and_answer'. The index is broadcast. Items are measured first, and beyond `index_bytes` of
-    text they are dealt over several indexes, each with its own term statistics and its own pass.
+    text they are dealt over several indexes, each with its own pass. All use the term statistics of the
+    whole benchmark, so `index_bytes` does not change the result.
 
     Null texts are empty, and items shorter than a run of words never leak. Texts of any length are searched
     whole. Repeated rows of either table count once, and null ids are reported as null. Other columns
     are ignored, and an empty table gives no rows.
     """
-    return stack(_search_corpus(docs, shard, criteria) for shard in _item_shards(items, index_bytes)).distinct()
+    id_type = dict(items.dtypes)["item_id"]
+    return stack(_search_corpus(docs, index, id_type) for index in _indexes(items, criteria, index_bytes)).distinct()
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, criteria: Criteria = Criteria()) -> DataFrame:
@@ -287,10 +340,10 @@ def without_contaminated(
 ) -> DataFrame:
     """The rows of `docs` in which `find_leaks` would find nothing, unchanged and without a shuffle."""
     index = None
-    for shard in _item_shards(items, index_bytes):
+    for benchmark in _indexes(items, criteria, index_bytes):
         if index:
             docs = store(docs)
             index.release()
-        index = Shared(docs.sparkSession, BenchmarkIndex(shard.toArrow(), criteria))
+        index = Shared(docs.sparkSession, benchmark)
         docs = docs.where(_is_clean(index))
     return docs

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from chargetally.llm.decontamination import (
+    Criteria,
     InvertedIndex,
     as_questions_and_answers,
     find_leaks,
@@ -84,6 +85,24 @@ def test_leaks_are_found_in_any_spelling_and_near_misses_are_left_alone(spark, i
     )
 
 
+def test_scores_and_verdicts_do_not_depend_on_the_number_of_indexes(spark):
+    opening = prose("opening", 8, 8)
+    rows = [(n, f"{opening} {prose(f'q{n}', 6)}", prose(f"a{n}", 8 + 2 * n)) for n in range(12)]
+    docs = corpus(spark, [(n, question) for n, question, _ in rows])
+    benchmark = items(spark, *rows, rows[0], (20, None, None), (21, "x" * 500, ""))
+
+    def scores(**options):
+        return {(row.doc_id, row.item_id): row.score for row in find_leaks(docs, benchmark, **options).collect()}
+
+    expected = scores()
+    assert len(expected) >= 12 and scores(index_bytes=900) == pytest.approx(expected, rel=1e-12)
+
+    middle = sorted(expected.values())[len(expected) // 2]
+    leaking = {doc_id for (doc_id, _), score in expected.items() if score >= middle}
+    kept = without_contaminated(docs, benchmark, Criteria(min_score=middle), index_bytes=900)
+    assert {row.doc_id for row in kept.collect()} == set(range(12)) - leaking
+
+
 def test_items_are_split_at_their_question_mark_or_in_half(spark):
     texts = [(1, "Who? Why?\nBecause"), (2, "a b\nc?"), (3, None)]
 
