@@ -1,6 +1,6 @@
 """Linking operating-room exams that have no accession number to their charge records."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import typed_day
@@ -32,8 +32,15 @@ _PLACEHOLDER_NAME = "UNKNOWN"
 _NAMES_ALIKE = """forall(split(charged_name, ' '), theirs -> exists(split(name, ' '), own ->
     startswith(theirs, own) AND length(own) > 1 OR levenshtein(own, theirs) <= least(2, length(theirs) DIV 3)))"""
 
+# Two numbers that differ by a wrong, missing or swapped digit are equal once each may drop a digit.
+_SHORTENED = "array_distinct(transform(sequence(0, length(number)), n -> left(number, n) || substr(number, n + 2)))"
+
+# How many marks there are. A block's set of them stays small; the fuller it is, the fewer keys it rules out.
+_MARKS = 32_768
+
 _EXAM = ("feed", "batch_id", "mrn", "pat_name", "exam_date", "exam", "resource_code")
 _VISIT = ("feed", "day", "number", "name")
+_BLOCK = ("shared", "charge_day", "feed")
 
 
 def _with_visit(exams: DataFrame) -> DataFrame:
@@ -41,40 +48,77 @@ def _with_visit(exams: DataFrame) -> DataFrame:
     number = F.regexp_replace(F.upper("mrn"), r"\A[^1-9A-Z]++|[^0-9A-Z]", "")
     without_nickname = F.regexp_replace(F.upper("pat_name"), "\"[^\"]*+\"|'", "")
     words = F.array_remove(F.regexp_extract_all(without_nickname, F.lit(r"\p{L}++"), 0), _PLACEHOLDER_NAME)
-    return exams.withColumns(
-        {
-            "number": F.nullif(number, F.lit("")),
-            "name": F.nullif(F.array_join(F.sort_array(words), " "), F.lit("")),
-            "day": typed_day(trim("exam_date")),
-        }
+    visit = F.struct(
+        F.nullif(number, F.lit("")).alias("number"),
+        F.nullif(F.array_join(F.sort_array(words), " "), F.lit("")).alias("name"),
+        typed_day(trim("exam_date")).alias("day"),
     )
+    # Made by a generator, the three are not computed a second time inside every later filter.
+    return exams.select("*", F.inline(F.array(visit)))
 
 
-def _match_keys(visits: DataFrame) -> DataFrame:
-    """One row per `rule` and `key` on which a visit can be matched.
+def _in_blocks(visits: DataFrame) -> DataFrame:
+    """One row for a visit's number and for each word of its name. Every rule needs one of them to be `shared`."""
+    parts = F.array_append(F.coalesce(F.split("name", " "), F.array()), F.col("number"))
+    return visits.withColumn("shared", F.explode(F.array_distinct(parts))).where("shared IS NOT NULL")
 
-    Two numbers that differ by a wrong, missing or swapped digit are equal once each may drop a digit.
-    """
-    shortened = "transform(sequence(0, length(number)), n -> concat(left(number, n), substr(number, n + 2)))"
+
+def _mark(text: Column) -> Column:
+    return F.pmod(F.hash(text), F.lit(_MARKS)).cast("smallint")
+
+
+def _match_keys(blocked: DataFrame) -> DataFrame:
+    """One row per `rule` and `key` on which a visit can be matched within its block, given its `shortened` numbers."""
     words = "split(name, ' ')"
+    by_number, by_word, by_name = "shared = number", f"array_contains({words}, shared)", f"shared = {words}[0]"
     keys = {
-        "number_and_name": "array(concat(number, '|', name))",
-        "number_and_part_of_name": f"transform({words}, word -> concat(number, '|', word))",
-        "name_and_similar_number": f"transform({shortened}, short -> concat(short, '|', name))",
-        "similar_number_and_name": (
-            f"flatten(transform({words}, word -> transform({shortened}, short -> concat(short, '|', word))))"
-        ),
-        "number_only": "array(number)",
-        "name_only": "array(name)",
-        "similar_name_only": words,
+        "number_and_name": (by_number, "array(name)"),
+        "number_and_part_of_name": (by_number, f"array_distinct({words})"),
+        "name_and_similar_number": (by_name, "transform(shortened, short -> concat(short, '|', name))"),
+        "similar_number_and_name": (by_word, "shortened"),
+        "number_only": (by_number, "array('')"),
+        "name_only": (by_name, "array(name)"),
+        "similar_name_only": (by_word, "array('')"),
     }
-    by_rule = ", ".join(f"'{rule}', {sql}" for rule, sql in keys.items())
-    rules = visits.selectExpr("*", f"explode(map({by_rule})) AS (rule, keys)")
-    return rules.withColumn("key", F.explode(F.array_distinct(F.array_compact("keys")))).drop("keys")
+    by_rule = ", ".join(f"'{rule}', if({applies}, {sql}, NULL)" for rule, (applies, sql) in keys.items())
+    rules = blocked.selectExpr("*", f"explode(map({by_rule})) AS (rule, keys)")
+    return rules.withColumn("key", F.explode("keys")).where("key IS NOT NULL").drop("keys", "shortened")
 
 
-def _number_or_word() -> Column:
-    return F.explode(F.array_append(F.coalesce(F.split("name", " "), F.array()), F.col("number"))).alias("shared")
+def _keys_that_may_match(sought: DataFrame, charged: DataFrame) -> DataFrame:
+    """The keys of both kinds of visits, of which only the charged have an `acc`.
+
+    The more records a day has, the more of them share a word with some sought name. So visits are shuffled by
+    block, and their far more numerous keys are made where the block lies. A name or a shortened number whose
+    mark no sought visit of the block has cannot match, and gets no key.
+    """
+    shortened, name_mark = F.expr(_SHORTENED), _mark(F.col("name"))
+    marks = F.array_append(F.coalesce(F.transform(shortened, _mark), F.array()), name_mark)
+    marked = _in_blocks(sought).withColumn("mark", F.explode(marks))
+    blocks = marked.groupBy(*_BLOCK).agg(F.collect_set("mark").alias("marks"))
+
+    visits = _in_blocks(charged.unionByName(sought, allowMissingColumns=True))
+    # Spark takes exploded rows to be as few as their source, and without the hint would broadcast millions of them.
+    visits = visits.join(blocks.hint("merge"), list(_BLOCK)).withColumn("shortened", shortened)
+    any_marked = F.arrays_overlap("marks", F.transform("shortened", _mark))
+    kept = F.filter("shortened", lambda short: F.array_contains("marks", _mark(short)))
+    visits = visits.withColumns({"shortened": F.when(any_marked, kept), "named": F.array_contains("marks", name_mark)})
+    return _match_keys(visits.drop("marks")).where("named OR NOT startswith(rule, 'name')")
+
+
+def _with_only_patient(keys: DataFrame) -> DataFrame:
+    """The sought visits' keys that point to one charged patient, with that patient's records."""
+    same_key, is_charged = Window.partitionBy(*_BLOCK, "rule", "key"), F.isnotnull("acc")
+    patient = F.when(is_charged, F.struct(F.col("number").alias("charged_number"), F.col("name").alias("charged_name")))
+    keys = keys.withColumns(
+        {
+            "patient": F.min(patient).over(same_key),
+            "last_patient": F.max(patient).over(same_key),
+            "linked_acc": F.min("acc").over(same_key),
+            "candidates": F.count("acc").over(same_key),
+        }
+    )
+    return keys.where(~is_charged & (F.col("patient") == F.col("last_patient"))).select("*", "patient.*")
 
 
 def link_operating_room_exams(
@@ -101,29 +145,15 @@ def link_operating_room_exams(
         .withColumn("charge_day", F.date_add("day", "offset"))
     )
 
-    # Every rule needs the number or a word of the name, so other charge records need no keys.
+    days = materialize(sought.select("feed", "charge_day").distinct())
     charged = _with_visit(exams.where(has_acc)).withColumnRenamed("day", "charge_day")
-    charged = charged.select("feed", "charge_day", "number", "name", trim("acc").alias("acc"), _number_or_word())
-    wanted = sought.select("feed", "charge_day", _number_or_word())
-    charged = charged.join(wanted, wanted.columns, "left_semi").drop("shared")
-    patient = F.struct("number", "name")
-    targets = (
-        _match_keys(charged.distinct())
-        .groupBy("feed", "charge_day", "rule", "key")
-        .agg(
-            (F.min(patient) == F.max(patient)).alias("one_patient"),
-            F.min("number").alias("charged_number"),
-            F.min("name").alias("charged_name"),
-            F.min("acc").alias("linked_acc"),
-            F.count("*").alias("candidates"),
-        )
-        .where("one_patient")
-    )
+    charged = charged.join(days, days.columns, "left_semi")
+    charged = charged.select("feed", "charge_day", "number", "name", trim("acc").alias("acc")).distinct()
 
     trust = F.create_map(*(F.lit(part) for pair in RULE_SCORES.items() for part in pair))[F.col("rule")]
     score = trust * F.pow(F.lit(_DAY_PENALTY), F.abs("offset"))
     link = F.struct((-score).alias("rank"), "linked_acc", "rule", F.abs("offset").alias("days_apart"), "candidates")
-    links = _match_keys(sought).join(targets, ["feed", "charge_day", "rule", "key"])
+    links = _with_only_patient(_keys_that_may_match(sought, charged))
     # The same name under two quite different numbers is often a namesake.
     links = links.where("NOT endswith(rule, 'name_only') OR number IS NULL OR charged_number IS NULL")
     links = links.where(f"NOT startswith(rule, 'similar') OR {_NAMES_ALIKE}")

@@ -20,6 +20,7 @@ from chargetally.queries.sql import DAILY, EXAMS
 from chargetally.sinks.tables import latest_snapshot
 from chargetally.sources.inputs import Inputs
 from tests.builders import bag, exam, frame, run_sql
+from tests.plan_metrics import rows_broadcast
 
 
 def exact(folder, statement):
@@ -283,3 +284,21 @@ def test_log_entries_link_through_slips_in_every_field_but_not_to_a_relative(spa
 
     found = links.select("mrn", "pat_name", "exam_date", "rule", "days_apart")
     assert bag(found) == bag((*entry[:3], *link) for entry, link in logged.items())
+
+
+def patients_of_one_given_name(count):
+    surnames = (f"{n:04}".translate(str.maketrans("0123456789", "ABCDEFGHIK")) for n in range(count))
+    return [
+        exam(mrn=str(1_234_567 + 7919 * n), pat_name=f"{surname}, JORDAN", acc=f"A{n + 1:010}")
+        for n, surname in enumerate(surnames)
+    ]
+
+
+def test_the_many_keys_of_log_entries_are_not_broadcast(spark):
+    charged = patients_of_one_given_name(100)
+    logged = [row | {"exam": row["acc"], "acc": ""} for row in charged]
+
+    links = link_log_entries(frame(spark, "or_log", logged), frame(spark, "charge_detail", charged))
+
+    assert {row.exam: row.linked_acc for row in links.collect()} == {row["acc"]: row["acc"] for row in charged}
+    assert rows_broadcast(links) < 2 * len(logged)
