@@ -20,7 +20,7 @@ from chargetally.queries.sql import DAILY, EXAMS
 from chargetally.sinks.tables import latest_snapshot
 from chargetally.sources.inputs import Inputs
 from tests.builders import bag, exam, frame, run_sql
-from tests.plan_metrics import rows_broadcast
+from tests.plan_metrics import rows_broadcast, rows_shuffled
 
 
 def exact(folder, statement):
@@ -302,3 +302,13 @@ def test_the_many_keys_of_log_entries_are_not_broadcast(spark):
 
     assert {row.exam: row.linked_acc for row in links.collect()} == {row["acc"]: row["acc"] for row in charged}
     assert rows_broadcast(links) < 2 * len(logged)
+
+
+def test_records_that_share_a_given_name_are_not_shuffled_once_per_key(spark):
+    charged = patients_of_one_given_name(1000)
+    operated = [charged[0] | {"mrn": "1234576", "acc": ""}]
+
+    links = link_operating_room_exams(frame(spark, "or_exams", operated), frame(spark, "charge_detail", charged))
+
+    assert [(row.linked_acc, row.rule) for row in links.collect()] == [("A0000000001", "name_and_similar_number")]
+    assert rows_shuffled(links) < 5 * len(charged)
