@@ -1,4 +1,4 @@
-"""The only Python that the feeds run on executors: unpacking workbooks and copying bytes.
+"""The only Python that the feeds run on executors: unpacking workbooks, counting quotes and copying bytes.
 
 These modules travel with the tasks and import nothing from the rest of the package, so executors
 need not have it installed.
@@ -6,7 +6,8 @@ need not have it installed.
 
 from pyspark import cloudpickle
 
-from chargetally.tasks import files, xlsx
+from chargetally.tasks import files, quotes, xlsx
 
 cloudpickle.register_pickle_by_value(files)
+cloudpickle.register_pickle_by_value(quotes)
 cloudpickle.register_pickle_by_value(xlsx)

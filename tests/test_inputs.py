@@ -10,6 +10,7 @@ from chargetally.schemas import InputError
 from chargetally.sources.inputs import Inputs
 from tests.builders import arrow_table, bag, exam, workbook
 from tests.odd_tables import OR_HEADER
+from tests.plan_metrics import rows_shuffled
 
 
 def or_exams(spark, tmp_path, texts, **options):
@@ -66,6 +67,19 @@ def test_a_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, c
     assert bag(exams.select("mrn", "pat_name", "org")) == bag((str(n), name, "RM") for n, name in enumerate(names))
 
 
+def test_only_records_with_line_breaks_are_shuffled(spark, tmp_path, configure):
+    names = ["MADE\nAND, THEN\nUP" if n % 200 == 0 else "MADE, UP" for n in range(1000)]
+    text = "\n".join([OR_HEADER, *(f'{n},"{name}"' for n, name in enumerate(names))])
+    configure("spark.sql.files.maxPartitionBytes", 5000)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+
+    exams = or_exams(spark, tmp_path, {"or_JAN2022": text}, multi_line=True).select("mrn", "pat_name")
+    configure("spark.sql.files.maxPartitionBytes", 7000)
+
+    assert sorted((int(mrn), name) for mrn, name in exams.collect()) == list(enumerate(names))
+    assert rows_shuffled(exams) < 50
+
+
 def test_quoted_line_breaks_need_multi_line(spark, tmp_path):
     texts = {"or_JAN2022": f'{OR_HEADER}\n1,"MADE\nUP",A1,,,,RM,,\n\n2,"A,\nB"\n'}
 
