@@ -1,15 +1,18 @@
 """Streams in which a row that comes again must not count again.
 
 An exam may come back after any length of time, so no watermark could bound the state. What has
-been seen is therefore kept in Parquet rather than in the executors' state stores, and each
-micro-batch is aggregated before it is joined to it, which folds up any number of copies.
+been seen is therefore kept in Parquet rather than in the executors' state stores, and the
+copies in a micro-batch are folded up before it is compared with that.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetally.functions.charges import fingerprint, line_count
-from chargetally.functions.text import filled
+from chargetally.functions.text import filled, literal, one_of
 from chargetally.operators.lines import clean_exams
 from chargetally.operators.lookups import look_up
 from chargetally.plans.feeds import Tables
@@ -28,29 +31,64 @@ _ROW_TYPES = {
 }
 _VOLUME_KEY_TYPES = {"feed": "string", "service_day": "date", "charge_code": "string"}
 _VERSION_TYPES = {**_VOLUME_KEY_TYPES, "acc": "string", "received_at": "timestamp_ntz"}
+_ROW = ("fingerprint", "feed")
 _EXAM = ("feed", "acc")
 _SERVICE_MONTH = "coalesce(left(string(service_day), 7), 'none') AS service_month"
 
 
+def _rows_by_month(rows: DataFrame) -> Counter[str]:
+    return Counter(dict(rows.groupBy("service_month").count().collect()))
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, so that a row that is sent very often fills no task.
+
+    An aggregate would do that too, but holds all the distinct rows that its task reads.
+    """
+    is_first = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
+    return rows.where(is_first(F.struct(*_ROW)))
+
+
+def _dealt_out(rows: DataFrame, by_month: Counter[str], rows_per_task: int) -> DataFrame:
+    """Give each `task` about `rows_per_task` rows of few months, keeping copies together.
+
+    The months are laid end to end, and a row's fingerprint picks its place within its month.
+    """
+    months, sizes = zip(*by_month.most_common())
+    spans = zip(map(literal, months), accumulate(sizes, initial=0), sizes)
+    listed = ", ".join(f"{month}, array({start}L, {size}L)" for month, start, size in spans)
+    span = F.expr(f"map({listed})[service_month]")
+    task = F.floor((span[0] + F.pmod(F.xxhash64(*_ROW), span[1])) / rows_per_task).cast("int")
+    return rows.withColumn("task", task).repartitionById(by_month.total() // rows_per_task + 1, "task")
+
+
 class UniqueRows(StreamJob):
     """Stores each distinct extract row once, with a digest in place of patient number and name.
 
-    Copies share their day of service, so a micro-batch is compared only with its own months.
+    Copies share their day of service, so a micro-batch is compared only with its own months. Both are
+    counted first and then shuffled once, to as many tasks as it takes to give each about `rows_per_task` rows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, rows_per_task: int = 250_000):
         super().__init__(spark, folder)
+        self.rows_per_task = rows_per_task
         self.kept = self.table("kept_rows", {**_ROW_TYPES, "epoch": "bigint"}, "service_month", "epoch")
 
     def plan(self, tables: Tables) -> DataFrame:
-        return clean_exams(tables["charge_detail"]).selectExpr("*", _SERVICE_MONTH)
+        return tables["charge_detail"]
 
     def store(self, rows: DataFrame, epoch: int) -> None:
+        # Cleaned here rather than in the plan, the rows need only their date trimmed to be counted.
+        rows = clean_exams(rows).selectExpr("*", _SERVICE_MONTH)
+        if not (by_month := _rows_by_month(rows)):
+            return
+        earlier = self.kept.read().where(f"epoch < {epoch} AND {one_of('service_month', by_month)}")
         arrived = rows.withColumns({"fingerprint": fingerprint(), "charge_lines": line_count()}).select(*_ROW_TYPES)
-        with cached(arrived.distinct()) as arrived:
-            earlier = self.kept.partitions_of(arrived, ["service_month"]).where(F.col("epoch") < epoch)
-            new = arrived.join(earlier, ["feed", "fingerprint"], "left_anti").hint("rebalance", "service_month")
-            self.kept.replace(new.withColumn("epoch", F.lit(epoch)), clustered=True)
+        arrived = _without_nearby_copies(arrived).withColumn("epoch", F.lit(epoch))
+        seen = arrived.unionByName(earlier.select(*_ROW, "service_month", "epoch"), allowMissingColumns=True)
+        seen = _dealt_out(seen, by_month + _rows_by_month(earlier), self.rows_per_task)
+        seen = seen.withColumn("copy", F.row_number().over(Window.partitionBy(*_ROW, "task").orderBy("epoch")))
+        self.kept.replace(seen.where(f"copy = 1 AND epoch = {epoch}"), clustered=True)
 
     def result(self) -> DataFrame:
         days = self.kept.read().groupBy("feed", "service_day")

@@ -112,3 +112,15 @@ def test_kept_rows_tell_patients_apart_without_storing_them(spark, tmp_path):
     stored = spark.read.parquet(job.kept.path)
     assert stored.count() == 4
     assert not {"mrn", "pat_name"} & set(stored.columns)
+
+
+def test_a_large_month_is_dealt_over_tasks_of_a_set_size_and_each_row_kept_once(spark, tmp_path):
+    job = UniqueRows(spark, str(tmp_path / "job"), rows_per_task=100)
+    rows = [exam(acc=f"A{n}", exam_date="2022-01-03" if n % 10 else "") for n in range(1000)]
+
+    for delivery in (rows[:700] + rows[:1] * 500, [], rows[500:] + [rows[0] | {"feed": "cdm"}]):
+        deliver(tmp_path, "charge_detail", delivery)
+    job.catch_up(arrivals(job, tmp_path))
+
+    assert bag(job.kept.read().select("feed", "acc")) == bag([("cdm", "A0"), *(("direct", row["acc"]) for row in rows)])
+    assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "job/kept_rows").rglob("*.parquet")) < 150
