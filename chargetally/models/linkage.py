@@ -1,6 +1,6 @@
 """Linking operating-room exams that have no accession number to their charge records."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargetally.functions.dates import typed_day
@@ -35,12 +35,23 @@ _NAMES_ALIKE = """forall(split(charged_name, ' '), theirs -> exists(split(name,
 # Two numbers that differ by a wrong, missing or swapped digit are equal once each may drop a digit.
 _SHORTENED = "array_distinct(transform(sequence(0, length(number)), n -> left(number, n) || substr(number, n + 2)))"
 
-# How many marks there are. A block's set of them stays small; the fuller it is, the fewer keys it rules out.
-_MARKS = 32_768
+# A day's marks are a Bloom filter of 64-bit slots. The fuller they are, the fewer keys they rule out; no link is lost.
+_SLOTS_PER_VISIT = 16
+_MAX_SLOTS = 2**19
+
+# A task gets about so many charge records, and so many sought visits with some dozens of keys each.
+_RECORDS_PER_TASK = 250_000
+_VISITS_PER_TASK = 20_000
 
 _EXAM = ("feed", "batch_id", "mrn", "pat_name", "exam_date", "exam", "resource_code")
 _VISIT = ("feed", "day", "number", "name")
-_BLOCK = ("shared", "charge_day", "feed")
+_DAY = ("feed", "charge_day")
+_SIZED_DAY = (*_DAY, "slots", "shares")
+_KEY = ("shared", "key", "rule", *_SIZED_DAY)
+
+
+def _exam_day() -> Column:
+    return typed_day(trim("exam_date"))
 
 
 def _with_visit(exams: DataFrame) -> DataFrame:
@@ -51,24 +62,40 @@ def _with_visit(exams: DataFrame) -> DataFrame:
     visit = F.struct(
         F.nullif(number, F.lit("")).alias("number"),
         F.nullif(F.array_join(F.sort_array(words), " "), F.lit("")).alias("name"),
-        typed_day(trim("exam_date")).alias("day"),
+        _exam_day().alias("day"),
     )
     # Made by a generator, the three are not computed a second time inside every later filter.
     return exams.select("*", F.inline(F.array(visit)))
 
 
+def _sized_days(sought: DataFrame, exams: DataFrame) -> DataFrame:
+    """The days that have sought `visits` and charge `records`, with how many `slots` and `shares` these call for."""
+    dates = exams.groupBy("feed", "exam_date").count().withColumn("charge_day", F.explode(F.array(_exam_day())))
+    records = dates.groupBy(*_DAY).agg(F.sum("count").alias("records"))
+    days = sought.groupBy(*_DAY).agg(F.count("*").alias("visits")).join(records, list(_DAY))
+    slots = F.least(F.col("visits") * _SLOTS_PER_VISIT, F.lit(_MAX_SLOTS))
+    return days.withColumns({"slots": slots, "shares": F.ceil(F.col("records") / _RECORDS_PER_TASK)})
+
+
+def _task_count(days: DataFrame) -> int:
+    load = F.greatest(F.sum("records") / _RECORDS_PER_TASK, F.sum("visits") / _VISITS_PER_TASK)
+    return max(days.agg(F.ceil(load)).first()[0] or 0, days.sparkSession.sparkContext.defaultParallelism)
+
+
+def _in_shares(visits: DataFrame, days: DataFrame) -> DataFrame:
+    """The visits on `days`, each with its `share` of the day. The records of one patient stay together."""
+    share = F.pmod(F.xxhash64("number", "name"), F.col("shares"))
+    return visits.join(days.select(*_SIZED_DAY), list(_DAY)).withColumn("share", share)
+
+
 def _in_blocks(visits: DataFrame) -> DataFrame:
     """One row for a visit's number and for each word of its name. Every rule needs one of them to be `shared`."""
     parts = F.array_append(F.coalesce(F.split("name", " "), F.array()), F.col("number"))
     return visits.withColumn("shared", F.explode(F.array_distinct(parts))).where("shared IS NOT NULL")
 
 
-def _mark(text: Column) -> Column:
-    return F.pmod(F.hash(text), F.lit(_MARKS)).cast("smallint")
-
-
 def _match_keys(blocked: DataFrame) -> DataFrame:
-    """One row per `rule` and `key` on which a visit can be matched within its block, given its `shortened` numbers."""
+    """One row per `rule` and `key` on which a visit can be matched within its block."""
     words = "split(name, ' ')"
     by_number, by_word, by_name = "shared = number", f"array_contains({words}, shared)", f"shared = {words}[0]"
     keys = {
@@ -81,44 +108,54 @@ def _match_keys(blocked: DataFrame) -> DataFrame:
         "similar_name_only": (by_word, "array('')"),
     }
     by_rule = ", ".join(f"'{rule}', if({applies}, {sql}, NULL)" for rule, (applies, sql) in keys.items())
-    rules = blocked.selectExpr("*", f"explode(map({by_rule})) AS (rule, keys)")
-    return rules.withColumn("key", F.explode("keys")).where("key IS NOT NULL").drop("keys", "shortened")
+    blocked = blocked.withColumn("shortened", F.expr(f"if({by_word}, {_SHORTENED}, NULL)"))
+    rules = blocked.selectExpr("*", f"explode(map({by_rule})) AS (rule, keys)").drop("shortened")
+    return rules.withColumn("key", F.explode("keys")).where("key IS NOT NULL").drop("keys")
 
 
-def _keys_that_may_match(sought: DataFrame, charged: DataFrame) -> DataFrame:
-    """The keys of both kinds of visits, of which only the charged have an `acc`.
+def _mark(*columns: str) -> Column:
+    """The `slot` and up to four `bits` in it that stand for the values of `columns`."""
+    hashed = f"xxhash64({', '.join(columns)})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in range(0, 24, 6))
+    return F.expr(f"struct(int(pmod(shiftright({hashed}, 24), slots)) AS slot, {bits} AS bits)")
 
-    The more records a day has, the more of them share a word with some sought name. So visits are shuffled by
-    block, and their far more numerous keys are made where the block lies. A name or a shortened number whose
-    mark no sought visit of the block has cannot match, and gets no key.
-    """
-    shortened, name_mark = F.expr(_SHORTENED), _mark(F.col("name"))
-    marks = F.array_append(F.coalesce(F.transform(shortened, _mark), F.array()), name_mark)
-    marked = _in_blocks(sought).withColumn("mark", F.explode(marks))
-    blocks = marked.groupBy(*_BLOCK).agg(F.collect_set("mark").alias("marks"))
 
-    visits = _in_blocks(charged.unionByName(sought, allowMissingColumns=True))
-    # Spark takes exploded rows to be as few as their source, and without the hint would broadcast millions of them.
-    visits = visits.join(blocks.hint("merge"), list(_BLOCK)).withColumn("shortened", shortened)
-    any_marked = F.arrays_overlap("marks", F.transform("shortened", _mark))
-    kept = F.filter("shortened", lambda short: F.array_contains("marks", _mark(short)))
-    visits = visits.withColumns({"shortened": F.when(any_marked, kept), "named": F.array_contains("marks", name_mark)})
-    return _match_keys(visits.drop("marks")).where("named OR NOT startswith(rule, 'name')")
+def _marks_by_day(keys: DataFrame) -> DataFrame:
+    """Each day's `marks` of all its blocks and keys: an array that ends with the last slot in use."""
+    marks = keys.select(*_SIZED_DAY, F.inline(F.array(_mark("shared"), _mark("shared", "rule", "key"))))
+    slots = marks.groupBy(*_SIZED_DAY, "slot").agg(F.bit_or("bits").alias("bits"))
+    days = slots.groupBy(*_SIZED_DAY).agg(F.sort_array(F.collect_list(F.struct("slot", "bits"))).alias("used"))
+    gap = "array_repeat(0L, own.slot - coalesce(get(used, n - 1).slot, -1) - 1)"
+    return days.selectExpr(*_DAY, "shares", f"flatten(transform(used, (own, n) -> {gap} || array(own.bits))) AS marks")
+
+
+def _marked(rows: DataFrame, marks: DataFrame, *columns: str) -> DataFrame:
+    """The `rows` whose values of `columns` have a mark. A semi-join reads the marks without copying them into rows."""
+    same_share = [F.col(f"own.{name}") == F.col(f"theirs.{name}") for name in (*_DAY, "share")]
+    mark = _mark(*columns)
+    missing_bits = F.bitwise_not(F.get("marks", mark["slot"])).bitwiseAND(mark["bits"])
+    return rows.alias("own").join(marks.hint("shuffle_hash").alias("theirs"), [*same_share, missing_bits == 0], "semi")
+
+
+def _keys_that_may_match(visits: DataFrame, others: DataFrame, tasks: int) -> DataFrame:
+    """The keys of the distinct `visits` that are among the keys `others`, and a few more.
+
+    The more records a day has, the more of them share a word with some other name. So a visit is shuffled just once,
+    to its share of the day. Its far more numerous blocks and keys are made there, and dropped unless they are marked.
+    """
+    shares = F.explode(F.sequence(F.lit(0), F.col("shares") - 1))
+    marks = _marks_by_day(others).select(*_DAY, "marks", shares.alias("share"))
+    blocked = _marked(_in_blocks(visits.repartition(tasks, *_DAY, "share")), marks, "shared").distinct()
+    return _marked(_match_keys(blocked), marks, "shared", "rule", "key")
 
 
 def _with_only_patient(keys: DataFrame) -> DataFrame:
-    """The sought visits' keys that point to one charged patient, with that patient's records."""
-    same_key, is_charged = Window.partitionBy(*_BLOCK, "rule", "key"), F.isnotnull("acc")
-    patient = F.when(is_charged, F.struct(F.col("number").alias("charged_number"), F.col("name").alias("charged_name")))
-    keys = keys.withColumns(
-        {
-            "patient": F.min(patient).over(same_key),
-            "last_patient": F.max(patient).over(same_key),
-            "linked_acc": F.min("acc").over(same_key),
-            "candidates": F.count("acc").over(same_key),
-        }
-    )
-    return keys.where(~is_charged & (F.col("patient") == F.col("last_patient"))).select("*", "patient.*")
+    """The charged keys that point to one patient, with that patient's records. A share sends on one row per key."""
+    records = F.min("acc").alias("linked_acc"), F.count("*").alias("candidates")
+    patients = keys.groupBy(*_KEY, "share", "number", "name").agg(*records)
+    patient = F.expr("struct(number AS charged_number, name AS charged_name, linked_acc, candidates)")
+    by_key = patients.groupBy(*_KEY).agg(F.min(patient).alias("patient"), F.max(patient).alias("last_patient"))
+    return by_key.where("patient = last_patient").select(*_KEY, "patient.*")
 
 
 def link_operating_room_exams(
@@ -145,15 +182,21 @@ def link_operating_room_exams(
         .withColumn("charge_day", F.date_add("day", "offset"))
     )
 
-    days = materialize(sought.select("feed", "charge_day").distinct())
-    charged = _with_visit(exams.where(has_acc)).withColumnRenamed("day", "charge_day")
-    charged = charged.join(days, days.columns, "left_semi")
-    charged = charged.select("feed", "charge_day", "number", "name", trim("acc").alias("acc")).distinct()
+    exams = exams.where(has_acc)
+    days = materialize(_sized_days(sought, exams))
+    charged = _with_visit(exams).withColumnRenamed("day", "charge_day")
+    charged = _in_shares(charged.select(*_DAY, "number", "name", trim("acc").alias("acc")), days)
+    sought = _in_shares(sought, days)
+
+    tasks = _task_count(days)
+    wanted = _match_keys(_in_blocks(sought.repartition(tasks, *_DAY)))
+    found = _with_only_patient(_keys_that_may_match(charged, wanted, tasks))
 
     trust = F.create_map(*(F.lit(part) for pair in RULE_SCORES.items() for part in pair))[F.col("rule")]
     score = trust * F.pow(F.lit(_DAY_PENALTY), F.abs("offset"))
     link = F.struct((-score).alias("rank"), "linked_acc", "rule", F.abs("offset").alias("days_apart"), "candidates")
-    links = _with_only_patient(_keys_that_may_match(sought, charged))
+    # Spark takes exploded rows to be as few as their source, and without the hint would broadcast millions of them.
+    links = _keys_that_may_match(sought, found, tasks).join(found.hint("merge"), list(_KEY))
     # The same name under two quite different numbers is often a namesake.
     links = links.where("NOT endswith(rule, 'name_only') OR number IS NULL OR charged_number IS NULL")
     links = links.where(f"NOT startswith(rule, 'similar') OR {_NAMES_ALIKE}")

@@ -312,3 +312,44 @@ def test_records_that_share_a_given_name_are_not_shuffled_once_per_key(spark):
 
     assert [(row.linked_acc, row.rule) for row in links.collect()] == [("A0000000001", "name_and_similar_number")]
     assert rows_shuffled(links) < 5 * len(charged)
+
+
+def test_a_charge_record_is_shuffled_about_once_however_many_share_a_sought_name(spark):
+    charged = patients_of_one_given_name(3000)
+    operated = [charged[0] | {"mrn": "1234576", "acc": ""}]
+
+    links = link_operating_room_exams(frame(spark, "or_exams", operated), frame(spark, "charge_detail", charged))
+
+    assert [(row.linked_acc, row.rule) for row in links.collect()] == [("A0000000001", "name_and_similar_number")]
+    assert rows_shuffled(links) < 1.1 * len(charged)
+
+
+@pytest.mark.parametrize("slots", [1, 1000])
+def test_a_busy_day_dealt_over_tasks_links_as_a_whole_even_if_its_marks_are_full(spark, monkeypatch, slots):
+    monkeypatch.setattr("chargetally.models.linkage._RECORDS_PER_TASK", 10)
+    monkeypatch.setattr("chargetally.models.linkage._MAX_SLOTS", slots)
+    charged = patients_of_one_given_name(60)
+    charged += [exam(mrn="777", pat_name="POE, AL", acc=acc) for acc in ("A3", "A2", "A2", " A2", "A4")]
+    charged += [exam(mrn="999", pat_name=f"WALK-IN, {letter}", acc="A5") for letter in "UVWXYZ"]
+    operated = {
+        ("777", "POE, AL"): ("A2", "number_and_name", 3),
+        (None, "POW, AL"): ("A2", "similar_name_only", 3),
+        ("1234576", "AAAA, JORDAN"): ("A0000000001", "name_and_similar_number", 1),
+        ("1234576", "AAAZ, JORDAN"): ("A0000000001", "similar_number_and_name", 1),
+        (None, "AAAZ, JORDAN"): (None, None, None),
+        ("999", None): (None, None, None),
+    }
+    rows = [exam(mrn=mrn, pat_name=name, acc="") for mrn, name in operated]
+
+    links = link_operating_room_exams(frame(spark, "or_exams", rows), frame(spark, "charge_detail", charged))
+
+    found = links.select("mrn", "pat_name", "linked_acc", "rule", "candidates")
+    assert bag(found) == bag((*key, *link) for key, link in operated.items())
+
+
+def test_exams_of_days_without_charges_are_listed_unlinked(spark):
+    operated = frame(spark, "or_exams", [exam(acc="", exam_date="2022-06-01")])
+
+    links = link_operating_room_exams(operated, frame(spark, "charge_detail", [exam()]))
+
+    assert [(row.or_rows, row.linked_acc) for row in links.collect()] == [(1, None)]
