stream_corrected_volumes: give each task a set number of lines

Symptom: A large micro-batch spilled to disk while it was counted, joined and written.
Evidence: Charge lines hardly repeat, so the count before the shuffle held each task's whole input (6.19 million keys for 6.33 million lines); the lines were then cached, shuffled twice more and sorted twice.
Fix: Count the lines, shuffle them once to tasks of a set size, and settle and write them with one sort; only hot exams are still summed and joined. The change log keeps the same rows.
Effect: at 1 GB of input CPU 1398 -> 909 s, shuffle 6.17 -> 1.06 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 0.62 GB, longest task 31 -> 15 s, peak JVM execution memory of a task 805 -> 134 MB; at 6 GB of input CPU 6860 -> 3890 s, shuffle 37.16 -> 6.54 GB, spill 8.08 -> 0.00 GB, read 30.21 -> 3.69 GB, longest task 52 -> 24 s, peak JVM execution memory of a task 973 -> 839 MB; with hot keys, at 1 GB of input CPU 1473 -> 912 s, shuffle 6.13 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 0.62 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 805 -> 101 MB.

@@ -1,7 +1,8 @@
 """Stacking, spreading, ordering, numbering and repeating rows without gathering a group in one task."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from chargetally.workspace import materialize
 _SALTS = 8
 _FEW_PARTITIONS = 32
 _COPIES_PER_CHUNK = 10_000
+_KEY_BINS = 256
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +31,26 @@ def spread(files: DataFrame, key: str) -> DataFrame:
     return files if files.rdd.getNumPartitions() >= cores else files.repartition(cores, key)
 
 
+def task_size(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """How many of `rows` to shuffle to one task: `rows_per_task`, or up to twice that for a large input.
+
+    Up to a set number of partitions Spark writes rows straight to shuffle files; beyond it, it buffers them.
+    """
+    unbuffered = int(spark.sparkContext.getConf().get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+    return min(max(rows // max(unbuffered, 1) + 1, rows_per_task), 2 * rows_per_task)
+
+
+def key_bin(*keys: Column | str) -> Column:
+    """One of a fixed number of bins. Counting rows by it finds hot keys without holding every key."""
+    return F.pmod(F.xxhash64(*keys), F.lit(_KEY_BINS))
+
+
+def hot_bins(rows_by_bin: Mapping[int, int], rows_per_task: int) -> list[int]:
+    """The values of `key_bin` that exceed the median bin by over a tenth of a task's rows."""
+    usual = median(rows_by_bin.get(number, 0) for number in range(_KEY_BINS))
+    return [number for number, rows in rows_by_bin.items() if rows > usual + rows_per_task / 10]
+
+
 def cut_into_ranges(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Partition by ranges of `keys`, splitting equal keys by the rows' content and the partition they came from.
 

@@ -2,19 +2,20 @@
 
 An exam may come back after any length of time, so no watermark could bound the state. What has
 been seen is therefore kept in Parquet rather than in the executors' state stores, and the
-copies in a micro-batch are folded up before it is compared with that.
+copies in a micro-batch are folded up as it is compared with that.
 """
 
 from collections import Counter
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chargetally.functions.charges import fingerprint, line_count
 from chargetally.functions.text import filled, literal, one_of
 from chargetally.operators.lines import clean_exams
 from chargetally.operators.lookups import look_up
+from chargetally.operators.rows import hot_bins, key_bin, task_size
 from chargetally.plans.feeds import Tables
 from chargetally.schemas import EXTRACT_FIELDS, PATIENT_FIELDS, SLOTS
 from chargetally.sinks.tables import bucket_of
@@ -33,6 +34,8 @@ _VOLUME_KEY_TYPES = {"feed": "string", "service_day": "date", "charge_code": "st
 _VERSION_TYPES = {**_VOLUME_KEY_TYPES, "acc": "string", "received_at": "timestamp_ntz"}
 _ROW = ("fingerprint", "feed")
 _EXAM = ("feed", "acc")
+# Lines without an accession number supersede nothing, so only equal ones have to meet.
+_EXAM_HASH = "if(acc IS NULL, xxhash64(feed, service_day, charge_code), xxhash64(feed, acc))"
 _SERVICE_MONTH = "coalesce(left(string(service_day), 7), 'none') AS service_month"
 
 
@@ -49,17 +52,18 @@ def _without_nearby_copies(rows: DataFrame) -> DataFrame:
     return rows.where(is_first(F.struct(*_ROW)))
 
 
-def _dealt_out(rows: DataFrame, by_month: Counter[str], rows_per_task: int) -> DataFrame:
-    """Give each `task` about `rows_per_task` rows of few months, keeping copies together.
+def _dealt_out(rows: DataFrame, part: Column, by_part: Counter, key_hash: Column, rows_per_task: int) -> DataFrame:
+    """Give each `task` about `rows_per_task` rows with few values of `part`, keeping equal keys together.
 
-    The months are laid end to end, and a row's fingerprint picks its place within its month.
+    The parts are laid end to end, and a row's `key_hash` picks its place within its part.
     """
-    months, sizes = zip(*by_month.most_common())
-    spans = zip(map(literal, months), accumulate(sizes, initial=0), sizes)
-    listed = ", ".join(f"{month}, array({start}L, {size}L)" for month, start, size in spans)
-    span = F.expr(f"map({listed})[service_month]")
-    task = F.floor((span[0] + F.pmod(F.xxhash64(*_ROW), span[1])) / rows_per_task).cast("int")
-    return rows.withColumn("task", task).repartitionById(by_month.total() // rows_per_task + 1, "task")
+    parts, sizes = zip(*by_part.most_common())
+    names = (literal(value) if isinstance(value, str) else value for value in parts)
+    spans = zip(names, accumulate(sizes, initial=0), sizes)
+    listed = ", ".join(f"{name}, array({start}L, {size}L)" for name, start, size in spans)
+    span = F.expr(f"map({listed})")[part]
+    task = F.floor((span[0] + F.pmod(key_hash, span[1])) / rows_per_task).cast("int")
+    return rows.withColumn("task", task).repartitionById(by_part.total() // rows_per_task + 1, "task")
 
 
 class UniqueRows(StreamJob):
@@ -86,7 +90,8 @@ class UniqueRows(StreamJob):
         arrived = rows.withColumns({"fingerprint": fingerprint(), "charge_lines": line_count()}).select(*_ROW_TYPES)
         arrived = _without_nearby_copies(arrived).withColumn("epoch", F.lit(epoch))
         seen = arrived.unionByName(earlier.select(*_ROW, "service_month", "epoch"), allowMissingColumns=True)
-        seen = _dealt_out(seen, by_month + _rows_by_month(earlier), self.rows_per_task)
+        by_month += _rows_by_month(earlier)
+        seen = _dealt_out(seen, F.col("service_month"), by_month, F.xxhash64(*_ROW), self.rows_per_task)
         seen = seen.withColumn("copy", F.row_number().over(Window.partitionBy(*_ROW, "task").orderBy("epoch")))
         self.kept.replace(seen.where(f"copy = 1 AND epoch = {epoch}"), clustered=True)
 
@@ -100,6 +105,30 @@ def _add_volumes(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return by_key.agg(F.sum("volume").alias("volume"))
 
 
+def _lines_by(counts: DataFrame, column: str) -> Counter[int]:
+    return Counter(dict(counts.groupBy(column).sum("count").collect()))
+
+
+def _summed_by_sorting(lines: DataFrame) -> DataFrame:
+    """Sum the volume of equal lines and add their exam's `latest` delivery, with one sort of each `task`."""
+    newest_first = (F.desc("received_at"), "service_day", "charge_code", "volume")
+    exam = Window.partitionBy("bucket", "acc", "feed", "task").orderBy(*newest_first)
+    summed = lines.select(
+        *_VERSION_TYPES,
+        "bucket",
+        F.sum("volume").over(exam.rangeBetween(Window.currentRow, Window.currentRow)).alias("volume"),
+        F.first("received_at").over(exam.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("latest"),
+        (F.row_number().over(exam) > F.rank().over(exam)).alias("is_repeat"),
+    )
+    return summed.where("NOT is_repeat").drop("is_repeat")
+
+
+def _summed_by_joining(lines: DataFrame) -> DataFrame:
+    """The same for exams too large for one task, such as one under a placeholder accession number."""
+    summed = lines.groupBy(*_VERSION_TYPES, "volume").count().selectExpr(*_VERSION_TYPES, "volume * count AS volume")
+    return look_up(summed, lines.groupBy(*_EXAM).agg(F.max("received_at").alias("latest")), _EXAM)
+
+
 class CorrectedVolumes(StreamJob):
     """Keeps net daily volumes in which an exam's latest version takes back the earlier ones.
 
@@ -107,10 +136,14 @@ class CorrectedVolumes(StreamJob):
     version of an exam stands; a version without charges is entered under a null code for that. It is
     only ever added to, and spread over `buckets` in which neighbouring accession numbers stay together.
     A micro-batch reads the buckets of its own exams, and rewrites the net volumes of its own months.
+
+    Its lines are counted first and then shuffled once, to tasks of one to two times `lines_per_task` lines
+    of few buckets. Only hot exams are summed before the shuffle, as other lines hardly repeat.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = 64, lines_per_task: int = 250_000):
         super().__init__(spark, folder)
+        self.lines_per_task = lines_per_task
         self.bucket = bucket_of(F.expr("left(acc, length(acc) - 3)"), buckets=buckets)
         change_types = {**_VERSION_TYPES, "volume": "bigint", "bucket": "int", "epoch": "bigint"}
         self.changes = self.table("changes", change_types, "bucket", "epoch")
@@ -128,23 +161,35 @@ class CorrectedVolumes(StreamJob):
             F.explode_outer(filled(*SLOTS)).alias("charge_code"),
         )
 
-    def _logged_near(self, arrived: DataFrame) -> DataFrame:
-        return self.changes.partitions_of(arrived.withColumn("bucket", self.bucket), ["bucket"])
-
-    def _signed_changes(self, arrived: DataFrame, epoch: int) -> DataFrame:
-        earlier = self._logged_near(arrived).where(f"epoch < {epoch} AND acc IS NOT NULL")
+    def _logged_near(self, counts: DataFrame) -> DataFrame:
+        return self.changes.partitions_of(counts, ["bucket"])
+
+    def _summed(self, lines: DataFrame, counts: DataFrame) -> DataFrame:
+        """Equal lines as one row with their `bucket` and their exam's `latest` delivery, few buckets to a task."""
+        exam_hash = F.expr(_EXAM_HASH)
+        hot = hot_bins(_lines_by(counts, "bin"), self.lines_per_task)
+        is_hot = key_bin(exam_hash).isin(hot)
+        joined = _summed_by_joining(lines.where(is_hot)).withColumn("bucket", self.bucket).hint("rebalance", "bucket")
+        if not (by_bucket := _lines_by(counts.where(~F.col("bin").isin(hot)), "bucket")):
+            return joined
+        size = task_size(self.spark, by_bucket.total(), self.lines_per_task)
+        others = _dealt_out(lines.where(~is_hot), self.bucket, by_bucket, exam_hash, size)
+        return joined.unionByName(_summed_by_sorting(others.withColumn("bucket", self.bucket)))
+
+    def _signed_changes(self, arrived: DataFrame, counts: DataFrame, epoch: int) -> DataFrame:
+        earlier = self._logged_near(counts).where(f"epoch < {epoch} AND acc IS NOT NULL")
         earlier = look_up(earlier, arrived.select(*_EXAM).distinct(), _EXAM, how="left_semi")
-        standing = earlier.groupBy(*_VERSION_TYPES).agg(F.sum("volume").alias("counted")).where("counted > 0")
-        versions = arrived.unionByName(standing, allowMissingColumns=True)
-        latest = versions.groupBy(*_EXAM).agg(F.max("received_at").alias("latest"))
-        change = F.expr("if(received_at <=> latest, arrived, -counted)")
-        return look_up(versions, latest, _EXAM).withColumn("volume", change).where("volume IS NOT NULL")
+        taken_back = earlier.groupBy(*_VERSION_TYPES).agg((-F.sum("volume")).alias("volume")).where("volume < 0")
+        lines = arrived.withColumn("volume", F.lit(1)).unionByName(taken_back)
+        return self._summed(lines, counts).where("if(received_at <=> latest, volume > 0, volume < 0)")
 
     def store(self, rows: DataFrame, epoch: int) -> None:
-        with cached(rows.groupBy(*_VERSION_TYPES).agg(F.count("*").alias("arrived"))) as arrived:
-            signed = self._signed_changes(arrived, epoch).withColumns({"bucket": self.bucket, "epoch": F.lit(epoch)})
-            self.changes.replace(signed.hint("rebalance", "bucket"), clustered=True)
-            changes = self._logged_near(arrived).where((F.col("epoch") == epoch) & F.isnotnull("charge_code"))
+        by_bin = rows.groupBy(self.bucket.alias("bucket"), key_bin(F.expr(_EXAM_HASH)).alias("bin"))
+        with cached(by_bin.count()) as counts:
+            # With the order stated, Spark sees that the lines have it already and does not sort again to write.
+            signed = self._signed_changes(rows, counts, epoch).sortWithinPartitions("bucket")
+            self.changes.replace(signed.withColumn("epoch", F.lit(epoch)), clustered=True)
+            changes = self._logged_near(counts).where((F.col("epoch") == epoch) & F.isnotnull("charge_code"))
         changes = changes.selectExpr(*_VOLUME_KEY_TYPES, "volume", _SERVICE_MONTH)
         self.net.merge(changes, _add_volumes, change_id=f"epoch-{epoch}")
 

@@ -2,9 +2,11 @@ import os
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chargetally.session import build_session
 from tests.odd_tables import write_odd_tables
+from tests.plan_metrics import rows_shuffled
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +44,20 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def shuffled_by_writes(monkeypatch):
+    """Lists how many rows each of the test's Parquet writes shuffles."""
+    totals, write = [], DataFrameWriter.parquet
+
+    def measure_and_write(writer, path):
+        writer._df.collect()
+        totals.append(rows_shuffled(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", measure_and_write)
+    return totals
+
+
 def _given_tables(size):
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001 and sf0.01", pytrace=False)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chargetally.operators.graphs import connected_components, follow_chains
 from chargetally.operators.lookups import look_up, look_up_as_of, translate
-from chargetally.operators.rows import number_rows, repeat_rows, with_positions
+from chargetally.operators.rows import hot_bins, number_rows, repeat_rows, task_size, with_positions
 from chargetally.operators.similarity import similar_items, unit_vectors
 from chargetally.schemas import InputError
 from tests.builders import bag
@@ -119,3 +119,13 @@ def test_similar_items_are_exactly_those_of_comparing_all_pairs(spark):
 
     pairs = [(item, match, cosine(features[item], features[match])) for item in range(20) for match in range(20, 80)]
     assert bag(found) == bag(pair for pair in pairs if pair[2] >= 0.6)
+
+
+def test_tasks_grow_with_the_input_to_twice_their_size_and_no_further(spark):
+    assert [task_size(spark, rows, 100) for rows in (0, 10_000, 29_999, 10**12)] == [100, 100, 150, 200]
+
+
+def test_a_bin_is_hot_by_standing_out_and_not_by_its_size():
+    assert hot_bins({}, 100) == []
+    assert hot_bins({3: 11, 4: 10}, 100) == [3]
+    assert hot_bins(dict.fromkeys(range(256), 10**9) | {7: 2 * 10**9}, 100) == [7]

@@ -16,7 +16,7 @@ from chargetally.streaming.counts import FeedCounts
 from chargetally.streaming.intake import FileIntake
 from chargetally.streaming.resends import CorrectedVolumes, UniqueRows
 from tests import by_hand
-from tests.builders import NIGHT, arrow_table, bag, exam, read_rows, run_sql
+from tests.builders import NIGHT, arrow_table, bag, exam, frame, read_rows, run_sql
 from tests.odd_tables import CHARGE_HEADER, TIMES
 
 JOBS = {
@@ -124,3 +124,48 @@ def test_a_large_month_is_dealt_over_tasks_of_a_set_size_and_each_row_kept_once(
 
     assert bag(job.kept.read().select("feed", "acc")) == bag([("cdm", "A0"), *(("direct", row["acc"]) for row in rows)])
     assert max(pq.read_metadata(file).num_rows for file in (tmp_path / "job/kept_rows").rglob("*.parquet")) < 150
+
+
+def store(job, epoch, rows):
+    job.store(job.plan({"charge_detail": frame(job.spark, "charge_detail", rows)}), epoch)
+
+
+def test_a_line_is_shuffled_once_and_a_hot_exams_copies_not_at_all(spark, tmp_path, shuffled_by_writes):
+    job = CorrectedVolumes(spark, str(tmp_path))
+
+    store(job, 0, [exam(*"abcdefgh", acc=f"A{n}" if n < 500 else "UNKNOWN") for n in range(5000)])
+
+    assert bag(job.result().select("charge_code", "volume")) == bag((code, 5000) for code in "abcdefgh")
+    assert sum(shuffled_by_writes) < 1.2 * 500 * 8
+
+
+def test_a_large_bucket_is_dealt_over_tasks_of_a_set_size(spark, tmp_path):
+    job = CorrectedVolumes(spark, str(tmp_path), buckets=1, lines_per_task=500)
+
+    store(job, 0, [exam(str(n), acc=f"A{n}" if n % 3 else None) for n in range(3000)])
+
+    sizes = [pq.read_metadata(file).num_rows for file in (tmp_path / "changes").rglob("*.parquet")]
+    assert sum(sizes) == 3000 and max(sizes) < 600
+
+
+@pytest.mark.parametrize("lines_per_task", [1, 30, 1000], ids=["all_hot", "some_hot", "none_hot"])
+def test_copies_ties_and_nulls_give_the_same_changes_for_hot_exams_and_others(lines_per_task, spark, tmp_path):
+    job = CorrectedVolumes(spark, str(tmp_path), lines_per_task=lines_per_task)
+    old, new = ({"received_at": time} for time in TIMES[:2])
+    odd = [exam("n", acc=None), exam("n", acc=" "), exam("t", acc="A2", received_at=None), exam("f", feed=None, **old)]
+    deliveries = [
+        [exam("a", "a", **old), exam("a", "a", **old), exam("a", exam_date=None, **old), *odd],
+        [],
+        [exam("a", **old), exam("x", received_at=None), *odd],
+        [exam("a", **old), exam("b", **new), exam(acc="A2", **old), exam("g", feed=None, **new)],
+    ]
+
+    for epoch, rows in enumerate(deliveries):
+        store(job, epoch, rows)
+
+    assert bag(job.changes.read().select("epoch", "charge_code", "volume")) == bag(
+        [(0, "a", 4), (0, "a", 1), (0, "n", 2), (0, "t", 1), (0, "f", 1)]
+        + [(2, "a", 1), (2, "n", 2), (2, "t", 1), (2, "f", 1)]
+        + [(3, "a", -5), (3, "a", -1), (3, "b", 1), (3, "t", -2), (3, None, 1), (3, "f", -2), (3, "g", 1)]
+    )
+    assert bag(job.result().select("charge_code", "volume")) == bag([("b", 1), ("n", 4), ("g", 1)])
