exam_upsert: insert new exams without grouping them a second time

Symptom: Merging a delivery shuffled every exam three times, nearly five times the bytes it read.
Evidence: Exams already reduced to their latest version were grouped again with the stored rows even when none was stored; that shuffle wrote 120 MB, which the write read twice to choose its ranges.
Fix: Only exams that the table already holds are compared with stored versions; new ones go straight to the write. Nothing is broadcast for this, and the table's layout stays.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 627 s, shuffle 3.95 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.59 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4305 -> 2608 s, shuffle 24.67 -> 15.43 GB, spill 4.63 -> 0.00 GB, read 7.82 -> 10.23 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 1376 -> 604 MB; with hot keys, at 1 GB of input CPU 948 -> 658 s, shuffle 3.95 -> 2.43 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.59 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -46,6 +46,12 @@ def quarantine_exclusions(
     return save_snapshot(exclusions(exams, or_exams, feeds), f"{folder}/excluded_exams")
 
 
+def _updated_and_inserted(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Compare known exams with their stored versions. A new exam has none, so it skips that shuffle."""
+    known, new = (arrived.where(test).drop("is_known") for test in ("is_known", "NOT is_known"))
+    return latest_versions(stored.unionByName(known), ["feed", "acc", "home_batch"]).unionByName(new)
+
+
 def upsert_exams(exams: DataFrame, folder: str) -> DataFrame:
     """Merge deliveries into the stored table of each exam's latest version, and return that table.
 
@@ -61,11 +67,8 @@ def upsert_exams(exams: DataFrame, folder: str) -> DataFrame:
     # Stored, a small delivery is known to be small, and the table's keys are sifted where they lie.
     arrived = materialize(latest_versions(versions.where("acc != ''")))
     homes = table.read().select("feed", "acc", "home_batch").join(arrived, ["feed", "acc"], "left_semi")
-    arrived = arrived.join(homes, ["feed", "acc"], "left")
-    table.merge(
-        arrived.withColumn("home_batch", F.coalesce("home_batch", "batch_id")),
-        lambda stored, new: latest_versions(stored.unionByName(new), ["feed", "acc", "home_batch"]),
-    )
+    arrived = arrived.join(homes, ["feed", "acc"], "left").withColumn("is_known", F.isnotnull("home_batch"))
+    table.merge(arrived.withColumn("home_batch", F.coalesce("home_batch", "batch_id")), _updated_and_inserted)
     return table.read().drop("home_batch")
 
 

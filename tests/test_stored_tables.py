@@ -12,6 +12,7 @@ from chargetally.sinks.history import History
 from chargetally.sinks.tables import StoredTable, latest_snapshot, save_snapshot
 from chargetally.sources.inputs import Inputs
 from tests.builders import bag, exam, frame, run_sql, upload_row
+from tests.odd_tables import TIMES
 
 OVERLAPPING_PARTS = ("batch_id >= 'JAN2022'", "batch_id <= 'JAN2022'")
 
@@ -170,6 +171,41 @@ def test_exams_are_merged_in_any_order_and_twice(spark, odd_tables, tmp_path):
     assert set(bag(latest_snapshot(spark, f"{tmp_path}/rows_without_acc").select("acc"))) == {("",), (None,)}
 
 
+def test_a_first_load_shuffles_each_exam_once_to_find_its_version_and_once_to_file_it(
+    spark, tmp_path, shuffled_by_writes
+):
+    exams = frame(spark, "charge_detail", [exam("a", acc=f"A{n}", batch_id=f"B{n % 3}") for n in range(300)])
+
+    assert upsert_exams(exams, str(tmp_path)).count() == 300
+    assert sum(shuffled_by_writes) == 2 * 300
+
+
+def test_one_delivery_inserts_and_updates_exams_among_copies_and_nulls(spark, tmp_path):
+    early, middle, late = TIMES[:3]
+    first = [exam("a", acc=acc, received_at=middle) for acc in ("A1", "A1", "A2", "A3")]
+    first.append(exam("a", acc="A4", batch_id=None, feed="cdm", received_at=None))
+    second = [
+        exam(acc=" A1", batch_id="FEB2022", received_at=late),
+        exam("old", acc="A2", received_at=early),
+        exam("z", acc="A5", exam_date=None, received_at=late),
+        *[exam("b", acc="A5", received_at=late)] * 2,
+        exam("c", acc=None),
+    ]
+
+    for delivery in ([], first, second, []):
+        latest = upsert_exams(frame(spark, "charge_detail", delivery), str(tmp_path))
+
+    assert bag(latest.select("acc", "batch_id", "charges", "received_at", "first_received")) == bag(
+        [
+            ("A1", "FEB2022", "", late, middle),
+            ("A2", "JAN2022", "a", middle, early),
+            ("A3", "JAN2022", "a", middle, middle),
+            ("A4", None, "a", None, None),
+            ("A5", "JAN2022", "b", late, late),
+        ]
+    )
+
+
 def test_charge_lines_are_replaced_by_batch(spark, tmp_path):
     store_charge_lines(frame(spark, "charge_detail", [exam("a"), exam("b", batch_id="FEB2022")]), str(tmp_path))
 
